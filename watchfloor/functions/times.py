@@ -10,11 +10,9 @@ from watchfloor.windows import HOUR_MS, MINUTE_MS
 
 _DAY_MS = 24 * HOUR_MS
 
-# Groups: date, hour and minute, seconds with fraction, offset sign, offset hours, offset minutes.
+# Groups: date, hour and minute, seconds with fraction, offset.
 _ISO_INSTANT = (
-    r"\A(\d{4}-\d\d-\d\d)"
-    r"(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?)?"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
+    r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 
 
@@ -41,11 +39,13 @@ def time_order(timestamp: ColumnOrName, tie_breaker: ColumnOrName) -> Column:
 def utc_stamp(epoch_ms: ColumnOrName) -> Column:
     """Epoch milliseconds as a stamp fit for a folder name, like 20260302T090700Z."""
     day = F.date_from_unix_date(F.floor(column(epoch_ms) / _DAY_MS).cast("int"))
-    clock = [
-        F.lpad(F.floor(F.pmod(epoch_ms, period) / unit).cast("string"), 2, "0")
+    hour, minute, second = (
+        F.floor(F.pmod(epoch_ms, period) / unit)
         for period, unit in ((_DAY_MS, HOUR_MS), (HOUR_MS, MINUTE_MS), (MINUTE_MS, 1000))
-    ]
-    return F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit("T"), *clock, F.lit("Z"))
+    )
+    date = (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("string")
+    clock = (hour * 10_000 + minute * 100 + second).cast("string")
+    return F.concat(F.lpad(date, 8, "0"), F.lit("T"), F.lpad(clock, 6, "0"), F.lit("Z"))
 
 
 def parse_instant(text: ColumnOrName) -> Column:
@@ -59,8 +59,5 @@ def parse_instant(text: ColumnOrName) -> Column:
     def part(group: int, default: str) -> Column:
         return F.coalesce(or_null(F.regexp_extract(text, _ISO_INSTANT, group)), F.lit(default))
 
-    as_if_utc = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), F.lit("Z"))
-    sign = F.when(part(4, "+") == "-", -1).otherwise(1)
-    offset_minutes = sign * (part(5, "0").cast("bigint") * 60 + part(6, "0").cast("bigint"))
-    micros = F.unix_micros(as_if_utc.try_cast("timestamp")) - offset_minutes * MINUTE_MS * 1000
-    return F.timestamp_micros(micros)
+    parts = (part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    return F.concat(*parts).try_cast("timestamp")

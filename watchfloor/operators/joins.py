@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.text import or_zero
@@ -38,10 +38,15 @@ def measured_bytes() -> Column:
     return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))
 
 
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether data of a measured size is within the session's limit for broadcasts."""
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
+    return size_bytes <= int(limit)
+
+
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark rows of a measured size for broadcast if they fit the limit; else they are shuffled."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
-    return F.broadcast(rows) if size_bytes <= int(limit) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:

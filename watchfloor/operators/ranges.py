@@ -50,6 +50,9 @@ def count_in_ranges(
         .groupBy(bucket, "_from", *by)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )
+    if by:
+        # A key now has at most one row per piece. Together, they are summed without a shuffle.
+        piece_counts = piece_counts.repartition(*by)
     return (
         spread_join(piece_counts, spans, ["_bucket"])
         .where((F.col("_from") >= F.col("start_ms")) & (F.col("_from") < F.col("end_ms")))

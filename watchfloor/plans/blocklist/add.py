@@ -12,6 +12,7 @@ from watchfloor.operators.joins import spread_join
 from watchfloor.plans.blocklist.entries import (
     BLOCKING_TYPE,
     blocked_systems,
+    carried_hashes,
     current_entries,
     os_bit,
 )
@@ -80,7 +81,8 @@ def plan_additions(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> D
     scoped = with_reach(requests.dropna(), tree, parents=True)
     asked = spread_join(batch.hashes.where(is_blockable("hash_type")), scoped, ["request_id"])
     probes = asked.select(*key, F.inline("reach"))
-    found = spread_join(probes, blocked_systems(blocklist), ["hash_value", "scope_id"])
+    existing = blocked_systems(batch.narrow(carried_hashes(blocklist)))
+    found = spread_join(probes, existing, ["hash_value", "scope_id"])
     blocked = found.groupBy(*key).agg(F.bit_or("os_bits").alias("os_bits"))
     already_blocked = or_zero("os_bits").bitwiseAND(os_bit("os_type")) != 0
     return (

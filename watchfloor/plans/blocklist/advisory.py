@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.hashes import is_blockable
 from watchfloor.operators.hierarchy import ScopeTree
+from watchfloor.operators.joins import spread_join
 from watchfloor.plans.blocklist.add import EntryMaker
-from watchfloor.plans.blocklist.check import Layers, check_hashes, scope_checks
-from watchfloor.plans.blocklist.entries import OS_TYPES
+from watchfloor.plans.blocklist.entries import OS_TYPES, carried_hashes, hash_indicators
 from watchfloor.plans.blocklist.inputs import HashBatch
+from watchfloor.plans.blocklist.reach import AT, INTEL, PLACE, with_reach
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.scratch import materialize
 
-_OPTIONS = {
-    "include_parents": True,
-    "include_children": False,
-    "with_intel": True,
-    "with_verdict": False,
-}
+_KEY = ["request_id", "hash_value"]
 
 
 def check_then_add(
@@ -28,30 +25,31 @@ def check_then_add(
     check reads the stored table, so it proves that the new entries took effect. What stays
     unblocked are MD5 hashes, for which there can be no entry.
     """
-    requests = batch.requests.withColumns({name: F.lit(on) for name, on in _OPTIONS.items()})
-    checks = materialize(scope_checks(requests, tree))
-
-    def check() -> DataFrame:
-        results = check_hashes(checks, batch.hashes, tree, Layers(table.read(), indicators))
-        return results.select("request_id", "hash_value", "hash_type", "coverage")
-
-    coverage = F.col("coverage")
-    before = materialize(check())
-    additions = (
-        before.where(coverage == "not-blocked")
-        .join(checks.select("request_id", "scope_ids"), "request_id")
-        .withColumn("os_type", F.explode(F.lit(OS_TYPES)))
-    )
-    table.upsert(EntryMaker(requests, tree).entries(additions))
 
-    first = before.groupBy("request_id").agg(
+    def blocked_now(asked: DataFrame) -> DataFrame:
+        layers = {AT: carried_hashes(table.read()), INTEL: hash_indicators(indicators)}
+        entries, feeds = (
+            batch.narrow(rows).select("hash_value", "scope_id", F.lit(via).alias("via"))
+            for via, rows in layers.items()
+        )
+        probes, listed = asked.select(*_KEY, F.inline("reach")), entries.union(feeds).distinct()
+        hits = spread_join(probes, listed, ["hash_value", *PLACE], "left_semi")
+        return hits.select(*_KEY, F.lit(True).alias("blocked")).distinct()
+
+    requests = batch.requests.select("request_id", "scope_ids")
+    scoped = with_reach(requests, tree, parents=True, intel=True)
+    asked = spread_join(batch.hashes, scoped, ["request_id"])
+    checked = materialize(asked.join(blocked_now(asked), _KEY, "left"))
+
+    to_add = F.col("blocked").isNull() & is_blockable("hash_type")
+    additions = checked.where(to_add).withColumn("os_type", F.explode(F.lit(OS_TYPES)))
+    table.upsert(EntryMaker(batch.requests, tree).entries(additions))
+
+    before = checked.groupBy("request_id").agg(
         F.count("*").alias("hash_count"),
-        F.count_if(coverage == "blocked").alias("blocked_before"),
-        F.count_if(coverage == "not-blocked").alias("added_hashes"),
-    )
-    after = check()
-    second = after.groupBy("request_id").agg(
-        F.count_if(coverage == "blocked").alias("blocked_after"),
-        F.count_if(coverage != "blocked").alias("unblocked_md5"),
+        F.count("blocked").alias("blocked_before"),
+        F.count_if(to_add).alias("added_hashes"),
     )
-    return first.join(second, "request_id")
+    after = blocked_now(checked).groupBy("request_id").agg(F.count("*").alias("blocked_after"))
+    counts = before.join(after, "request_id", "left").fillna(0)
+    return counts.withColumn("unblocked_md5", F.col("hash_count") - F.col("blocked_after"))

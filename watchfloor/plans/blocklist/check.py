@@ -16,7 +16,7 @@ from watchfloor.plans.blocklist.entries import (
 )
 from watchfloor.plans.blocklist.inputs import HashBatch
 from watchfloor.plans.blocklist.outputs import REPORT_HEADER, write_rejects
-from watchfloor.plans.blocklist.reach import INTEL, PLACE, in_places, with_reach
+from watchfloor.plans.blocklist.reach import AT, BELOW, INTEL, PLACE, in_places, with_reach
 from watchfloor.session import run_together
 from watchfloor.sources.reports import (
     Delivery,
@@ -28,15 +28,17 @@ from watchfloor.sources.scratch import materialize, run_folder
 
 COVERAGE_LABELS = ("blocked", "reputation-flagged", "unknown-md5", "not-blocked")
 
+# The reputation service knows no scopes; it is one more place, which every request can ask.
+_REPUTATION = "reputation"
 _CHECK_OPTIONS = ["scope_ids", "include_parents", "include_children", "with_intel", "with_verdict"]
 
 
 class Layers(NamedTuple):
-    """The tables that can block a hash. Without `reputation`, every verdict is unknown."""
+    """The tables that can block a hash."""
 
     blocklist: DataFrame
     indicators: DataFrame
-    reputation: DataFrame | None = None
+    reputation: DataFrame
 
 
 def scope_checks(requests: DataFrame, tree: ScopeTree) -> DataFrame:
@@ -50,25 +52,30 @@ def scope_checks(requests: DataFrame, tree: ScopeTree) -> DataFrame:
     )
 
 
-def check_hashes(checks: DataFrame, hashes: DataFrame, tree: ScopeTree, layers: Layers) -> DataFrame:
+def check_hashes(checks: DataFrame, batch: HashBatch, tree: ScopeTree, layers: Layers) -> DataFrame:
     """One row per request of `scope_checks` and hash: what each layer says, and the `coverage`.
 
     An MD5 that no feed lists is `unknown-md5` rather than `not-blocked`, since neither the
     blocklist nor the reputation service can be asked about one.
     """
-    key = ["request_id", "hash_value"]
-    asked = spread_join(hashes, checks, ["request_id"])
-    probes = asked.select(*key, F.inline("reach"))
+    key, via = ["request_id", "hash_value"], F.col("via")
+    asked = spread_join(batch.hashes, checks, ["request_id"])
+    not_asked = {"": ~F.col("with_verdict"), "n/a(not-sha1)": F.col("hash_type") != "sha1"}
+    service = F.struct(F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"))
+    places = F.when(first_label(not_asked).isNull(), F.array_append("reach", service))
+    probes = asked.select(*key, F.inline(F.coalesce(places, "reach")))
     matches = (
-        spread_join(probes, _listings(tree, layers), ["hash_value", *PLACE])
+        spread_join(probes, _listings(batch, tree, layers), ["hash_value", *PLACE])
         .groupBy(*key)
         .agg(
-            F.bool_or(F.col("via") != INTEL).alias("has_entry"),
-            F.bool_or(F.col("via") == INTEL).alias("has_indicator"),
+            F.bool_or(via.isin(AT, BELOW)).alias("has_entry"),
+            F.bool_or(via == INTEL).alias("has_indicator"),
+            F.max("verdict").alias("verdict"),
             F.collect_set(F.struct("os_type", "scope", "source", "feed", "name")).alias("found"),
         )
     )
-    rows = _with_verdict(asked, layers.reputation).join(matches, key, "left")
+    verdict = F.coalesce(first_label(not_asked), or_null("verdict"), F.lit("unknown"))
+    rows = asked.join(matches, key, "left").withColumn("reputation_verdict", verdict)
 
     def listed(detail: str) -> Column:
         return joined_set(F.col("found")[detail])
@@ -134,7 +141,7 @@ def run_check(
     checks = materialize(scope_checks(batch.requests, tree))
     results, rejects = run_together(
         spark,
-        lambda: materialize(check_hashes(checks, batch.hashes, tree, layers)),
+        lambda: materialize(check_hashes(checks, batch, tree, layers)),
         lambda: write_rejects(batch, folder),
     )
     report, records = f"{folder}/report", f"{folder}/request_manifests"
@@ -154,7 +161,7 @@ def record_checks(
     """Write only the audit records of a check, one JSON line per request, and return them."""
     folder = run_folder(batch.requests.sparkSession, "blocklist_check", out_dir)
     checks = materialize(scope_checks(batch.requests, tree))
-    results = check_hashes(checks, batch.hashes, tree, layers)
+    results = check_hashes(checks, batch, tree, layers)
     records = materialize(summarize_checks(checks, results, tree, layers.blocklist))
     write_json_lines(records, f"{folder}/request_manifests")
     return Delivery(records, folder)
@@ -164,34 +171,32 @@ def _asks_intel() -> Column:
     return F.array_contains("reach.via", INTEL)
 
 
-def _listings(tree: ScopeTree, layers: Layers) -> DataFrame:
-    """What entries and indicators say about each hash in each place.
+def _listings(batch: HashBatch, tree: ScopeTree, layers: Layers) -> DataFrame:
+    """What the three layers say about each hash in each place, so that one join asks them all.
 
     Rows that would read the same in a report are merged before the join, so a hash that is listed
     a million times over costs each request no more than the text it gets.
     """
-    entries = carried_hashes(layers.blocklist).select(
+    entries = batch.narrow(carried_hashes(layers.blocklist)).select(
         "hash_value",
         "scope_id",
         "os_type",
         entry_scope().alias("scope"),
         F.col("entry_source").alias("source"),
     )
-    indicators = hash_indicators(layers.indicators).select(
+    indicators = batch.narrow(hash_indicators(layers.indicators)).select(
         "hash_value",
         "scope_id",
         F.lit(INTEL).alias("via"),
         F.col("feed_source").alias("feed"),
         F.col("ioc_name").alias("name"),
     )
-    return in_places(entries, tree).unionByName(indicators, allowMissingColumns=True).distinct()
-
-
-def _with_verdict(asked: DataFrame, reputation: DataFrame | None) -> DataFrame:
-    opinion = F.lit("unknown")
-    if reputation is not None:
-        verdicts = reputation.select(F.col("sha1_value").alias("hash_value"), "verdict")
-        asked = spread_join(asked, verdicts, ["hash_value"], "left")
-        opinion = F.coalesce(or_null("verdict"), opinion)
-    not_asked = {"": ~F.col("with_verdict"), "n/a(not-sha1)": F.col("hash_type") != "sha1"}
-    return asked.withColumn("reputation_verdict", F.coalesce(first_label(not_asked), opinion))
+    verdicts = batch.narrow(layers.reputation.withColumnRenamed("sha1_value", "hash_value")).select(
+        "hash_value", F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"), "verdict"
+    )
+    return (
+        in_places(entries, tree)
+        .unionByName(indicators, allowMissingColumns=True)
+        .unionByName(verdicts, allowMissingColumns=True)
+        .distinct()
+    )

@@ -61,9 +61,9 @@ def os_bit(os_type: ColumnOrName) -> Column:
     return F.coalesce(*bits, F.lit(0))
 
 
-def blocked_systems(blocklist: DataFrame) -> DataFrame:
-    """Per `hash_value` and `scope_id`, the `os_bits` of the entries at that very scope."""
-    by_scope = carried_hashes(blocklist).groupBy("hash_value", "scope_id")
+def blocked_systems(carried: DataFrame) -> DataFrame:
+    """Per hash and scope of `carried_hashes`, the `os_bits` of the entries at that very scope."""
+    by_scope = carried.groupBy("hash_value", "scope_id")
     return by_scope.agg(F.bit_or(os_bit("os_type")).alias("os_bits"))
 
 

@@ -32,15 +32,17 @@ def layer_agreement(blocklist: DataFrame, indicators: DataFrame, reputation: Dat
 def feed_gap(indicators: DataFrame, blocklist: DataFrame, tree: ScopeTree) -> DataFrame:
     """Per feed and hash type, the hashes that only the feed blocks in their scope."""
     key = ["hash_value", "scope_id"]
-    listed = hash_indicators(indicators).select(*blanked("feed_source"), "hash_type", *key).distinct()
-    entries = carried_hashes(blocklist).select(*key).distinct().toDF("hash_value", "lineage_id")
-    covered = spread_join(tree.lineage(listed), entries, entries.columns, "left_semi")
-    per_feed = ["feed_source", "hash_type"]
-    totals = listed.groupBy(*per_feed).agg(F.count("*").alias("scoped_hashes"))
-    blocked = covered.groupBy(*per_feed).agg(F.count_distinct(*key).alias("on_blocklist"))
+    listed = hash_indicators(indicators).select(*blanked("feed_source"), "hash_type", *key)
+    entries = carried_hashes(blocklist).select(*key, F.lit(True)).distinct()
+    owners = entries.toDF("hash_value", "lineage_id", "has_entry")
+    blocked = F.count_distinct(F.when(F.col("has_entry"), F.col("hash_value")), "scope_id")
     return (
-        totals.join(blocked, per_feed, "left")
-        .fillna(0)
+        spread_join(tree.lineage(listed.distinct()), owners, ["hash_value", "lineage_id"], "left")
+        .groupBy("feed_source", "hash_type")
+        .agg(
+            F.count_if(F.col("levels_up") == 0).alias("scoped_hashes"),
+            blocked.alias("on_blocklist"),
+        )
         .withColumn("feed_only", F.col("scoped_hashes") - F.col("on_blocklist"))
     )
 

@@ -87,7 +87,7 @@ def redundant_entries(blocklist: DataFrame, tree: ScopeTree) -> DataFrame:
 
 def os_gaps(blocklist: DataFrame, tree: ScopeTree) -> DataFrame:
     """The hashes that a scope blocks on some systems but, even by inheritance, not on all."""
-    own = blocked_systems(blocklist).where(is_blockable(hash_type("hash_value")))
+    own = blocked_systems(carried_hashes(blocklist)).where(is_blockable(hash_type("hash_value")))
     in_effect = (
         own.unionByName(_from_ancestors(own, ["hash_value"], tree))
         .groupBy("scope_id", "hash_value")

@@ -7,15 +7,18 @@ from watchfloor.functions.arrays import has_items
 from watchfloor.functions.hashes import hash_type, normal_hash
 from watchfloor.functions.text import before_first, first_label, trimmed
 from watchfloor.operators.columns import with_costly_column
-from watchfloor.operators.joins import spread_join
+from watchfloor.operators.joins import fits_broadcast, spread_join
 from watchfloor.operators.ranking import number_rows, total_before
 from watchfloor.plans.blocklist.entries import OS_TYPES
 from watchfloor.session import run_together
 from watchfloor.sources.reports import Delivery, write_csv
-from watchfloor.sources.scratch import materialize, run_folder
+from watchfloor.sources.scratch import materialize, materialize_measured, run_folder
 
 COMMANDS = ("check", "add", "remove")
 
+# What one 64-bit key takes in a broadcast hash table.
+_FINGERPRINT_BYTES = 40
+
 
 class HashBatch:
     """Requests together with their cleaned inputs, which are worked out once and stored.
@@ -26,11 +29,25 @@ class HashBatch:
 
     def __init__(self, requests: DataFrame, lines: DataFrame) -> None:
         self.requests = requests
-        self._inputs = materialize(count_inputs(requests, lines))
+        self._inputs, measured = materialize_measured(
+            count_inputs(requests, lines), hashes=F.count("hash_value")
+        )
+        self._hash_count = measured["hashes"]
         valid = F.col("hash_value").isNotNull()
         self.hashes = self._inputs.where(valid).select("request_id", "hash_value", "hash_type")
         self.skipped = self._inputs.where(~valid).select("request_id", "skipped_text", "times")
 
+    def narrow(self, listings: DataFrame) -> DataFrame:
+        """Drop, before any shuffle, most rows with a `hash_value` that no request has.
+
+        Requests usually name a tiny share of all known hashes, so their 64-bit fingerprints are
+        broadcast. If there are too many for that, all rows go on to the exact join.
+        """
+        if not fits_broadcast(listings.sparkSession, self._hash_count * _FINGERPRINT_BYTES):
+            return listings
+        wanted = F.broadcast(self.hashes.select(F.xxhash64("hash_value").alias("fingerprint")))
+        return listings.join(wanted, F.xxhash64("hash_value") == F.col("fingerprint"), "left_semi")
+
     def invalid_requests(self) -> DataFrame:
         """The requests that can't run, with their `problem`."""
         return audit_requests(self.requests, self._inputs).select("request_id", "problem").dropna()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.arrays import has_items
 from watchfloor.functions.text import blanked
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import spread_join
@@ -24,14 +25,15 @@ def plan_removals(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> Da
     key = ["request_id", "hash_value", "hash_type"]
     requests = batch.requests.select("request_id", "scope_ids", "include_children")
     scoped = with_reach(requests, tree, children=F.col("include_children"))
-    asked = spread_join(batch.hashes, scoped, ["request_id"])
-    entries = carried_hashes(blocklist).select(
+    probes = spread_join(batch.hashes, scoped, ["request_id"]).select(*key, F.inline("reach"))
+    entries = batch.narrow(carried_hashes(blocklist)).select(
         "hash_value", "scope_id", "entry_id", "os_type", entry_scope().alias("entry_scope")
     )
     # An inner join, since that can be split on either side: one hash may have very many entries.
-    probes = asked.select(*key, F.inline("reach"))
-    found = spread_join(probes, in_places(entries, tree), ["hash_value", *PLACE])
-    missing = asked.select(*key).join(found.select(*key).distinct(), key, "left_anti")
+    found = materialize(spread_join(probes, in_places(entries, tree), ["hash_value", *PLACE]))
+    with_scope = requests.where(has_items("scope_ids"))
+    asked = spread_join(batch.hashes, with_scope, ["request_id"], "left_semi")
+    missing = asked.join(found.select(*key).distinct(), key, "left_anti")
     return found.drop(*PLACE).unionByName(missing, allowMissingColumns=True)
 
 
@@ -54,7 +56,7 @@ def run_remove(
     folder = run_folder(spark, "blocklist_remove", out_dir)
     plan, rejects = run_together(
         spark,
-        lambda: materialize(plan_removals(batch, tree, current)),
+        lambda: plan_removals(batch, tree, current),
         lambda: write_rejects(batch, folder),
     )
     found = F.col("entry_id").isNotNull()

@@ -47,7 +47,8 @@ def replay_changes(
     remove_spans = removes.groupBy(*_HASH_PLACE).agg(
         F.min("turn").alias("first_remove"), F.max("turn").alias("last_remove")
     )
-    given = carried_hashes(blocklist).select("entry_id", "hash_value", "os_type", "scope_id")
+    carried = batch.narrow(carried_hashes(blocklist))
+    given = carried.select("entry_id", "hash_value", "os_type", "scope_id")
     deleted, slots = run_together(
         spark,
         lambda: materialize(_deleted_entries(given, remove_spans, tree)),

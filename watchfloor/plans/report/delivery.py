@@ -31,7 +31,7 @@ from watchfloor.plans.report.rows import (
 from watchfloor.session import run_together
 from watchfloor.sources import files
 from watchfloor.sources.reports import Delivery, read_csv, write_csv
-from watchfloor.sources.tables import within
+from watchfloor.sources.tables import leaves_cores_idle, within
 from watchfloor.windows import TimeWindow
 
 log = logging.getLogger(__name__)
@@ -104,10 +104,12 @@ def write_slices(
         rows = rows.where(F.col("slice_start_ms").isin([item.start_ms for item in slices]))
 
     path = files.next_version(spark, f"{checkpoint.out_dir}/{ROWS_FOLDER}")
+    split_by = ["interval_stamp"] if settings.split_minutes else []
+    output = rows.select(*split_by, *REPORT_TYPES)
+    if leaves_cores_idle(telemetry):
+        output = output.hint("rebalance", *split_by)
     rows_written, tallies = run_together(
-        spark,
-        lambda: _write_rows(rows, path, split=settings.split_minutes > 0),
-        lambda: _tally_slices(rows),
+        spark, lambda: _write_rows(output, path, *split_by), lambda: _tally_slices(rows)
     )
     if rows_written != sum(count for count, _ in tallies.values()):
         raise UnusableInput(f"the telemetry changed while {path} was written; run again")
@@ -136,12 +138,12 @@ def read_intervals(
     return rows.select(stamp.alias("interval_stamp"), "*")
 
 
-def _write_rows(rows: DataFrame, path: str, split: bool) -> int:
+def _write_rows(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     written = Observation()
-    observed = rows.select(*(["interval_stamp"] if split else []), *REPORT_TYPES).observe(
+    observed = rows.observe(
         written, F.count("*").alias("rows"), F.count_if(has_container_detail()).alias("detailed")
     )
-    write_csv(observed, path, SOURCE_NAMES, partition_by="interval_stamp" if split else None)
+    write_csv(observed, path, SOURCE_NAMES, partition_by)
     measured = written.get
     if measured["rows"] and not measured["detailed"]:
         log.warning("every container column is blank in all %d rows of %s", measured["rows"], path)

@@ -1,30 +1,51 @@
 """Land delivered events in a table partitioned by hour, so that reports read only their window."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import hour_start_ms
+from watchfloor.operators.ranking import latest_per_key
 from watchfloor.sources import files
 from watchfloor.sources.tables import HOUR_PARTITION, SCHEMAS
 
+LATE_AFTER_MICROS = 600_000_000
+
+_EVENT_KEY = [HOUR_PARTITION, "event_id"]
+
+
+def is_late() -> Column:
+    """Whether an event was received more than ten minutes after it happened."""
+    return F.unix_micros("received_at") - F.unix_micros("event_ts") > LATE_AFTER_MICROS
+
 
 def land_delivery(delivery: DataFrame, table_path: str, load_name: str) -> None:
     """Append the delivery's events that the table doesn't hold yet, marked with `load_name`.
 
-    Each `event_id` is kept once, so overlapping, repeated and interrupted loads are all safe. A
-    copy of an event has the same hour, so only the hours that the delivery spans are compared.
+    Each `event_id` is kept once, so overlapping, repeated and interrupted loads are all safe. The
+    stored ids of the hours that the delivery spans compete with its events for each id, and win.
+    One shuffle thus removes both the repeats within the delivery and those of earlier loads.
     """
     spark = delivery.sparkSession
-    events = delivery.withColumn(HOUR_PARTITION, hour_start_ms("event_ts"))
-    new_events = events.dropDuplicates(["event_id"])
+    events = delivery.withColumns(
+        {"load_name": F.lit(load_name), HOUR_PARTITION: hour_start_ms("event_ts")}
+    )
+    candidates = events.withColumn("stored", F.lit(False))
     if files.exists(spark, table_path):
         first_hour, last_hour = events.agg(F.min(HOUR_PARTITION), F.max(HOUR_PARTITION)).first()
-        in_span = F.col(HOUR_PARTITION).between(first_hour, last_hour)
-        stored = read_landed(spark, table_path).where(in_span).select("event_id")
-        new_events = new_events.join(stored, "event_id", "left_anti")
-    # Rebalancing gathers a quiet hour into one file and splits a busy hour over many tasks.
-    by_hour = new_events.withColumn("load_name", F.lit(load_name)).hint("rebalance", HOUR_PARTITION)
-    by_hour.write.mode("append").partitionBy(HOUR_PARTITION).parquet(table_path)
+        stored = (
+            read_landed(spark, table_path)
+            .where(F.col(HOUR_PARTITION).between(first_hour, last_hour))
+            .select(*_EVENT_KEY, "event_ts", "received_at", F.lit(True).alias("stored"))
+        )
+        candidates = candidates.unionByName(stored, allowMissingColumns=True)
+
+    def new_events(condition: Column) -> DataFrame:
+        winners = latest_per_key(candidates.where(condition), _EVENT_KEY, ["stored"])
+        return winners.where(~F.col("stored")).drop("stored")
+
+    # The few late events belong to many hours; gathering them saves every task many tiny files.
+    rows = new_events(~is_late()).union(new_events(is_late()).hint("rebalance", HOUR_PARTITION))
+    rows.write.mode("append").partitionBy(HOUR_PARTITION).parquet(table_path)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

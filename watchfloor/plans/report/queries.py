@@ -13,7 +13,7 @@ from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.plans.report.checkpoint import MANIFEST_FILE, Checkpoint
 from watchfloor.plans.report.counts import count_node_processes, read_counts, save_counts
 from watchfloor.plans.report.delivery import deliver_report, open_report, read_report, write_slices
-from watchfloor.plans.report.landing import land_delivery, read_landed
+from watchfloor.plans.report.landing import is_late, land_delivery, read_landed
 from watchfloor.plans.report.refresh import refresh_report
 from watchfloor.plans.report.rows import REPORT_TYPES, ReportSettings
 from watchfloor.plans.report.saved_requests import plan_slices, total_requests
@@ -26,7 +26,6 @@ from watchfloor.windows import ALL_TIME, HOUR_MS, TimeWindow
 DAY_WITH_MARGINS = TimeWindow.between("2026-03-01T21:45Z", "2026-03-03T02:30Z")
 HOURLY_KUBERNETES = ReportSettings(REPORT_DAY, "k8s", split_minutes=60)
 HOURLY_ALL_RUNTIMES = ReportSettings(REPORT_DAY, "all", split_minutes=60)
-LATE_AFTER_SECONDS = 600
 
 _MANIFEST_SCHEMA = """
     window struct<startMs bigint, endMs bigint, startUtc string, endUtc string>,
@@ -161,14 +160,13 @@ def telemetry_landing(spark: SparkSession, data_dir: str, out_dir: str | None =
     noon, one = (F.timestamp_millis(F.lit(REPORT_DAY.start_ms + h * HOUR_MS)) for h in (12, 13))
     land_delivery(telemetry.where(F.col("received_at") < one), table, "first")
     land_delivery(telemetry.where(F.col("received_at") >= noon), table, "second")
-    delay_micros = F.unix_micros("received_at") - F.unix_micros("event_ts")
     return (
         read_landed(spark, table)
         .groupBy(F.col(HOUR_PARTITION).alias("hour_start_ms"))
         .agg(
             F.count("*").alias("stored_events"),
             F.count_if(F.col("load_name") == "second").alias("second_load_events"),
-            F.count_if(delay_micros > LATE_AFTER_SECONDS * 1_000_000).alias("late_events"),
+            F.count_if(is_late()).alias("late_events"),
         )
     )
 

@@ -13,6 +13,7 @@ from watchfloor.operators.ranking import latest_per_key
 from watchfloor.plans.responses.apis import APIS, Api
 from watchfloor.sources.reports import Delivery
 from watchfloor.sources.scratch import materialize, run_folder
+from watchfloor.sources.tables import leaves_cores_idle
 
 
 def is_good() -> Column:
@@ -29,7 +30,7 @@ def parse_responses(
     """
     api = APIS[kind]
     text = cells_as_strings("body") if cells_as_text else F.col("body")
-    own = responses.where(F.col("api_kind") == kind)
+    own = _spread_out(responses.where(F.col("api_kind") == kind))
     parsed = with_costly_column(own, "doc", _parse(api, text, item_type or api.item_type))
     judged = parsed.withColumn("gate_result", _gate_result(api, F.col("doc")))
     return judged.withColumn("body", F.when(~is_good(), F.col("body")))
@@ -59,7 +60,7 @@ def outline_responses(responses: DataFrame, kinds: Sequence[str] = tuple(APIS))
 
     by_kind = (F.when(F.col("api_kind") == kind, outline(APIS[kind])) for kind in kinds)
     return (
-        with_costly_column(responses, "outline", F.coalesce(*by_kind))
+        with_costly_column(_spread_out(responses), "outline", F.coalesce(*by_kind))
         .select(*responses.columns, "outline.*")
         .fillna("bad-kind", ["gate_result"])
         .withColumn("item_count", F.when(is_good(), F.col("item_count")))
@@ -92,6 +93,11 @@ def gate_responses(responses: DataFrame, out_dir: str | None = None) -> Delivery
     return Delivery(spark.read.schema(judged.schema).parquet(folder), folder)
 
 
+def _spread_out(responses: DataFrame) -> DataFrame:
+    worthwhile = not responses.isStreaming and leaves_cores_idle(responses)
+    return responses.hint("rebalance") if worthwhile else responses
+
+
 def _answered() -> Column:
     return F.col("http_status").eqNullSafe(200)
 

@@ -3,8 +3,9 @@
 import json
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_NAME = re.compile(r"v(\d+)")
 
@@ -26,6 +27,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files that the rows are read from; None if there are over `max_files`."""
+    # The public `inputFiles` would first copy every path of a huge table into Python.
+    uris = rows._jdf.inputFiles()
+    if len(uris) > max_files:
+        return None
+    return sum(total_bytes(rows.sparkSession, unquote(uri)) for uri in uris)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, path)
@@ -62,6 +72,8 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
+    if not file_system.exists(location) and file_system.rename(draft, location):
+        return
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())

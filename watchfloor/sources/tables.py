@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.sources import files
 from watchfloor.windows import ALL_TIME, HOUR_MS, TimeWindow
 
 SCHEMAS = {
@@ -55,6 +56,8 @@ SCHEMAS = {
 # The partition column of landed telemetry: the start of the event's hour in epoch milliseconds.
 HOUR_PARTITION = "event_hour_ms"
 
+_MEGABYTE = 1024 * 1024
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -75,3 +78,14 @@ def within(telemetry: DataFrame, window: TimeWindow) -> DataFrame:
         telemetry = telemetry.where((hour > window.start_ms - HOUR_MS) & (hour < window.end_ms))
     start, end = (F.timestamp_millis(F.lit(ms)) for ms in (window.start_ms, window.end_ms))
     return telemetry.where((F.col("event_ts") >= start) & (F.col("event_ts") < end))
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a table is worth spreading out before costly work on each row, such as parsing.
+
+    Parquet splits only between row groups, so a few files of modest size may keep one core busy
+    and the rest idle. This is never true of a large table, which needs no such shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = files.input_bytes(table, max_files=cores // 4)
+    return size is not None and 2 * _MEGABYTE < size < cores * 16 * _MEGABYTE
