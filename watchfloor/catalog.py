@@ -13,6 +13,7 @@ QUERY_PACKAGES = (
     "watchfloor.plans.alerts",
     "watchfloor.plans.blocklist",
     "watchfloor.plans.responses",
+    "watchfloor.plans.outbox",
     "watchfloor.plans.estimates",
     "watchfloor.plans.models",
     "watchfloor.streaming",
@@ -29,3 +30,8 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_")
     }
+
+
+def writes_output(query: Callable[..., DataFrame]) -> bool:
+    """Whether the query leaves files of its own, and so takes an `out_dir`."""
+    return "out_dir" in inspect.signature(query).parameters

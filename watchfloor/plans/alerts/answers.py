@@ -29,11 +29,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def sent_alerts(responses: DataFrame) -> DataFrame:
+def sent_alerts(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per response and distinct id sent in it, with the `outcome` that it gives the id."""
     groups = stacked([{"outcome": name, "ids": ids} for name, ids in _ids_by_outcome().items()])
     return (
-        responses.select("response_id", "received_at", is_refused().alias("refused"), groups)
+        responses.select(*keep, "response_id", "received_at", is_refused().alias("refused"), groups)
         .withColumn("alert_id", F.explode("ids"))
         .drop("ids")
     )
@@ -102,6 +102,16 @@ def batch_tallies(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def run_tallies(responses: DataFrame) -> DataFrame:
+    """Each bulk resolve's final tally. An alert counts once, by its last answer in that run."""
+    outcome = F.coalesce(latest_answer()["outcome"], F.lit("refused")).alias("outcome")
+    per_alert = sent_alerts(responses, "run_id").groupBy("run_id", "alert_id").agg(outcome)
+    counts = {name: F.count_if(F.col("outcome") == name) for name in (*OUTCOMES, "refused")}
+    return per_alert.groupBy("run_id").agg(
+        F.count("*").alias("alert_count"), tally_text(counts).alias("tally")
+    )
+
+
 def refused_batches(responses: DataFrame) -> DataFrame:
     """The batches that the console refused, with their error messages."""
     return batch_tallies(responses.where(is_refused())).drop("refused", "tally")

@@ -70,9 +70,9 @@ def _clause_condition(clause: Clause) -> Column:
         raise InvalidRequest(f"a clause needs exactly one operator or group: {clause!r}")
     name = names.pop()
     match name, clause.get("fieldId"), clause[name]:
-        case "and", None, list(members):
+        case "and", None, [_, *_] as members:
             condition = filter_condition(members)
-        case "or", None, list(members):
+        case "or", None, [_, *_] as members:
             condition = _any([_clause_condition(member) for member in members])
         case "dateTimeRange", "detectedAt", dict(bounds):
             condition = _in_time_range(F.col(FIELD_COLUMNS["detectedAt"]), bounds)
@@ -81,7 +81,8 @@ def _clause_condition(clause: Clause) -> Column:
         case _:
             raise InvalidRequest(
                 f"cannot apply {clause!r}: the fields {', '.join(TEXT_FIELD_COLUMNS)} take "
-                f"{', '.join(TEXT_OPERATORS)}, and detectedAt takes dateTimeRange"
+                f"{', '.join(TEXT_OPERATORS)}; detectedAt takes dateTimeRange; and a group "
+                "needs at least one clause"
             )
     return ~condition.eqNullSafe(True) if clause.get("isNegated") is True else condition
 

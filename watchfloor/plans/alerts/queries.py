@@ -152,6 +152,11 @@ def alert_batch_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.batch_tallies(load_table(spark, data_dir, "action_responses"))
 
 
+def alert_run_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final outcome tally of every bulk resolve, each alert counted once."""
+    return answers.run_tallies(load_table(spark, data_dir, "action_responses"))
+
+
 def alerts_retry_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for another run: open alerts that no batch has settled."""
     return answers.retry_set(*load_tables(spark, data_dir, "alerts", "action_responses"))

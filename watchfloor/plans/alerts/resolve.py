@@ -25,7 +25,6 @@ def bulk_resolve(
     *,
     scopes: DataFrame | None = None,
     responses: DataFrame | None = None,
-    table: KeyedTable | None = None,
     apply: bool = False,
     dry_run: bool = False,
     out_dir: str | None = None,
@@ -33,8 +32,8 @@ def bulk_resolve(
     """Write one CSV row per matched alert, with its outcome, and a manifest of the run.
 
     This is a dry run unless `apply` is set, and `dry_run` overrides that. When applying, outcomes
-    come from the console's `responses`, and the changes are merged into `table` if one is given.
-    The report shows the alerts as they were before any change.
+    come from the console's `responses`. The report shows the alerts as they were before any
+    change; `merge_resolve` brings a stored table up to date.
     """
     spark = alerts.sparkSession
     folder = run_folder(spark, "bulk_resolve", out_dir)
@@ -52,8 +51,6 @@ def bulk_resolve(
         return rows
 
     rows, _ = run_together(spark, report, lambda: write_refused_batches(responses, folder))
-    if table is not None:
-        merge_resolve(table, request, responses, scopes)
     return Delivery(rows, folder)
 
 

@@ -122,6 +122,16 @@ SELECT DISTINCT response_id, run_id, batch_no, len(list_distinct(alert_ids)) AS
     if(refused, coalesce(array_to_string(error_messages, '; '), ''), NULL) AS error_text
 FROM action_responses LEFT JOIN tallies USING (response_id)"""
 
+ALERT_RUN_TALLIES = f"""
+WITH {SENT_ALERTS},
+final AS (
+    SELECT run_id, last(outcome ORDER BY outcome <> 'refused', received_at, response_id) AS outcome
+    FROM sent JOIN (SELECT DISTINCT response_id, run_id FROM action_responses) USING (response_id)
+    GROUP BY run_id, alert_id)
+SELECT run_id, sum(n)::BIGINT AS alert_count,
+    string_agg(outcome || '=' || n, ', ' ORDER BY outcome) AS tally
+FROM (SELECT run_id, outcome, count(*) AS n FROM final GROUP BY ALL) GROUP BY run_id"""
+
 ALERTS_RETRY_SET = f"""
 WITH {SENT_ALERTS}
 SELECT alert_id, account_id, alert_status, coalesce(answers.outcome, 'refused') AS outcome, attempts

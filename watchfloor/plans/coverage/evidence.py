@@ -11,7 +11,7 @@ from watchfloor.operators.columns import stacked
 from watchfloor.sources.reports import Delivery, write_csv
 from watchfloor.sources.scratch import materialize, run_folder
 from watchfloor.sources.tables import within
-from watchfloor.windows import ALL_TIME, MINUTE_MS, TimeWindow
+from watchfloor.windows import ALL_TIME, TimeWindow
 
 EVIDENCE_COLUMNS = [
     "endpoint_name",
@@ -46,29 +46,30 @@ def preview_evidence(evidence: DataFrame) -> DataFrame:
     return evidence.orderBy(F.desc("event_count"), *EVIDENCE_COLUMNS).limit(PREVIEW_ROWS)
 
 
-def headline(telemetry: DataFrame, end_ms: int, widths_minutes: Sequence[int]) -> DataFrame:
-    """Kubernetes events against those its filter misses, for windows that all end at `end_ms`.
+def headline(telemetry: DataFrame, windows: Sequence[TimeWindow]) -> DataFrame:
+    """Per window, the Kubernetes container events against those that its filter misses.
 
-    The widest window is read once, and every event counted for each window that holds it.
+    The events are read once, and each is counted for every window that holds it.
     """
     in_cluster, outside = present("cluster_name"), is_container_outside_kubernetes()
     counts, rows = [], []
-    for index, minutes in enumerate(widths_minutes):
-        inside = F.unix_millis("event_ts") >= end_ms - minutes * MINUTE_MS
+    for index, window in enumerate(windows):
+        inside = F.unix_millis("event_ts").between(window.start_ms, window.end_ms - 1)
         counts.append(F.count_if(inside & in_cluster).alias(f"k8s_{index}"))
         counts.append(F.count_if(inside & outside).alias(f"outside_{index}"))
         evidence_count = F.count_if(F.col(f"outside_{index}") > 0)
         rows.append(
             {
-                "window_minutes": minutes,
+                "window_minutes": window.minutes,
                 "k8s_events": or_zero(F.sum(f"k8s_{index}")),
                 "nonk8s_events": or_zero(F.sum(f"outside_{index}")),
                 "evidence_rows": evidence_count,
                 "more_rows": F.greatest(evidence_count - PREVIEW_ROWS, F.lit(0)),
             }
         )
+    span = TimeWindow(min(windows).start_ms, max(window.end_ms for window in windows))
     return (
-        within(telemetry, TimeWindow.ending(end_ms, max(widths_minutes)))
+        within(telemetry, span)
         .where(in_cluster | outside)
         .groupBy(*(F.when(outside, F.col(name)).alias(name) for name in EVIDENCE_COLUMNS))
         .agg(*counts)

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators.hierarchy import ScopeTree
-from watchfloor.plans.coverage.evidence import deliver_evidence, headline
+from watchfloor.plans.coverage.evidence import (
+    deliver_evidence,
+    evidence_rows,
+    headline,
+    preview_evidence,
+)
 from watchfloor.plans.coverage.fields import field_population
 from watchfloor.plans.coverage.ladder import climb_ladder
 from watchfloor.plans.coverage.probes import preview_probes, summarize_probes, summarize_windows
 from watchfloor.plans.coverage.rollup import roll_up_runtimes
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.sources.tables import load_table, load_tables
+from watchfloor.windows import TimeWindow
 
 
 def coverage_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +40,13 @@ def nonk8s_evidence(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def nonk8s_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events inside and outside Kubernetes in the day's last 10 minutes, 4 hours and 24 hours."""
-    return headline(load_table(spark, data_dir, "telemetry"), REPORT_DAY.end_ms, (10, 240, 1440))
+    windows = [TimeWindow.ending(REPORT_DAY.end_ms, minutes) for minutes in (10, 240, 1440)]
+    return headline(load_table(spark, data_dir, "telemetry"), windows)
+
+
+def nonk8s_evidence_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 busiest rows of the evidence table."""
+    return preview_evidence(evidence_rows(load_table(spark, data_dir, "telemetry")))
 
 
 def predicate_ladder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -62,6 +62,9 @@ NONK8S_EVIDENCE = f"""
 SELECT {_EVIDENCE}, count(*) AS event_count
 FROM telemetry WHERE {OUTSIDE_KUBERNETES} GROUP BY ALL"""
 
+NONK8S_EVIDENCE_PREVIEW = f"""{NONK8S_EVIDENCE}
+ORDER BY event_count DESC, {_EVIDENCE.replace(",", " NULLS FIRST,")} LIMIT 25"""
+
 NONK8S_HEADLINE = f"""
 WITH counts AS (
     SELECT window_minutes, count(nullif(cluster_name, '')) AS k8s_events,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.plans.alerts.fields import FIELD_COLUMNS
 from watchfloor.plans.blocklist.entries import stored_blocklist
-from watchfloor.plans.responses import alert_pages, container_report, list_pages
+from watchfloor.plans.responses import alert_pages, container_report, health, list_pages
 from watchfloor.plans.responses.chains import chain_states
 from watchfloor.plans.responses.count_tables import total_count_tables
 from watchfloor.plans.responses.gate import gate_responses
@@ -30,6 +30,16 @@ def page_chain_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_states(_responses(spark, data_dir))
 
 
+def response_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each API fails in each way at first, and whether retries get past it."""
+    return health.retry_summary(_responses(spark, data_dir))
+
+
+def report_missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time ranges to fetch again before a tabular report run is whole."""
+    return health.missing_slices(_responses(spark, data_dir))
+
+
 def tabular_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each landed count table."""
     return total_count_tables(_responses(spark, data_dir))

@@ -91,6 +91,31 @@ FROM (SELECT DISTINCT fetch_id, api_kind FROM api_responses
     WHERE api_kind IN ('events', 'alerts', 'blocklist', 'indicators'))
 LEFT JOIN links USING (fetch_id, api_kind) GROUP BY fetch_id, api_kind"""
 
+RESPONSE_RETRY_SUMMARY = f"""{_COMMON}
+SELECT api_kind, results[1] AS first_result, count(*) AS page_count,
+    count(*) FILTER ('ok' IN results) AS landed_pages, sum(len(results))::BIGINT AS attempts,
+    max(len(results)) AS max_attempts
+FROM (
+    SELECT api_kind, list(gate_result ORDER BY response_id) AS results
+    FROM judged GROUP BY api_kind, fetch_id, page_no)
+GROUP BY 1, 2"""
+
+REPORT_MISSING_SLICES = f"""{_COMMON},
+asked AS (
+    SELECT *, slice_start_ms AS lo, slice_end_ms AS hi FROM judged
+    WHERE api_kind = 'detail' AND lo IS NOT NULL AND hi IS NOT NULL),
+usable AS (
+    FROM asked WHERE gate_result IN ('ok', 'missing-column')
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY run_id, lo, hi)
+        AND gate_result = 'ok'),
+halves AS (
+    SELECT run_id, unnest([lo, lo + (hi - lo) // 2]) AS slice_start_ms,
+        unnest([lo + (hi - lo) // 2, hi]) AS slice_end_ms
+    FROM usable WHERE {_TRUNCATED} AND hi - lo > 60000)
+SELECT *, 'never-fetched' AS reason
+FROM halves ANTI JOIN asked USING (run_id, slice_start_ms, slice_end_ms)
+UNION SELECT run_id, lo, hi, 'failed' FROM asked ANTI JOIN usable USING (run_id, lo, hi)"""
+
 TABULAR_COUNT_TOTALS = f"""{_COMMON},
 tables AS (
     SELECT *, [json_extract_string(item, '$[#-1]')::DOUBLE FOR item IN list_filter(items,

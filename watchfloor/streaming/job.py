@@ -1,5 +1,6 @@
 """What the streaming jobs share: a folder, a checkpoint, and a way to start and read them."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -46,7 +48,7 @@ class StreamJob(ABC):
         stream = reader.parquet(inbox, recursiveFileLookup=True).select(*self.source_columns)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _session_settings(self.spark, settings):
+        with _STARTING, _session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
