@@ -142,15 +142,15 @@ def _telemetry(random: Random) -> list[dict]:
 
 
 def _report_requests(random: Random) -> list[dict]:
-    starts = ["2026-03-02", "\xa02026-03-02T00:10Z\t", "2026-03-02 05:50:00.0009999+05:30", "", None]
-    ends = ["2026-03-03", "2026-03-02T13:00", "2026-03-02T00:20:00.001-00:00", "", None]
+    starts = ["2026-03-02", "\xa02026-03-02T00:10Z\t", "2026-03-02 05:50:00.0009999+05:30"]
+    ends = ["2026-03-03", "2026-03-02T13:00", "2026-03-02T00:20:00.001-00:00"]
     broken = ["2026-02-30", "2026-03-02T25:00", "2026-3-2", " ", "today", "2026-03-02T10:00 UTC"]
     return _draw(
         random,
         80,
         requested_at=TIMES,
-        start_text=starts * 6 + broken,
-        end_text=ends * 6 + broken,
+        start_text=[*starts, "", None] * 6 + broken,
+        end_text=[*ends, "", None] * 6 + broken,
         window_hours=[-1, 0, 1, 24, 100],
         container_scope=["k8s", "all"] * 6 + ["K8S"],
         slice_minutes=[7, 60, 60, 60, 60, 60, 0, 2**31 - 1],
@@ -249,6 +249,9 @@ def _body(random: Random, kind: str) -> dict:
     def some_cells(most: int) -> dict:
         return {name: pick(cells) for name in random.sample(sources, random.randint(0, most))}
 
+    def event() -> dict:
+        return _members(random, attributes=some_cells(10), **some_cells(3))
+
     def node() -> dict:
         times = ["2026-03-02T01:00:00.5+01:00", "2026-03-02T00:00:00", "2026-03-02", "soon"]
         fields = {"id": pick([*ALERT_IDS, ""]), "name": pick(TEXTS), "detectedAt": pick(times)}
@@ -268,9 +271,10 @@ def _body(random: Random, kind: str) -> dict:
         names = ["agent.uuid", "eventCount", *random.choices(sources, k=3 * (kind == "detail"))]
         header = [_members(random, name=name) for name in random.sample(names, len(names))]
         rows = _items(random, lambda: random.choices(cells, k=pick([0, 1] + [len(names)] * 6)))
-        return _members(random, status=status, columns=header, values=rows, omittedEvents=pick([0, 3]))
+        omitted = pick([0, 3])
+        return _members(random, status=status, columns=header, values=rows, omittedEvents=omitted)
     if kind == "events":
-        events = _items(random, lambda: _members(random, attributes=some_cells(10), **some_cells(3)))
+        events = _items(random, event)
         return _members(random, status=status, matches=events, continuationToken=cursor)
     if kind == "alerts":
         paging = _members(random, hasNextPage=pick([True, False]), endCursor=cursor)

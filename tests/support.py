@@ -23,8 +23,8 @@ MIDNIGHT = datetime(2026, 3, 2, tzinfo=timezone.utc)
 SHA1_A, SHA1_B, SHA256_C, MD5_D = "a" * 40, "b" * 40, "c" * 64, "d" * 32
 
 SCOPES = [
-    {"scope_id": scope_id, "parent_id": parent_id, "scope_type": kind, "scope_name": scope_id.title()}
-    for scope_id, parent_id, kind in (
+    {"scope_id": name, "parent_id": parent, "scope_type": kind, "scope_name": name.title()}
+    for name, parent, kind in (
         ("tenant", None, "TENANT"),
         ("account", "tenant", "ACCOUNT"),
         ("other", "tenant", "ACCOUNT"),

@@ -22,11 +22,12 @@ from watchfloor.plans.alerts.request import ResolveRequest
 from watchfloor.plans.alerts.resolve import bulk_resolve, merge_resolve
 from watchfloor.sources.keyed_table import KeyedTable
 
-IDS = GOOD, BAD, PASSED, GHOST, REFUSED = [f"alert-00{n}" for n in range(1, 6)]
+IDS = GOOD, BAD, PASSED, UNHEARD, REFUSED = [f"alert-00{n}" for n in range(1, 6)]
 OUTCOMES = ["resolved", "failed", "skipped", "unknown", "unknown"]
 REQUEST = ResolveRequest(
     "ACCOUNT", ["account"], clauses=[equality_clause("status", "NEW")], status="RESOLVED"
 )
+IS_LOW = equality_clause("severity", "Low")
 VARIED_ALERTS = [
     {"alert_name": "Burst of Logons", "severity": "High", "detected_at": at()},
     {"alert_name": "Odd ticket", "severity": "Low", "detected_at": at(hours=1)},
@@ -47,7 +48,10 @@ def responses(spark):
         {"action_id": "addNote", "success_ids": [GOOD, PASSED], "failure_ids": [BAD]},
     ]
     refusal = {"result_type": "TriggerActionsError", "error_messages": ["too many", "try later"]}
-    answers = [{"alert_ids": IDS[:4], "actions": actions}, {"alert_ids": [GOOD, REFUSED], **refusal}]
+    answers = [
+        {"alert_ids": [GOOD, BAD, PASSED, UNHEARD], "actions": actions},
+        {"alert_ids": [GOOD, REFUSED], **refusal},
+    ]
     return table(spark, "action_responses", answers)
 
 
@@ -88,8 +92,8 @@ def test_field_lists_always_have_the_id():
         ({"fieldId": "name", "match": {"values": ["LOGON", "nothing"]}}, [1]),
         ({"fieldId": "name", "stringEndsWith": {"value": "ticket"}, "isNegated": True}, [1, 3, 4]),
         ({"fieldId": "detectedAt", "dateTimeRange": {"start": 0, "end": "2026-03-02T01:00"}}, [1]),
-        ({"or": [equality_clause("name", ""), {"and": [equality_clause("severity", "Low")]}]}, [2, 4]),
-        ({"or": [equality_clause("severity", "Low")], "isNegated": True}, [1, 3, 4]),
+        ({"or": [equality_clause("name", ""), {"and": [IS_LOW]}]}, [2, 4]),
+        ({"or": [IS_LOW], "isNegated": True}, [1, 3, 4]),
     ],
 )
 def test_clause_operators(spark, clause, matched):
@@ -118,7 +122,7 @@ def test_unusable_clause_files_are_refused(spark, text):
 
 def test_saved_clause_files_run_together_and_a_bad_one_stops_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(saved_requests, "_CLAUSE_FILES_PER_PASS", 1)
-    not_low = [{**equality_clause("severity", "Low"), "isNegated": True}]
+    not_low = [{**IS_LOW, "isNegated": True}]
     nested = [{"or": [{"fieldId": "name", "match": {"value": "odd"}}, equality_clause("id", GOOD)]}]
     requests = [
         {"filter_json": json.dumps(not_low), "scope_ids": ["account", "account"]},

@@ -51,7 +51,10 @@ def test_a_check_reports_every_layer(spark, tree, tmp_path):
         {"inline_hashes": hashes[:3], "scope_ids": ["group"], "include_parents": False},
         {"inline_hashes": hashes, "scope_ids": []},
     )
-    feeds = [{"ioc_value": SHA256_C, "ioc_type": "SHA256"}, {"ioc_value": MD5_D, "ioc_type": "SHA1"}]
+    feeds = [
+        {"ioc_value": SHA256_C, "ioc_type": "SHA256"},
+        {"ioc_value": MD5_D, "ioc_type": "SHA1"},
+    ]
     layers = Layers(
         table(spark, "blocklist", [{"sha1_value": SHA1_A.upper(), "scope_id": "tenant"}]),
         table(spark, "indicators", feeds),

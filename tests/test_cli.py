@@ -77,7 +77,8 @@ def test_resolve_changes_the_table_only_when_told_to(spark, run, tmp_path):
 
     run(f"{resolve} --filter detectionProduct=Identity --apply --resumable")
     stored = KeyedTable(spark, f"{tmp_path}/t", ["alert_id"]).read()
-    assert tuples(stored, "alert_id", "alert_status") == [("alert-001", "RESOLVED"), ("alert-002", "NEW")]
+    statuses = tuples(stored, "alert_id", "alert_status")
+    assert statuses == [("alert-001", "RESOLVED"), ("alert-002", "NEW")]
 
 
 def test_an_added_hash_is_blocked_below_its_scope_until_it_is_removed(run, tmp_path):

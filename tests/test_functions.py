@@ -93,9 +93,10 @@ def test_only_one_whole_json_value_parses(check):
 def test_cells_keep_their_digits_as_written(check):
     long_text = "x\\\\ 1.50," * 20_000
     cases = [
-        ("[1.50, 1e3,-0 ,12345678901234567890.10]", ["1.50", "1e3", "-0", "12345678901234567890.10"]),
+        ("[1.50, 1e3,-0 ,null]", ["1.50", "1e3", "-0", None]),
+        ("[12345678901234567890.10]", ["12345678901234567890.10"]),
         ('[{"special":"+infinity"},{ "special" : "-infinity" }]', ["Infinity", "-Infinity"]),
-        ('[{"special":"NaN"},"{\\"special\\":\\"NaN\\"}",null]', ["NaN", '{"special":"NaN"}', None]),
+        ('[{"special":"NaN"},"{\\"special\\":\\"NaN\\"}"]', ["NaN", '{"special":"NaN"}']),
         (f'["{long_text}",2.0]', [long_text.replace("\\\\", "\\"), "2.0"]),
         ("[01]", None),
     ]

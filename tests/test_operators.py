@@ -75,25 +75,26 @@ def test_number_rows_counts_across_several_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     words = [str(n) for n in Random(2).sample(range(10_000), 500)]
-    numbered = number_rows(frame(session, "word string", [(word,) for word in words]), ["word"], "n")
+    rows = frame(session, "word string", [(word,) for word in words])
+    numbered = number_rows(rows, ["word"], "n")
     assert tuples(numbered, "n", "word") == list(enumerate(sorted(words), start=1))
     assert len(numbered.inputFiles()) > 1
 
 
-@pytest.mark.parametrize("cell_width", [1, 7, 1000])
-def test_asof_join_finds_the_latest_event(spark, cell_width):
+@pytest.mark.parametrize(("cell_width", "max_sorted"), [(1, 0), (1000, 0), (7, 60), (7, 1000)])
+def test_asof_join_finds_the_latest_event(spark, cell_width, max_sorted):
     random = Random(3)
     keys, times = ["hot", "hot", "cold", None], [*range(-20, 60), None]
     events = [(random.choice(keys), random.choice(times), n) for n in range(50)] * 2
     asked = [(random.choice([*keys, "unseen"]), random.choice(times)) for _ in range(120)]
 
     def latest(key, time):
-        known = [(t, v) for k, t, v in events if None not in (k, t, time) and k == key and t <= time]
-        return max(known, default=(None, None))[1]
+        own = [(t, v) for k, t, v in events if k == key and None not in (k, t, time)]
+        return max((event for event in own if event[0] <= time), default=(None, None))[1]
 
     left = frame(spark, "k string, t bigint", asked)
     right = frame(spark, "k string, t bigint, v int", events)
-    joined = asof_join(left, right, ["k"], "t", "v", cell_width)
+    joined = asof_join(left, right, ["k"], "t", "v", cell_width, max_sorted)
     assert bag(joined) == Counter((key, time, latest(key, time)) for key, time in asked)
 
 
@@ -137,8 +138,8 @@ def test_claims_are_granted_as_in_a_run_by_turn(spark, max_folded):
 def test_scope_trees_may_be_of_any_depth(spark):
     chain = [{"scope_id": str(n), "parent_id": str(n - 1)} for n in range(1, 10)]
     tree = ScopeTree(table(spark, "scopes", chain))
-    lineage = tree.lineage(frame(spark, "scope_id string", [("9",), ("unknown",)]))
-    assert tuples(lineage) == [*(("9", n, str(9 - n)) for n in range(10)), ("unknown", 0, "unknown")]
+    lineage = tree.lineage(frame(spark, "scope_id string", [("9",), ("gone",)]))
+    assert tuples(lineage) == [*(("9", n, str(9 - n)) for n in range(10)), ("gone", 0, "gone")]
 
 
 def test_a_cycle_of_scopes_is_an_error(spark):
@@ -151,6 +152,6 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark, tmp_path):
     keys = spark.range(40_000).withColumn("key", F.md5(F.col("id").cast("string")))
     save_bloom_filter(keys.where("id < 20000"), "key", str(tmp_path))
     hits = probe_bloom_filter(keys, "key", str(tmp_path), "maybe").where("maybe")
-    stored, others = hits.agg(F.count_if(F.expr("id < 20000")), F.count_if(F.expr("id >= 20000"))).first()
+    stored, others = hits.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
     assert stored == 20_000
     assert others < 100

@@ -9,7 +9,8 @@ from watchfloor.plans.outbox.push import push_outbox
 
 
 def test_a_second_push_sends_only_the_batches_that_failed(spark, tmp_path):
-    requests = table(spark, "resolve_requests", [{"match_all": True, "batch_size": 2, "note": '"é"'}])
+    request = {"match_all": True, "batch_size": 2, "note": '"é"'}
+    requests = table(spark, "resolve_requests", [request])
     outbox = build_outbox(alert_changes(requests, table(spark, "alerts", [{}] * 5)))
     calls, ledger = tmp_path / "calls", str(tmp_path / "ledger")
     calls.mkdir()

@@ -25,14 +25,16 @@ class Run(NamedTuple):
 
 def _statement(query: Callable) -> str | None:
     module = query.__module__.removesuffix("queries") + "sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if _statement(query)}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark, shuffling_spark, sample_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def runs(
+    request, spark, shuffling_spark, sample_dir, tmp_path_factory
+) -> Iterator[dict[str, Future]]:
     """The selected queries on one set of tables, run several at a time to save waiting.
 
     The awkward tables are joined without broadcasts, as tables of any size would be.

@@ -8,9 +8,12 @@ import pytest
 
 from tests.awkward_tables import hash_tables
 from tests.support import SCOPES, SHA1_A, SHA256_C, bag, read_table, tuples, write_tables
+from watchfloor.operators.claims import MAX_FOLDED_CLAIMS
 from watchfloor.plans.blocklist.entries import OS_TYPES
 from watchfloor.plans.blocklist.queries import blocklist_change_replay
 
+HASH_COLUMNS = ("sha1_value", "sha256_value")
+
 
 def one_by_one(data_dir: str) -> Counter:
     """The final entries as (entry_id, request_id, sha1, sha256, os_type, scope_id)."""
@@ -25,12 +28,13 @@ def one_by_one(data_dir: str) -> Counter:
             entry
             for entry in entries
             if entry["entry_type"] == "black_hash"
-            and value in ((entry[name] or "").strip().lower() for name in ("sha1_value", "sha256_value"))
+            and any((entry[name] or "").strip().lower() == value for name in HASH_COLUMNS)
         ]
 
     def remove(request: dict, value: str) -> None:
         for entry in carrying(value):
-            owners = lineage(entry["scope_id"]) if request["include_children"] else {entry["scope_id"]}
+            scope_id = entry["scope_id"]
+            owners = lineage(scope_id) if request["include_children"] else {scope_id}
             if owners & set(request["scope_ids"]):
                 entries.remove(entry)
 
@@ -56,7 +60,7 @@ def one_by_one(data_dir: str) -> Counter:
     requests = [request for request in read_table(data_dir, "hash_requests") if request["do_apply"]]
     for request in sorted(requests, key=lambda item: (item["requested_at"], item["request_id"])):
         own_lines = (line for line in lines if line["request_id"] == request["request_id"])
-        texts = [*request["inline_hashes"], *(line["line_text"].split("#")[0] for line in own_lines)]
+        texts = request["inline_hashes"] + [line["line_text"].split("#")[0] for line in own_lines]
         for value in {text.strip().lower() for text in texts}:
             digits = len(value) if re.fullmatch("[0-9a-f]+", value) else 0
             if request["command"] == "remove" and digits in (32, 40, 64):
@@ -87,3 +91,11 @@ def test_removing_by_one_hash_unblocks_the_entrys_other_hash(spark, tmp_path):
     )
     final = tuples(blocklist_change_replay(spark, data_dir))
     assert final == [(None, 3, None, SHA256_C, "windows", "site")]
+
+
+def test_replay_of_one_hash_in_more_requests_than_are_ever_folded(spark, tmp_path):
+    tables = hash_tables(Random(3), requests=6 * MAX_FOLDED_CLAIMS)
+    for request in tables["hash_requests"]:
+        request.update(inline_hashes=[SHA1_A], os_types=["linux"])
+    data_dir = write_tables(tmp_path, scopes=SCOPES, hash_requests=tables["hash_requests"])
+    assert bag(blocklist_change_replay(spark, data_dir)) == one_by_one(data_dir)

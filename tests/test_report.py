@@ -37,7 +37,7 @@ EVENTS = [
     {"event_id": 1, "pod_labels": LABELS},
     {"event_ts": at(hours=1), "agent_uuid": None},
     {"event_ts": at(hours=1, minutes=5), "agent_uuid": "", "event_type": "Login"},
-    {"event_ts": at(hours=3), "agent_uuid": "host", "endpoint_type": "server", "cluster_name": None},
+    {"event_ts": at(hours=3), "agent_uuid": "host", "endpoint_type": "server", "cluster_name": ""},
     {"event_ts": at(hours=4)},
 ]
 DELIVERED = [
@@ -84,7 +84,7 @@ def test_the_events_are_not_shuffled_while_the_counts_fit_a_broadcast(spark, sam
 
 @pytest.mark.parametrize(
     "options",
-    [{"split_minutes": 90}, {"split_minutes": -60}, {"slice_minutes": 0}, {"container_scope": "ecs"}],
+    [{"split_minutes": 90}, {"split_minutes": -60}, {"slice_minutes": 0}, {"container_scope": "x"}],
 )
 def test_unsound_settings_are_refused(options):
     with pytest.raises(InvalidRequest):

@@ -56,7 +56,8 @@ def test_each_api_ends_its_chain_in_its_own_way(spark):
 
 
 def test_a_top_level_member_wins_even_when_it_is_null(spark, tmp_path, caplog):
-    events = [{"attributes": {"agent.uuid": "a"}}, {"agent.uuid": None, "attributes": {"agent.uuid": "a"}}]
+    plain = {"attributes": {"agent.uuid": "a"}}
+    events = [plain, {**plain, "agent.uuid": None}]
     landed = [
         COUNTS,
         response("events", {"matches": events}),

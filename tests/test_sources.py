@@ -43,7 +43,8 @@ def test_json_documents_can_be_updated(spark, tmp_path):
 
 def test_a_keyed_table_applies_changes_in_order_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 3)
-    stored = KeyedTable.working_copy(frame(spark, PAIRS, [("a", 1), ("b", 1)]), str(tmp_path), ["k"])
+    given = frame(spark, PAIRS, [("a", 1), ("b", 1)])
+    stored = KeyedTable.working_copy(given, str(tmp_path), ["k"])
     first_view, first_files = stored.read(), file_states(tmp_path)
     stored.upsert(frame(spark, PAIRS, [("b", 2), ("c", 2)]))
     stored.delete(frame(spark, "k string", [("a",), ("c",), ("c",), ("unknown",)]))
@@ -77,7 +78,8 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
 
 
 def test_a_window_reaches_the_parquet_scan(spark, sample_dir):
-    plan = plan_of(within(load_table(spark, sample_dir, "telemetry"), REPORT_DAY).select("pod_name"))
+    telemetry = load_table(spark, sample_dir, "telemetry")
+    plan = plan_of(within(telemetry, REPORT_DAY).select("pod_name"))
     assert "GreaterThanOrEqual(event_ts," in plan and "LessThan(event_ts," in plan
     assert "ReadSchema: struct<event_ts:timestamp,pod_name:string>" in plan
 

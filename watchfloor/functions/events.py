@@ -1,7 +1,6 @@
 """What the telemetry columns mean: their source names and the filters the reports share."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
 from watchfloor.functions.text import equals, or_blank, present

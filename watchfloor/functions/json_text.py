@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchfloor.functions.text import ColumnOrName
+from watchfloor.functions.text import ColumnOrName, column
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -46,9 +46,9 @@ def cells_as_strings(text: ColumnOrName) -> Column:
     Numbers keep their digits as written, where the parser would turn 1.50 into 1.5, and special
     cells become Infinity, -Infinity and NaN. Malformed text stays malformed.
     """
-    text = F.regexp_replace(text, _INFINITE_CELL, '"$1Infinity"')
-    text = F.regexp_replace(text, _NAN_CELL, '"NaN"')
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    finite = F.regexp_replace(text, _INFINITE_CELL, '"$1Infinity"')
+    plain = F.when(column(text).contains('"special"'), F.regexp_replace(finite, _NAN_CELL, '"NaN"'))
+    return F.regexp_replace(F.coalesce(plain, text), _NEXT_NUMBER, '$1"$2"')
 
 
 def json_type(value: ColumnOrName) -> Column:

@@ -1,49 +1,96 @@
 """As-of join: give each row the latest event at or before its time."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import floor_to
-from watchfloor.operators.joins import spread_join
+from watchfloor.operators.joins import broadcast_if_small, measured_bytes, spread_join
+from watchfloor.sources.scratch import materialize_measured
+
+MAX_SORTED_PER_KEY = 20_000
 
 
 def asof_join(
-    rows: DataFrame, events: DataFrame, on: Sequence[str], time: str, value: str, cell_width: int
+    rows: DataFrame,
+    events: DataFrame,
+    on: Sequence[str],
+    time: str,
+    value: str,
+    cell_width: int,
+    max_sorted: int = MAX_SORTED_PER_KEY,
 ) -> DataFrame:
     """Add to each row the `value` of the latest event with its keys and a `time` up to its own.
 
-    Both sides have the columns `on` and the integer `time`. Of events at one time the greatest
-    value wins. The value is null without such an event; null keys and times match nothing.
+    Both sides have the columns `on` and the integer `time`, of the same types. Of events at one
+    time the greatest value wins. Null keys, times and values never match.
 
-    Sorting all rows of a key together would put a hot key in one task. Time is cut into cells
-    instead, and the answer is sought in the row's own cell, then in the last event of each earlier
-    cell. One sort therefore holds at most `cell_width` instants, or one row per cell of a key,
-    however many events and rows there are.
+    The keys are counted first. One with up to `max_sorted` rows and events is sorted as a whole,
+    which takes a single shuffle. A hotter key is cut into cells of `cell_width` along time.
     """
-    cell_key = [*on, "_cell"]
-    cell = floor_to(time, cell_width).alias("_cell")
-    asked = rows.select(*on, time, cell, F.lit(True).alias("_asked")).dropna(subset=[*on, time])
-    known = events.select(*on, time, cell, F.struct(time, value).alias("_event"))
-    known = known.dropna(subset=[*on, time])
-
-    def fill(source: DataFrame, partition: list[str], step: str, last_step: int) -> DataFrame:
-        """For each asked step, the latest event up to `last_step` steps from it."""
-        steps = (
-            source.unionByName(asked, allowMissingColumns=True)
-            .groupBy(*partition, step)
-            .agg(F.max("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))
-        )
-        frame = Window.partitionBy(*partition).orderBy(step)
-        frame = frame.rowsBetween(Window.unboundedPreceding, last_step)
-        latest: Column = F.last("_event", ignorenulls=True).over(frame)[value]
-        return steps.withColumn(value, latest).where("_asked").select(*partition, step, value)
-
-    in_asked_cells = spread_join(known, asked.select(*cell_key).distinct(), cell_key, "left_semi")
-    own_cell = fill(in_asked_cells, cell_key, time, Window.currentRow)
-    earlier_cells = fill(known, list(on), "_cell", -1).withColumnRenamed(value, "_earlier")
-    answers = spread_join(own_cell, earlier_cells, cell_key).select(
-        *on, time, F.coalesce(value, "_earlier").alias(value)
+    events = events.select(*on, time, value).where(_all_known(*on, time, value))
+    key = F.xxhash64(*on)
+    sizes = rows.select(*on).union(events.select(*on)).groupBy(key.alias("_hot_key")).count()
+    hot_keys, measured = materialize_measured(
+        sizes.where(F.col("count") > max_sorted).select("_hot_key"), size_bytes=measured_bytes()
     )
-    return spread_join(rows, answers, [*on, time], "left")
+    if not measured["size_bytes"]:
+        return _join_by_sorting(rows, events, on, time, value)
+
+    def both_sides(how: str) -> list[DataFrame]:
+        hot = broadcast_if_small(hot_keys, measured["size_bytes"])
+        return [side.join(hot, key == F.col("_hot_key"), how) for side in (rows, events)]
+
+    ordinary = _join_by_sorting(*both_sides("left_anti"), on, time, value)
+    crowded = _join_by_cells(*both_sides("left_semi"), on, time, value, cell_width)
+    return ordinary.unionByName(crowded)
+
+
+def _join_by_sorting(
+    rows: DataFrame, events: DataFrame, on: Sequence[str], time: str, value: str
+) -> DataFrame:
+    timeline = rows.withColumn("_asked", F.lit(True)).unionByName(events, allowMissingColumns=True)
+    latest = _last_known(value, on, [time, "_asked", value], Window.currentRow)
+    return timeline.withColumn(value, latest).where("_asked").drop("_asked")
+
+
+def _join_by_cells(
+    rows: DataFrame, events: DataFrame, on: Sequence[str], time: str, value: str, cell_width: int
+) -> DataFrame:
+    """Seek the answer in the row's own cell, then among the last events of the earlier cells.
+
+    Both sides are reduced to distinct instants first. A sort therefore holds at most `cell_width`
+    instants, or one row per cell of a key, however many rows, events and copies there are.
+    """
+    cell_key, asked = [*on, "_cell"], F.bool_or("_asked").alias("_asked")
+    instants = (
+        rows.select(*on, time, F.lit(True).alias("_asked"))
+        .unionByName(events, allowMissingColumns=True)
+        .withColumn("_cell", floor_to(time, cell_width))
+        .where(_all_known(*cell_key, time))
+        .groupBy(*cell_key, time)
+        .agg(F.max(value).alias(value), asked)
+        .withColumn(value, _last_known(value, cell_key, [time], Window.currentRow))
+    )
+    earlier_cells = (
+        instants.groupBy(*cell_key)
+        .agg(F.max_by(value, time).alias(value), asked)
+        .withColumn("_earlier", _last_known(value, on, ["_cell"], -1))
+        .where("_asked")
+        .select(*cell_key, "_earlier")
+    )
+    answers = instants.where("_asked").join(earlier_cells, cell_key)
+    latest = answers.select(*on, time, F.coalesce(value, "_earlier").alias(value))
+    return spread_join(rows, latest, [*on, time], "left")
+
+
+def _last_known(value: str, partition: Sequence[str], order: Sequence[str], up_to: int) -> Column:
+    frame = Window.partitionBy(*partition).orderBy(*order)
+    return F.last(value, ignorenulls=True).over(frame.rowsBetween(Window.unboundedPreceding, up_to))
+
+
+def _all_known(*names: str) -> Column:
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

@@ -11,7 +11,9 @@ from watchfloor.sources.scratch import materialize_measured
 BROADCAST_LIMIT_SETTING = "spark.watchfloor.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# What a broadcast hash table spends on each row besides its values, and on one 64-bit key.
 _ROW_OVERHEAD_BYTES = 32
+_FINGERPRINT_BYTES = 40
 
 
 def spread_join(
@@ -38,15 +40,9 @@ def measured_bytes() -> Column:
     return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of a measured size is within the session's limit for broadcasts."""
-    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
-    return size_bytes <= int(limit)
-
-
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark rows of a measured size for broadcast if they fit the limit; else they are shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else rows
+    return F.broadcast(rows) if _fits_broadcast(rows.sparkSession, size_bytes) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -57,3 +53,22 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     stored, measured = materialize_measured(rows, size_bytes=measured_bytes())
     return broadcast_if_small(stored, measured["size_bytes"])
+
+
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_count: int
+) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose key isn't among the counted `wanted` rows.
+
+    Only 64-bit fingerprints of the keys are broadcast, so an exact join must follow. If even
+    those are too many, all rows are kept for it.
+    """
+    if not _fits_broadcast(rows.sparkSession, wanted_count * _FINGERPRINT_BYTES):
+        return rows
+    fingerprints = F.broadcast(wanted.select(F.xxhash64(*on).alias("_fingerprint")))
+    return rows.join(fingerprints, F.xxhash64(*on) == F.col("_fingerprint"), "left_semi")
+
+
+def _fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
+    return size_bytes <= int(limit)

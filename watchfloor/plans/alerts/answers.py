@@ -16,6 +16,7 @@ from watchfloor.operators.columns import stacked
 from watchfloor.plans.alerts.request import RESOLVED
 
 STATUS_ACTION, VERDICT_ACTION, NOTE_ACTION = "statusUpdate", "analystVerdictUpdate", "addNote"
+RESULTS = ("success", "failure", "skip")
 OUTCOMES = ("failed", "skipped", "resolved", "unknown")
 
 
@@ -25,7 +26,7 @@ def is_refused() -> Column:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, of a table or a stream."""
+    """Each response once."""
     return responses.dropDuplicates(["response_id"])
 
 
@@ -79,7 +80,7 @@ def action_results(responses: DataFrame) -> DataFrame:
             "was_sent": was_sent,
             "ids": pick(ids_in(own_actions, result), "alert_ids"),
         }
-        for result in ("success", "failure", "skip")
+        for result in RESULTS
         for was_sent, pick in ((True, F.array_intersect), (False, F.array_except))
     ]
     return per_action.select("response_id", "action_id", stacked(groups)).select(
@@ -134,7 +135,7 @@ def retry_set(alerts: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _ids_by_outcome() -> dict[str, Column]:
     """A response's distinct sent ids, split into one list per outcome."""
-    failures, skips, successes = (ids_in("actions", name) for name in ("failure", "skip", "success"))
+    successes, failures, skips = (ids_in("actions", result) for result in RESULTS)
     return {
         "failed": F.array_intersect("alert_ids", failures),
         "skipped": F.array_except(F.array_intersect("alert_ids", skips), failures),

@@ -33,6 +33,7 @@ CLOSE_IDENTITY_FLOOD = replace(
     verdict="FALSE_POSITIVE_USER_ERROR",
     note='closed as "flood", in bulk',
 )
+NOTE_ALL_SITE_ALERTS = ResolveRequest("SITE", every_scope=True, match_all=True, note="exported")
 
 # Alerts that a person should see before they are closed in bulk: those confirmed as genuine, and
 # severe ones that nobody has judged spurious.
@@ -55,7 +56,9 @@ NEEDS_REVIEW = [
 ]
 
 
-def alerts_resolve_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def alerts_resolve_plan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Dry-run the resolve of all new Identity alerts."""
     alerts, scopes = load_tables(spark, data_dir, "alerts", "scopes")
     return bulk_resolve(alerts, RESOLVE_NEW_IDENTITY_ALERTS, scopes=scopes, out_dir=out_dir).rows
@@ -79,14 +82,15 @@ def alerts_resolve_merge(
     alerts, scopes, responses = _resolve_inputs(spark, data_dir)
     table = KeyedTable.working_copy(alerts, run_folder(spark, "alerts", out_dir), ["alert_id"])
     changed = merge_resolve(table, CLOSE_IDENTITY_FLOOD, responses, scopes)
-    marked = table.read().join(changed.select("alert_id", F.lit(1).alias("hit")), "alert_id", "left")
+    flags = changed.select("alert_id", F.lit(True).alias("changed"))
+    marked = table.read().join(flags, "alert_id", "left").fillna(False, ["changed"])
     return marked.select(
         "alert_id",
         "alert_status",
         "analyst_verdict",
         item_count("notes").alias("note_count"),
         F.try_element_at("notes", F.lit(-1)).alias("last_note"),
-        F.col("hit").isNotNull().alias("changed"),
+        "changed",
     )
 
 
@@ -111,8 +115,7 @@ def alerts_export_fields(
 ) -> DataFrame:
     """Report every alert of an existing site with the given fields, nested ones as JSON text."""
     alerts, scopes = load_tables(spark, data_dir, "alerts", "scopes")
-    fields = parse_field_list(field_list)
-    request = ResolveRequest("SITE", every_scope=True, match_all=True, note="exported", fields=fields)
+    request = replace(NOTE_ALL_SITE_ALERTS, fields=parse_field_list(field_list))
     return bulk_resolve(alerts, request, scopes=scopes, out_dir=out_dir).rows
 
 
@@ -127,7 +130,8 @@ def alerts_match_requests(
 
 def resolve_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the safety guards to every saved request, and size the valid ones."""
-    return saved_requests.audit_requests(*load_tables(spark, data_dir, "resolve_requests", "alerts"))
+    requests, alerts = load_tables(spark, data_dir, "resolve_requests", "alerts")
+    return saved_requests.audit_requests(requests, alerts)
 
 
 def alerts_raw_operator_filter(spark: SparkSession, data_dir: str) -> DataFrame:

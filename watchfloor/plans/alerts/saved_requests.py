@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ def match_clause_files(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     in_scope = _join_by_scope(alerts, valid, [file_key])
     conditions = _file_conditions(valid.select(file_key, "filter_json").distinct())
     matches = in_scope.limit(0)
-    while one_pass := list(islice(conditions, _CLAUSE_FILES_PER_PASS)):
+    for one_pass in batched(conditions, _CLAUSE_FILES_PER_PASS):
         matches = matches.union(in_scope.where(F.coalesce(*one_pass)))
     return matches.select("request_id", *alerts.columns, "outcome")
 
@@ -180,7 +180,9 @@ def _join_by_scope(alerts: DataFrame, requests: DataFrame, extra: Sequence[Colum
         "scope_type",
         F.explode(F.array_distinct("scope_ids")).alias("scope_id"),
     )
-    levels = [{"scope_type": kind, "scope_id": F.col(name)} for kind, name in SCOPE_ID_COLUMNS.items()]
+    levels = [
+        {"scope_type": kind, "scope_id": F.col(name)} for kind, name in SCOPE_ID_COLUMNS.items()
+    ]
     placed = alerts.select("*", stacked(levels))
     return spread_join(placed, lookup_side(targets), ["scope_type", "scope_id"])
 

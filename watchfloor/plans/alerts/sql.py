@@ -8,7 +8,8 @@ _FIELDS = f"""alert_id, {blanked("alert_name")}, detected_at,
     {blanked("alert_status", "analyst_verdict", "detection_product", "severity")}"""
 _NOT_REFUSED = "result_type IS DISTINCT FROM 'TriggerActionsError'"
 
-ALERTS_RESOLVE_PLAN = f"SELECT {_FIELDS}, 'would-resolve' AS outcome FROM alerts WHERE {_IS_MATCHED}"
+ALERTS_RESOLVE_PLAN = f"""
+SELECT {_FIELDS}, 'would-resolve' AS outcome FROM alerts WHERE {_IS_MATCHED}"""
 
 ALERTS_RESOLVE_APPLY = f"""
 WITH {SENT_ALERTS}
@@ -82,7 +83,8 @@ checked AS (
         WHEN coalesce(scope_type, '') NOT IN ('ACCOUNT', 'SITE', 'GROUP') OR len(scope_ids) = 0
             THEN 'bad-scope'
         WHEN batch_size < 1 THEN 'bad-batch'
-        WHEN filter_json <> '' AND request_id IN (SELECT request_id FROM clauses WHERE NOT from_file)
+        WHEN filter_json <> ''
+            AND request_id IN (SELECT request_id FROM clauses WHERE NOT from_file)
             OR do_resolve AND set_status NOT IN ('', 'RESOLVED') THEN 'conflict'
         WHEN filter_json <> '' AND json_type(file) IS DISTINCT FROM 'ARRAY' OR request_id IN (
             SELECT request_id FROM clauses WHERE wanted IS NULL OR coalesce(field, '') NOT IN

@@ -77,8 +77,9 @@ def plan_additions(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> D
     Each request is planned alone. Inherited entries count; entries of descendants don't.
     """
     key = ["request_id", "hash_value"]
-    requests = batch.requests.select("request_id", "scope_ids", requested_systems().alias("systems"))
-    scoped = with_reach(requests.dropna(), tree, parents=True)
+    systems = requested_systems().alias("systems")
+    requests = batch.requests.select("request_id", "scope_ids", systems).dropna()
+    scoped = with_reach(requests, tree, parents=True)
     asked = spread_join(batch.hashes.where(is_blockable("hash_type")), scoped, ["request_id"])
     probes = asked.select(*key, F.inline("reach"))
     existing = blocked_systems(batch.narrow(carried_hashes(blocklist)))

@@ -30,6 +30,7 @@ COVERAGE_LABELS = ("blocked", "reputation-flagged", "unknown-md5", "not-blocked"
 
 # The reputation service knows no scopes; it is one more place, which every request can ask.
 _REPUTATION = "reputation"
+_KEY = ["request_id", "hash_value"]
 _CHECK_OPTIONS = ["scope_ids", "include_parents", "include_children", "with_intel", "with_verdict"]
 
 
@@ -58,44 +59,33 @@ def check_hashes(checks: DataFrame, batch: HashBatch, tree: ScopeTree, layers: L
     An MD5 that no feed lists is `unknown-md5` rather than `not-blocked`, since neither the
     blocklist nor the reputation service can be asked about one.
     """
-    key, via = ["request_id", "hash_value"], F.col("via")
     asked = spread_join(batch.hashes, checks, ["request_id"])
     not_asked = {"": ~F.col("with_verdict"), "n/a(not-sha1)": F.col("hash_type") != "sha1"}
-    service = F.struct(F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"))
-    places = F.when(first_label(not_asked).isNull(), F.array_append("reach", service))
-    probes = asked.select(*key, F.inline(F.coalesce(places, "reach")))
-    matches = (
-        spread_join(probes, _listings(batch, tree, layers), ["hash_value", *PLACE])
-        .groupBy(*key)
-        .agg(
-            F.bool_or(via.isin(AT, BELOW)).alias("has_entry"),
-            F.bool_or(via == INTEL).alias("has_indicator"),
-            F.max("verdict").alias("verdict"),
-            F.collect_set(F.struct("os_type", "scope", "source", "feed", "name")).alias("found"),
-        )
-    )
     verdict = F.coalesce(first_label(not_asked), or_null("verdict"), F.lit("unknown"))
-    rows = asked.join(matches, key, "left").withColumn("reputation_verdict", verdict)
+    matches = _matches(asked, _listings(batch, tree, layers))
+    rows = asked.join(matches, _KEY, "left").withColumn("reputation_verdict", verdict)
 
     def listed(detail: str) -> Column:
         return joined_set(F.col("found")[detail])
 
     has_entry, has_indicator = F.col("has_entry"), F.col("has_indicator")
     is_md5 = F.col("hash_type") == "md5"
+    on_blocklist = {"n/a": is_md5, "yes": has_entry}
+    in_threat_intel = {"skipped": ~_asks_intel(), "yes": has_indicator}
     coverage = {
         "blocked": has_entry | has_indicator,
         "reputation-flagged": F.col("reputation_verdict") == "malicious",
         "unknown-md5": is_md5,
     }
     return rows.select(
-        *key,
+        *_KEY,
         "hash_type",
         first_label(coverage, "not-blocked").alias("coverage"),
-        first_label({"n/a": is_md5, "yes": has_entry}, "no").alias("on_blocklist"),
+        first_label(on_blocklist, "no").alias("on_blocklist"),
         listed("os_type").alias("blocklist_os_types"),
         listed("scope").alias("blocklist_scopes"),
         listed("source").alias("blocklist_sources"),
-        first_label({"skipped": ~_asks_intel(), "yes": has_indicator}, "no").alias("in_threat_intel"),
+        first_label(in_threat_intel, "no").alias("in_threat_intel"),
         listed("feed").alias("threat_intel_sources"),
         listed("name").alias("threat_intel_names"),
         "reputation_verdict",
@@ -144,11 +134,11 @@ def run_check(
         lambda: materialize(check_hashes(checks, batch, tree, layers)),
         lambda: write_rejects(batch, folder),
     )
-    report, records = f"{folder}/report", f"{folder}/request_manifests"
+    report, records = f"{folder}/report", summarize_checks(checks, results, tree, layers.blocklist)
     (count, tally), _ = run_together(
         spark,
         lambda: write_tallied_csv(results, report, REPORT_HEADER, "coverage", COVERAGE_LABELS),
-        lambda: write_json_lines(summarize_checks(checks, results, tree, layers.blocklist), records),
+        lambda: write_json_lines(records, f"{folder}/request_manifests"),
     )
     totals = {"hashesChecked": count, "coverage": tally, **rejects}
     write_manifest(spark, folder, {"command": "check", "totals": totals})
@@ -171,6 +161,23 @@ def _asks_intel() -> Column:
     return F.array_contains("reach.via", INTEL)
 
 
+def _matches(asked: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per request and hash, what is listed for it in the places that the request reaches."""
+    service = F.struct(F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"))
+    wants_verdict = F.col("with_verdict") & (F.col("hash_type") == "sha1")
+    places = F.when(wants_verdict, F.array_append("reach", service)).otherwise(F.col("reach"))
+    return (
+        spread_join(asked.select(*_KEY, F.inline(places)), listings, ["hash_value", *PLACE])
+        .groupBy(*_KEY)
+        .agg(
+            F.bool_or(F.col("via").isin(AT, BELOW)).alias("has_entry"),
+            F.bool_or(F.col("via") == INTEL).alias("has_indicator"),
+            F.max("verdict").alias("verdict"),
+            F.collect_set(F.struct("os_type", "scope", "source", "feed", "name")).alias("found"),
+        )
+    )
+
+
 def _listings(batch: HashBatch, tree: ScopeTree, layers: Layers) -> DataFrame:
     """What the three layers say about each hash in each place, so that one join asks them all.
 

@@ -11,15 +11,18 @@ from watchfloor.plans.blocklist.entries import carried_hashes, hash_indicators
 from watchfloor.sources.scratch import materialize
 
 
-def layer_agreement(blocklist: DataFrame, indicators: DataFrame, reputation: DataFrame) -> DataFrame:
+def layer_agreement(
+    blocklist: DataFrame, indicators: DataFrame, reputation: DataFrame
+) -> DataFrame:
     """All known SHA1 hashes, counted by what each of the three layers says about them."""
     entries = carried_hashes(blocklist).select("hash_value", F.lit(True).alias("entry"))
-    listed = hash_indicators(indicators.where(F.upper("ioc_type") == "SHA1"))
+    sha1_indicators = hash_indicators(indicators).where(F.col("hash_type") == "sha1")
+    listed = sha1_indicators.select("hash_value", F.lit(True).alias("feed"))
     opinions = reputation.select(F.col("sha1_value").alias("hash_value"), "verdict")
     mentions = (
         entries.unionByName(opinions, allowMissingColumns=True)
         .where(hash_type("hash_value") == "sha1")
-        .unionByName(listed.select("hash_value", F.lit(True).alias("feed")), allowMissingColumns=True)
+        .unionByName(listed, allowMissingColumns=True)
     )
     per_hash = mentions.groupBy("hash_value").agg(
         (F.count("entry") > 0).alias("on_blocklist"),

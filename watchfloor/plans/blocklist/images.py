@@ -38,9 +38,9 @@ def check_images(
         return rows.select("hash_value", owner, F.lit(layer).alias("layer"))
 
     digests = hash_indicators(indicators).where(F.col("hash_type") == "sha256")
-    listed = listings(carried_hashes(blocklist), "entry").union(listings(digests, "feed")).distinct()
+    listed = listings(carried_hashes(blocklist), "entry").union(listings(digests, "feed"))
     return (
-        spread_join(tree.lineage(running), listed, ["hash_value", "lineage_id"], "left")
+        spread_join(tree.lineage(running), listed.distinct(), ["hash_value", "lineage_id"], "left")
         .groupBy(*running.columns)
         .agg(
             (F.count_if(F.col("layer") == "entry") > 0).alias("on_blocklist"),

@@ -7,7 +7,7 @@ from watchfloor.functions.arrays import has_items
 from watchfloor.functions.hashes import hash_type, normal_hash
 from watchfloor.functions.text import before_first, first_label, trimmed
 from watchfloor.operators.columns import with_costly_column
-from watchfloor.operators.joins import fits_broadcast, spread_join
+from watchfloor.operators.joins import prefilter, spread_join
 from watchfloor.operators.ranking import number_rows, total_before
 from watchfloor.plans.blocklist.entries import OS_TYPES
 from watchfloor.session import run_together
@@ -16,9 +16,6 @@ from watchfloor.sources.scratch import materialize, materialize_measured, run_fo
 
 COMMANDS = ("check", "add", "remove")
 
-# What one 64-bit key takes in a broadcast hash table.
-_FINGERPRINT_BYTES = 40
-
 
 class HashBatch:
     """Requests together with their cleaned inputs, which are worked out once and stored.
@@ -38,15 +35,8 @@ class HashBatch:
         self.skipped = self._inputs.where(~valid).select("request_id", "skipped_text", "times")
 
     def narrow(self, listings: DataFrame) -> DataFrame:
-        """Drop, before any shuffle, most rows with a `hash_value` that no request has.
-
-        Requests usually name a tiny share of all known hashes, so their 64-bit fingerprints are
-        broadcast. If there are too many for that, all rows go on to the exact join.
-        """
-        if not fits_broadcast(listings.sparkSession, self._hash_count * _FINGERPRINT_BYTES):
-            return listings
-        wanted = F.broadcast(self.hashes.select(F.xxhash64("hash_value").alias("fingerprint")))
-        return listings.join(wanted, F.xxhash64("hash_value") == F.col("fingerprint"), "left_semi")
+        """Thin out a large table by `hash_value`; requests name a tiny share of all hashes."""
+        return prefilter(listings, self.hashes, ["hash_value"], self._hash_count)
 
     def invalid_requests(self) -> DataFrame:
         """The requests that can't run, with their `problem`."""
@@ -132,10 +122,12 @@ def load_hash_lists(requests: DataFrame, lines: DataFrame, out_dir: str | None =
     folder = run_folder(spark, "hash_lists", out_dir)
     inputs = materialize(number_inputs(requests, lines))
     valid = F.col("hash_value").isNotNull()
+    hashes = inputs.where(valid).drop("skipped_text")
+    skipped = inputs.where(~valid).drop("hash_value", "hash_type")
     run_together(
         spark,
-        lambda: write_csv(inputs.where(valid).drop("skipped_text"), f"{folder}/hashes"),
-        lambda: write_csv(inputs.where(~valid).drop("hash_value", "hash_type"), f"{folder}/skipped"),
+        lambda: write_csv(hashes, f"{folder}/hashes"),
+        lambda: write_csv(skipped, f"{folder}/skipped"),
     )
     return Delivery(inputs, folder)
 

@@ -43,7 +43,9 @@ def write_rejects(batch: HashBatch, folder: str, skip_md5: bool = False) -> dict
     if invalid_count or skipped_count:
         log.warning(
             "%d requests are invalid and %d inputs were skipped; see %s",
-            *(invalid_count, skipped_count, folder),
+            invalid_count,
+            skipped_count,
+            folder,
         )
     return {"invalidRequests": invalid_count, "skippedInputs": skipped_count}
 

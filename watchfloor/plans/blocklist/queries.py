@@ -22,6 +22,7 @@ from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.scratch import run_folder
 from watchfloor.sources.tables import load_table, load_tables
 
+_CHECKS, _ADDS, _REMOVES = "command = 'check'", "command = 'add'", "command = 'remove'"
 _ENTRY_COLUMNS = ["sha1_value", "sha256_value", "os_type", "scope_id"]
 
 
@@ -39,7 +40,7 @@ def hash_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocklist_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer for every hash of every check request whether it is already blocked."""
-    batch, tree = _prepare(spark, data_dir, "command = 'check'")
+    batch, tree = _prepare(spark, data_dir, _CHECKS)
     return run_check(batch, tree, _layers(spark, data_dir), out_dir).rows
 
 
@@ -47,21 +48,23 @@ def blocklist_check_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The audit record of every check: hashes, entries in scope, layers and coverage tally."""
-    batch, tree = _prepare(spark, data_dir, "command = 'check'")
+    batch, tree = _prepare(spark, data_dir, _CHECKS)
     records = record_checks(batch, tree, _layers(spark, data_dir), out_dir).rows
     return records.select("request_id", "totals.*")
 
 
 def blocklist_add_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dry-run every add request: which hashes and systems would get an entry."""
-    batch, tree = _prepare(spark, data_dir, "command = 'add'")
+    batch, tree = _prepare(spark, data_dir, _ADDS)
     blocklist = load_table(spark, data_dir, "blocklist")
     return run_add(batch, tree, blocklist, out_dir=out_dir).rows.drop("matched_id")
 
 
-def blocklist_add_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def blocklist_add_apply(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Apply the add requests that ask for it, and return the blocklist afterwards."""
-    batch, tree, table = _prepare_change(spark, data_dir, out_dir, "command = 'add' AND do_apply")
+    batch, tree, table = _prepare_change(spark, data_dir, out_dir, f"{_ADDS} AND do_apply")
     run_add(batch, tree, table, apply=True, out_dir=out_dir)
     return _by_origin(table.read(), "entry_type", *_ENTRY_COLUMNS, "description", "entry_source")
 
@@ -70,7 +73,7 @@ def blocklist_remove_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Dry-run every remove request: the entries that each hash resolves to."""
-    batch, tree = _prepare(spark, data_dir, "command = 'remove'")
+    batch, tree = _prepare(spark, data_dir, _REMOVES)
     return run_remove(batch, tree, load_table(spark, data_dir, "blocklist"), out_dir=out_dir).rows
 
 
@@ -78,7 +81,7 @@ def blocklist_remove_apply(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply the remove requests that ask for it, and return the entries that are left."""
-    batch, tree, table = _prepare_change(spark, data_dir, out_dir, "command = 'remove' AND do_apply")
+    batch, tree, table = _prepare_change(spark, data_dir, out_dir, f"{_REMOVES} AND do_apply")
     run_remove(batch, tree, table, apply=True, out_dir=out_dir)
     return table.read().select("entry_id", "entry_type", *_ENTRY_COLUMNS)
 
@@ -87,7 +90,7 @@ def blocklist_change_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Apply all adds and removes in their order, and store and return the resulting blocklist."""
-    batch, tree = _prepare(spark, data_dir, "command IN ('add', 'remove') AND do_apply")
+    batch, tree = _prepare(spark, data_dir, f"({_ADDS} OR {_REMOVES}) AND do_apply")
     table = KeyedTable(spark, run_folder(spark, "blocklist", out_dir), ["entry_id"])
     stored = table.replace(replay_changes(batch, tree, load_table(spark, data_dir, "blocklist")))
     return _by_origin(stored, *_ENTRY_COLUMNS)
@@ -97,7 +100,7 @@ def advisory_check_then_add(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Treat every check request as an advisory: block what isn't yet, and verify that."""
-    batch, tree, table = _prepare_change(spark, data_dir, out_dir, "command = 'check'")
+    batch, tree, table = _prepare_change(spark, data_dir, out_dir, _CHECKS)
     return check_then_add(batch, tree, table, load_table(spark, data_dir, "indicators"))
 
 
@@ -110,7 +113,8 @@ def blocklist_hash_index(
 
 def scope_entry_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scope owns, inherits from above and holds below."""
-    return hygiene.scope_visibility(load_table(spark, data_dir, "blocklist"), _tree(spark, data_dir))
+    blocklist = load_table(spark, data_dir, "blocklist")
+    return hygiene.scope_visibility(blocklist, _tree(spark, data_dir))
 
 
 def blocklist_redundant_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +184,6 @@ def _prepare_change(
 
 
 def _by_origin(entries: DataFrame, *columns: str) -> DataFrame:
-    """Identify given entries by their id, and new ones, whose ids differ by run, by their request."""
+    """Identify given entries by id, and new ones, whose ids differ by run, by their request."""
     prior_id = F.when(F.col("request_id").isNull(), F.col("entry_id")).alias("prior_entry_id")
     return entries.select(prior_id, "request_id", *columns)

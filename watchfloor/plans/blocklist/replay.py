@@ -10,59 +10,53 @@ follows from each request's turn in the backlog:
   spell of its scopes and their ancestors to be free, and *takes* that of its own scopes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.functions.arrays import or_empty
 from watchfloor.functions.hashes import is_blockable
 from watchfloor.functions.text import or_zero
 from watchfloor.operators.asof import asof_join
-from watchfloor.operators.claims import MAX_FOLDED_CLAIMS, granted_claims
+from watchfloor.operators.claims import granted_claims
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import spread_join
 from watchfloor.operators.ranking import number_rows
 from watchfloor.plans.blocklist.add import EntryMaker
-from watchfloor.plans.blocklist.entries import carried_hashes
+from watchfloor.plans.blocklist.entries import OS_TYPES, carried_hashes
 from watchfloor.plans.blocklist.inputs import HashBatch, requested_systems
 from watchfloor.plans.blocklist.reach import PLACE, in_places, with_reach
 from watchfloor.session import run_together
 from watchfloor.sources.scratch import materialize
 
 _HASH_PLACE = ["hash_value", *PLACE]
-_ADD_KEY = ["hash_value", "turn"]
+_STEP = ["hash_value", "turn"]
 _NEVER = 2**63 - 1
 _TURNS_PER_CELL = 100_000
 
 
-def replay_changes(
-    batch: HashBatch, tree: ScopeTree, blocklist: DataFrame, max_folded: int = MAX_FOLDED_CLAIMS
-) -> DataFrame:
+def replay_changes(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> DataFrame:
     """The blocklist after the batch's adds and removes, taken by `requested_at`, then id.
 
     Created entries have their creator's `request_id`; given entries that survive are unchanged.
     """
-    spark = blocklist.sparkSession
     steps = materialize(_steps(batch, tree))
     adds = steps.where(F.col("systems").isNotNull() & is_blockable("hash_type"))
-    removes = steps.where(F.col("command") == "remove").select(*_ADD_KEY, F.inline("reach"))
+    removes = steps.where(F.col("command") == "remove").select(*_STEP, F.inline("reach"))
     remove_spans = removes.groupBy(*_HASH_PLACE).agg(
         F.min("turn").alias("first_remove"), F.max("turn").alias("last_remove")
     )
     carried = batch.narrow(carried_hashes(blocklist))
     given = carried.select("entry_id", "hash_value", "os_type", "scope_id")
-    deleted, slots = run_together(
-        spark,
+    deleted, histories = run_together(
+        blocklist.sparkSession,
         lambda: materialize(_deleted_entries(given, remove_spans, tree)),
-        lambda: materialize(_slots(adds, removes, remove_spans, tree)),
+        lambda: _remove_histories(adds, removes, remove_spans, tree),
     )
 
-    wanted = adds.select(*_ADD_KEY, F.explode("systems").alias("os_type"))
-    unblocked = wanted.join(_blocked_by_given(adds, given, deleted), wanted.columns, "left_anti")
-    claims = unblocked.join(slots.drop("lasting_scopes"), _ADD_KEY)
-    additions = (
-        granted_claims(claims, ["hash_value", "os_type"], max_folded)
-        .join(adds.select(*_ADD_KEY, "request_id", "hash_type"), _ADD_KEY)
-        .join(slots.select(*_ADD_KEY, F.col("lasting_scopes").alias("scope_ids")), _ADD_KEY)
-    )
+    checked = adds.join(_blocked_by_given(adds, given, deleted), _STEP, "left")
+    planned = materialize(_plan_adds(checked.join(histories, _STEP, "left")))
+    claims = planned.select(*_STEP, "needs", "takes", F.explode("open_systems").alias("os_type"))
+    additions = granted_claims(claims, ["hash_value", "os_type"]).join(planned, _STEP)
     created = EntryMaker(batch.requests, tree).entries(additions)
     survivors = blocklist.join(deleted, "entry_id", "left_anti")
     return survivors.unionByName(created, allowMissingColumns=True)
@@ -90,48 +84,57 @@ def _deleted_entries(given: DataFrame, remove_spans: DataFrame, tree: ScopeTree)
 
 
 def _blocked_by_given(adds: DataFrame, given: DataFrame, deleted: DataFrame) -> DataFrame:
-    """The (hash_value, turn, os_type) of adds that see a given entry still standing."""
+    """Per add and hash, the `blocked_systems` on which it sees a given entry still standing."""
     standing = (
-        given.join(deleted, "entry_id", "left")
+        given.where(F.col("os_type").isin(OS_TYPES))
+        .join(deleted, "entry_id", "left")
         .groupBy("hash_value", "scope_id", "os_type")
         .agg(F.max(F.coalesce("deleted_at", F.lit(_NEVER))).alias("until"))
     )
-    seen = spread_join(adds.select(*_ADD_KEY, F.inline("reach")), standing, ["hash_value", "scope_id"])
-    return seen.where(F.col("turn") < F.col("until")).select(*_ADD_KEY, "os_type")
+    return (
+        spread_join(adds.select(*_STEP, F.inline("reach")), standing, ["hash_value", "scope_id"])
+        .where(F.col("turn") < F.col("until"))
+        .groupBy(*_STEP)
+        .agg(F.collect_set("os_type").alias("blocked_systems"))
+    )
 
 
-def _slots(
+def _remove_histories(
     adds: DataFrame, removes: DataFrame, remove_spans: DataFrame, tree: ScopeTree
 ) -> DataFrame:
-    """Per add and hash: the spells it `needs` and `takes`, and the scopes where entries would last.
+    """Per add and hash, a `history` of those scopes that it sees and that some remove reaches.
 
-    A spell is named by its scope and the turn of the remove that began it.
+    It maps the scope to the turns of the `previous` remove before the add, and the `last` of all.
     """
-    watched = adds.select(*_ADD_KEY, "scope_ids", F.inline("reach")).select(
-        *_ADD_KEY,
-        "scope_id",
-        F.col("scope_id").alias("watched_id"),
-        F.array_contains("scope_ids", F.col("scope_id")).alias("own"),
+    seen = adds.select(*_STEP, F.inline("reach")).withColumn("seen_id", F.col("scope_id"))
+    reached = materialize(spread_join(in_places(seen, tree), remove_spans, _HASH_PLACE))
+    events = removes.withColumn("previous", F.col("turn"))
+    turns = F.struct(F.max("previous").alias("previous"), F.max("last_remove").alias("last"))
+    return (
+        asof_join(reached, events, _HASH_PLACE, "turn", "previous", _TURNS_PER_CELL)
+        .groupBy(*_STEP, "seen_id")
+        .agg(turns.alias("turns"))
+        .groupBy(*_STEP)
+        .agg(F.map_from_entries(F.collect_list(F.struct("seen_id", "turns"))).alias("history"))
     )
-    history = asof_join(
-        materialize(in_places(watched, tree)),
-        removes.withColumn("removed_at", F.col("turn")),
-        _HASH_PLACE,
-        "turn",
-        "removed_at",
-        _TURNS_PER_CELL,
-    )
-    spells = (
-        spread_join(history, remove_spans, _HASH_PLACE, "left")
-        .groupBy(*_ADD_KEY, "watched_id", "own")
-        .agg(
-            F.concat_ws(":", or_zero(F.max("removed_at")), "watched_id").alias("spell"),
-            (or_zero(F.max("last_remove")) < F.col("turn")).alias("lasts"),
-        )
-    )
-    own = F.col("own")
-    return spells.groupBy(*_ADD_KEY).agg(
-        F.collect_list("spell").alias("needs"),
-        F.collect_list(F.when(own, F.col("spell"))).alias("takes"),
-        F.collect_list(F.when(own & F.col("lasts"), F.col("watched_id"))).alias("lasting_scopes"),
+
+
+def _plan_adds(adds: DataFrame) -> DataFrame:
+    """What each add claims, and as `scope_ids` the scopes at which its entries would last."""
+    history = F.col("history")
+
+    def spell(scope_id: Column) -> Column:
+        return F.concat_ws(":", or_zero(history[scope_id]["previous"]), scope_id)
+
+    def lasts(scope_id: Column) -> Column:
+        return or_zero(history[scope_id]["last"]) < F.col("turn")
+
+    return adds.select(
+        *_STEP,
+        "request_id",
+        "hash_type",
+        F.array_except("systems", or_empty("blocked_systems")).alias("open_systems"),
+        F.transform("reach.scope_id", spell).alias("needs"),
+        F.transform("scope_ids", spell).alias("takes"),
+        F.filter("scope_ids", lasts).alias("scope_ids"),
     )

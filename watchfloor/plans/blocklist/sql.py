@@ -39,7 +39,8 @@ numbered AS (
     FROM inputs)
 SELECT request_id, min(input_no) AS input_no, hash_value, hash_type, NULL::VARCHAR AS skipped_text
 FROM numbered WHERE hash_type IS NOT NULL GROUP BY request_id, hash_value, hash_type
-UNION ALL SELECT request_id, input_no, NULL, NULL, input_text FROM numbered WHERE hash_type IS NULL"""
+UNION ALL
+SELECT request_id, input_no, NULL, NULL, input_text FROM numbered WHERE hash_type IS NULL"""
 
 HASH_REQUEST_AUDIT = f"""{_COMMON},
 counts AS (
@@ -222,7 +223,8 @@ WHERE len(missing) > 0"""
 HASH_ALIAS_GROUPS = f"""{_COMMON},
 valid AS (SELECT entry_id, hash_value FROM carried WHERE {hash_type("hash_value")} <> 'md5'),
 links AS (
-    SELECT DISTINCT x.hash_value AS a, y.hash_value AS b FROM valid x JOIN valid y USING (entry_id)),
+    SELECT DISTINCT x.hash_value AS a, y.hash_value AS b
+    FROM valid x JOIN valid y USING (entry_id)),
 connected(a, b) AS (
     FROM links UNION SELECT c.a, l.b FROM connected c JOIN links l ON l.a = c.b)
 SELECT a AS hash_value, min(b) AS group_hash, count(*) FILTER (length(b) = 40) AS sha1_count,

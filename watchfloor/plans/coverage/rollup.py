@@ -39,4 +39,5 @@ def roll_up_runtimes(telemetry: DataFrame, tree: ScopeTree) -> DataFrame:
         .agg(*sums, F.count_distinct("agent").alias("agent_count"))
     )
     extra = literal_rows(telemetry.sparkSession, [UNASSIGNED], "scope_id string, scope_type string")
-    return tree.scopes.select(*UNASSIGNED).union(extra).join(per_scope, "scope_id", "left").fillna(0)
+    scopes = tree.scopes.select(*UNASSIGNED).union(extra)
+    return scopes.join(per_scope, "scope_id", "left").fillna(0)

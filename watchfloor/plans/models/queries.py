@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.plans.defaults import REPORT_DAY
-from watchfloor.plans.models.endpoint_types import predict_types, profile_endpoints, train_type_model
+from watchfloor.plans.models.endpoint_types import (
+    predict_types,
+    profile_endpoints,
+    train_type_model,
+)
 from watchfloor.plans.models.spurious_alerts import score_alerts, train_spurious_model
 from watchfloor.sources.scratch import materialize, run_folder
 from watchfloor.sources.tables import load_table
@@ -25,7 +29,9 @@ def alert_false_positive_model(
     return score_alerts(alerts.where(~earlier | F.col("detected_at").isNull()), model_path)
 
 
-def endpoint_type_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def endpoint_type_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict every endpoint's type, holding out of training those whose id starts with 0 to 3."""
     model_path = run_folder(spark, "endpoint_type_model", out_dir)
     profiles = materialize(profile_endpoints(load_table(spark, data_dir, "telemetry")))

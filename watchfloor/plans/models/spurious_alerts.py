@@ -1,4 +1,4 @@
-"""Learn from analysts' verdicts which alerts are spurious, to rank candidates for a bulk resolve."""
+"""Learn from analysts' verdicts which alerts are spurious, to rank them for a bulk resolve."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression

@@ -12,13 +12,15 @@ afterwards, so a stopped run loses no rows and doubles none, also on stores with
 renames. Folders that the manifest doesn't list are spent and may be expired.
 """
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.errors import InvalidRequest, UnusableInput
+from watchfloor.errors import InvalidRequest
 from watchfloor.functions.events import SOURCE_NAMES
 from watchfloor.plans.report.checkpoint import Checkpoint, WrittenSlice, read_manifest
 from watchfloor.plans.report.counts import count_node_processes, find_saved_counts, save_counts
@@ -28,16 +30,17 @@ from watchfloor.plans.report.rows import (
     has_container_detail,
     report_rows,
 )
-from watchfloor.session import run_together
 from watchfloor.sources import files
 from watchfloor.sources.reports import Delivery, read_csv, write_csv
-from watchfloor.sources.tables import leaves_cores_idle, within
+from watchfloor.sources.tables import HOUR_PARTITION, leaves_cores_idle, within
 from watchfloor.windows import TimeWindow
 
 log = logging.getLogger(__name__)
 
 ROWS_FOLDER = "container_report"
 
+_FEW_SLICES, _MANY_SLICES = 4, 48
+
 
 def deliver_report(
     telemetry: DataFrame,
@@ -46,21 +49,25 @@ def deliver_report(
     *,
     fresh: bool = False,
     reuse_counts: bool = False,
-    slices_per_write: int = 48,
+    slices_per_write: int | None = None,
 ) -> Delivery:
     """Write the report into `out_dir`, resuming from the checkpoint there if there is one.
 
-    `fresh` discards the earlier report, checkpoint and manifest instead. `reuse_counts` skips the
-    count step and looks up the counts last saved in `out_dir`. `slices_per_write` slices go into
-    one Spark job, which is the most that a stop can cost.
+    `fresh` starts over instead: it empties the checkpoint and the manifest, so that no earlier row
+    belongs to the report any more. `reuse_counts` skips the count step and looks up the counts last
+    saved in `out_dir`.
+
+    `slices_per_write` slices go into one Spark job, which is the most that a stop can cost. By
+    default they are few for landed telemetry, where a job reads only its own hours, else many.
     """
+    if slices_per_write is None:
+        slices_per_write = _FEW_SLICES if HOUR_PARTITION in telemetry.columns else _MANY_SLICES
     checkpoint = open_report(telemetry, settings, out_dir, fresh=fresh, reuse_counts=reuse_counts)
     pending = checkpoint.pending()
     if not pending:
         log.info("the report in %s is already complete", out_dir)
         checkpoint.record()
-    for first in range(0, len(pending), slices_per_write):
-        group = pending[first : first + slices_per_write]
+    for group in batched(pending, slices_per_write):
         checkpoint.record(write_slices(telemetry, group, checkpoint))
     return Delivery(report_rows(telemetry, settings, checkpoint.counts_path), out_dir)
 
@@ -105,20 +112,14 @@ def write_slices(
 
     path = files.next_version(spark, f"{checkpoint.out_dir}/{ROWS_FOLDER}")
     split_by = ["interval_stamp"] if settings.split_minutes else []
-    output = rows.select(*split_by, *REPORT_TYPES)
     if leaves_cores_idle(telemetry):
-        output = output.hint("rebalance", *split_by)
-    rows_written, tallies = run_together(
-        spark, lambda: _write_rows(output, path, *split_by), lambda: _tally_slices(rows)
-    )
-    if rows_written != sum(count for count, _ in tallies.values()):
-        raise UnusableInput(f"the telemetry changed while {path} was written; run again")
+        rows = rows.hint("rebalance", *split_by)
+    totals = _write_rows(rows, slices, path, split_by)
 
     def describe(item: TimeWindow) -> WrittenSlice:
         stamp = settings.interval_stamp(item.start_ms)
         folder = checkpoint.inside(f"{path}/interval_stamp={stamp}" if stamp else path)
-        count, unmatched = tallies.get(item.start_ms, (0, 0))
-        return WrittenSlice(item.start_ms, item.end_ms, folder, count, unmatched, checkpoint.run_no)
+        return WrittenSlice(item.start_ms, item.end_ms, folder, *totals[item], checkpoint.run_no)
 
     return [describe(item) for item in slices]
 
@@ -138,20 +139,24 @@ def read_intervals(
     return rows.select(stamp.alias("interval_stamp"), "*")
 
 
-def _write_rows(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+def _write_rows(
+    rows: DataFrame, slices: Sequence[TimeWindow], path: str, split_by: Sequence[str]
+) -> dict[TimeWindow, tuple[int, int]]:
+    """Write the CSV, and return each slice's rows and unmatched rows as counted while writing."""
+
+    def per_slice(condition: str) -> Column:
+        counts = (f"count_if(slice_start_ms = {item.start_ms} AND {condition})" for item in slices)
+        return F.expr(f"to_json(array({', '.join(counts)}))")
+
     written = Observation()
-    observed = rows.observe(
-        written, F.count("*").alias("rows"), F.count_if(has_container_detail()).alias("detailed")
+    observed = rows.drop("event_id").observe(
+        written,
+        per_slice("true").alias("rows"),
+        per_slice("event_count IS NULL").alias("unmatched"),
+        F.bool_or(has_container_detail()).alias("has_detail"),
     )
-    write_csv(observed, path, SOURCE_NAMES, partition_by)
+    write_csv(observed.select(*split_by, *REPORT_TYPES), path, SOURCE_NAMES, *split_by)
     measured = written.get
-    if measured["rows"] and not measured["detailed"]:
-        log.warning("every container column is blank in all %d rows of %s", measured["rows"], path)
-    return measured["rows"]
-
-
-def _tally_slices(rows: DataFrame) -> dict[int, tuple[int, int]]:
-    """Rows and unmatched rows by slice start. This reads three columns and no labels."""
-    unmatched = F.count_if(F.col("event_count").isNull())
-    tallies = rows.groupBy("slice_start_ms").agg(F.count("*"), unmatched).collect()
-    return {start_ms: (count, blank) for start_ms, count, blank in tallies}
+    if measured["has_detail"] is False:
+        log.warning("every container column is blank in all rows of %s", path)
+    return dict(zip(slices, zip(json.loads(measured["rows"]), json.loads(measured["unmatched"]))))

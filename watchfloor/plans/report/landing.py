@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.times import hour_start_ms
 from watchfloor.operators.ranking import latest_per_key
 from watchfloor.sources import files
-from watchfloor.sources.tables import HOUR_PARTITION, SCHEMAS
+from watchfloor.sources.tables import HOUR_PARTITION, SCHEMAS, is_small
 
 LATE_AFTER_MICROS = 600_000_000
 
@@ -43,8 +43,10 @@ def land_delivery(delivery: DataFrame, table_path: str, load_name: str) -> None:
         winners = latest_per_key(candidates.where(condition), _EVENT_KEY, ["stored"])
         return winners.where(~F.col("stored")).drop("stored")
 
-    # The few late events belong to many hours; gathering them saves every task many tiny files.
-    rows = new_events(~is_late()).union(new_events(is_late()).hint("rebalance", HOUR_PARTITION))
+    # Every task writes a file for each hour that it sees. Events that are few per hour, as the
+    # late ones always are, would make tiny files, and are first gathered by hour.
+    sparse = F.lit(True) if is_small(delivery) else is_late()
+    rows = new_events(~sparse).union(new_events(sparse).hint("rebalance", HOUR_PARTITION))
     rows.write.mode("append").partitionBy(HOUR_PARTITION).parquet(table_path)
 
 

@@ -27,13 +27,17 @@ DAY_WITH_MARGINS = TimeWindow.between("2026-03-01T21:45Z", "2026-03-03T02:30Z")
 HOURLY_KUBERNETES = ReportSettings(REPORT_DAY, "k8s", split_minutes=60)
 HOURLY_ALL_RUNTIMES = ReportSettings(REPORT_DAY, "all", split_minutes=60)
 
+_LEDGER_SCHEMA = """
+    slice_start_ms bigint, slice_end_ms bigint, finished_in_run int, interval_stamp string"""
 _MANIFEST_SCHEMA = """
     window struct<startMs bigint, endMs bigint, startUtc string, endUtc string>,
     totals struct<rows bigint, slices bigint, unmatchedRows bigint>,
     files array<struct<interval string, rows bigint>>"""
 
 
-def node_process_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def node_process_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The count step alone: the day's process starts per Kubernetes node, as saved."""
     counts = count_node_processes(load_table(spark, data_dir, "telemetry"), REPORT_DAY)
     return read_counts(spark, save_counts(counts, run_folder(spark, "report", out_dir)))
@@ -110,13 +114,14 @@ def process_report_resume(
         }
         for item in Checkpoint.load(spark, folder).slices()
     ]
-    schema = "slice_start_ms bigint, slice_end_ms bigint, finished_in_run int, interval_stamp string"
-    ledger = literal_rows(spark, recorded, schema)
+    ledger = literal_rows(spark, recorded, _LEDGER_SCHEMA)
     described = ledger.join(_interval_totals(spark, folder), "interval_stamp", "left")
     return described.drop("interval_stamp").fillna(0)
 
 
-def process_report_fresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def process_report_fresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Start over in a folder that holds another report, and describe the intervals delivered."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
     deliver_report(telemetry, HOURLY_ALL_RUNTIMES, folder)
@@ -156,7 +161,8 @@ def unmatched_report_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land two deliveries that overlap from 12:00 to 13:00, and describe each stored hour."""
-    telemetry, table = load_table(spark, data_dir, "telemetry"), run_folder(spark, "landed", out_dir)
+    telemetry = load_table(spark, data_dir, "telemetry")
+    table = run_folder(spark, "landed", out_dir)
     noon, one = (F.timestamp_millis(F.lit(REPORT_DAY.start_ms + h * HOUR_MS)) for h in (12, 13))
     land_delivery(telemetry.where(F.col("received_at") < one), table, "first")
     land_delivery(telemetry.where(F.col("received_at") >= noon), table, "second")

@@ -38,9 +38,8 @@ def bisect_slices(
     floor_ms = min_slice_minutes * MINUTE_MS
     candidates = materialize(_all_halves(telemetry.sparkSession, settings, floor_ms))
     events = within(telemetry, settings.window).where(in_container_scope(settings.container_scope))
-    counts = count_in_ranges(
-        events, F.unix_millis("event_ts"), candidates, {"row_count": F.lit(True)}, bucket_ms=floor_ms
-    )
+    time_ms, every_event = F.unix_millis("event_ts"), {"row_count": F.lit(True)}
+    counts = count_in_ranges(events, time_ms, candidates, every_event, bucket_ms=floor_ms)
     rows = F.col("row_count")
     counted, measured = materialize_measured(
         candidates.join(counts, ["start_ms", "end_ms"], "left").fillna(0, ["row_count"]),
@@ -68,7 +67,10 @@ def bisect_slices(
     if unresolved:
         log.warning(
             "%d slices exceed %d rows even at the %d-minute floor, by %d rows in all",
-            *(unresolved, max_rows, min_slice_minutes, excess),
+            unresolved,
+            max_rows,
+            min_slice_minutes,
+            excess,
         )
     return slices
 
@@ -86,7 +88,8 @@ def _all_halves(spark: SparkSession, settings: ReportSettings, floor_ms: int) ->
     middle = start + F.shiftright(end - start, 1)
     whole = F.struct(*slices.columns)
     half = whole.withField("depth", F.col("depth") + 1).withField("parent_start_ms", start)
-    with_halves = F.array(whole, half.withField("end_ms", middle), half.withField("start_ms", middle))
+    earlier, later = half.withField("end_ms", middle), half.withField("start_ms", middle)
+    with_halves = F.array(whole, earlier, later)
     depth = 0
     while width > floor_ms:
         divisible = (F.col("depth") == depth) & (end - start > floor_ms)

@@ -27,14 +27,11 @@ def report_alert_pages(responses: DataFrame, out_dir: str | None = None) -> Deli
     judged = gate.stage_responses(responses, "alerts")
     filled = F.filter(_nodes(), lambda node: F.size(node) > 0)
     pages = gate.current_pages(judged).select("fetch_id", "page_no", filled.alias("nodes"))
+    cells = (or_blank(F.col("node")[field]).alias(name) for field, name in _REPORT_COLUMNS.items())
     alerts = (
         total_before(pages, ["fetch_id"], "page_no", item_count("nodes"), "before", block_size=500)
         .select("fetch_id", "before", F.posexplode("nodes").alias("place", "node"))
-        .select(
-            "fetch_id",
-            (F.col("before") + F.col("place") + 1).alias("alert_no"),
-            *(or_blank(F.col("node")[field]).alias(name) for field, name in _REPORT_COLUMNS.items()),
-        )
+        .select("fetch_id", (F.col("before") + F.col("place") + 1).alias("alert_no"), *cells)
     )
     rows, _ = run_together(
         spark,

@@ -1,15 +1,17 @@
 """The body of each kind of response, and that API's own rules for errors and for paging."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchfloor.functions.arrays import has_items, or_empty
-from watchfloor.functions.events import SOURCE_NAMES
+from watchfloor.functions.events import DETAIL_COLUMNS, SOURCE_NAMES
 from watchfloor.functions.text import equals, first_label, present
 
 JOIN_KEY, COUNT_COLUMN = SOURCE_NAMES["agent_uuid"], SOURCE_NAMES["event_count"]
+DETAIL_FIELDS = {name: SOURCE_NAMES[name] for name in DETAIL_COLUMNS}
 
 # The console's name for each column of the blocklist.
 ENTRY_FIELDS = {
@@ -28,7 +30,11 @@ ENTRY_FIELDS = {
 }
 
 
-class Api:
+def _fields(names: Sequence[str], kind: str) -> str:
+    return ", ".join(f"`{name}` {kind}" for name in names)
+
+
+class Api(ABC):
     """How to read one kind of response. The methods take the parsed body.
 
     `body_type` has an `{item}` slot, so that a job that only counts items needn't build them.
@@ -38,13 +44,13 @@ class Api:
     item_type: str
     skipped_item_type = "struct<_unread string>"
 
+    @abstractmethod
     def problem(self, body: Column) -> Column:
         """Why a well-formed body must not be used; null if it is good."""
-        raise NotImplementedError
 
+    @abstractmethod
     def items(self, body: Column) -> Column:
         """The list of rows, events, edges or entries."""
-        raise NotImplementedError
 
     def next_cursor(self, body: Column) -> Column:
         """The cursor for the following page."""
@@ -80,10 +86,16 @@ class TableApi(Api):
 
 
 class EventApi(Api):
-    """Pages of events. The token can outlive the data, so only an empty page ends the chain."""
+    """Pages of events. The token can outlive the data, so only an empty page ends the chain.
+
+    An event's own members are variants, which tell a null member from a missing one.
+    """
 
     body_type = "struct<status string, matches array<{item}>, continuationToken string>"
-    item_type = "map<string, string>"
+
+    def __init__(self, members: Sequence[str]) -> None:
+        attributes = f"attributes struct<{_fields(members, 'string')}>"
+        self.item_type = f"struct<{_fields(members, 'variant')}, {attributes}>"
 
     def problem(self, body: Column) -> Column:
         return F.when(body["status"].startswith("error"), "error-status")
@@ -127,7 +139,7 @@ class ListApi(Api):
         pagination struct<nextCursor string>>"""
 
     def __init__(self, members: Sequence[str]) -> None:
-        self.item_type = f"struct<{', '.join(f'{name} string' for name in members)}>"
+        self.item_type = f"struct<{_fields(members, 'string')}>"
 
     def problem(self, body: Column) -> Column:
         return F.when(has_items(body["errors"]), "api-errors")
@@ -142,7 +154,7 @@ class ListApi(Api):
 APIS: dict[str, Api] = {
     "counts": TableApi([JOIN_KEY, COUNT_COLUMN]),
     "detail": TableApi([JOIN_KEY]),
-    "events": EventApi(),
+    "events": EventApi(list(DETAIL_FIELDS.values())),
     "alerts": AlertApi(),
     "blocklist": ListApi(list(ENTRY_FIELDS.values())),
     "indicators": ListApi(["value", "type", "source", "name"]),

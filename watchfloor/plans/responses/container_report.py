@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.events import DETAIL_COLUMNS, SOURCE_NAMES
 from watchfloor.functions.text import blanked, or_blank
 from watchfloor.operators.joins import spread_join
 from watchfloor.plans.report.rows import has_container_detail
-from watchfloor.plans.responses.apis import TableApi
+from watchfloor.plans.responses.apis import DETAIL_FIELDS, TableApi
 from watchfloor.plans.responses.count_tables import run_counts, table_rows, usable_tables
 from watchfloor.plans.responses.gate import current_pages, quarantine, rejected, stage_responses
 from watchfloor.session import run_together
@@ -19,8 +19,6 @@ from watchfloor.windows import MINUTE_MS
 
 log = logging.getLogger(__name__)
 
-_DETAIL_SOURCES = {name: SOURCE_NAMES[name] for name in DETAIL_COLUMNS}
-
 
 def report_from_pages(responses: DataFrame, out_dir: str | None = None) -> Delivery:
     """The report from paged event responses, which are complete at any density of events."""
@@ -59,7 +57,7 @@ def report_from_tables(
         .withColumn("truncated", omitted > 0)
         .where(~(F.col("truncated") & divisible.eqNullSafe(True)))
     )
-    items = table_rows(slices, _DETAIL_SOURCES, ["run_id", "response_id", "truncated"])
+    items = table_rows(slices, DETAIL_FIELDS, ["run_id", "response_id", "truncated"])
     items = items.select("run_id", "response_id", "item_no", "truncated", *DETAIL_COLUMNS)
     totals = slices.groupBy("run_id").agg(
         F.count("*").alias("slices"),
@@ -107,19 +105,14 @@ class _Runs:
 
 def _event_rows(pages: DataFrame) -> DataFrame:
     """One row per event. A top-level member wins over an attribute, even if it is null."""
-    event, attributes = F.col("event"), F.col("attributes")
-    cells = [
-        or_blank(
-            F.when(F.map_contains_key(event, source), event[source]).otherwise(attributes[source])
-        ).alias(name)
-        for name, source in _DETAIL_SOURCES.items()
-    ]
-    attribute_schema = ", ".join(f"`{source}` string" for source in _DETAIL_SOURCES.values())
-    return (
-        pages.select("run_id", "response_id", F.posexplode("doc.matches").alias("place", "event"))
-        .withColumn("attributes", F.from_json(event["attributes"], attribute_schema))
-        .select("run_id", "response_id", (F.col("place") + 1).alias("item_no"), *cells)
-    )
+
+    def cell(field: str) -> Column:
+        own, attribute = F.col("event")[field], F.col("event")["attributes"][field]
+        return or_blank(F.when(own.isNull(), attribute).otherwise(own.cast("string")))
+
+    events = pages.select("*", F.posexplode("doc.matches").alias("place", "event"))
+    cells = (cell(field).alias(name) for name, field in DETAIL_FIELDS.items())
+    return events.select("run_id", "response_id", (F.col("place") + 1).alias("item_no"), *cells)
 
 
 def _flag_blank_runs(rows: DataFrame, path: str) -> None:

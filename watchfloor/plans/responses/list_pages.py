@@ -34,7 +34,9 @@ def upsert_blocklist_pages(
         .select("*", F.posexplode("doc.data").alias("place", "item"))
         .select(*order, *(F.col("item")[field].alias(name) for name, field in ENTRY_FIELDS.items()))
     )
-    complete = present("entry_id") & present("entry_type") & present("os_type") & present("scope_id")
+    complete = (
+        present("entry_id") & present("entry_type") & present("os_type") & present("scope_id")
+    )
     blocking = items.where(complete & equals("entry_type", BLOCKING_TYPE))
     known = table.read().select("entry_id", F.lit("replaced").alias("change_kind"))
     entries = (

@@ -135,12 +135,14 @@ counts AS (
         last({_table_cell("eventCount")} ORDER BY item_no) AS count_text
     FROM {_items("count_tables", "counts")} GROUP BY 1, 2)"""
 _COUNTED_ROWS = f"""coalesce(count_text, '') AS event_count, {", ".join(DETAIL_COLUMNS)}
-FROM report_rows SEMI JOIN count_tables USING (run_id) LEFT JOIN counts USING (run_id, agent_uuid)"""
+FROM report_rows SEMI JOIN count_tables USING (run_id)
+LEFT JOIN counts USING (run_id, agent_uuid)"""
 _EVENT_CELLS = ", ".join(f"{_event_cell(SOURCE_NAMES[name])} AS {name}" for name in DETAIL_COLUMNS)
 _TABLE_CELLS = ", ".join(f"{_table_cell(SOURCE_NAMES[name])} AS {name}" for name in DETAIL_COLUMNS)
 
 PROCESS_REPORT_FROM_PAGES = f"""{_RUN_COUNTS},
-report_rows AS (SELECT run_id, response_id, item_no, {_EVENT_CELLS} FROM {_items("pages", "events")})
+report_rows AS (
+    SELECT run_id, response_id, item_no, {_EVENT_CELLS} FROM {_items("pages", "events")})
 SELECT run_id, response_id, item_no, {_COUNTED_ROWS}"""
 
 PROCESS_REPORT_FROM_TABLES = f"""{_RUN_COUNTS},

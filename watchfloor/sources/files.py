@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_NAME = re.compile(r"v(\d+)")
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -63,21 +67,22 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write or update one small JSON document. Readers see the old text or the new, never part."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _locate(spark, path)
-    location = file_system.makeQualified(location)
-    draft = hadoop.Path(location.getParent(), f"_draft_{uuid.uuid4().hex}")
+    draft = _hadoop_class(spark, "Path")(location.getParent(), f"_draft_{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
-    if not file_system.exists(location) and file_system.rename(draft, location):
+    if file_system.rename(draft, location):
         return
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
-    context.rename(draft, location, options)
+    # HDFS and object stores replace an existing file only through this second interface.
+    rename = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = _hadoop_class(spark, "FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(draft), file_system.makeQualified(location), options)
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -93,7 +98,7 @@ def _version_path(folder: str, number: int) -> str:
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
-    """The path for the next write under `folder`: v000001, v000002, ... For one writer at a time."""
+    """The path for the next write under `folder`: v000001, then v000002, and so on."""
     return _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
 
 

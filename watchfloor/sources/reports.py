@@ -86,5 +86,6 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 
 def write_manifest(spark: SparkSession, folder: str, contents: dict) -> None:
     """Write the audit record of the run that owns `folder`, after its other outputs."""
-    run = {"runId": folder.rsplit("/", 1)[-1], "finishedUtc": datetime.now(timezone.utc).isoformat()}
+    finished = datetime.now(timezone.utc).isoformat()
+    run = {"runId": folder.rsplit("/", 1)[-1], "finishedUtc": finished}
     files.write_json(spark, f"{folder}/manifest.json", {**run, **contents})

@@ -56,7 +56,8 @@ SCHEMAS = {
 # The partition column of landed telemetry: the start of the event's hour in epoch milliseconds.
 HOUR_PARTITION = "event_hour_ms"
 
-_MEGABYTE = 1024 * 1024
+_TRIVIAL_BYTES = 2 * 1024 * 1024
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,6 +81,13 @@ def within(telemetry: DataFrame, window: TimeWindow) -> DataFrame:
     return telemetry.where((F.col("event_ts") >= start) & (F.col("event_ts") < end))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the table's files come to so little per core that one more shuffle is cheap."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = files.input_bytes(table, max_files=cores)
+    return size is not None and size < cores * _SMALL_BYTES_PER_CORE
+
+
 def leaves_cores_idle(table: DataFrame) -> bool:
     """Whether a table is worth spreading out before costly work on each row, such as parsing.
 
@@ -88,4 +96,4 @@ def leaves_cores_idle(table: DataFrame) -> bool:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = files.input_bytes(table, max_files=cores // 4)
-    return size is not None and 2 * _MEGABYTE < size < cores * 16 * _MEGABYTE
+    return size is not None and _TRIVIAL_BYTES < size < cores * _SMALL_BYTES_PER_CORE

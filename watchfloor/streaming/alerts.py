@@ -8,7 +8,7 @@ from watchfloor.functions.times import hour_start_ms
 from watchfloor.operators.ranking import first_per_key
 from watchfloor.plans.alerts import answers
 from watchfloor.plans.alerts.floods import FLOOD_KEY, MIN_FLOOD_ALERTS
-from watchfloor.streaming.job import UpsertJob
+from watchfloor.streaming.job import UpsertJob, first_deliveries
 
 
 class AlertOutcomes(UpsertJob):
@@ -19,7 +19,7 @@ class AlertOutcomes(UpsertJob):
     key = ("alert_id",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        accepted = answers.distinct_responses(stream.where(~answers.is_refused()))
+        accepted = first_deliveries(stream.where(~answers.is_refused()), "response_id")
         latest = answers.latest_answer()
         return (
             answers.sent_alerts(accepted)

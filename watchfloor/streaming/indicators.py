@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.operators.joins import spread_join
+from watchfloor.operators.joins import prefilter, spread_join
 from watchfloor.plans.blocklist.entries import hash_indicators
 from watchfloor.plans.blocklist.inputs import count_inputs
 from watchfloor.sources.keyed_table import KeyedTable
-from watchfloor.streaming.job import UpsertJob
+from watchfloor.streaming.job import UpsertJob, first_deliveries
 
 _LISTING = ["hash_value", "scope_id"]
 
@@ -15,9 +15,9 @@ _LISTING = ["hash_value", "scope_id"]
 class IndicatorWatch(UpsertJob):
     """Matches arriving indicators against the hashes and own scopes of the check requests.
 
-    The watch list is stored on the first start and stays fixed. Indicators that nobody watches
-    never enter the state. The rest are counted per hash and scope before they meet the requests,
-    so a hash that is both often listed and often checked doesn't multiply.
+    The watch list is stored on the first start and stays fixed. While it is small enough, it keeps
+    unwatched indicators out of the state. Indicators are counted per hash and scope before they
+    meet the requests, so a hash that is both often listed and often checked doesn't multiply.
     """
 
     source_table = "indicators"
@@ -34,12 +34,13 @@ class IndicatorWatch(UpsertJob):
         scopes = checks.select("request_id", "requested_at", scope_id)
         watched = spread_join(hashes, scopes, ["request_id"])
         self._watched = KeyedTable.working_copy(watched, f"{folder}/watch_list", self.key).read()
+        self._watched_count = self._watched.count()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         indicators = hash_indicators(stream).select(*_LISTING, "indicator_id", "created_at")
+        candidates = prefilter(indicators, self._watched, _LISTING, self._watched_count)
         return (
-            indicators.join(self._watched.select(*_LISTING), _LISTING, "left_semi")
-            .dropDuplicates(["indicator_id"])
+            first_deliveries(candidates, "indicator_id")
             .groupBy(*_LISTING)
             .agg(
                 F.count("*").alias("indicator_count"),
@@ -48,7 +49,7 @@ class IndicatorWatch(UpsertJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(spread_join(batch, self._watched, _LISTING))
+        self.table.upsert(spread_join(self._watched, batch, _LISTING))
 
     def result(self) -> DataFrame:
         first = F.min("first")

@@ -6,18 +6,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.tables import SCHEMAS
 
 # Without a watermark the state only grows, so it is kept on disk rather than on the heap, and
-# each batch checkpoints only what it changed.
+# each batch checkpoints only what it changed. Counting its rows would cost a read for every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
@@ -27,6 +29,8 @@ class StreamJob(ABC):
 
     source_table: str
     source_columns: Sequence[str]
+    # A larger backlog is worked off in several batches, which bounds what a failure can cost.
+    max_batch_bytes = 256 * 1024**3
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -44,8 +48,12 @@ class StreamJob(ABC):
         settings = dict(_STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
-        stream = reader.parquet(inbox, recursiveFileLookup=True).select(*self.source_columns)
+        stream = (
+            self.spark.readStream.schema(SCHEMAS[self.source_table])
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes)
+            .parquet(inbox)
+            .select(*self.source_columns)
+        )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _STARTING, _session_settings(self.spark, settings):
@@ -90,6 +98,16 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
+def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
+    """Each row of a stream once, however long after the first its copies arrive.
+
+    Streaming deduplication doesn't combine rows before its shuffle, so a storm of copies would all
+    go to one task. A first pass, salted by input task, thins them to one from each.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([identity, "_salt"])
+    return salted.drop("_salt").dropDuplicates([identity])
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set options while a query starts and copies them, then restore the caller's session."""

@@ -17,7 +17,7 @@ from watchfloor.functions.times import floor_to, hour_start_ms
 from watchfloor.plans.report.delivery import read_intervals
 from watchfloor.plans.report.rows import REPORT_TYPES, ReportSettings, report_rows
 from watchfloor.sources.reports import CSV_DIALECT, with_header
-from watchfloor.streaming.job import StreamJob, UpsertJob
+from watchfloor.streaming.job import StreamJob, UpsertJob, first_deliveries
 from watchfloor.windows import MINUTE_MS
 
 
@@ -59,13 +59,11 @@ class HourlyNodeCounts(UpsertJob):
     key = ("hour_start_ms", "agent_uuid")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_node_process_start())
-            .select("event_id", hour_start_ms("event_ts").alias("hour_start_ms"), node_key())
-            .dropDuplicates(["event_id"])
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("event_count"))
+        starts = stream.where(is_node_process_start()).select(
+            "event_id", hour_start_ms("event_ts").alias("hour_start_ms"), node_key()
         )
+        per_hour = first_deliveries(starts, "event_id").groupBy(*self.key)
+        return per_hour.agg(F.count("*").alias("event_count"))
 
 
 class CoverageWindows(UpsertJob):
