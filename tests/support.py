@@ -1,10 +1,8 @@
 """Build small tables, and read results back without Spark."""
 
 import csv
-import io
 import json
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -199,9 +197,9 @@ def file_states(folder: str | Path) -> dict[Path, int]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on `rows`, the one that ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    # `explain` only prints, and output can't be captured safely while other threads print too.
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+    return plan.split("== Initial Plan ==")[0]
 
 
 def _arrow(schema: str, rows: list[dict]) -> pa.Table:

@@ -1,6 +1,7 @@
 """The container report's files, restarts and refreshes."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,8 @@ def delivered(spark, folder: Path) -> list[tuple]:
 def test_the_files_hold_the_report_and_the_manifest_describes_them(spark, telemetry, tmp_path):
     rows = deliver_report(telemetry, HOURLY, str(tmp_path)).rows
     assert delivered(spark, tmp_path) == DELIVERED
-    assert bag(read_report(spark, str(tmp_path))) == bag(rows.drop("slice_start_ms", "event_id"))
+    written = read_report(spark, str(tmp_path))
+    assert bag(written) == bag(rows.select(written.columns))
 
     manifest = read_json(tmp_path / MANIFEST_FILE)
     assert manifest["complete"]
@@ -75,6 +77,17 @@ def test_the_files_hold_the_report_and_the_manifest_describes_them(spark, teleme
     assert counts == (["agent.uuid", "eventCount"], [("", "1"), ("node", "2")])
 
 
+@pytest.mark.parametrize("split_minutes", [0, 120])
+def test_rows_can_be_delivered_oldest_first(spark, tmp_path, split_minutes):
+    minutes = Random(1).sample(range(240), 60)
+    events = [{"event_ts": at(minutes=minute), "pod_name": str(minute)} for minute in minutes]
+    settings = ReportSettings(WINDOW, split_minutes=split_minutes, oldest_first=True)
+    deliver_report(table(spark, "telemetry", events), settings, str(tmp_path))
+    parts = sorted((tmp_path / "container_report").rglob("*.csv"))
+    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    assert [int(line.rsplit(",", 1)[1]) for line in lines] == sorted(minutes)
+
+
 def test_the_events_are_not_shuffled_while_the_counts_fit_a_broadcast(spark, sample_dir, tmp_path):
     telemetry = load_table(spark, sample_dir, "telemetry")
     plan = plan_of(deliver_report(telemetry, ReportSettings(WINDOW), str(tmp_path)).rows)

@@ -66,6 +66,12 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(stored.read()) == [("a", 2)]
 
 
+def test_commits_are_seen_where_success_markers_are_off_by_default(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    assert KeyedTable.working_copy(session.range(1), str(tmp_path), ["id"]).exists()
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(UnusableInput, match="no stored table"):
         KeyedTable(spark, str(tmp_path), ["k"]).read()

@@ -1,12 +1,14 @@
 """Options that several commands share."""
 
+import json
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.sources.reports import Delivery
+from watchfloor.sources import files
+from watchfloor.sources.reports import RUN_MANIFEST, Delivery
 from watchfloor.windows import TimeWindow, parse_bound
 
 SHOWN_ROWS = 25
@@ -57,6 +59,9 @@ def show(rows: DataFrame, limit: int = SHOWN_ROWS) -> None:
 
 
 def show_delivery(delivery: Delivery) -> None:
-    """Print the first rows of a job's result, and where all of it is."""
+    """Print the first rows of a job's result, its totals, and where all of it is."""
     show(delivery.rows)
+    manifest = files.read_json(delivery.rows.sparkSession, f"{delivery.folder}/{RUN_MANIFEST}")
+    if manifest:
+        print(f"Totals: {json.dumps(manifest['totals'])}")
     print(f"Output: {delivery.folder}")

@@ -27,6 +27,7 @@ def register(commands) -> None:
     parser = add_command(commands, "report", report)
     _add_report_options(parser)
     parser.add_argument("--split-minutes", type=int, default=0, help="one output per interval")
+    parser.add_argument("--oldest-first", action="store_true", help="sort the rows by time")
     parser.add_argument("--fresh", action="store_true", help="start over instead of resuming")
     step = parser.add_mutually_exclusive_group()
     step.add_argument("--counts-only", action="store_true", help="only count and save node counts")
@@ -53,14 +54,19 @@ def register(commands) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Deliver every container event with its node's process count; resumes a stopped run."""
-    window = window_of(args)
-    settings = ReportSettings(window, args.container_scope, args.slice_minutes, args.split_minutes)
+    settings = ReportSettings(
+        window_of(args),
+        args.container_scope,
+        args.slice_minutes,
+        args.split_minutes,
+        args.oldest_first,
+    )
     if args.dry_run:
         for item in settings.slices():
             bounds = item.describe()
             print(bounds["startUtc"], bounds["endUtc"], settings.interval_stamp(item.start_ms))
     elif args.counts_only:
-        counts = count_node_processes(_telemetry(spark, args), window)
+        counts = count_node_processes(_telemetry(spark, args), settings.window)
         print(f"Counts: {save_counts(counts, args.out_dir)}")
     else:
         options = {"fresh": args.fresh, "reuse_counts": args.detail_only}

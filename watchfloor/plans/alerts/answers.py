@@ -56,7 +56,8 @@ def with_outcomes(alerts: DataFrame, responses: DataFrame) -> DataFrame:
 
 def ids_in(actions: ColumnOrName, result: str) -> Column:
     """The ids that any of the actions lists under 'success', 'failure' or 'skip'."""
-    return or_empty(F.flatten(F.array_compact(column(actions)[f"{result}_ids"])))
+    lists = F.array_compact(column(actions)[f"{result}_ids"])
+    return or_empty(F.array_compact(F.flatten(lists)))
 
 
 def actions_named(action_id: Column) -> Column:

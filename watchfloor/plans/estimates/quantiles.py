@@ -1,6 +1,7 @@
 """Quantile estimates: a yardstick for node counts, and time slices of near-equal size."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,15 @@ def balanced_slices(
     events = within(telemetry, window).where(in_container_scope(container_scope))
     time_ms = F.unix_millis("event_ts")
     shares = [index / slice_count for index in range(1, slice_count)]
-    cuts = events.agg(F.percentile_approx(time_ms, shares, _ACCURACY)).first()[0]
-    bounds = [window.start_ms, *(cuts or [window.start_ms] * len(shares)), window.end_ms]
+    # Unlike the aggregate function, this merges the tasks' summaries in a tree, not in one task.
+    cuts = events.select(time_ms.alias("ms")).approxQuantile("ms", shares, 1 / _ACCURACY)
+    bounds = [window.start_ms, *map(int, cuts or [window.start_ms] * len(shares)), window.end_ms]
 
     slices = literal_rows(
         telemetry.sparkSession,
         [
             {"slice_no": number, "slice_start_ms": start, "slice_end_ms": end}
-            for number, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1)
+            for number, (start, end) in enumerate(pairwise(bounds), start=1)
         ],
         "slice_no int, slice_start_ms bigint, slice_end_ms bigint",
     )

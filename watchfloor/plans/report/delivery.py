@@ -112,7 +112,9 @@ def write_slices(
 
     path = files.next_version(spark, f"{checkpoint.out_dir}/{ROWS_FOLDER}")
     split_by = ["interval_stamp"] if settings.split_minutes else []
-    if leaves_cores_idle(telemetry):
+    if settings.oldest_first:
+        rows = rows.orderBy(*split_by, "event_ts", "event_id")
+    elif leaves_cores_idle(telemetry):
         rows = rows.hint("rebalance", *split_by)
     totals = _write_rows(rows, slices, path, split_by)
 
@@ -149,13 +151,13 @@ def _write_rows(
         return F.expr(f"to_json(array({', '.join(counts)}))")
 
     written = Observation()
-    observed = rows.drop("event_id").observe(
+    observed = rows.select("slice_start_ms", *split_by, *REPORT_TYPES).observe(
         written,
         per_slice("true").alias("rows"),
         per_slice("event_count IS NULL").alias("unmatched"),
         F.bool_or(has_container_detail()).alias("has_detail"),
     )
-    write_csv(observed.select(*split_by, *REPORT_TYPES), path, SOURCE_NAMES, *split_by)
+    write_csv(observed.drop("slice_start_ms"), path, SOURCE_NAMES, *split_by)
     measured = written.get
     if measured["has_detail"] is False:
         log.warning("every container column is blank in all rows of %s", path)

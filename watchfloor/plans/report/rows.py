@@ -28,13 +28,15 @@ class ReportSettings:
     """What a report covers and how it is cut up.
 
     A *slice* is the unit that the checkpoint records. An *interval* of `split_minutes` is the unit
-    of output; 0 means no split. Both are counted from the start of the window.
+    of output; 0 means no split. Both are counted from the start of the window. With
+    `oldest_first`, files and rows are in order of time, which costs a sort of the whole report.
     """
 
     window: TimeWindow
     container_scope: str = "k8s"
     slice_minutes: int = 60
     split_minutes: int = 0
+    oldest_first: bool = False
 
     def __post_init__(self) -> None:
         scope_column(self.container_scope)
@@ -61,7 +63,7 @@ class ReportSettings:
 def report_rows(telemetry: DataFrame, settings: ReportSettings, counts_path: str) -> DataFrame:
     """One row per container event in scope, of a table or a stream; repeated events stay.
 
-    Besides the report's columns, each row has its `event_id`, `slice_start_ms` and
+    Besides the report's columns, each row has its `event_id`, `event_ts`, `slice_start_ms` and
     `interval_stamp`. `event_count` is null where the node has no saved count.
     """
 
@@ -78,6 +80,7 @@ def report_rows(telemetry: DataFrame, settings: ReportSettings, counts_path: str
         period_start(settings.slice_minutes).alias("slice_start_ms"),
         stamp.alias("interval_stamp"),
         "event_id",
+        "event_ts",
         *REPORT_TYPES,
     )
 

@@ -7,6 +7,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options for the _SUCCESS file that marks a finished version; some clusters turn it off.
+COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _VERSION_NAME = re.compile(r"v(\d+)")
 
 
@@ -32,10 +35,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def input_bytes(rows: DataFrame, max_files: int) -> int | None:
-    """The size of the files that the rows are read from; None if there are over `max_files`."""
+    """The size of the files that the rows are read from; None for none, or over `max_files`."""
     # The public `inputFiles` would first copy every path of a huge table into Python.
     uris = rows._jdf.inputFiles()
-    if len(uris) > max_files:
+    if not 0 < len(uris) <= max_files:
         return None
     return sum(total_bytes(rows.sparkSession, unquote(uri)) for uri in uris)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from watchfloor.sources import files
 
+RUN_MANIFEST = "manifest.json"
+
 # RFC 4180 quoting. Spark's defaults would strip outer spaces, escape quotes with a backslash and
 # write '' as "". Null and '' are both written as a blank.
 CSV_DIALECT = {
@@ -43,7 +45,7 @@ def write_csv(
     partition_by: str | None = None,
 ) -> None:
     """Write a new CSV folder, with a subfolder per value of `partition_by` if that is given."""
-    writer = with_header(rows, header or {}).write.options(**CSV_DIALECT)
+    writer = with_header(rows, header or {}).write.options(**CSV_DIALECT, **files.COMMIT_MARKER)
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
 
 
@@ -88,4 +90,4 @@ def write_manifest(spark: SparkSession, folder: str, contents: dict) -> None:
     """Write the audit record of the run that owns `folder`, after its other outputs."""
     finished = datetime.now(timezone.utc).isoformat()
     run = {"runId": folder.rsplit("/", 1)[-1], "finishedUtc": finished}
-    files.write_json(spark, f"{folder}/manifest.json", {**run, **contents})
+    files.write_json(spark, f"{folder}/{RUN_MANIFEST}", {**run, **contents})

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from watchfloor.errors import InvalidRequest
+from watchfloor.sources.files import COMMIT_MARKER
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +33,7 @@ def run_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**COMMIT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,9 @@ def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFra
 
     The rows are dealt, unchanged, into deliveries of equal size. The job is started for each and
     stops after it, so every delivery is a batch of its own, resumed from the checkpoint.
+
+    Only the columns that the job reads are copied. A history that is a folder of many files needs
+    no copy at all: start the job with that folder as its inbox.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
     rows = history.select(*job.source_columns)
