@@ -53,7 +53,8 @@ def test_the_report_runs_as_a_dry_run_and_in_two_steps(run, tmp_path):
         (f"slices {WINDOW} --min-slice-minutes 30 --out-dir {{tmp}}", "Output"),
         ("fields", "detectionProduct"),
         (f"hashes --hash {SHA1_A.upper()} --out-dir {{tmp}}", SHA1_A),
-        ("query node_process_counts --out-dir {tmp}", "node"),
+        ("query node_process_counts --out-dir {tmp}", " node|"),
+        ("query process_report_manifest --day 2026-04-01 --out-dir {tmp}", "2026-04-02T00:00"),
     ],
 )
 def test_commands_print_their_findings(run, line, printed):

@@ -14,7 +14,12 @@ from watchfloor.operators.claims import granted_claims
 from watchfloor.operators.columns import with_costly_column
 from watchfloor.operators.components import connected_components
 from watchfloor.operators.hierarchy import ScopeTree
-from watchfloor.operators.joins import BROADCAST_LIMIT_SETTING, lookup_side, spread_join
+from watchfloor.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    lookup_side,
+    salted_join,
+    spread_join,
+)
 from watchfloor.operators.ranges import count_in_ranges
 from watchfloor.operators.ranking import latest_per_key, number_rows, total_before
 
@@ -35,6 +40,21 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     assert "skew=true" not in plan_of(plain)
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = session.range(0, 8000, 1, 32).select(key)
+    lookup = session.range(5000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+
+    joined = salted_join(facts, lookup, ["key"], "left")
+    assert bag(joined) == bag(facts.join(lookup, "key", "left"))
+    per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(tuples(per_task, "count")) < (8000 / 5,)
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(200_000, True), (50_000, False)])
 def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, limit, broadcast):
     session = spark.newSession()

@@ -93,9 +93,11 @@ def test_removing_by_one_hash_unblocks_the_entrys_other_hash(spark, tmp_path):
     assert final == [(None, 3, None, SHA256_C, "windows", "site")]
 
 
-def test_replay_of_one_hash_in_more_requests_than_are_ever_folded(spark, tmp_path):
+def test_replay_of_one_hash_in_more_requests_than_are_ever_folded(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "watchfloor")
     tables = hash_tables(Random(3), requests=6 * MAX_FOLDED_CLAIMS)
     for request in tables["hash_requests"]:
         request.update(inline_hashes=[SHA1_A], os_types=["linux"])
     data_dir = write_tables(tmp_path, scopes=SCOPES, hash_requests=tables["hash_requests"])
     assert bag(blocklist_change_replay(spark, data_dir)) == one_by_one(data_dir)
+    assert 1 <= caplog.text.count("too large to fold") <= 5

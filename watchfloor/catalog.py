@@ -32,6 +32,6 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def writes_output(query: Callable[..., DataFrame]) -> bool:
-    """Whether the query leaves files of its own, and so takes an `out_dir`."""
-    return "out_dir" in inspect.signature(query).parameters
+def takes(query: Callable[..., DataFrame], option: str) -> bool:
+    """Whether the query takes an `out_dir`, as those that write files do, or a `day`."""
+    return option in inspect.signature(query).parameters

@@ -4,8 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from watchfloor.catalog import ready_made_queries, writes_output
+from watchfloor.catalog import ready_made_queries, takes
 from watchfloor.cli.options import add_command, show
+from watchfloor.errors import InvalidRequest
 from watchfloor.functions.events import SCOPE_COLUMNS
 from watchfloor.plans.report.counts import find_saved_counts
 from watchfloor.plans.report.rows import ReportSettings
@@ -16,7 +17,7 @@ from watchfloor.streaming.alerts import AlertOutcomes, FloodWatch
 from watchfloor.streaming.indicators import IndicatorWatch
 from watchfloor.streaming.job import StreamJob
 from watchfloor.streaming.slices import SliceLedger
-from watchfloor.windows import TimeWindow
+from watchfloor.windows import HOUR_MS, TimeWindow, parse_bound
 
 _STREAM_JOBS = {
     "report": telemetry.IncrementalReport,
@@ -36,6 +37,7 @@ def register(commands) -> None:
 
     parser = add_command(commands, "query", query)
     parser.add_argument("name", choices=list(ready_made_queries()), metavar="NAME")
+    parser.add_argument("--day", help="the UTC day, for a query that covers one")
 
     parser = commands.add_parser("stream", help=stream.__doc__, description=stream.__doc__)
     parser.set_defaults(run=stream)
@@ -61,7 +63,12 @@ def queries(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and store its result as Parquet."""
     function, folder = ready_made_queries()[args.name], run_folder(spark, args.name, args.out_dir)
-    options = {"out_dir": folder} if writes_output(function) else {}
+    options = {"out_dir": folder} if takes(function, "out_dir") else {}
+    if args.day:
+        if not takes(function, "day"):
+            raise InvalidRequest(f"{args.name} covers whole tables, not one day")
+        start_ms = parse_bound(args.day)
+        options["day"] = TimeWindow(start_ms, start_ms + 24 * HOUR_MS)
     show(store(function(spark, args.data_dir, **options), f"{folder}/result"))
     print(f"Output: {folder}")
 

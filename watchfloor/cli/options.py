@@ -12,7 +12,6 @@ from watchfloor.sources.reports import RUN_MANIFEST, Delivery
 from watchfloor.windows import TimeWindow, parse_bound
 
 SHOWN_ROWS = 25
-DAY_MINUTES = 24 * 60
 
 
 def add_command(

@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.cli.options import DAY_MINUTES, add_command, add_window, show, window_of
+from watchfloor.cli.options import add_command, add_window, show, window_of
 from watchfloor.functions.events import SCOPE_COLUMNS
 from watchfloor.plans.coverage.evidence import deliver_evidence, headline, preview_evidence
 from watchfloor.plans.coverage.ladder import climb_ladder
@@ -119,7 +119,7 @@ def ladder(spark: SparkSession, args: Namespace) -> None:
 
 
 def _add_report_options(parser: ArgumentParser) -> None:
-    add_window(parser, default_minutes=DAY_MINUTES)
+    add_window(parser, default_minutes=24 * 60)
     parser.add_argument("--container-scope", choices=list(SCOPE_COLUMNS), default="k8s")
     parser.add_argument("--slice-minutes", type=int, default=60, help="width of a slice")
 

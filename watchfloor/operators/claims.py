@@ -1,5 +1,6 @@
 """First come, first served: decide ordered claims that earlier granted claims can shut out."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from watchfloor.operators.joins import spread_join
 from watchfloor.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 MAX_FOLDED_CLAIMS = 1000
 
 
@@ -27,15 +30,17 @@ def granted_claims(
     group = list(group)
     granted = []
     while True:
-        sizes = claims.groupBy(*group).agg((F.count("*") > max_folded).alias("_large"))
-        claims, measured = materialize_measured(
-            spread_join(claims, sizes, group), large=F.count_if("_large")
+        sizes = claims.groupBy(*group).count()
+        large, measured = materialize_measured(
+            sizes.where(F.col("count") > max_folded), groups=F.count("*")
         )
-        granted.append(_fold(claims.where(~F.col("_large")), group))
-        if not measured["large"]:
-            return reduce(DataFrame.unionByName, granted)
-        certain, claims = _decide_front(claims.where("_large").drop("_large"), group)
-        granted.append(certain)
+        if not measured["groups"]:
+            return reduce(DataFrame.unionByName, granted, _fold(claims, group))
+        log.info("%d groups of claims are too large to fold yet", measured["groups"])
+        crowded = materialize(spread_join(claims, large, group, "left_semi"))
+        certain, undecided = _decide_front(crowded, group)
+        granted += [certain, _fold(spread_join(claims, large, group, "left_anti"), group)]
+        claims = materialize(undecided)
 
 
 def _fold(claims: DataFrame, group: list[str]) -> DataFrame:

@@ -15,6 +15,10 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FINGERPRINT_BYTES = 40
 
+# A key outside the hottest thousand holds under a thousandth of the rows.
+_HOT_KEYS = 1000
+_SALTS = 1024
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -35,6 +39,27 @@ def spread_join(
     return routed(left).join(routed(right), ["_route", *on], how).drop("_route")
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join for raw events, whose hottest keys are counted and salted first.
+
+    Adaptive execution judges skew by compressed bytes, and can overlook a mass of near-identical
+    rows. Here each input task sends its rows of a hot key to a different partition, and only the
+    right rows of those keys are repeated.
+    """
+    key = F.xxhash64(*on)
+    sizes = left.groupBy(key.alias("_hot_key")).count().where(F.col("count") > _SALTS)
+    hottest = sizes.orderBy(F.desc("count"), "_hot_key").limit(_HOT_KEYS).drop("count")
+
+    def salted(side: DataFrame, hot_salts: Column) -> DataFrame:
+        salt = F.when(F.col("_hot_key").isNull(), F.array(F.lit(0))).otherwise(hot_salts)
+        marked = side.join(F.broadcast(hottest), key == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, F.explode(salt).alias("_salt"))
+
+    scattered = salted(left, F.array(F.spark_partition_id() % _SALTS))
+    repeated = salted(right, F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    return spread_join(scattered, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def measured_bytes() -> Column:
     """An aggregate for the uncompressed size of all rows; Parquet sizes understate it."""
     return or_zero(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))
@@ -42,7 +67,7 @@ def measured_bytes() -> Column:
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark rows of a measured size for broadcast if they fit the limit; else they are shuffled."""
-    return F.broadcast(rows) if _fits_broadcast(rows.sparkSession, size_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size_bytes) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -63,12 +88,13 @@ def prefilter(
     Only 64-bit fingerprints of the keys are broadcast, so an exact join must follow. If even
     those are too many, all rows are kept for it.
     """
-    if not _fits_broadcast(rows.sparkSession, wanted_count * _FINGERPRINT_BYTES):
+    if not fits_broadcast(rows.sparkSession, wanted_count * _FINGERPRINT_BYTES):
         return rows
     fingerprints = F.broadcast(wanted.select(F.xxhash64(*on).alias("_fingerprint")))
     return rows.join(fingerprints, F.xxhash64(*on) == F.col("_fingerprint"), "left_semi")
 
 
-def _fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether data of a measured size is within the session's limit for broadcasts."""
     limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))
     return size_bytes <= int(limit)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.text import ColumnOrName, or_zero
-from watchfloor.operators.joins import spread_join
 from watchfloor.sources.scratch import materialize
 
 
@@ -50,7 +49,7 @@ def total_before(
     totals = blocks.groupBy(*block_key).agg(F.sum(weight).alias("_total"))
     offsets = totals.select(*block_key, preceding(F.col("_total"), key, "_block").alias("_offset"))
     in_block = blocks.withColumn(name, preceding(weight, block_key, position))
-    joined = spread_join(in_block, offsets, block_key)
+    joined = in_block.join(offsets, block_key)
     return joined.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 

@@ -7,6 +7,7 @@ from watchfloor.plans.containers.inventory import deliver_task_report, list_cont
 from watchfloor.plans.containers.labels import label_usage
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.sources.tables import load_table
+from watchfloor.windows import TimeWindow
 
 
 def container_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +15,11 @@ def container_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_containers(load_table(spark, data_dir, "telemetry"))
 
 
-def ecs_task_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ecs_task_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """Deliver the day's ECS task containers with their hosts' process counts."""
-    return deliver_task_report(load_table(spark, data_dir, "telemetry"), REPORT_DAY, out_dir).rows
+    return deliver_task_report(load_table(spark, data_dir, "telemetry"), day, out_dir).rows
 
 
 def pod_label_usage(spark: SparkSession, data_dir: str) -> DataFrame:

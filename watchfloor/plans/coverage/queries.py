@@ -16,6 +16,7 @@ from watchfloor.plans.coverage.rollup import roll_up_runtimes
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.sources.tables import load_table, load_tables
 from watchfloor.windows import TimeWindow
+from watchfloor.windows import TimeWindow
 
 
 def coverage_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,11 @@ def coverage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_probes(load_table(spark, data_dir, "telemetry"))
 
 
-def coverage_summary_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_summary_windows(
+    spark: SparkSession, data_dir: str, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """The coverage findings for every ten minutes of the day."""
-    return summarize_windows(load_table(spark, data_dir, "telemetry"), REPORT_DAY)
+    return summarize_windows(load_table(spark, data_dir, "telemetry"), day)
 
 
 def nonk8s_evidence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,9 +41,9 @@ def nonk8s_evidence(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return deliver_evidence(load_table(spark, data_dir, "telemetry"), out_dir=out_dir).rows
 
 
-def nonk8s_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonk8s_headline(spark: SparkSession, data_dir: str, day: TimeWindow = REPORT_DAY) -> DataFrame:
     """Events inside and outside Kubernetes in the day's last 10 minutes, 4 hours and 24 hours."""
-    windows = [TimeWindow.ending(REPORT_DAY.end_ms, minutes) for minutes in (10, 240, 1440)]
+    windows = [TimeWindow.ending(day.end_ms, minutes) for minutes in (10, 240, 1440)]
     return headline(load_table(spark, data_dir, "telemetry"), windows)
 
 

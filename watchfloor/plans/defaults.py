@@ -1,4 +1,4 @@
-"""The period that the ready-made queries cover unless they are given another."""
+"""The day that the ready-made queries cover unless they are given another."""
 
 from watchfloor.windows import TimeWindow
 

@@ -12,6 +12,7 @@ from watchfloor.plans.estimates.quantiles import balanced_slices, node_count_qua
 from watchfloor.plans.estimates.screen import save_indicator_summary, screen_hashes
 from watchfloor.sources.scratch import run_folder, store
 from watchfloor.sources.tables import load_table, load_tables
+from watchfloor.windows import TimeWindow
 
 
 def approx_coverage_cardinality(
@@ -33,9 +34,11 @@ def approx_node_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return node_count_quantiles(load_table(spark, data_dir, "telemetry"))
 
 
-def approx_balanced_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_balanced_slices(
+    spark: SparkSession, data_dir: str, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """The day's Kubernetes report cut into 32 slices of near-equal size."""
-    return balanced_slices(load_table(spark, data_dir, "telemetry"), REPORT_DAY)
+    return balanced_slices(load_table(spark, data_dir, "telemetry"), day)
 
 
 def approx_indicator_screen(

@@ -16,15 +16,16 @@ from watchfloor.plans.models.endpoint_types import (
 from watchfloor.plans.models.spurious_alerts import score_alerts, train_spurious_model
 from watchfloor.sources.scratch import materialize, run_folder
 from watchfloor.sources.tables import load_table
+from watchfloor.windows import TimeWindow
 
 
 def alert_false_positive_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Learn from the alerts detected before the report day, and score all others."""
     alerts = load_table(spark, data_dir, "alerts")
     model_path = run_folder(spark, "spurious_alert_model", out_dir)
-    earlier = F.col("detected_at") < F.timestamp_millis(F.lit(REPORT_DAY.start_ms))
+    earlier = F.col("detected_at") < F.timestamp_millis(F.lit(day.start_ms))
     train_spurious_model(alerts.where(earlier), model_path)
     return score_alerts(alerts.where(~earlier | F.col("detected_at").isNull()), model_path)
 

@@ -15,7 +15,7 @@ renames. Folders that the manifest doesn't list are spent and may be expired.
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 from watchfloor.errors import InvalidRequest
 from watchfloor.functions.events import SOURCE_NAMES
 from watchfloor.plans.report.checkpoint import Checkpoint, WrittenSlice, read_manifest
-from watchfloor.plans.report.counts import count_node_processes, find_saved_counts, save_counts
+from watchfloor.plans.report.counts import (
+    count_node_processes,
+    find_saved_counts,
+    save_counts,
+    with_node_counts,
+)
 from watchfloor.plans.report.rows import (
     REPORT_TYPES,
     ReportSettings,
     has_container_detail,
+    report_events,
     report_rows,
 )
 from watchfloor.sources import files
@@ -106,9 +112,10 @@ def write_slices(
     """Store the rows of some slices, given oldest first. They count once they are recorded."""
     spark, settings = telemetry.sparkSession, checkpoint.settings
     span = TimeWindow(slices[0].start_ms, slices[-1].end_ms)
-    rows = report_rows(within(telemetry, span), settings, checkpoint.counts_path)
-    if sum(item.end_ms - item.start_ms for item in slices) < span.end_ms - span.start_ms:
-        rows = rows.where(F.col("slice_start_ms").isin([item.start_ms for item in slices]))
+    events = report_events(within(telemetry, span), settings)
+    if any(earlier.end_ms < later.start_ms for earlier, later in pairwise(slices)):
+        events = events.where(F.col("slice_start_ms").isin([item.start_ms for item in slices]))
+    rows = with_node_counts(events, checkpoint.counts_path)
 
     path = files.next_version(spark, f"{checkpoint.out_dir}/{ROWS_FOLDER}")
     split_by = ["interval_stamp"] if settings.split_minutes else []

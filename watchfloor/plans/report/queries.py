@@ -21,11 +21,10 @@ from watchfloor.plans.report.slicing import bisect_slices
 from watchfloor.plans.report.unmatched import explain_unmatched
 from watchfloor.sources.scratch import run_folder
 from watchfloor.sources.tables import HOUR_PARTITION, load_table, load_tables
-from watchfloor.windows import ALL_TIME, HOUR_MS, TimeWindow
+from watchfloor.windows import ALL_TIME, HOUR_MS, MINUTE_MS, TimeWindow
 
-DAY_WITH_MARGINS = TimeWindow.between("2026-03-01T21:45Z", "2026-03-03T02:30Z")
-HOURLY_KUBERNETES = ReportSettings(REPORT_DAY, "k8s", split_minutes=60)
-HOURLY_ALL_RUNTIMES = ReportSettings(REPORT_DAY, "all", split_minutes=60)
+# How far the split report reaches into the day before and the day after.
+MARGIN_BEFORE_MS, MARGIN_AFTER_MS = 135 * MINUTE_MS, 150 * MINUTE_MS
 
 _LEDGER_SCHEMA = """
     slice_start_ms bigint, slice_end_ms bigint, finished_in_run int, interval_stamp string"""
@@ -36,44 +35,47 @@ _MANIFEST_SCHEMA = """
 
 
 def node_process_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """The count step alone: the day's process starts per Kubernetes node, as saved."""
-    counts = count_node_processes(load_table(spark, data_dir, "telemetry"), REPORT_DAY)
+    counts = count_node_processes(load_table(spark, data_dir, "telemetry"), day)
     return read_counts(spark, save_counts(counts, run_folder(spark, "report", out_dir)))
 
 
-def process_report_k8s(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def process_report_k8s(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """Deliver the day's Kubernetes container events, each with its node's process count."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    return deliver_report(telemetry, ReportSettings(REPORT_DAY), folder).rows.select(*REPORT_TYPES)
+    return deliver_report(telemetry, ReportSettings(day), folder).rows.select(*REPORT_TYPES)
 
 
 def process_report_all_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
-    """Deliver the report for every runtime, split into two-hour intervals."""
+    """Deliver the day and its margins for every runtime, split into two-hour intervals."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    settings = ReportSettings(DAY_WITH_MARGINS, "all", split_minutes=120)
+    window = TimeWindow(day.start_ms - MARGIN_BEFORE_MS, day.end_ms + MARGIN_AFTER_MS)
+    settings = ReportSettings(window, "all", split_minutes=120)
     return deliver_report(telemetry, settings, folder).rows.select("interval_stamp", *REPORT_TYPES)
 
 
 def process_report_from_cache(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Save the day's counts, then run the detail step alone on all events, looking them up."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    save_counts(count_node_processes(telemetry, REPORT_DAY), folder)
+    save_counts(count_node_processes(telemetry, day), folder)
     settings = ReportSettings(ALL_TIME, "all", slice_minutes=ALL_TIME.minutes)
     return deliver_report(telemetry, settings, folder, reuse_counts=True).rows.select(*REPORT_TYPES)
 
 
 def process_report_manifest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Deliver the hourly report for every runtime and return its manifest as one row."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    deliver_report(telemetry, HOURLY_ALL_RUNTIMES, folder)
+    deliver_report(telemetry, ReportSettings(day, "all", split_minutes=60), folder)
     manifest = spark.read.schema(_MANIFEST_SCHEMA).json(f"{folder}/{MANIFEST_FILE}", multiLine=True)
     listed = F.transform("files", lambda item: F.concat_ws("=", item["interval"], item["rows"]))
     return manifest.select(
@@ -90,7 +92,7 @@ def process_report_manifest(
 
 
 def process_report_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Rehearse a restart from the worst moment, and describe each slice of the final output.
 
@@ -98,19 +100,20 @@ def process_report_resume(
     third finds nothing to do.
     """
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    first_run = open_report(telemetry, HOURLY_KUBERNETES, folder)
+    settings = ReportSettings(day, split_minutes=60)
+    first_run = open_report(telemetry, settings, folder)
     slices = first_run.pending()
     first_run.record(write_slices(telemetry, slices[:9], first_run))
     write_slices(telemetry, slices[9:10], first_run)
-    deliver_report(telemetry, HOURLY_KUBERNETES, folder)
-    deliver_report(telemetry, HOURLY_KUBERNETES, folder)
+    deliver_report(telemetry, settings, folder)
+    deliver_report(telemetry, settings, folder)
 
     recorded = [
         {
             "slice_start_ms": item.start_ms,
             "slice_end_ms": item.end_ms,
             "finished_in_run": item.run_no,
-            "interval_stamp": HOURLY_KUBERNETES.interval_stamp(item.start_ms),
+            "interval_stamp": settings.interval_stamp(item.start_ms),
         }
         for item in Checkpoint.load(spark, folder).slices()
     ]
@@ -120,28 +123,30 @@ def process_report_resume(
 
 
 def process_report_fresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Start over in a folder that holds another report, and describe the intervals delivered."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    deliver_report(telemetry, HOURLY_ALL_RUNTIMES, folder)
-    deliver_report(telemetry, ReportSettings(REPORT_DAY, split_minutes=360), folder, fresh=True)
+    deliver_report(telemetry, ReportSettings(day, "all", split_minutes=60), folder)
+    deliver_report(telemetry, ReportSettings(day, split_minutes=360), folder, fresh=True)
     return _interval_totals(spark, folder).drop("count_sum")
 
 
 def process_report_late_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Deliver the hourly report as it stood at midnight, then refresh it with the late events."""
     telemetry, folder = _inputs(spark, data_dir, out_dir)
-    by_midnight = F.col("received_at") < F.timestamp_millis(F.lit(REPORT_DAY.end_ms))
-    deliver_report(telemetry.where(by_midnight), HOURLY_KUBERNETES, folder)
+    by_midnight = F.col("received_at") < F.timestamp_millis(F.lit(day.end_ms))
+    deliver_report(telemetry.where(by_midnight), ReportSettings(day, split_minutes=60), folder)
     return refresh_report(telemetry, folder)
 
 
-def process_report_bisected(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_report_bisected(
+    spark: SparkSession, data_dir: str, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """Halve the day's hourly slices until each holds at most a 200th of the report."""
-    return bisect_slices(load_table(spark, data_dir, "telemetry"), ReportSettings(REPORT_DAY))
+    return bisect_slices(load_table(spark, data_dir, "telemetry"), ReportSettings(day))
 
 
 def report_slice_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,16 +159,20 @@ def report_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_requests(*load_tables(spark, data_dir, "report_requests", "telemetry"))
 
 
-def unmatched_report_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_report_nodes(
+    spark: SparkSession, data_dir: str, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """The endpoints whose container rows get no process count on the day, and why."""
-    return explain_unmatched(load_table(spark, data_dir, "telemetry"), REPORT_DAY)
+    return explain_unmatched(load_table(spark, data_dir, "telemetry"), day)
 
 
-def telemetry_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def telemetry_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
     """Land two deliveries that overlap from 12:00 to 13:00, and describe each stored hour."""
     telemetry = load_table(spark, data_dir, "telemetry")
     table = run_folder(spark, "landed", out_dir)
-    noon, one = (F.timestamp_millis(F.lit(REPORT_DAY.start_ms + h * HOUR_MS)) for h in (12, 13))
+    noon, one = (F.timestamp_millis(F.lit(day.start_ms + h * HOUR_MS)) for h in (12, 13))
     land_delivery(telemetry.where(F.col("received_at") < one), table, "first")
     land_delivery(telemetry.where(F.col("received_at") >= noon), table, "second")
     return (

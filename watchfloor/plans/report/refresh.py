@@ -8,7 +8,7 @@ from watchfloor.functions.text import or_zero
 from watchfloor.plans.report.checkpoint import Checkpoint
 from watchfloor.plans.report.counts import count_node_processes, save_counts, with_node_counts
 from watchfloor.plans.report.delivery import read_report, write_slices
-from watchfloor.plans.report.rows import report_rows
+from watchfloor.plans.report.rows import report_events
 from watchfloor.sources.scratch import materialize
 
 _FIGURES = ("rows_before", "rows_after", "recounted_rows")
@@ -46,7 +46,7 @@ def _interval_changes(telemetry: DataFrame, checkpoint: Checkpoint) -> DataFrame
         "rows_before",
         F.when(recounted, F.col("rows_before")).alias("recounted_rows"),
     )
-    after = report_rows(telemetry, checkpoint.settings, checkpoint.counts_path).select(
+    after = report_events(telemetry, checkpoint.settings).select(
         "interval_stamp", F.lit(1).alias("rows_after")
     )
     changed = (F.col("rows_after") != F.col("rows_before")) | (F.col("recounted_rows") > 0)

@@ -60,31 +60,31 @@ class ReportSettings:
         return stamp_text(time_ms - into_interval)
 
 
-def report_rows(telemetry: DataFrame, settings: ReportSettings, counts_path: str) -> DataFrame:
+def report_events(telemetry: DataFrame, settings: ReportSettings) -> DataFrame:
     """One row per container event in scope, of a table or a stream; repeated events stay.
 
-    Besides the report's columns, each row has its `event_id`, `event_ts`, `slice_start_ms` and
-    `interval_stamp`. `event_count` is null where the node has no saved count.
+    Besides the detail columns, each row has its id, time, `slice_start_ms` and `interval_stamp`.
     """
 
     def period_start(minutes: int) -> Column:
         return floor_to(F.unix_millis("event_ts"), minutes * MINUTE_MS, settings.window.start_ms)
 
     stamp = utc_stamp(period_start(settings.split_minutes)) if settings.split_minutes else F.lit("")
-    events = (
-        within(telemetry, settings.window)
-        .where(in_container_scope(settings.container_scope))
-        .select("event_id", "event_ts", *blanked(*DETAIL_COLUMNS))
-    )
-    return with_node_counts(events, counts_path).select(
-        period_start(settings.slice_minutes).alias("slice_start_ms"),
-        stamp.alias("interval_stamp"),
+    events = within(telemetry, settings.window).where(in_container_scope(settings.container_scope))
+    return events.select(
         "event_id",
         "event_ts",
-        *REPORT_TYPES,
+        period_start(settings.slice_minutes).alias("slice_start_ms"),
+        stamp.alias("interval_stamp"),
+        *blanked(*DETAIL_COLUMNS),
     )
 
 
+def report_rows(telemetry: DataFrame, settings: ReportSettings, counts_path: str) -> DataFrame:
+    """`report_events` with the saved `event_count` of each one's node; null if it has none."""
+    return with_node_counts(report_events(telemetry, settings), counts_path)
+
+
 def has_container_detail() -> Column:
     """Whether any container column of a report row is filled."""
     return reduce(operator.or_, map(present, CONTAINER_COLUMNS))

@@ -22,15 +22,16 @@ from watchfloor.streaming.telemetry import (
     IncrementalReport,
     OutsideContainerRegister,
 )
+from watchfloor.windows import TimeWindow
 
 
 def stream_process_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
     """Save the day's node counts, then write its hourly container report as events arrive."""
     folder = run_folder(spark, "incremental_report", out_dir)
-    counts = count_node_processes(load_table(spark, data_dir, "telemetry"), REPORT_DAY)
-    settings = ReportSettings(REPORT_DAY, "all", split_minutes=60)
+    counts = count_node_processes(load_table(spark, data_dir, "telemetry"), day)
+    settings = ReportSettings(day, "all", split_minutes=60)
     return _run(IncrementalReport(spark, folder, settings, save_counts(counts, folder)), data_dir)
 
 
