@@ -1,5 +1,6 @@
 """The container report's files, restarts and refreshes."""
 
+import shutil
 from pathlib import Path
 from random import Random
 
@@ -200,3 +201,12 @@ def test_landing_keeps_each_event_once_and_lets_reports_skip_hours(spark, teleme
     one_hour = within(load_table(spark, str(tmp_path), "telemetry"), WINDOW.slices(60)[1])
     assert tuples(one_hour, "event_id") == [(3,), (4,)]
     assert "PartitionFilters: [isnotnull(event_hour_ms" in plan_of(one_hour)
+
+
+def test_files_left_by_a_load_that_died_are_not_picked_up_by_the_next(spark, telemetry, tmp_path):
+    path = tmp_path / "table"
+    land_delivery(telemetry, str(tmp_path / "other"), "died")
+    # This is where a finished task's files wait for a job commit that never came.
+    shutil.copytree(tmp_path / "other", path / "_temporary" / "0" / "task_1_0001_m_000000")
+    land_delivery(telemetry, str(path), "next")
+    assert tuples(read_landed(spark, str(path)), "load_name") == [("next",)] * 5

@@ -41,6 +41,14 @@ def test_json_documents_can_be_updated(spark, tmp_path):
         assert files.read_json(spark, path) == document
 
 
+def test_the_update_for_file_systems_without_a_replacing_rename(spark, tmp_path):
+    path, draft = f"{tmp_path}/state.json", f"{tmp_path}/draft.json"
+    files.write_json(spark, path, {"step": 1})
+    files.write_json(spark, draft, {"step": 2})
+    files._update_from_draft(spark, draft, path)
+    assert files.read_json(spark, path) == {"step": 2}
+
+
 def test_a_keyed_table_applies_changes_in_order_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 3)
     given = frame(spark, PAIRS, [("a", 1), ("b", 1)])

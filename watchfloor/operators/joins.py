@@ -11,9 +11,9 @@ from watchfloor.sources.scratch import materialize_measured
 BROADCAST_LIMIT_SETTING = "spark.watchfloor.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# What a broadcast hash table spends on each row besides its values, and on one 64-bit key.
+# What a broadcast hash table spends on one 64-bit key, and on any other row besides its values.
+KEY_BYTES = 40
 _ROW_OVERHEAD_BYTES = 32
-_FINGERPRINT_BYTES = 40
 
 # A key outside the hottest thousand holds under a thousandth of the rows.
 _HOT_KEYS = 1000
@@ -28,8 +28,8 @@ def spread_join(
     Adaptive execution splits an oversized join partition over many tasks, but only if both sides
     come straight from the join's own shuffle and no later step reuses that partitioning. Joining
     to an aggregate on the same keys, the usual case here, silently rules it out. An extra, derived
-    join key gives the join a shuffle of its own, so hot keys are always split. A side that turns
-    out small is still broadcast instead.
+    join key gives the join a shuffle of its own, so that it can always be split. A side that
+    turns out small is still broadcast instead.
     """
 
     def routed(side: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def prefilter(
     Only 64-bit fingerprints of the keys are broadcast, so an exact join must follow. If even
     those are too many, all rows are kept for it.
     """
-    if not fits_broadcast(rows.sparkSession, wanted_count * _FINGERPRINT_BYTES):
+    if not fits_broadcast(rows.sparkSession, wanted_count * KEY_BYTES):
         return rows
     fingerprints = F.broadcast(wanted.select(F.xxhash64(*on).alias("_fingerprint")))
     return rows.join(fingerprints, F.xxhash64(*on) == F.col("_fingerprint"), "left_semi")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.hashes import is_blockable
 from watchfloor.functions.text import or_blank, or_null, or_zero
+from watchfloor.operators.columns import stacked
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import spread_join
 from watchfloor.plans.blocklist.entries import (
     BLOCKING_TYPE,
+    OS_TYPES,
     blocked_systems,
     carried_hashes,
     current_entries,
@@ -47,10 +49,16 @@ class EntryMaker:
 
         Of several requests for one hash, system and scope, the smallest id makes the entry.
         """
+
+        def first_request(os_type: str) -> Column:
+            return F.min(F.when(F.col("os_type") == os_type, F.col("request_id")))
+
+        # The systems of a hash and scope cross the shuffle as one row.
         unique = (
             additions.withColumn("scope_id", F.explode("scope_ids"))
-            .groupBy("hash_value", "hash_type", "os_type", "scope_id")
-            .agg(F.min("request_id").alias("request_id"))
+            .groupBy("hash_value", "hash_type", "scope_id")
+            .agg(stacked([{"os_type": os, "request_id": first_request(os)} for os in OS_TYPES]))
+            .dropna()
         )
         details = self._requests.select("request_id", "requested_at", "description", "entry_source")
         rows = self._tree.look_up(spread_join(unique, details, ["request_id"]), "scope_name")

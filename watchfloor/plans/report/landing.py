@@ -1,17 +1,19 @@
 """Land delivered events in a table partitioned by hour, so that reports read only their window."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import hour_start_ms
+from watchfloor.operators.joins import KEY_BYTES, fits_broadcast
 from watchfloor.operators.ranking import latest_per_key
 from watchfloor.sources import files
-from watchfloor.sources.tables import HOUR_PARTITION, SCHEMAS, is_small
+from watchfloor.sources.scratch import materialize_measured
+from watchfloor.sources.tables import HOUR_PARTITION, SCHEMAS
 
 LATE_AFTER_MICROS = 600_000_000
 
-_EVENT_KEY = [HOUR_PARTITION, "event_id"]
-
 
 def is_late() -> Column:
     """Whether an event was received more than ten minutes after it happened."""
@@ -21,36 +23,52 @@ def is_late() -> Column:
 def land_delivery(delivery: DataFrame, table_path: str, load_name: str) -> None:
     """Append the delivery's events that the table doesn't hold yet, marked with `load_name`.
 
-    Each `event_id` is kept once, so overlapping, repeated and interrupted loads are all safe. The
-    stored ids of the hours that the delivery spans compete with its events for each id, and win.
-    One shuffle thus removes both the repeats within the delivery and those of earlier loads.
+    Each `event_id` is kept once, so overlapping, repeated and interrupted loads are all safe.
     """
-    spark = delivery.sparkSession
     events = delivery.withColumns(
         {"load_name": F.lit(load_name), HOUR_PARTITION: hour_start_ms("event_ts")}
     )
-    candidates = events.withColumn("stored", F.lit(False))
-    if files.exists(spark, table_path):
-        first_hour, last_hour = events.agg(F.min(HOUR_PARTITION), F.max(HOUR_PARTITION)).first()
-        stored = (
-            read_landed(spark, table_path)
-            .where(F.col(HOUR_PARTITION).between(first_hour, last_hour))
-            .select(*_EVENT_KEY, "event_ts", "received_at", F.lit(True).alias("stored"))
-        )
-        candidates = candidates.unionByName(stored, allowMissingColumns=True)
-
-    def new_events(condition: Column) -> DataFrame:
-        winners = latest_per_key(candidates.where(condition), _EVENT_KEY, ["stored"])
-        return winners.where(~F.col("stored")).drop("stored")
-
-    # Every task writes a file for each hour that it sees. Events that are few per hour, as the
-    # late ones always are, would make tiny files, and are first gathered by hour.
-    sparse = F.lit(True) if is_small(delivery) else is_late()
-    rows = new_events(~sparse).union(new_events(sparse).hint("rebalance", HOUR_PARTITION))
-    rows.write.mode("append").partitionBy(HOUR_PARTITION).parquet(table_path)
+    # Rebalancing gathers a quiet hour into one file and splits a busy hour over many tasks.
+    rows = _new_events(events, _stored_ids(events, table_path)).hint("rebalance", HOUR_PARTITION)
+    # Loads that shared a staging folder would also commit what a load that died had left there.
+    own_staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows.write.options(**own_staging).mode("append").partitionBy(HOUR_PARTITION).parquet(table_path)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed table: the telemetry columns, `load_name` and the hour partition."""
     schema = f"{SCHEMAS['telemetry']}, load_name string, {HOUR_PARTITION} bigint"
     return spark.read.schema(schema).parquet(table_path)
+
+
+def _stored_ids(events: DataFrame, table_path: str) -> DataFrame:
+    """The ids stored for the hours that the events span; a copy always has the same hour."""
+    spark = events.sparkSession
+    if not files.exists(spark, table_path):
+        return events.select("event_id").limit(0)
+    first_hour, last_hour = events.agg(F.min(HOUR_PARTITION), F.max(HOUR_PARTITION)).first()
+    in_span = F.col(HOUR_PARTITION).between(first_hour, last_hour)
+    return read_landed(spark, table_path).where(in_span).select("event_id")
+
+
+def _new_events(events: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """One copy of each event that isn't stored.
+
+    The copies of an id compete, and a stored one wins. Nearly all ids occur once, which the ids
+    alone can show: while the others fit a broadcast, only their rows are shuffled to compete.
+    """
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        first = latest_per_key(rivals, ["event_id"], ["stored"])
+        return first.where(F.col("stored").isNull()).drop("stored")
+
+    marks = stored_ids.withColumn("stored", F.lit(True))
+    candidates = events.unionByName(marks, allowMissingColumns=True)
+    repeated, measured = materialize_measured(
+        candidates.groupBy("event_id").count().where("count > 1").drop("count"), ids=F.count("*")
+    )
+    if not fits_broadcast(events.sparkSession, measured["ids"] * KEY_BYTES):
+        return winners(candidates)
+    unique = events.join(F.broadcast(repeated), "event_id", "left_anti")
+    contested = candidates.join(F.broadcast(repeated), "event_id", "left_semi")
+    return unique.unionByName(winners(contested))

@@ -77,9 +77,13 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
-    if file_system.rename(draft, location):
-        return
-    # HDFS and object stores replace an existing file only through this second interface.
+    if not file_system.rename(draft, location):
+        _update_from_draft(spark, draft.toString(), path)
+
+
+def _update_from_draft(spark: SparkSession, draft_path: str, path: str) -> None:
+    """HDFS and object stores update an existing file only through this second interface."""
+    (file_system, draft), (_, location) = _locate(spark, draft_path), _locate(spark, path)
     rename = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

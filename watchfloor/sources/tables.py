@@ -81,13 +81,6 @@ def within(telemetry: DataFrame, window: TimeWindow) -> DataFrame:
     return telemetry.where((F.col("event_ts") >= start) & (F.col("event_ts") < end))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the table's files come to so little per core that one more shuffle is cheap."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = files.input_bytes(table, max_files=cores)
-    return size is not None and size < cores * _SMALL_BYTES_PER_CORE
-
-
 def leaves_cores_idle(table: DataFrame) -> bool:
     """Whether a table is worth spreading out before costly work on each row, such as parsing.
 
