@@ -85,7 +85,8 @@ def test_time_order_sorts_by_time_then_id_over_the_whole_range(spark):
 
 def test_only_one_whole_json_value_parses(check):
     broken = ['{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]}', '{"a":1', "{'a':1}", '[{"a":1}]']
-    broken += ['{"a":1,"b":NaN}', '{"a":1,"b":[1,]}', "null", "1", "", None]
+    broken += ['{"a":1,"b":NaN}', '{"a":1,"b":[1,]}']
+    broken += ['{"a":1}}}', '{"a":1},"b":{}', "null", "1", "", None]
     whole = [(' {"b":[{}],"a":1}\n', {"a": 1}), ("{}", {"a": None})]
     check(parse_whole("x", "struct<a int>"), whole + [(text, None) for text in broken])
 

@@ -1,10 +1,14 @@
 """Strict JSON parsing on top of `from_json`, and JSON rendering for flat reports."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchfloor.functions.text import ColumnOrName, column
 
+# A member name that no text being parsed can know, and so none can imitate.
+_FRAME = f"frame_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,14 +31,14 @@ def parse_whole(text: ColumnOrName, schema: str) -> Column:
     """Parse text that is exactly one JSON value of type `schema`; anything else gives null.
 
     `from_json` alone ignores whatever follows the first value and returns parts of a document
-    that is cut short. Parsed as the first of two list items, both become errors.
+    that is cut short. Parsed as the first of exactly two members of a frame, both become errors.
     """
-    framed = F.concat(F.lit('{"framed":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"framed array<{schema}>, malformed string", _STRICT)
+    framed = F.concat(F.lit(f'{{"{_FRAME}":{{"value":'), text, F.lit(f',"{_FRAME}":null}}}}'))
+    parsed = F.from_json(framed, f"{_FRAME} map<string, {schema}>, malformed string", _STRICT)
 
-    def unframe(frame: Column) -> Column:
-        whole = frame["malformed"].isNull() & (F.array_size(frame["framed"]) == 2)
-        return F.when(whole, frame["framed"][0])
+    def unframe(document: Column) -> Column:
+        whole = F.map_keys(document[_FRAME]) == F.lit(["value", _FRAME])
+        return F.when(whole & document["malformed"].isNull(), document[_FRAME]["value"])
 
     # The lambda binds the parsed value, so the text is parsed once for its three uses.
     return F.transform(F.array(parsed), unframe)[0]

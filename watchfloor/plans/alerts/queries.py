@@ -134,6 +134,12 @@ def resolve_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_requests.audit_requests(requests, alerts)
 
 
+def resolve_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts on whose new status or verdict the saved requests disagree."""
+    requests, alerts = load_tables(spark, data_dir, "resolve_requests", "alerts")
+    return saved_requests.find_conflicts(requests, alerts)
+
+
 def alerts_raw_operator_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the saved clause files, with any operators, and flag the matches to be reviewed."""
     requests, alerts = load_tables(spark, data_dir, "resolve_requests", "alerts")

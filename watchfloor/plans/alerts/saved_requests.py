@@ -14,6 +14,7 @@ from watchfloor.functions.text import (
     after_first,
     before_first,
     first_label,
+    joined_set,
     or_null,
     or_zero,
     present,
@@ -41,6 +42,7 @@ log = logging.getLogger(__name__)
 
 _EQUALITY_CLAUSE_SHAPE = "OBJECT<fieldId: STRING, stringEqual: OBJECT<value: STRING>>"
 _CLAUSE_FILES_PER_PASS = 200
+_INTENT = ["request_id", "outcome", "new_status", "new_verdict"]
 
 
 def check_requests(requests: DataFrame, any_operator: bool = False) -> DataFrame:
@@ -79,7 +81,7 @@ def check_requests(requests: DataFrame, any_operator: bool = False) -> DataFrame
 
 
 def match_requests(checked: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The alerts that each valid request matches, with `request_id` and dry-run `outcome`.
+    """The alerts that each valid request matches, with the request's id and what it would do.
 
     The clauses stay data: a request becomes one wanted value per field, is joined to the alerts
     by scope, and is compared there.
@@ -91,7 +93,7 @@ def match_requests(checked: DataFrame, alerts: DataFrame) -> DataFrame:
         wanted.append(F.get(values, 0).alias(f"wanted_{name}"))
         agrees &= F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name))
     matches = _join_by_scope(alerts, valid, wanted).where(agrees)
-    return matches.select("request_id", *alerts.columns, "outcome")
+    return matches.select(*_INTENT, *alerts.columns)
 
 
 def match_clause_files(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def match_clause_files(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     matches = in_scope.limit(0)
     for one_pass in batched(conditions, _CLAUSE_FILES_PER_PASS):
         matches = matches.union(in_scope.where(F.coalesce(*one_pass)))
-    return matches.select("request_id", *alerts.columns, "outcome")
+    return matches.select(*_INTENT, *alerts.columns)
 
 
 def audit_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -124,6 +126,26 @@ def audit_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def find_conflicts(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The alerts that several requests would give different statuses, or different verdicts.
+
+    What such an alert ends up with depends on the order of the runs, and there is no undo.
+    """
+    statuses, verdicts = F.collect_set("new_status"), F.collect_set("new_verdict")
+    return (
+        match_requests(check_requests(requests), alerts)
+        .groupBy("alert_id")
+        .agg(
+            F.count("*").alias("request_count"),
+            joined_set(statuses).alias("new_statuses"),
+            joined_set(verdicts).alias("new_verdicts"),
+            F.greatest(F.size(statuses), F.size(verdicts)).alias("most_values"),
+        )
+        .where(F.col("most_values") > 1)
+        .drop("most_values")
+    )
+
+
 def deliver_request_reports(
     requests: DataFrame, alerts: DataFrame, out_dir: str | None = None
 ) -> Delivery:
@@ -176,6 +198,8 @@ def _join_by_scope(alerts: DataFrame, requests: DataFrame, extra: Sequence[Colum
     targets = requests.select(
         "request_id",
         dry_run_outcome(_new_status()),
+        _new_status().alias("new_status"),
+        or_null("verdict").alias("new_verdict"),
         *extra,
         "scope_type",
         F.explode(F.array_distinct("scope_ids")).alias("scope_id"),

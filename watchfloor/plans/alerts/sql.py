@@ -1,6 +1,6 @@
 """What the alert queries return, in DuckDB SQL over the input tables."""
 
-from watchfloor.plans.sql_terms import SENT_ALERTS, blanked, hour_start_ms, trimmed
+from watchfloor.plans.sql_terms import SENT_ALERTS, blanked, hour_start_ms, joined_set, trimmed
 
 _IS_MATCHED = """coalesce(detection_product = 'Identity' AND alert_status = 'NEW'
     AND account_id IN (SELECT scope_id FROM scopes WHERE scope_type = 'ACCOUNT'), false)"""
@@ -114,6 +114,13 @@ SELECT request_id, problem, if(problem IS NULL, count(alert_id), NULL) AS matche
     (matched_alerts + batch_size - 1) // batch_size AS batch_count
 FROM checked LEFT JOIN matches USING (request_id) GROUP BY request_id, problem, batch_size"""
 
+RESOLVE_REQUEST_CONFLICTS = f"""
+WITH {_SAVED_REQUESTS}
+SELECT alert_id, count(*) AS request_count, {joined_set("new_status")} AS new_statuses,
+    {joined_set("verdict")} AS new_verdicts
+FROM matches JOIN requests USING (request_id) GROUP BY alert_id
+HAVING count(DISTINCT new_status) > 1 OR count(DISTINCT nullif(verdict, '')) > 1"""
+
 ALERT_BATCH_TALLIES = f"""
 WITH {SENT_ALERTS},
 tallies AS (

@@ -7,9 +7,9 @@ from watchfloor.functions.hashes import is_blockable
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import spread_join
 from watchfloor.plans.blocklist.add import EntryMaker
-from watchfloor.plans.blocklist.entries import OS_TYPES, carried_hashes, hash_indicators
+from watchfloor.plans.blocklist.entries import OS_TYPES
 from watchfloor.plans.blocklist.inputs import HashBatch
-from watchfloor.plans.blocklist.reach import AT, INTEL, PLACE, with_reach
+from watchfloor.plans.blocklist.reach import PLACE, listed_places, with_reach
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.scratch import materialize
 
@@ -27,12 +27,8 @@ def check_then_add(
     """
 
     def blocked_now(asked: DataFrame) -> DataFrame:
-        layers = {AT: carried_hashes(table.read()), INTEL: hash_indicators(indicators)}
-        entries, feeds = (
-            batch.narrow(rows).select("hash_value", "scope_id", F.lit(via).alias("via"))
-            for via, rows in layers.items()
-        )
-        probes, listed = asked.select(*_KEY, F.inline("reach")), entries.union(feeds).distinct()
+        probes = asked.select(*_KEY, F.inline("reach"))
+        listed = listed_places(batch, table.read(), indicators)
         hits = spread_join(probes, listed, ["hash_value", *PLACE], "left_semi")
         return hits.select(*_KEY, F.lit(True).alias("blocked")).distinct()
 

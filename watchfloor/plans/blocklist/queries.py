@@ -15,7 +15,7 @@ from watchfloor.plans.blocklist.check import Layers, record_checks, run_check
 from watchfloor.plans.blocklist.entries import build_hash_index, stored_blocklist
 from watchfloor.plans.blocklist.images import check_images
 from watchfloor.plans.blocklist.inputs import HashBatch
-from watchfloor.plans.blocklist.remove import run_remove
+from watchfloor.plans.blocklist.remove import run_remove, still_blocked
 from watchfloor.plans.blocklist.replay import replay_changes
 from watchfloor.session import run_together
 from watchfloor.sources.keyed_table import KeyedTable
@@ -86,6 +86,12 @@ def blocklist_remove_apply(
     return table.read().select("entry_id", "entry_type", *_ENTRY_COLUMNS)
 
 
+def blocklist_remove_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashes that stay blocked after their remove request, by inheritance or by a feed."""
+    batch, tree = _prepare(spark, data_dir, _REMOVES)
+    return still_blocked(batch, tree, *load_tables(spark, data_dir, "blocklist", "indicators"))
+
+
 def blocklist_change_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from watchfloor.functions.arrays import or_empty
 from watchfloor.functions.text import equals
 from watchfloor.operators.hierarchy import ScopeTree
+from watchfloor.plans.blocklist.entries import carried_hashes, hash_indicators
+from watchfloor.plans.blocklist.inputs import HashBatch
 
 AT, BELOW, INTEL = "at", "below", "intel"
 PLACE = ["scope_id", "via"]
@@ -55,3 +57,13 @@ def in_places(entries: DataFrame, tree: ScopeTree) -> DataFrame:
     via = F.when(F.col("levels_up") == 0, AT).otherwise(BELOW)
     placed = tree.lineage(entries).withColumns({"scope_id": F.col("lineage_id"), "via": via})
     return placed.drop("levels_up", "lineage_id")
+
+
+def listed_places(batch: HashBatch, blocklist: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The distinct AT and INTEL places in which each of the batch's hashes is listed."""
+    layers = {AT: carried_hashes(blocklist), INTEL: hash_indicators(indicators)}
+    entries, feeds = (
+        batch.narrow(rows).select("hash_value", "scope_id", F.lit(via).alias("via"))
+        for via, rows in layers.items()
+    )
+    return entries.union(feeds).distinct()

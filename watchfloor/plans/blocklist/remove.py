@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.arrays import has_items
-from watchfloor.functions.text import blanked
+from watchfloor.functions.text import blanked, joined_set
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import spread_join
 from watchfloor.plans.blocklist.entries import carried_hashes, current_entries, entry_scope
 from watchfloor.plans.blocklist.inputs import HashBatch
 from watchfloor.plans.blocklist.outputs import write_change_report, write_rejects
-from watchfloor.plans.blocklist.reach import PLACE, in_places, with_reach
+from watchfloor.plans.blocklist.reach import INTEL, PLACE, in_places, listed_places, with_reach
 from watchfloor.session import run_together
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import Delivery
@@ -37,6 +37,32 @@ def plan_removals(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> Da
     return found.drop(*PLACE).unionByName(missing, allowMissingColumns=True)
 
 
+def still_blocked(
+    batch: HashBatch, tree: ScopeTree, blocklist: DataFrame, indicators: DataFrame
+) -> DataFrame:
+    """The hashes that a remove request can't unblock, with what keeps blocking them.
+
+    A remove deletes neither inherited entries nor indicators, and doesn't say that they exist.
+    """
+    key = ["request_id", "hash_value"]
+    requests = batch.requests.select("request_id", "scope_ids", "include_children")
+    children = F.col("include_children")
+    scoped = with_reach(requests, tree, parents=True, children=children, intel=True)
+    probes = spread_join(batch.hashes, scoped, ["request_id"]).select("*", F.inline("reach"))
+    from_feed = F.col("via") == INTEL
+    untouchable = probes.where(from_feed | ~F.array_contains("scope_ids", F.col("scope_id")))
+    ancestor = F.when(~from_feed, F.col("scope_id"))
+    listed = listed_places(batch, blocklist, indicators)
+    return (
+        spread_join(untouchable.select(*key, *PLACE), listed, ["hash_value", *PLACE], "left_semi")
+        .groupBy(*key)
+        .agg(
+            joined_set(F.collect_set(ancestor)).alias("inherited_from"),
+            F.bool_or(from_feed).alias("in_threat_intel"),
+        )
+    )
+
+
 def run_remove(
     batch: HashBatch,
     tree: ScopeTree,

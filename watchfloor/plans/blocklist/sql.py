@@ -155,6 +155,19 @@ BLOCKLIST_REMOVE_APPLY = f"""{_REMOVE_PLAN}
 SELECT entry_id, entry_type, sha1_value, sha256_value, os_type, scope_id
 FROM blocklist WHERE entry_id NOT IN (SELECT entry_id FROM hits WHERE do_apply)"""
 
+BLOCKLIST_REMOVE_RESIDUALS = f"""{_REMOVE_PLAN},
+blockers AS (
+    SELECT request_id, hash_value, scope_id
+    FROM request_hashes JOIN seen USING (request_id) JOIN carried USING (hash_value, scope_id)
+    ANTI JOIN hits USING (request_id, entry_id) WHERE relation = 'parent'
+    UNION ALL
+    SELECT request_id, hash_value, NULL FROM request_hashes JOIN own USING (request_id)
+    JOIN hash_indicators USING (hash_value, hash_type, scope_id)
+    WHERE scope_id NOT IN (SELECT scope_id FROM scopes WHERE scope_type = 'GROUP'))
+SELECT request_id, hash_value, {joined_set("scope_id")} AS inherited_from,
+    bool_or(scope_id IS NULL) AS in_threat_intel
+FROM blockers SEMI JOIN removes USING (request_id) GROUP BY 1, 2"""
+
 ADVISORY_CHECK_THEN_ADD = f"""{_COMMON}, {_INHERITED},
 blocked AS (
     SELECT request_id, hash_value, found FROM inherited

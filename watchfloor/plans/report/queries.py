@@ -13,7 +13,8 @@ from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.plans.report.checkpoint import MANIFEST_FILE, Checkpoint
 from watchfloor.plans.report.counts import count_node_processes, read_counts, save_counts
 from watchfloor.plans.report.delivery import deliver_report, open_report, read_report, write_slices
-from watchfloor.plans.report.landing import is_late, land_delivery, read_landed
+from watchfloor.plans.report.landing import land_delivery, read_landed
+from watchfloor.plans.report.lateness import arrival_lag, is_late
 from watchfloor.plans.report.refresh import refresh_report
 from watchfloor.plans.report.rows import REPORT_TYPES, ReportSettings
 from watchfloor.plans.report.saved_requests import plan_slices, total_requests
@@ -186,6 +187,11 @@ def telemetry_landing(
     )
 
 
+def telemetry_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour, the events that were still under way at its end and up to six hours later."""
+    return arrival_lag(load_table(spark, data_dir, "telemetry"))
+
+
 def _inputs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, str]:
     return load_table(spark, data_dir, "telemetry"), run_folder(spark, "report", out_dir)
 

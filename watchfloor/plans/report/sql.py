@@ -157,3 +157,14 @@ SELECT {_HOUR_MS} AS hour_start_ms, count(*) AS stored_events,
     count(*) FILTER (received_at >= TIMESTAMPTZ '2026-03-02 13:00:00+00') AS second_load_events,
     count(*) FILTER (epoch_us(received_at) - epoch_us(event_ts) > 600000000) AS late_events
 FROM (SELECT DISTINCT event_id, event_ts, received_at FROM telemetry) GROUP BY 1"""
+
+TELEMETRY_ARRIVAL_LAG = f"""
+SELECT hour_start_ms, count(*) AS event_count, count(*) FILTER (lag >= 0) AS missing_after_0_min,
+    count(*) FILTER (lag >= 600000) AS missing_after_10_min,
+    count(*) FILTER (lag >= 3600000) AS missing_after_60_min,
+    count(*) FILTER (lag >= 21600000) AS missing_after_360_min,
+    greatest(max(lag), 0) AS settled_after_ms
+FROM (
+    SELECT {_HOUR_MS} AS hour_start_ms, {millis("received_at")} - hour_start_ms - 3600000 AS lag
+    FROM telemetry)
+GROUP BY 1"""

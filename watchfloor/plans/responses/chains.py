@@ -1,43 +1,77 @@
-"""Whether the landed pages of a paged read form a whole cursor chain."""
+"""Whether the landed pages of a paged read form a whole cursor chain, and where to resume."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.text import first_label, or_blank
+from watchfloor.functions.text import first_label, or_blank, or_zero
 from watchfloor.operators.columns import stacked
 from watchfloor.plans.responses.apis import PAGED_KINDS
 from watchfloor.plans.responses.gate import is_good, outline_responses
 
+_FETCH = ["fetch_id", "api_kind"]
+
 
 def chain_states(responses: DataFrame) -> DataFrame:
-    """Per fetch: 'missing-page', 'cursor-mismatch', 'unfinished' or 'complete'.
+    """Per fetch: 'missing-page', 'cursor-mismatch', 'unfinished' or 'complete'."""
+    good_pages = F.count("page")
+    number = F.when(F.col("page").isNotNull(), F.col("page_no"))
+    state = {
+        "missing-page": (good_pages == 0) | (F.min(number) != 1) | (F.max(number) != good_pages),
+        "cursor-mismatch": F.bool_or(_has_wrong_cursor()),
+        "unfinished": F.max_by("page.has_more", number),
+    }
+    per_fetch = _linked_pages(responses).groupBy(*_FETCH)
+    return per_fetch.agg(
+        good_pages.alias("good_pages"), first_label(state, "complete").alias("chain_state")
+    )
 
-    Each page hands its next cursor to the following page number through an aggregate, so the
-    pages of a very long read are never sorted in one task.
+
+def resume_points(responses: DataFrame) -> DataFrame:
+    """For each read that isn't whole, the first page to ask for again and the cursor to send.
+
+    That is the first page which is due, being page 1 or announced by its predecessor, but didn't
+    land with the right cursor. `attempts` is how often it has been tried.
+    """
+    due = (F.col("page_no") == 1) | F.col("previous.has_more")
+    request = F.struct(
+        "page_no", or_blank("previous.next_cursor").alias("request_cursor"), "attempts"
+    )
+    return (
+        _linked_pages(responses)
+        .where(due & (F.col("page").isNull() | _has_wrong_cursor()))
+        .groupBy(*_FETCH)
+        .agg(F.min(request).alias("request"))
+        .select(*_FETCH, "request.*")
+    )
+
+
+def _linked_pages(responses: DataFrame) -> DataFrame:
+    """Per fetch and page number: its `attempts`, the good `page` if any, and the `previous` one.
+
+    There is a row for page 1 and for the successor of every page tried. Each page is handed to the
+    following number through an aggregate, so a very long read is never sorted in one task.
     """
-    fetch = ["fetch_id", "api_kind"]
     page, page_no = F.col("page"), F.col("page_no").cast("bigint")
     attempt = F.struct("response_id", "request_cursor", "next_cursor", "has_more")
-    handovers = [
-        {"page_no": page_no, "page": page, "expected": None},
-        {"page_no": page_no + 1, "page": None, "expected": page["next_cursor"]},
+    mentions = [
+        {"page_no": page_no, "attempts": F.col("attempts"), "page": page, "previous": None},
+        {"page_no": page_no + 1, "attempts": None, "page": None, "previous": page},
+        {"page_no": 1, "attempts": None, "page": None, "previous": None},
     ]
-    pages = (
+    return (
         outline_responses(responses.where(F.col("api_kind").isin(PAGED_KINDS)), PAGED_KINDS)
-        .groupBy(*fetch, "page_no")
-        .agg(F.max(F.when(is_good(), attempt)).alias("page"))
-        .select(*fetch, stacked(handovers))
-        .groupBy(*fetch, "page_no")
-        .agg(F.max(page).alias("page"), or_blank(F.max("expected")).alias("expected"))
-    )
-    landed, good_pages = page.isNotNull(), F.count(page)
-    number = F.when(landed, page_no)
-    wrong_cursor = landed & (or_blank(page["request_cursor"]) != F.col("expected"))
-    state = {
-        "missing-page": (good_pages == 0) | (F.min(number) != 1) | (F.max(number) != good_pages),
-        "cursor-mismatch": F.bool_or(wrong_cursor),
-        "unfinished": F.max_by(page["has_more"], number),
-    }
-    return pages.groupBy(*fetch).agg(
-        good_pages.alias("good_pages"), first_label(state, "complete").alias("chain_state")
+        .groupBy(*_FETCH, "page_no")
+        .agg(F.count("*").alias("attempts"), F.max(F.when(is_good(), attempt)).alias("page"))
+        .select(*_FETCH, stacked(mentions))
+        .groupBy(*_FETCH, "page_no")
+        .agg(
+            or_zero(F.max("attempts")).alias("attempts"),
+            F.max("page").alias("page"),
+            F.max("previous").alias("previous"),
+        )
     )
+
+
+def _has_wrong_cursor() -> Column:
+    differs = or_blank("page.request_cursor") != or_blank("previous.next_cursor")
+    return F.col("page").isNotNull() & differs

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.plans.alerts.fields import FIELD_COLUMNS
 from watchfloor.plans.blocklist.entries import stored_blocklist
 from watchfloor.plans.responses import alert_pages, container_report, health, list_pages
-from watchfloor.plans.responses.chains import chain_states
+from watchfloor.plans.responses.chains import chain_states, resume_points
 from watchfloor.plans.responses.count_tables import total_count_tables
 from watchfloor.plans.responses.gate import gate_responses
 from watchfloor.sources.keyed_table import KeyedTable
@@ -30,6 +30,11 @@ def page_chain_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_states(_responses(spark, data_dir))
 
 
+def response_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page and cursor from which each broken or unfinished read can be resumed."""
+    return resume_points(_responses(spark, data_dir))
+
+
 def response_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each API fails in each way at first, and whether retries get past it."""
     return health.retry_summary(_responses(spark, data_dir))

@@ -70,26 +70,38 @@ RESPONSE_STATUS_GATE = f"""{_COMMON}
 SELECT response_id, api_kind, gate_result, if(gate_result = 'ok', len(items), NULL) AS item_count
 FROM judged"""
 
-PAGE_CHAIN_COMPLETENESS = f"""{_COMMON},
+_CHAINS = f"""{_COMMON},
 cursors AS (
     SELECT *, coalesce(CASE api_kind WHEN 'events' THEN {_text("doc", "continuationToken")}
         WHEN 'alerts' THEN {_text("doc", "data.alerts.pageInfo.endCursor")}
         ELSE {_text("doc", "pagination.nextCursor")} END, '') AS next_cursor
     FROM pages),
 links AS (
-    SELECT fetch_id, api_kind, page_no, coalesce(request_cursor, '') <> lag(next_cursor, 1, '')
+    SELECT *, coalesce(request_cursor, '') <> lag(next_cursor, 1, '')
             OVER (PARTITION BY fetch_id, api_kind ORDER BY page_no) AS mismatch,
         CASE api_kind WHEN 'events' THEN len(items) > 0
             WHEN 'alerts' THEN {_text("doc", "data.alerts.pageInfo.hasNextPage")} = 'true'
             ELSE next_cursor <> '' END AS has_more
-    FROM cursors)
+    FROM cursors),
+fetches AS (
+    SELECT DISTINCT fetch_id, api_kind FROM api_responses
+    WHERE api_kind IN ('events', 'alerts', 'blocklist', 'indicators'))"""
+
+PAGE_CHAIN_COMPLETENESS = f"""{_CHAINS}
 SELECT fetch_id, api_kind, count(page_no) AS good_pages,
     CASE WHEN good_pages = 0 OR min(page_no) <> 1 OR max(page_no) <> good_pages THEN 'missing-page'
         WHEN bool_or(mismatch) THEN 'cursor-mismatch'
         WHEN last(has_more ORDER BY page_no) THEN 'unfinished' ELSE 'complete' END AS chain_state
-FROM (SELECT DISTINCT fetch_id, api_kind FROM api_responses
-    WHERE api_kind IN ('events', 'alerts', 'blocklist', 'indicators'))
-LEFT JOIN links USING (fetch_id, api_kind) GROUP BY fetch_id, api_kind"""
+FROM fetches LEFT JOIN links USING (fetch_id, api_kind) GROUP BY fetch_id, api_kind"""
+
+RESPONSE_RESUME_POINTS = f"""{_CHAINS},
+due AS (
+    SELECT *, 1::BIGINT AS page_no, '' AS request_cursor FROM fetches
+    UNION SELECT fetch_id, api_kind, page_no + 1, next_cursor FROM links WHERE has_more
+    EXCEPT SELECT fetch_id, api_kind, page_no, coalesce(request_cursor, '') FROM pages)
+SELECT due.*, count(response_id) AS attempts
+FROM due LEFT JOIN api_responses USING (fetch_id, api_kind, page_no) GROUP BY 1, 2, 3, 4
+QUALIFY due.page_no = min(due.page_no) OVER (PARTITION BY due.fetch_id, due.api_kind)"""
 
 RESPONSE_RETRY_SUMMARY = f"""{_COMMON}
 SELECT api_kind, results[1] AS first_result, count(*) AS page_count,
