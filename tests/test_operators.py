@@ -17,6 +17,7 @@ from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     lookup_side,
+    probe_join,
     salted_join,
     spread_join,
 )
@@ -64,6 +65,16 @@ def test_a_lookup_is_broadcast_only_if_its_uncompressed_size_fits(spark, limit,
     assert ("Broadcast" in plan_of(spread_join(session.range(10), lookup, ["id"]))) == broadcast
 
 
+@pytest.mark.parametrize(("limit", "thinned"), [(1000, True), (10, False)])
+def test_probe_join_is_exact_with_and_without_its_prefilter(spark, limit, thinned):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    probes = frame(session, "id bigint", [(3,), (3,), (-1,), (None,)])
+    joined = probe_join(probes, session.range(1000).withColumn("twice", F.col("id") * 2), ["id"])
+    assert ("LeftSemi" in plan_of(joined)) == thinned
+    assert tuples(joined) == [(None, None), (-1, None), (3, 6), (3, 6)]
+
+
 def test_spread_join_matches_across_integer_widths_and_never_on_null(spark):
     left = frame(spark, "k bigint", [(1,), (None,)])
     right = frame(spark, "k int, v string", [(1, "one"), (None, "none")])

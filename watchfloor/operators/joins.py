@@ -94,6 +94,16 @@ def prefilter(
     return rows.join(fingerprints, F.xxhash64(*on) == F.col("_fingerprint"), "left_semi")
 
 
+def probe_join(probes: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join rows to a table that is usually far larger, shuffling little of that table.
+
+    Spark can't broadcast the left side of a left join, so it would shuffle the whole table. The
+    probes are stored and counted first, and then `prefilter` it.
+    """
+    stored, measured = materialize_measured(probes, rows=F.count("*"))
+    return spread_join(stored, prefilter(table, stored, on, measured["rows"]), on, "left")
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether data of a measured size is within the session's limit for broadcasts."""
     limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT_BYTES))

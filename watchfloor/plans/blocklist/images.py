@@ -7,7 +7,7 @@ from watchfloor.functions.hashes import hash_type, normal_hash
 from watchfloor.functions.text import or_blank, or_null, present
 from watchfloor.operators.columns import with_costly_column
 from watchfloor.operators.hierarchy import ScopeTree
-from watchfloor.operators.joins import spread_join
+from watchfloor.operators.joins import probe_join
 from watchfloor.plans.blocklist.entries import carried_hashes, hash_indicators
 
 
@@ -40,7 +40,7 @@ def check_images(
     digests = hash_indicators(indicators).where(F.col("hash_type") == "sha256")
     listed = listings(carried_hashes(blocklist), "entry").union(listings(digests, "feed"))
     return (
-        spread_join(tree.lineage(running), listed.distinct(), ["hash_value", "lineage_id"], "left")
+        probe_join(tree.lineage(running), listed.distinct(), ["hash_value", "lineage_id"])
         .groupBy(*running.columns)
         .agg(
             (F.count_if(F.col("layer") == "entry") > 0).alias("on_blocklist"),

@@ -15,7 +15,7 @@ from watchfloor.functions.text import first_label, or_blank, or_zero, present
 from watchfloor.functions.times import floor_to, parse_instant, utc_stamp
 from watchfloor.operators.columns import with_costly_column
 from watchfloor.operators.ranges import count_in_ranges
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize_measured
 from watchfloor.sources.tables import within
 from watchfloor.windows import HOUR_MS, MINUTE_MS, TimeWindow
 
@@ -63,7 +63,7 @@ def plan_slices(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
         F.col(name).cast("bigint") * MINUTE_MS for name in ("slice_minutes", "split_minutes")
     )
     stamp = F.when(split > 0, utc_stamp(floor_to(start, split, window_start)))
-    slices = materialize(
+    slices, span = _store_ranges(
         check_requests(requests)
         .withColumn("slice_start", F.explode(F.sequence(window_start, window_end - 1, width)))
         .select(
@@ -74,7 +74,7 @@ def plan_slices(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
             or_blank(stamp).alias("interval_stamp"),
         )
     )
-    counts = _count_events(telemetry, slices, _scope_conditions())
+    counts = _count_events(telemetry, slices, span, _scope_conditions())
     return slices.join(counts, ["start_ms", "end_ms"], "left").select(
         "request_id",
         F.col("start_ms").alias("slice_start_ms"),
@@ -86,10 +86,11 @@ def plan_slices(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
 
 def total_requests(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
     """One row per request: its problem, or the rows and unmatched rows that its report has."""
-    checked = materialize(check_requests(requests))
+    checked, span = _store_ranges(check_requests(requests))
     per_node = _count_events(
         telemetry.withColumn("agent_uuid", node_key()),
         checked,
+        span,
         {**_scope_conditions(), "process_starts": is_node_process_start()},
         by=["agent_uuid"],
     )
@@ -125,12 +126,20 @@ def _of_own_scope(figure: str) -> Column:
     return or_zero(F.coalesce(*own))
 
 
+def _store_ranges(ranges: DataFrame) -> tuple[DataFrame, TimeWindow]:
+    """The rows as stored, and the window from their first `start_ms` to their last `end_ms`."""
+    stored, ends = materialize_measured(ranges, start_ms=F.min("start_ms"), end_ms=F.max("end_ms"))
+    return stored, TimeWindow(0, 1) if ends["start_ms"] is None else TimeWindow(**ends)
+
+
 def _count_events(
-    telemetry: DataFrame, ranges: DataFrame, counts: Mapping[str, Column], by: Sequence[str] = ()
+    telemetry: DataFrame,
+    ranges: DataFrame,
+    span: TimeWindow,
+    counts: Mapping[str, Column],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """`count_in_ranges`, reading no telemetry from before the first range or after the last."""
-    first_ms, last_ms = ranges.agg(F.min("start_ms"), F.max("end_ms")).first()
-    span = TimeWindow(0, 1) if first_ms is None else TimeWindow(first_ms, last_ms)
+    """`count_in_ranges`, reading no telemetry from outside the span of the ranges."""
     bucket_ms = max(HOUR_MS, (span.end_ms - span.start_ms) // _MAX_BUCKETS)
     events = within(telemetry, span)
     return count_in_ranges(events, F.unix_millis("event_ts"), ranges, counts, by, bucket_ms)

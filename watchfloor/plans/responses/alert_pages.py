@@ -8,6 +8,7 @@ from watchfloor.functions.json_text import json_type
 from watchfloor.functions.text import or_blank, present
 from watchfloor.functions.times import parse_instant
 from watchfloor.operators.columns import with_costly_column
+from watchfloor.operators.joins import probe_join
 from watchfloor.operators.ranking import latest_per_key, total_before
 from watchfloor.plans.alerts.fields import FIELD_COLUMNS
 from watchfloor.plans.responses import gate
@@ -93,7 +94,7 @@ def _changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
         return F.when(F.map_contains_key("node", field), value).otherwise(F.col(name)).alias(name)
 
     names = list(_UPDATED_COLUMNS.values())
-    joined = latest.join(stored.withColumn("known", F.lit(True)), "alert_id", "left")
+    joined = probe_join(latest, stored.withColumn("known", F.lit(True)), ["alert_id"])
     after = F.struct(*(merged(field, name) for field, name in _UPDATED_COLUMNS.items()))
     is_new = F.col("known").isNull()
     kind = F.when(is_new, "inserted").otherwise("updated").alias("change_kind")

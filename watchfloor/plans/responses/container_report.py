@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.events import DETAIL_COLUMNS, SOURCE_NAMES
 from watchfloor.functions.text import blanked, or_blank
-from watchfloor.operators.joins import spread_join
+from watchfloor.operators.joins import lookup_side, spread_join
 from watchfloor.plans.report.rows import has_container_detail
 from watchfloor.plans.responses.apis import DETAIL_FIELDS, TableApi
 from watchfloor.plans.responses.count_tables import run_counts, table_rows, usable_tables
@@ -78,29 +78,35 @@ class _Runs:
     """The parsed responses of report runs: their details, and the count table of each."""
 
     def __init__(self, responses: DataFrame, detail_kind: str) -> None:
-        self.details, self._counts = run_together(
+        def stage_counts() -> tuple[DataFrame, DataFrame, DataFrame]:
+            judged = stage_responses(responses, "counts", cells_as_text=True)
+            usable = usable_tables(judged, "run_id")
+            return judged, lookup_side(usable.select("run_id")), lookup_side(run_counts(usable))
+
+        self.details, (self._count_responses, self._counted_runs, self._counts) = run_together(
             responses.sparkSession,
             lambda: stage_responses(responses, detail_kind, cells_as_text=True),
-            lambda: stage_responses(responses, "counts", cells_as_text=True),
+            stage_counts,
         )
-        self._usable = usable_tables(self._counts, "run_id")
 
     def of_counted_runs(self, rows: DataFrame) -> DataFrame:
         """The rows of runs with usable counts; without them a run has no report."""
-        return spread_join(rows, self._usable.select("run_id"), ["run_id"], "left_semi")
+        return spread_join(rows, self._counted_runs, ["run_id"], "left_semi")
 
     def with_counts(self, rows: DataFrame) -> DataFrame:
         """Put each row's `event_count`, or '', in front of its detail columns."""
-        counts = run_counts(self._usable)
-        joined = spread_join(self.of_counted_runs(rows), counts, ["run_id", "agent_uuid"], "left")
+        key = ["run_id", "agent_uuid"]
+        joined = spread_join(self.of_counted_runs(rows), self._counts, key, "left")
         leading = [name for name in rows.columns if name not in DETAIL_COLUMNS]
         return joined.select(*leading, *blanked("event_count"), *DETAIL_COLUMNS)
 
     def quarantine_unusable(self, folder: str) -> None:
         """Set aside the failed responses, and list the runs that have no usable counts."""
-        quarantine(rejected(self.details).union(rejected(self._counts)), folder, "responses")
+        failed = rejected(self.details).union(rejected(self._count_responses))
+        quarantine(failed, folder, "responses")
         runs = self.details.groupBy("run_id").agg(F.count("*").alias("responses"))
-        quarantine(runs.join(self._usable, "run_id", "left_anti"), folder, "runs_without_counts")
+        uncounted = runs.join(self._counted_runs, "run_id", "left_anti")
+        quarantine(uncounted, folder, "runs_without_counts")
 
 
 def _event_rows(pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from watchfloor.functions.arrays import item_count
 from watchfloor.functions.hashes import normal_hash
 from watchfloor.functions.text import equals, first_label, joined_set, or_zero, present
 from watchfloor.functions.times import parse_instant
+from watchfloor.operators.joins import probe_join
 from watchfloor.operators.ranking import latest_per_key
 from watchfloor.plans.blocklist.entries import BLOCKING_TYPE
 from watchfloor.plans.responses import gate
@@ -43,12 +44,11 @@ def upsert_blocklist_pages(
         latest_per_key(blocking, ["entry_id"], order)
         .select(*ENTRY_FIELDS)
         .withColumn("created_at", parse_instant("created_at"))
-        .join(known, "entry_id", "left")
-        .fillna("inserted", ["change_kind"])
     )
+    changes = probe_join(entries, known, ["entry_id"]).fillna("inserted", ["change_kind"])
     changed, *_ = run_together(
         spark,
-        lambda: table.upsert(entries),
+        lambda: table.upsert(changes),
         lambda: gate.quarantine(gate.rejected(judged), folder, "responses"),
         lambda: gate.quarantine(items.where(~complete), folder, "incomplete_items"),
     )

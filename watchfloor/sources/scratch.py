@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, run_folder(rows.sparkSession, "stage"))
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning named aggregates that are taken during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))

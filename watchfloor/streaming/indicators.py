@@ -7,6 +7,7 @@ from watchfloor.operators.joins import prefilter, spread_join
 from watchfloor.plans.blocklist.entries import hash_indicators
 from watchfloor.plans.blocklist.inputs import count_inputs
 from watchfloor.sources.keyed_table import KeyedTable
+from watchfloor.sources.scratch import materialize_measured
 from watchfloor.streaming.job import UpsertJob, first_deliveries
 
 _LISTING = ["hash_value", "scope_id"]
@@ -49,7 +50,9 @@ class IndicatorWatch(UpsertJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(spread_join(self._watched, batch, _LISTING))
+        listings, measured = materialize_measured(batch, rows=F.count("*"))
+        affected = prefilter(self._watched, listings, _LISTING, measured["rows"])
+        self.table.upsert(spread_join(affected, listings, _LISTING))
 
     def result(self) -> DataFrame:
         first = F.min("first")

@@ -8,6 +8,7 @@ from watchfloor.operators.joins import spread_join
 from watchfloor.plans.responses.gate import is_good, outline_responses, rejected
 from watchfloor.session import run_together
 from watchfloor.sources.keyed_table import KeyedTable
+from watchfloor.sources.scratch import materialize
 from watchfloor.streaming.job import UpsertJob
 
 _SLICE = ["run_id", "slice_start_ms", "slice_end_ms"]
@@ -34,15 +35,12 @@ class SliceLedger(UpsertJob):
         return judged.withColumn("body", F.when(~is_good(), F.col("body")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            run_together(
-                self.spark,
-                lambda: self.table.upsert(self._newer_pages(batch)),
-                lambda: self.quarantine.upsert(rejected(batch).dropDuplicates(["response_id"])),
-            )
-        finally:
-            batch.unpersist()
+        judged = materialize(batch)
+        run_together(
+            self.spark,
+            lambda: self.table.upsert(self._newer_pages(judged)),
+            lambda: self.quarantine.upsert(rejected(judged).dropDuplicates(["response_id"])),
+        )
 
     def result(self) -> DataFrame:
         page, items = F.col("page"), F.col("page.item_count")
