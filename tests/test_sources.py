@@ -1,6 +1,7 @@
 """CSV fidelity, stored tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,12 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import file_states, frame, plan_of, read_csv_folder, tuples
-from watchfloor.errors import UnusableInput
+from watchfloor.errors import InvalidRequest, UnusableInput
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.sources import files, keyed_table
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import read_csv, write_csv
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import materialize, shared_folder
 from watchfloor.sources.tables import leaves_cores_idle, load_table, within
 
 PAIRS = "k string, v int"
@@ -91,6 +92,12 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(named.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InvalidRequest, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_window_reaches_the_parquet_scan(spark, sample_dir):
     telemetry = load_table(spark, sample_dir, "telemetry")
     plan = plan_of(within(telemetry, REPORT_DAY).select("pod_name"))

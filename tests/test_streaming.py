@@ -1,5 +1,7 @@
-"""A batch that runs again after a failure must not change any streaming job's result."""
+"""The streaming jobs count nothing twice after a failure, and drop nothing as late."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -62,3 +64,13 @@ def test_a_batch_written_but_not_committed_counts_once(spark, tmp_path, kind):
 
     assert bag(job.result()) == bag(run_sql(data_dir, STATEMENTS[kind]))
     assert spark.conf.getAll == settings
+
+
+def test_a_file_that_was_written_long_ago_is_not_ignored(spark, tmp_path):
+    job, inbox = telemetry.CoverageWindows(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for name, age_days in (("new", 0), ("held_up", 30)):
+        write_table(inbox / f"{name}.parquet", "telemetry", [{}])
+        written = time.time() - age_days * 86_400
+        os.utime(inbox / f"{name}.parquet", (written, written))
+        job.start(str(inbox), state_partitions=1).awaitTermination()
+    assert set(bag(job.result().select("k8s_events"))) == {(2,)}

@@ -71,25 +71,33 @@ def climb_ladder(
         within(telemetry, window).groupBy(*LADDER_COLUMNS).agg(F.count("*").alias("events"))
     )
     groups = combinations.limit(0).select(F.lit(0).alias("rung_no"), "events")
-    rows, troubles = [], []
+    errors: dict[int, str | None] = {}
     for number, rung in enumerate(rungs, start=1):
-        detail = None
         try:
             counts = _run_rung(combinations, rung, folder)
-            groups = groups.union(counts.select(F.lit(number), "event_count"))
         except UnusableInput as error:
-            detail = str(error)
-        own_events = F.when(F.col("rung_no") == number, F.col("events"))
+            errors[number] = str(error)
+        else:
+            errors[number] = None
+            groups = groups.union(counts.select(F.lit(number), "event_count"))
+    return _summarize(groups, errors)
+
+
+def _summarize(groups: DataFrame, errors: dict[int, str | None]) -> DataFrame:
+    """Total all rungs in one aggregate, so that those without any group get a row too."""
+    rows, troubles = [], []
+    for number, error in errors.items():
+        ok, events = F.lit(error is None), F.when(F.col("rung_no") == number, F.col("events"))
         rows.append(
             {
                 "rung_no": number,
-                "ok": detail is None,
-                "group_count": F.when(F.lit(detail is None), F.count(own_events)),
-                "matching_events": F.when(F.lit(detail is None), or_zero(F.sum(own_events))),
-                "detail": F.lit(detail).cast("string"),
+                "ok": ok,
+                "group_count": F.when(ok, F.count(events)),
+                "matching_events": F.when(ok, or_zero(F.sum(events))),
+                "detail": F.lit(error).cast("string"),
             }
         )
-        troubles.append(F.when(F.count(own_events) == 0, number))
+        troubles.append(F.when(F.count(events) == 0, number))
     results = groups.select(stacked(rows), F.coalesce(*troubles).alias("first_trouble"))
     culprit = F.col("rung_no").eqNullSafe(F.col("first_trouble")).alias("culprit")
     return results.select("rung_no", "ok", "group_count", "matching_events", culprit, "detail")

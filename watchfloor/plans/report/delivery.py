@@ -38,7 +38,7 @@ from watchfloor.plans.report.rows import (
 )
 from watchfloor.sources import files
 from watchfloor.sources.reports import Delivery, read_csv, write_csv
-from watchfloor.sources.tables import HOUR_PARTITION, leaves_cores_idle, within
+from watchfloor.sources.tables import HOUR_PARTITION, within
 from watchfloor.windows import TimeWindow
 
 log = logging.getLogger(__name__)
@@ -121,8 +121,6 @@ def write_slices(
     split_by = ["interval_stamp"] if settings.split_minutes else []
     if settings.oldest_first:
         rows = rows.orderBy(*split_by, "event_ts", "event_id")
-    elif leaves_cores_idle(telemetry):
-        rows = rows.hint("rebalance", *split_by)
     totals = _write_rows(rows, slices, path, split_by)
 
     def describe(item: TimeWindow) -> WrittenSlice:

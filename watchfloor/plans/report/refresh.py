@@ -28,6 +28,7 @@ def refresh_report(telemetry: DataFrame, out_dir: str) -> DataFrame:
     checkpoint.counts_path = save_counts(count_node_processes(telemetry, settings.window), out_dir)
 
     changes = materialize(_interval_changes(telemetry, checkpoint))
+    # There is at most one row for each interval of the window.
     stamps = {row.interval_stamp for row in changes.where("rewritten").collect()}
     stale = [item for item in settings.slices() if settings.interval_stamp(item.start_ms) in stamps]
     checkpoint.record(write_slices(telemetry, stale, checkpoint) if stale else ())

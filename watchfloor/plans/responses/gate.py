@@ -95,7 +95,7 @@ def gate_responses(responses: DataFrame, out_dir: str | None = None) -> Delivery
 
 def _spread_out(responses: DataFrame) -> DataFrame:
     worthwhile = not responses.isStreaming and leaves_cores_idle(responses)
-    return responses.hint("rebalance") if worthwhile else responses
+    return responses.hint("rebalance", "response_id") if worthwhile else responses
 
 
 def _answered() -> Column:

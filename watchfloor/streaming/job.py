@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default a file that is a week older than the newest one is silently skipped.
+_ANY_FILE_AGE = "36500d"
 _STARTING = threading.Lock()
 
 
@@ -30,7 +32,7 @@ class StreamJob(ABC):
     source_table: str
     source_columns: Sequence[str]
     # A larger backlog is worked off in several batches, which bounds what a failure can cost.
-    max_batch_bytes = 256 * 1024**3
+    max_batch_bytes = 64 * 1024**3
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -51,6 +53,7 @@ class StreamJob(ABC):
         stream = (
             self.spark.readStream.schema(SCHEMAS[self.source_table])
             .options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes)
+            .option("maxFileAge", _ANY_FILE_AGE)
             .parquet(inbox)
             .select(*self.source_columns)
         )
