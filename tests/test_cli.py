@@ -69,6 +69,31 @@ def test_landed_events_can_be_followed_as_a_stream(spark, run, tmp_path):
     assert tuples(register, "container_image", "event_count") == [("web:1", 1)]
 
 
+def test_the_streaming_report_uses_the_saved_counts(spark, run, tmp_path):
+    run("land --load-name first --out-dir {tmp}/landed")
+    run(f"report {WINDOW} --counts-only --out-dir {{tmp}}/live")
+    folders = ["--inbox", f"{tmp_path}/landed/telemetry.parquet", "--out-dir", f"{tmp_path}/live"]
+    assert main(["stream", "report", *folders, *WINDOW.split()], spark) == 0
+    header, [record] = read_csv_folder(tmp_path / "live" / "report")
+    assert header[:4] == ["event_id", "eventCount", "endpoint.name", "agent.uuid"]
+    assert record[:4] == ("1", "1", "", "node")
+
+
+def test_a_clause_file_replaces_the_shorthand_filters(run, tmp_path):
+    resolve = "resolve --scope-type ACCOUNT --scope-id account --note x --out-dir {tmp}"
+    resolve += " --filter-file {tmp}/clauses.json"
+    assert "No such file" in run(resolve, status=1)
+    clause = {"fieldId": "detectionProduct", "stringStartsWith": {"value": "Clo"}}
+    (tmp_path / "clauses.json").write_text(json.dumps([clause]))
+    assert 'Totals: {"matched": 1}' in run(resolve)
+    assert "replaces" in run(f"{resolve} --status NEW", status=1)
+
+
+def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
+    assert main(["fields", "--data-dir", str(tmp_path)], spark) == 1
+    assert "alerts.parquet" in capsys.readouterr().err
+
+
 def test_resolve_changes_the_table_only_when_told_to(spark, run, tmp_path):
     resolve = "resolve --scope-type ACCOUNT --every-scope --resolve --table {tmp}/t --out-dir {tmp}"
     assert "match-all" in run(resolve, status=1)

@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from watchfloor.cli import alerts, blocklist, by_name, telemetry
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("watchfloor").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except WatchfloorError as error:
+    except (WatchfloorError, AnalysisException, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
