@@ -80,6 +80,14 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measured["size_bytes"])
 
 
+def lookup_join(events: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join raw rows to a lookup: by broadcast if its measured size allows, else salted."""
+    stored, measured = materialize_measured(lookup, size_bytes=measured_bytes())
+    if fits_broadcast(events.sparkSession, measured["size_bytes"]):
+        return events.join(F.broadcast(stored), list(on))
+    return salted_join(events, stored, on, "inner")
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_count: int
 ) -> DataFrame:

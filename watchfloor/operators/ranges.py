@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import floor_to
-from watchfloor.operators.joins import lookup_side, spread_join
+from watchfloor.operators.joins import lookup_join, spread_join
 from watchfloor.windows import HOUR_MS
 
 
@@ -45,7 +45,7 @@ def count_in_ranges(
 
     timed = events.withColumns({"_time": time_ms, "_bucket": floor_to(time_ms, bucket_ms)})
     piece_counts = (
-        spread_join(timed, lookup_side(pieces), ["_bucket"])
+        lookup_join(timed, pieces, ["_bucket"])
         .where((F.col("_time") >= F.col("_from")) & (F.col("_time") < F.col("_to")))
         .groupBy(bucket, "_from", *by)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))

@@ -7,7 +7,7 @@ from watchfloor.sources import files
 from watchfloor.sources.scratch import run_folder
 from watchfloor.streaming.job import StreamJob
 
-_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+_INPUT_BYTES_PER_STATE_PARTITION = 1024 * 1024
 
 
 def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFrame:
