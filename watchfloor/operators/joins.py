@@ -33,7 +33,7 @@ def spread_join(
     """
 
     def routed(side: DataFrame) -> DataFrame:
-        keys = (F.col(name).cast(left.schema[name].dataType) for name in on)
+        keys = (F.col(name).cast(dict(left.dtypes)[name]) for name in on)
         return side.withColumn("_route", F.xxhash64(*keys))
 
     return routed(left).join(routed(right), ["_route", *on], how).drop("_route")
