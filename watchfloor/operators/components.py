@@ -1,12 +1,14 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators.columns import stacked
 from watchfloor.operators.joins import spread_join
 from watchfloor.sources.scratch import materialize, materialize_measured
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected `links` (a, b): one row (node, component) per linked node.
@@ -14,10 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is one of its nodes, not necessarily the smallest. Links of a node to itself
     are ignored.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest pseudo-random
-    priority, and the links are rewritten between the merged nodes. The graph shrinks by a
-    constant factor on average, so even a long chain takes a logarithmic number of passes. A pass
-    is one aggregate and two joins; no node's neighbours are ever gathered in one place.
+    In each pass every node merges into the neighbour, or itself, with the lowest priority, and the
+    links are rewritten between the merged nodes. The first passes go by the nodes' own order, which
+    ends a star around its smallest node at once. Later priorities are pseudo-random: the graph then
+    shrinks by a constant factor on average, so even a long chain takes a logarithmic number of
+    passes. A pass is one aggregate and two joins; no node's neighbours are ever gathered.
     (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.)
     """
     links = links.where(F.col("a") != F.col("b"))
@@ -39,10 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _pick_targets(links: DataFrame, seed: int) -> DataFrame:
-    ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
+    def priority(end: str) -> Column:
+        return F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+
+    ends = (F.struct(priority(end).alias("priority"), F.col(end).alias("node")) for end in "ab")
     offers = links.select(
         stacked([{"node": F.col("a")}, {"node": F.col("b")}]), F.least(*ends).alias("offer")
     )
