@@ -1,10 +1,13 @@
-"""The corpus tables, and how the operators tell their rows apart."""
+"""The corpus tables, intermediate tables, and how the operators tell their rows apart."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.sources.scratch import run_folder
 from watchfloor.sources.tables import leaves_cores_idle
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`; a small table in too few files is dealt to all cores."""
@@ -14,6 +17,21 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """`materialize` for a step that handles much of the corpus, where disk is what runs out.
+
+    The table is compressed hard, and Spark drops the step's shuffle files once it is written.
+    """
+    spark, path = rows.sparkSession, run_folder(rows.sparkSession, "stage")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def whole_text() -> Column:
     """The column `text`, with null read as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -3,18 +3,83 @@
 Where an operator returns texts or token ids, its query reports their digests instead.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.errors import InvalidRequest
 from watchfloor.llm.corpus import load_corpus_table, whole_text
 from watchfloor.llm.mixing import mix_sources
+from watchfloor.llm.near_duplicates.grouping import group_near_duplicates
+from watchfloor.llm.neighbours.index import build_index, search_index
+from watchfloor.llm.packing.sequences import cut_pieces, pack_pieces
 from watchfloor.llm.personal_data.recognizers import CERTAIN_KINDS
 from watchfloor.llm.personal_data.spans import find_personal_data
 from watchfloor.llm.quality import FAULTS, clean_lines
 from watchfloor.llm.sharding import assign_shards, balance_slots, number_within_shards, record_size
+from watchfloor.llm.substrings.dedup import remove_repeats
+from watchfloor.llm.toxicity.scoring import THRESHOLD, ToxicityModel, toxicity_score, train_toxicity
+from watchfloor.llm.warc.reader import list_pages, read_archives
+from watchfloor.llm.warc.writer import write_archives
 from watchfloor.sources.scratch import run_folder
 
 SHARDS = 24
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
+ARCHIVE_RANGE_BYTES = 8 << 20
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+
+
+def is_held_out() -> Column:
+    """Whether a `doc_id` is in the fifth of the documents whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a folder's `documents` and those of its `labels` not held out."""
+    labels = load_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(load_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with an `ids_crc32`; the folder defaults to `$TOKENIZER_DIR`."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise InvalidRequest(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    pieces = cut_pieces(documents, os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was kept from the model."""
+    score = toxicity_score(corpus_toxicity_model(spark, data_dir))
+    scored = load_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", is_held_out().alias("held_out"), score.alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 35 words that occur twice anywhere."""
+    return remove_repeats(load_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from the WARC archives that it was written to."""
+    folder = run_folder(spark, "warc")
+    write_archives(load_corpus_table(spark, data_dir, "pages"), folder)
+    return list_pages(read_archives(spark, folder, ARCHIVE_RANGE_BYTES))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    index = build_index(embeddings, run_folder(spark, "hnsw"))
+    return search_index(index, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
 
 
 def slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +105,11 @@ def slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group by five-word shingles that are at least 75% alike."""
+    return group_near_duplicates(load_corpus_table(spark, data_dir, "documents")).drop("key")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's personal data: counts and a digest of the certain kinds, and all spans."""
 
@@ -59,6 +129,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 1024 tokens."""
+    pieces = token_pieces(load_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids")).drop("piece_id")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(load_corpus_table(spark, data_dir, "documents"))
