@@ -24,7 +24,7 @@ _SYMBOL_BITS = 12
 _SLOT_BITS = 22
 _SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # The weight of the next lower order, in observations, and the chance of a symbol never seen.
-_SMOOTHING = 5.0
+_SMOOTHING = 1.0
 _UNSEEN = 1e-2
 
 

@@ -63,7 +63,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The texts, none null, in lower case with their likeliest spelling and single spaces."""
     words = _join_spaced_letters(split_words(pc.utf8_lower(texts)))
     characters, bounds = code_points(words.vocabulary)
-    readings, costs = _lattice(characters, bounds)
+    readings, costs = build_lattice(characters, bounds)
 
     choices = bounds_of(np.isfinite(costs[:, 1:]).any(axis=1))
     doubtful = np.flatnonzero(np.diff(choices[bounds]))
@@ -97,7 +97,7 @@ def _join_spaced_letters(words: Words) -> Words:
     return Words(vocabulary, ids[stays], bounds_of(stays)[words.bounds])
 
 
-def _lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def build_lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per character four readings and their costs, infinite where one isn't allowed.
 
     They are: itself, nothing, and two lookalikes. A word without any letter is left as it is.
