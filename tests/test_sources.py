@@ -14,7 +14,7 @@ from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.sources import files, keyed_table
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import read_csv, write_csv
-from watchfloor.sources.scratch import materialize, shared_folder
+from watchfloor.sources.scratch import materialize, run_folder, scratch_folder, shared_folder
 from watchfloor.sources.tables import leaves_cores_idle, load_table, within
 
 PAIRS = "k string, v int"
@@ -98,6 +98,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_outputs_are_kept_apart_from_intermediate_tables(spark):
+    assert scratch_folder(spark, "stage").startswith(shared_folder(spark))
+    assert run_folder(spark, "report").startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
 def test_a_window_reaches_the_parquet_scan(spark, sample_dir):
     telemetry = load_table(spark, sample_dir, "telemetry")
     plan = plan_of(within(telemetry, REPORT_DAY).select("pod_name"))

@@ -1,6 +1,6 @@
 """Ready-made alert runs on the tables in `data_dir`.
 
-Those that write do so into a new folder under `out_dir`, by default the session's shared folder.
+Those that write do so into a new folder under `out_dir`, by default the session's output folder.
 None changes the input tables.
 """
 

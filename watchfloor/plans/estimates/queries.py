@@ -1,6 +1,6 @@
 """Ready-made estimates on the tables in `data_dir`.
 
-Summaries are stored in a new folder under `out_dir`, by default the session's shared folder.
+Summaries are stored in a new folder under `out_dir`, by default the session's output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,6 +1,6 @@
 """Train, save and apply each model on the tables in `data_dir`.
 
-The model goes into a new folder under `out_dir`, by default the session's shared folder. Each
+The model goes into a new folder under `out_dir`, by default the session's output folder. Each
 result holds rows that the model didn't learn from, with their labels, so that it can be judged.
 """
 

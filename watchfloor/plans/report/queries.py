@@ -1,6 +1,6 @@
 """Ready-made runs of the container report on the tables in `data_dir`.
 
-Each writes into a new folder under `out_dir`, by default the session's shared folder. The
+Each writes into a new folder under `out_dir`, by default the session's output folder. The
 restart, fresh-start and refresh runs rehearse a whole procedure and report on what it left.
 """
 

@@ -1,6 +1,6 @@
 """Ready-made runs on the landed responses in `data_dir`.
 
-Those that write do so into a new folder under `out_dir`, by default the session's shared folder.
+Those that write do so into a new folder under `out_dir`, by default the session's output folder.
 Upserts go to a stored copy there, never to the input table.
 """
 

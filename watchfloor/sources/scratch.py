@@ -1,34 +1,44 @@
-"""Run folders and intermediate tables in the cluster's shared checkpoint folder."""
+"""Where a run puts its outputs, and its intermediate tables in the shared checkpoint folder."""
 
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from watchfloor.errors import InvalidRequest
 from watchfloor.sources.files import COMMIT_MARKER
 
+OUTPUT_SETTING = "spark.watchfloor.outputDir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session that names none falls back to a temporary folder.
+    A local session that names none gets the folder that Spark keeps for that session's lifetime.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise InvalidRequest("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchfloor-"))
-    return context.getCheckpointDir()
+    return SparkFiles.getRootDirectory()
 
 
 def run_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """An unused path for one run's output, under `parent` or else the shared folder."""
-    run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:12]}"
-    return f"{parent or shared_folder(spark)}/{label}_{run_id}"
+    """An unused path for one run's output.
+
+    It is under `parent`, else `spark.watchfloor.outputDir`, else `watchfloor` in the warehouse.
+    """
+    parent = parent or spark.conf.get(OUTPUT_SETTING, None)
+    parent = parent or f"{spark.conf.get('spark.sql.warehouse.dir')}/watchfloor"
+    return f"{parent}/{label}_{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:12]}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for intermediate data, among the rest of this application's."""
+    return run_folder(spark, label, f"{shared_folder(spark)}/{spark.sparkContext.applicationId}")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -43,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table survives the loss of executors, cuts the lineage, and
     gives the planner a true size and prunable columns.
     """
-    return store(rows, run_folder(rows.sparkSession, "stage"))
+    return store(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:

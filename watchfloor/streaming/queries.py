@@ -1,7 +1,7 @@
 """Run each streaming job over the history in `data_dir`, in several batches with restarts.
 
 Each keeps its inbox, checkpoint and output in a new folder under `out_dir`, by default the
-session's shared folder, and returns what the job has stored in the end.
+session's output folder, and returns what the job has stored in the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
