@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.sources.scratch import run_folder
+from watchfloor.sources.scratch import scratch_folder
 from watchfloor.sources.tables import leaves_cores_idle
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,7 +22,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
     The table is compressed hard, and Spark drops the step's shuffle files once it is written.
     """
-    spark, path = rows.sparkSession, run_folder(rows.sparkSession, "stage")
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "stage")
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

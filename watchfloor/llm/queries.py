@@ -22,7 +22,7 @@ from watchfloor.llm.substrings.dedup import remove_repeats
 from watchfloor.llm.toxicity.scoring import THRESHOLD, ToxicityModel, toxicity_score, train_toxicity
 from watchfloor.llm.warc.reader import list_pages, read_archives
 from watchfloor.llm.warc.writer import write_archives
-from watchfloor.sources.scratch import run_folder
+from watchfloor.sources.scratch import scratch_folder
 
 SHARDS = 24
 NEIGHBOURS = 20
@@ -70,7 +70,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from the WARC archives that it was written to."""
-    folder = run_folder(spark, "warc")
+    folder = scratch_folder(spark, "warc")
     write_archives(load_corpus_table(spark, data_dir, "pages"), folder)
     return list_pages(read_archives(spark, folder, ARCHIVE_RANGE_BYTES))
 
@@ -78,14 +78,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others found with the largest inner product."""
     embeddings = load_corpus_table(spark, data_dir, "embeddings")
-    index = build_index(embeddings, run_folder(spark, "hnsw"))
+    index = build_index(embeddings, scratch_folder(spark, "hnsw"))
     return search_index(index, embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
 
 
 def slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard out of 24 of near-equal bytes, and as `slot` its place in there."""
     documents = load_corpus_table(spark, data_dir, "documents")
-    layout = balance_slots(documents, run_folder(spark, "slot_map"), SHARDS)
+    layout = balance_slots(documents, scratch_folder(spark, "slot_map"), SHARDS)
     assigned = assign_shards(documents, layout).select(
         "doc_id",
         record_size().alias("size"),
