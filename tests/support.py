@@ -3,13 +3,16 @@
 import csv
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -202,5 +205,18 @@ def plan_of(rows: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of everything that any thread writes meanwhile, stage tables included."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 def _arrow(schema: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))

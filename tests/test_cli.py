@@ -44,6 +44,12 @@ def test_the_report_runs_as_a_dry_run_and_in_two_steps(run, tmp_path):
     assert "true" not in run("refresh --out-dir {tmp}/out")
 
 
+def test_a_report_up_to_now_continues_in_the_same_folder(run):
+    first, second = (json.loads(run("report --hours 2 --out-dir {tmp}/out")) for _ in range(2))
+    assert (first["totals"]["slices"], second["totals"]["slices"]) == (2, 3)
+    assert second["firstSliceStartMs"] == first["window"]["startMs"]
+
+
 @pytest.mark.parametrize(
     ("line", "printed"),
     [

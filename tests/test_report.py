@@ -17,15 +17,23 @@ from tests.support import (
     read_json,
     table,
     tuples,
+    written_plans,
 )
 from watchfloor.errors import InvalidRequest, UnusableInput
 from watchfloor.plans.report.checkpoint import MANIFEST_FILE
 from watchfloor.plans.report.counts import find_saved_counts, read_counts, save_counts
-from watchfloor.plans.report.delivery import deliver_report, open_report, read_report, write_slices
+from watchfloor.plans.report.delivery import (
+    ROWS_FOLDER,
+    deliver_report,
+    open_report,
+    read_report,
+    write_slices,
+)
 from watchfloor.plans.report.landing import land_delivery, read_landed
 from watchfloor.plans.report.refresh import refresh_report
 from watchfloor.plans.report.rows import ReportSettings
 from watchfloor.plans.report.slicing import bisect_slices
+from watchfloor.sources import files
 from watchfloor.sources.tables import load_table, within
 from watchfloor.windows import TimeWindow
 
@@ -57,7 +65,11 @@ def telemetry(spark):
 
 
 def delivered(spark, folder: Path) -> list[tuple]:
-    return tuples(read_report(spark, str(folder)), "interval_stamp", "agent_uuid", "event_count")
+    """The rows by the manifest, which must be just those of the folder's files."""
+    rows = tuples(read_report(spark, str(folder)), "interval_stamp", "agent_uuid", "event_count")
+    on_disk = [(record[2], record[0]) for record in read_csv_folder(folder / ROWS_FOLDER)[1]]
+    assert sorted(on_disk) == sorted((node, str(count or "")) for _, node, count in rows)
+    return rows
 
 
 def test_the_files_hold_the_report_and_the_manifest_describes_them(spark, telemetry, tmp_path):
@@ -105,13 +117,14 @@ def test_unsound_settings_are_refused(options):
         ReportSettings(WINDOW, **options)
 
 
-def test_a_resumed_report_neither_loses_nor_doubles_rows(spark, telemetry, tmp_path):
+def test_a_resumed_report_neither_loses_nor_doubles_rows(spark, telemetry, tmp_path, monkeypatch):
     stopped = open_report(telemetry, HOURLY, str(tmp_path))
     first, second, *_ = stopped.pending()
     stopped.record(write_slices(telemetry, [first], stopped))
     write_slices(telemetry, [second], stopped)
     assert not read_json(tmp_path / MANIFEST_FILE)["complete"]
     before = file_states(tmp_path)
+    monkeypatch.setattr(files, "_own_paths", set())
 
     deliver_report(telemetry, HOURLY, str(tmp_path), slices_per_write=2)
     assert delivered(spark, tmp_path) == DELIVERED
@@ -122,6 +135,48 @@ def test_a_resumed_report_neither_loses_nor_doubles_rows(spark, telemetry, tmp_p
     assert file_states(tmp_path) == finished
 
 
+def test_a_write_that_died_is_done_again(spark, telemetry, tmp_path):
+    stopped = open_report(telemetry, HOURLY, str(tmp_path))
+    failing = telemetry.repartition(1).withColumn("pod_name", F.raise_error("x").cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED"):
+        write_slices(failing, stopped.pending(), stopped)
+    deliver_report(telemetry, HOURLY, str(tmp_path))
+    assert delivered(spark, tmp_path) == DELIVERED
+
+
+def test_an_interval_has_one_output_however_the_input_is_stored(spark, tmp_path):
+    events = table(spark, "telemetry", [{"event_ts": at(hours=hour)} for hour in range(24)])
+    land_delivery(events, f"{tmp_path}/telemetry.parquet", "all")
+    settings = ReportSettings(TimeWindow.between("2026-03-02", "2026-03-03"), split_minutes=360)
+    for name, rows in (("plain", events), ("landed", load_table(spark, str(tmp_path), "telemetry"))):
+        deliver_report(rows, settings, str(tmp_path / name), slices_per_write=16)
+        listed = read_json(tmp_path / name / MANIFEST_FILE)["files"]
+        assert [item["rows"] for item in listed] == [6] * 4
+
+
+def test_a_rolling_report_goes_on_with_the_counts_of_its_new_window(spark, tmp_path):
+    events = table(spark, "telemetry", [{"event_ts": at(minutes=m)} for m in (10, 20, 100, 130)])
+    for end in ("02:00", "02:30", "02:30"):
+        end_ms = TimeWindow.between("2026-03-02", f"2026-03-02T{end}").end_ms
+        settings = ReportSettings(TimeWindow.ending(end_ms, 120))
+        deliver_report(events, settings, str(tmp_path), rolling=True)
+    assert delivered(spark, tmp_path) == [("", "node", 2)] + [("", "node", 3)] * 3
+
+
+def test_rows_of_another_process_are_listed_as_spent_but_never_deleted(
+    spark, telemetry, tmp_path, monkeypatch, caplog
+):
+    deliver_report(telemetry, HOURLY, str(tmp_path))
+    earlier, before = read_json(tmp_path / MANIFEST_FILE)["files"], file_states(tmp_path)
+    monkeypatch.setattr(files, "_own_paths", set())
+
+    deliver_report(telemetry, ReportSettings(WINDOW), str(tmp_path), fresh=True)
+    assert before.items() <= file_states(tmp_path).items()
+    assert read_json(tmp_path / MANIFEST_FILE)["spent"] == [item["name"] for item in earlier]
+    assert read_report(spark, str(tmp_path)).count() == 4
+    assert "3 folders of an earlier run" in caplog.text
+
+
 def test_only_a_fresh_run_may_change_the_settings(spark, telemetry, tmp_path):
     deliver_report(telemetry, HOURLY, str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep me")
@@ -138,7 +193,10 @@ def test_a_refresh_rewrites_only_the_intervals_that_changed(spark, telemetry, tm
     untouched = read_json(tmp_path / MANIFEST_FILE)["files"][1]
     with_late = table(spark, "telemetry", [*EVENTS, {"event_ts": at(hours=2)}])
 
-    assert tuples(refresh_report(with_late, str(tmp_path))) == [
+    with written_plans() as plans:
+        changes = refresh_report(with_late, str(tmp_path))
+    assert not any(f"/{ROWS_FOLDER}/" in plan for plan in plans)
+    assert tuples(changes) == [
         ("20260302T000000Z", 2, 2, 2, True),
         ("20260302T010000Z", 2, 2, 0, False),
         ("20260302T020000Z", 0, 1, 0, True),
@@ -203,6 +261,16 @@ def test_landing_keeps_each_event_once_and_lets_reports_skip_hours(spark, teleme
     assert "PartitionFilters: [isnotnull(event_hour_ms" in plan_of(one_hour)
 
 
+def test_one_old_event_adds_one_hour_to_what_a_landing_reads(spark, tmp_path):
+    old, between, new = ({"event_id": days, "event_ts": at(days=days)} for days in (-30, -10, 0))
+    land_delivery(table(spark, "telemetry", [between]), str(tmp_path / "table"), "first")
+    # Corrupted for the test: reading the hour in between would now fail.
+    for path in tmp_path.rglob("part-*.parquet"):
+        path.write_text("unreadable")
+    land_delivery(table(spark, "telemetry", [old, new]), str(tmp_path / "table"), "second")
+    assert len(list(tmp_path.glob("table/event_hour_ms=*"))) == 3
+
+
 def test_files_left_by_a_load_that_died_are_not_picked_up_by_the_next(spark, telemetry, tmp_path):
     path = tmp_path / "table"
     land_delivery(telemetry, str(tmp_path / "other"), "died")

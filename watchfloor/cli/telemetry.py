@@ -29,6 +29,9 @@ def register(commands) -> None:
     parser.add_argument("--split-minutes", type=int, default=0, help="one output per interval")
     parser.add_argument("--oldest-first", action="store_true", help="sort the rows by time")
     parser.add_argument("--fresh", action="store_true", help="start over instead of resuming")
+    parser.add_argument(
+        "--slices-per-write", type=int, default=48, help="slices between two checkpoints"
+    )
     step = parser.add_mutually_exclusive_group()
     step.add_argument("--counts-only", action="store_true", help="only count and save node counts")
     step.add_argument("--detail-only", action="store_true", help="use the saved node counts")
@@ -69,8 +72,15 @@ def report(spark: SparkSession, args: Namespace) -> None:
         counts = count_node_processes(_telemetry(spark, args), settings.window)
         print(f"Counts: {save_counts(counts, args.out_dir)}")
     else:
-        options = {"fresh": args.fresh, "reuse_counts": args.detail_only}
-        deliver_report(_telemetry(spark, args), settings, args.out_dir, **options)
+        deliver_report(
+            _telemetry(spark, args),
+            settings,
+            args.out_dir,
+            fresh=args.fresh,
+            rolling=args.end is None,
+            reuse_counts=args.detail_only,
+            slices_per_write=args.slices_per_write,
+        )
         print(json.dumps(read_manifest(spark, args.out_dir), indent=2))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchfloor.errors import UnusableInput
 from watchfloor.functions.events import KUBERNETES_NODE, PROCESS_START, SOURCE_NAMES, scope_column
@@ -14,27 +16,40 @@ from watchfloor.plans.report.rows import ReportSettings
 from watchfloor.sources import files
 from watchfloor.windows import TimeWindow
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_FILE = "container_report_checkpoint.json"
 MANIFEST_FILE = "container_report_manifest.json"
 
+_TALLY_SCHEMA = """
+    tally string, slice_start_ms bigint, interval_stamp string, agent_uuid string,
+    event_count bigint, rows bigint"""
+
 
 @dataclass(frozen=True)
 class WrittenSlice:
-    """A slice whose rows are stored in `folder`, a path inside the report's folder."""
+    """A slice with its rows in `folder` and their number per node in `tally`.
+
+    Both are paths inside the report's folder.
+    """
 
     start_ms: int
     end_ms: int
+    interval_stamp: str
     folder: str
-    rows: int
-    unmatched_rows: int
+    tally: str
     run_no: int
+    rows: int = 0
+    unmatched_rows: int = 0
 
 
 @dataclass
 class Checkpoint:
     """Which slices of the report in `out_dir` are done, where, and with which saved counts.
 
-    It holds the settings too, so that a run with other settings can't resume from it.
+    It holds the settings too, so that a run with other settings can't resume from it. `started`
+    are the slices of the write under way, and `spent` the folders whose rows no longer count.
+    `resume_ms` is where a rolling report took over from an earlier window.
     """
 
     spark: SparkSession
@@ -42,6 +57,9 @@ class Checkpoint:
     settings: ReportSettings
     counts_path: str
     finished: dict[int, WrittenSlice] = field(default_factory=dict)
+    started: list[WrittenSlice] = field(default_factory=list)
+    spent: set[str] = field(default_factory=set)
+    resume_ms: int | None = None
     run_no: int = 1
 
     @classmethod
@@ -58,40 +76,92 @@ class Checkpoint:
             ReportSettings(window, **saved["settings"]),
             f"{out_dir}/{saved['counts']}",
             finished,
+            [WrittenSlice(**item) for item in saved["started"]],
+            set(saved["spent"]),
+            saved["resume_ms"],
             run_no=1 + max((item.run_no for item in finished.values()), default=0),
         )
 
+    def covered(self) -> ReportSettings:
+        """The settings, narrowed to the part of the window that earlier windows didn't cover."""
+        if self.resume_ms is None:
+            return self.settings
+        return replace(self.settings, window=replace(self.settings.window, start_ms=self.resume_ms))
+
     def pending(self) -> list[TimeWindow]:
         """The slices still to write, oldest first."""
-        return [item for item in self.settings.slices() if item.start_ms not in self.finished]
+        return [item for item in self.covered().slices() if item.start_ms not in self.finished]
+
+    def slices(self) -> list[WrittenSlice]:
+        """The finished slices, oldest first."""
+        return [self.finished[start] for start in sorted(self.finished)]
+
+    def folders(self) -> set[str]:
+        """The folders that hold the rows of the finished slices."""
+        return {item.folder for item in self.finished.values() if item.rows}
+
+    def tallies(self, slices: Iterable[WrittenSlice]) -> DataFrame:
+        """The rows per slice and node, and the node's count, as these slices were written."""
+        wanted = {(item.tally, item.start_ms) for item in slices}
+        paths = {f"{self.out_dir}/{tally}" for tally, _ in wanted}
+        origin = F.concat_ws("@", "tally", "slice_start_ms")
+        stored = self.spark.read.schema(_TALLY_SCHEMA).parquet(*paths)
+        return stored.where(origin.isin([f"{tally}@{start_ms}" for tally, start_ms in wanted]))
+
+    def begin(self, planned: list[WrittenSlice]) -> None:
+        """Note where slices are about to be written, so that a later run can find them."""
+        self.started = planned
+        self._save()
 
     def record(self, written: Iterable[WrittenSlice] = ()) -> None:
-        """Mark stored slices as done, in one atomic step, and bring the manifest up to date."""
+        """Mark stored slices as done, in one atomic step, and let go of the rows they replace."""
+        abandoned = self.spent | self.folders() | {item.folder for item in self.started}
         self.finished.update((item.start_ms, item) for item in written)
+        self.started, self.spent = [], self._existing(abandoned - self.folders())
+        self._publish()
+        if self.spent:
+            files.remove_own(self.spark, {f"{self.out_dir}/{name}" for name in self.spent})
+            self.spent = self._existing(self.spent)
+            self._publish()
+        if self.spent:
+            log.warning(
+                "%d folders of an earlier run are no longer part of the report in %s; "
+                "the manifest names them as spent, for you to delete",
+                len(self.spent),
+                self.out_dir,
+            )
+
+    def inside(self, path: str) -> str:
+        """A path relative to the report's folder, so that the folder can be handed on."""
+        return path.removeprefix(f"{self.out_dir}/")
+
+    def _existing(self, names: set[str]) -> set[str]:
+        return {name for name in names if files.exists(self.spark, f"{self.out_dir}/{name}")}
+
+    def _save(self) -> None:
         state = {
             "settings": asdict(self.settings),
             "counts": self.inside(self.counts_path),
             "slices": [asdict(item) for item in self.slices()],
+            "started": [asdict(item) for item in self.started],
+            "spent": sorted(self.spent),
+            "resume_ms": self.resume_ms,
         }
         files.write_json(self.spark, f"{self.out_dir}/{CHECKPOINT_FILE}", state)
-        files.write_json(self.spark, f"{self.out_dir}/{MANIFEST_FILE}", self._manifest())
 
-    def slices(self) -> list[WrittenSlice]:
-        """The finished slices, oldest first."""
-        return [self.finished[start] for start in sorted(self.finished)]
-
-    def inside(self, path: str) -> str:
-        """A path relative to the report's folder, so that the folder can be handed on."""
-        return path.removeprefix(f"{self.out_dir}/")
+    def _publish(self) -> None:
+        self._save()
+        files.write_json(self.spark, f"{self.out_dir}/{MANIFEST_FILE}", self._manifest())
 
     def _manifest(self) -> dict:
         settings, slices = self.settings, self.slices()
         rows_per_folder: Counter[tuple[str, str]] = Counter()
         for item in slices:
-            rows_per_folder[settings.interval_stamp(item.start_ms), item.folder] += item.rows
+            rows_per_folder[item.interval_stamp, item.folder] += item.rows
         return {
             "complete": not self.pending(),
             "window": settings.window.describe(),
+            "firstSliceStartMs": min(self.finished, default=None),
             "containerScope": settings.container_scope,
             "filters": {
                 "counts": {"event.type": PROCESS_START, "endpoint.type": KUBERNETES_NODE},
@@ -112,6 +182,7 @@ class Checkpoint:
                 for (stamp, folder), rows in rows_per_folder.items()
                 if rows
             ],
+            "spent": sorted(self.spent),
         }
 
 

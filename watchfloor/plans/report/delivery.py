@@ -2,26 +2,29 @@
 
 A report's folder holds:
 
-    node_counts/v000001/                                    the saved counts
     container_report/v000001/interval_stamp=<stamp>/        the rows; one numbered folder per write
     container_report_checkpoint.json                        the finished slices
     container_report_manifest.json                          window, filters, totals and files
+    node_counts/v000001/                                    the saved counts
+    _tallies/                                               the rows per slice and node
 
-The report is exactly the folders that the manifest lists. Rows are written first and listed
-afterwards, so a stopped run loses no rows and doubles none, also on stores without atomic
-renames. Folders that the manifest doesn't list are spent and may be expired.
+Each interval has one folder. A write that was stored but not recorded is taken over by the next
+run, so a stop loses no rows and doubles none. Rows that a fresh run or a refresh replaces are
+deleted if this same process wrote them. The library never deletes what another process wrote:
+those folders stay, and the manifest lists them as `spent`.
 """
 
-import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import batched, pairwise
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
 from watchfloor.functions.events import SOURCE_NAMES
+from watchfloor.functions.text import or_zero
 from watchfloor.plans.report.checkpoint import Checkpoint, WrittenSlice, read_manifest
 from watchfloor.plans.report.counts import (
     count_node_processes,
@@ -36,17 +39,17 @@ from watchfloor.plans.report.rows import (
     report_events,
     report_rows,
 )
+from watchfloor.session import run_together
 from watchfloor.sources import files
 from watchfloor.sources.reports import Delivery, read_csv, write_csv
-from watchfloor.sources.tables import HOUR_PARTITION, within
+from watchfloor.sources.scratch import run_folder, store
+from watchfloor.sources.tables import within
 from watchfloor.windows import TimeWindow
 
 log = logging.getLogger(__name__)
 
 ROWS_FOLDER = "container_report"
 
-_FEW_SLICES, _MANY_SLICES = 4, 48
-
 
 def deliver_report(
     telemetry: DataFrame,
@@ -54,28 +57,33 @@ def deliver_report(
     out_dir: str,
     *,
     fresh: bool = False,
+    rolling: bool = False,
     reuse_counts: bool = False,
-    slices_per_write: int | None = None,
+    slices_per_write: int = 48,
 ) -> Delivery:
     """Write the report into `out_dir`, resuming from the checkpoint there if there is one.
 
-    `fresh` starts over instead: it empties the checkpoint and the manifest, so that no earlier row
-    belongs to the report any more. `reuse_counts` skips the count step and looks up the counts last
-    saved in `out_dir`.
+    `fresh` starts over instead, so that no earlier row belongs to the report any more. With
+    `rolling` the window may have moved on since the last run: the report is then extended from
+    its last finished slice, with the counts of the new window, and the returned rows are those of
+    the extension. `reuse_counts` skips the count step and looks up the counts last saved.
 
-    `slices_per_write` slices go into one Spark job, which is the most that a stop can cost. By
-    default they are few for landed telemetry, where a job reads only its own hours, else many.
+    About `slices_per_write` slices, always whole intervals, go into one Spark job. That is the
+    most that a stop can cost.
     """
-    if slices_per_write is None:
-        slices_per_write = _FEW_SLICES if HOUR_PARTITION in telemetry.columns else _MANY_SLICES
-    checkpoint = open_report(telemetry, settings, out_dir, fresh=fresh, reuse_counts=reuse_counts)
+    if slices_per_write < 1:
+        raise InvalidRequest("a write needs at least one slice")
+    checkpoint = open_report(
+        telemetry, settings, out_dir, fresh=fresh, rolling=rolling, reuse_counts=reuse_counts
+    )
     pending = checkpoint.pending()
     if not pending:
         log.info("the report in %s is already complete", out_dir)
         checkpoint.record()
-    for group in batched(pending, slices_per_write):
+    per_interval = max(settings.split_minutes // settings.slice_minutes, 1)
+    for group in batched(pending, max(slices_per_write // per_interval, 1) * per_interval):
         checkpoint.record(write_slices(telemetry, group, checkpoint))
-    return Delivery(report_rows(telemetry, settings, checkpoint.counts_path), out_dir)
+    return Delivery(report_rows(telemetry, checkpoint.covered(), checkpoint.counts_path), out_dir)
 
 
 def open_report(
@@ -84,51 +92,67 @@ def open_report(
     out_dir: str,
     *,
     fresh: bool = False,
+    rolling: bool = False,
     reuse_counts: bool = False,
 ) -> Checkpoint:
-    """The checkpoint to continue from. A resumed report keeps the counts that it began with."""
-    spark = telemetry.sparkSession
-    checkpoint = None if fresh else Checkpoint.load(spark, out_dir)
-    if checkpoint and checkpoint.settings != settings:
+    """The checkpoint to continue from. A resumed window keeps the counts that it began with."""
+    spark, window = telemetry.sparkSession, settings.window
+
+    def counts_path() -> str:
+        if reuse_counts:
+            return find_saved_counts(spark, out_dir)
+        return save_counts(count_node_processes(telemetry, window), out_dir)
+
+    earlier = Checkpoint.load(spark, out_dir)
+    if earlier is None:
+        return Checkpoint(spark, out_dir, settings, counts_path())
+    if fresh:
+        discarded = {"started": earlier.started, "spent": earlier.spent | earlier.folders()}
+        checkpoint = Checkpoint(spark, out_dir, settings, counts_path(), **discarded)
+        checkpoint.record()
+        return checkpoint
+    if (replace(earlier.settings, window=window) if rolling else earlier.settings) != settings:
         raise InvalidRequest(
-            f"{out_dir} holds a report with other settings ({checkpoint.settings}); "
+            f"{out_dir} holds a report with other settings ({earlier.settings}); "
             "start fresh or use another folder"
         )
-    if checkpoint:
-        return checkpoint
-    if reuse_counts:
-        counts_path = find_saved_counts(spark, out_dir)
-    else:
-        counts_path = save_counts(count_node_processes(telemetry, settings.window), out_dir)
-    checkpoint = Checkpoint(spark, out_dir, settings, counts_path)
-    if fresh:
-        checkpoint.record()
-    return checkpoint
+
+    if earlier.started:
+        earlier.record(_stored_slices(earlier))
+    resume_ms = max([window.start_ms, *(item.end_ms for item in earlier.slices())])
+    if earlier.settings == settings or resume_ms >= window.end_ms:
+        return earlier
+    return replace(earlier, settings=settings, counts_path=counts_path(), resume_ms=resume_ms)
 
 
 def write_slices(
     telemetry: DataFrame, slices: Sequence[TimeWindow], checkpoint: Checkpoint
 ) -> list[WrittenSlice]:
     """Store the rows of some slices, given oldest first. They count once they are recorded."""
-    spark, settings = telemetry.sparkSession, checkpoint.settings
+    spark, settings, out_dir = telemetry.sparkSession, checkpoint.covered(), checkpoint.out_dir
     span = TimeWindow(slices[0].start_ms, slices[-1].end_ms)
     events = report_events(within(telemetry, span), settings)
     if any(earlier.end_ms < later.start_ms for earlier, later in pairwise(slices)):
         events = events.where(F.col("slice_start_ms").isin([item.start_ms for item in slices]))
     rows = with_node_counts(events, checkpoint.counts_path)
+    path = files.next_version(spark, f"{out_dir}/{ROWS_FOLDER}")
+    tally = checkpoint.inside(run_folder(spark, "rows", f"{out_dir}/_tallies"))
 
-    path = files.next_version(spark, f"{checkpoint.out_dir}/{ROWS_FOLDER}")
-    split_by = ["interval_stamp"] if settings.split_minutes else []
-    if settings.oldest_first:
-        rows = rows.orderBy(*split_by, "event_ts", "event_id")
-    totals = _write_rows(rows, slices, path, split_by)
-
-    def describe(item: TimeWindow) -> WrittenSlice:
+    def planned(item: TimeWindow) -> WrittenSlice:
         stamp = settings.interval_stamp(item.start_ms)
         folder = checkpoint.inside(f"{path}/interval_stamp={stamp}" if stamp else path)
-        return WrittenSlice(item.start_ms, item.end_ms, folder, *totals[item], checkpoint.run_no)
+        return WrittenSlice(item.start_ms, item.end_ms, stamp, folder, tally, checkpoint.run_no)
 
-    return [describe(item) for item in slices]
+    def write_tally() -> None:
+        per_node = rows.groupBy("slice_start_ms", "interval_stamp", "agent_uuid", "event_count")
+        counted = per_node.agg(F.count("*").alias("rows"), F.lit(tally).alias("tally"))
+        store(counted, f"{out_dir}/{tally}")
+
+    checkpoint.begin([planned(item) for item in slices])
+    run_together(spark, lambda: _write_rows(rows, settings, path), write_tally)
+    written = _stored_slices(checkpoint)
+    files.note_own(f"{out_dir}/{item.folder}" for item in written)
+    return written
 
 
 def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -137,33 +161,44 @@ def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_intervals(spark, folders, REPORT_TYPES)
 
 
+def read_report_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of every report file in the folder, as somebody sees them who copies it whole."""
+    return read_intervals(spark, [f"{out_dir}/{ROWS_FOLDER}"], REPORT_TYPES, recursive=True)
+
+
 def read_intervals(
-    spark: SparkSession, folders: Sequence[str], types: Mapping[str, str]
+    spark: SparkSession, folders: Sequence[str], types: Mapping[str, str], recursive: bool = False
 ) -> DataFrame:
     """Report rows from CSV, with blank text as '' and the `interval_stamp` of their folder."""
     stamp = F.regexp_extract(F.input_file_name(), r"/interval_stamp=(\w+)/[^/]+$", 1)
-    rows = read_csv(spark, folders, types, SOURCE_NAMES).fillna("")
+    rows = read_csv(spark, folders, types, SOURCE_NAMES, recursive).fillna("")
     return rows.select(stamp.alias("interval_stamp"), "*")
 
 
-def _write_rows(
-    rows: DataFrame, slices: Sequence[TimeWindow], path: str, split_by: Sequence[str]
-) -> dict[TimeWindow, tuple[int, int]]:
-    """Write the CSV, and return each slice's rows and unmatched rows as counted while writing."""
+def _write_rows(rows: DataFrame, settings: ReportSettings, path: str) -> None:
+    split_by = ["interval_stamp"] if settings.split_minutes else []
+    if settings.oldest_first:
+        rows = rows.orderBy(*split_by, "event_ts", "event_id")
+    written, has_detail = Observation(), F.bool_or(has_container_detail()).alias("has_detail")
+    observed = rows.select(*split_by, *REPORT_TYPES).observe(written, has_detail)
+    write_csv(observed, path, SOURCE_NAMES, *split_by)
+    if written.get["has_detail"] is False:
+        log.warning("every container column is blank in all rows of %s", path)
 
-    def per_slice(condition: str) -> Column:
-        counts = (f"count_if(slice_start_ms = {item.start_ms} AND {condition})" for item in slices)
-        return F.expr(f"to_json(array({', '.join(counts)}))")
 
-    written = Observation()
-    observed = rows.select("slice_start_ms", *split_by, *REPORT_TYPES).observe(
-        written,
-        per_slice("true").alias("rows"),
-        per_slice("event_count IS NULL").alias("unmatched"),
-        F.bool_or(has_container_detail()).alias("has_detail"),
-    )
-    write_csv(observed.drop("slice_start_ms"), path, SOURCE_NAMES, *split_by)
-    measured = written.get
-    if measured["has_detail"] is False:
-        log.warning("every container column is blank in all rows of %s", path)
-    return dict(zip(slices, zip(json.loads(measured["rows"]), json.loads(measured["unmatched"]))))
+def _stored_slices(checkpoint: Checkpoint) -> list[WrittenSlice]:
+    """The started slices with their totals; none unless Spark committed both of their writes."""
+    first = checkpoint.started[0]
+    for name in (first.folder.partition("/interval_stamp=")[0], first.tally):
+        if not files.exists(checkpoint.spark, f"{checkpoint.out_dir}/{name}/_SUCCESS"):
+            return []
+    unmatched = F.when(F.col("event_count").isNull(), F.col("rows"))
+    per_slice = checkpoint.tallies(checkpoint.started).groupBy("slice_start_ms")
+    totals = {
+        start_ms: {"rows": rows, "unmatched_rows": blank}
+        for start_ms, rows, blank in per_slice.agg(F.sum("rows"), or_zero(F.sum(unmatched))).collect()
+    }
+    return [
+        replace(item, run_no=checkpoint.run_no, **totals.get(item.start_ms, {}))
+        for item in checkpoint.started
+    ]

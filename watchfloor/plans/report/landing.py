@@ -35,13 +35,13 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _stored_ids(events: DataFrame, table_path: str) -> DataFrame:
-    """The ids stored for the hours that the events span; a copy always has the same hour."""
+    """The ids stored for the hours that the events fall in; a copy always has the same hour."""
     spark = events.sparkSession
     if not files.exists(spark, table_path):
         return events.select("event_id").limit(0)
-    first_hour, last_hour = events.agg(F.min(HOUR_PARTITION), F.max(HOUR_PARTITION)).first()
-    in_span = F.col(HOUR_PARTITION).between(first_hour, last_hour)
-    return read_landed(spark, table_path).where(in_span).select("event_id")
+    hours = [hour for (hour,) in events.select(HOUR_PARTITION).distinct().collect()]
+    touched = F.col(HOUR_PARTITION).isin(hours)
+    return read_landed(spark, table_path).where(touched).select("event_id")
 
 
 def _new_events(events: DataFrame, stored_ids: DataFrame) -> DataFrame:

@@ -12,7 +12,12 @@ from watchfloor.operators.columns import literal_rows
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.plans.report.checkpoint import MANIFEST_FILE, Checkpoint
 from watchfloor.plans.report.counts import count_node_processes, read_counts, save_counts
-from watchfloor.plans.report.delivery import deliver_report, open_report, read_report, write_slices
+from watchfloor.plans.report.delivery import (
+    deliver_report,
+    open_report,
+    read_report_files,
+    write_slices,
+)
 from watchfloor.plans.report.landing import land_delivery, read_landed
 from watchfloor.plans.report.lateness import arrival_lag, is_late
 from watchfloor.plans.report.refresh import refresh_report
@@ -114,7 +119,7 @@ def process_report_resume(
             "slice_start_ms": item.start_ms,
             "slice_end_ms": item.end_ms,
             "finished_in_run": item.run_no,
-            "interval_stamp": settings.interval_stamp(item.start_ms),
+            "interval_stamp": item.interval_stamp,
         }
         for item in Checkpoint.load(spark, folder).slices()
     ]
@@ -123,6 +128,25 @@ def process_report_resume(
     return described.drop("interval_stamp").fillna(0)
 
 
+def process_report_rolling(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
+) -> DataFrame:
+    """Rehearse a scheduled report of the last 24 hours, and return every row in its folder.
+
+    It runs at noon, stopping after 21 slices, then 20 minutes later, and twice the next morning.
+    """
+    telemetry, folder = _inputs(spark, data_dir, out_dir)
+    first, *later = (
+        ReportSettings(TimeWindow.ending(day.start_ms + minutes * MINUTE_MS, 24 * 60))
+        for minutes in (12 * 60, 12 * 60 + 20, 30 * 60, 30 * 60)
+    )
+    stopped = open_report(telemetry, first, folder)
+    stopped.record(write_slices(telemetry, stopped.pending()[:21], stopped))
+    for settings in later:
+        deliver_report(telemetry, settings, folder, rolling=True)
+    return read_report_files(spark, folder).select(*REPORT_TYPES)
+
+
 def process_report_fresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: TimeWindow = REPORT_DAY
 ) -> DataFrame:
@@ -198,7 +222,7 @@ def _inputs(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Da
 
 def _interval_totals(spark: SparkSession, folder: str) -> DataFrame:
     return (
-        read_report(spark, folder)
+        read_report_files(spark, folder)
         .groupBy("interval_stamp")
         .agg(
             F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from watchfloor.errors import UnusableInput
 from watchfloor.functions.text import or_zero
 from watchfloor.plans.report.checkpoint import Checkpoint
 from watchfloor.plans.report.counts import count_node_processes, save_counts, with_node_counts
-from watchfloor.plans.report.delivery import read_report, write_slices
+from watchfloor.plans.report.delivery import write_slices
 from watchfloor.plans.report.rows import report_events
 from watchfloor.sources.scratch import materialize
 
@@ -20,10 +20,13 @@ def refresh_report(telemetry: DataFrame, out_dir: str) -> DataFrame:
     `telemetry` must hold all events that the report was made from, and the late ones. A late
     event changes its own interval, and a late process start every interval in which its node
     appears. Other intervals stay untouched. The report switches to the new rows in one step.
+    Changes are found from the tallies that were stored with the rows; no row is read back.
     """
     checkpoint = Checkpoint.load(telemetry.sparkSession, out_dir)
     if checkpoint is None or checkpoint.pending():
         raise UnusableInput(f"{out_dir} holds no finished container report to refresh")
+    if checkpoint.resume_ms is not None:
+        raise UnusableInput(f"the report in {out_dir} spans several windows and can't be refreshed")
     settings = checkpoint.settings
     checkpoint.counts_path = save_counts(count_node_processes(telemetry, settings.window), out_dir)
 
@@ -37,9 +40,9 @@ def refresh_report(telemetry: DataFrame, out_dir: str) -> DataFrame:
 
 def _interval_changes(telemetry: DataFrame, checkpoint: Checkpoint) -> DataFrame:
     delivered = (
-        read_report(checkpoint.spark, checkpoint.out_dir)
+        checkpoint.tallies(checkpoint.slices())
         .groupBy("interval_stamp", "agent_uuid", F.col("event_count").alias("delivered_count"))
-        .agg(F.count("*").alias("rows_before"))
+        .agg(F.sum("rows").alias("rows_before"))
     )
     recounted = ~F.col("event_count").eqNullSafe(F.col("delivered_count"))
     before = with_node_counts(delivered, checkpoint.counts_path).select(

@@ -35,6 +35,20 @@ FROM telemetry WHERE {IN_REPORT_DAY} AND {NODE_PROCESS_START} GROUP BY 1"""
 
 PROCESS_REPORT_K8S = f"SELECT event_count, {DETAIL_TEXT} FROM {_KUBERNETES_DAY}"
 
+
+def _rolling_run(reported_from: str, clock: str) -> str:
+    end = f"TIMESTAMPTZ '{clock}:00+00'"
+    window = f"event_ts >= {end} - INTERVAL 24 HOURS AND event_ts < {end}"
+    reported = f"{window} AND event_ts >= TIMESTAMPTZ '{reported_from}:00+00' AND cluster_name <> ''"
+    return f"SELECT event_count, {DETAIL_TEXT} FROM {counted_events(window, reported)}"
+
+
+PROCESS_REPORT_ROLLING = f"""
+{_rolling_run("2026-03-01 12:00", "2026-03-02 12:00")}
+    WHERE event_ts < TIMESTAMPTZ '2026-03-02 09:00:00+00'
+UNION ALL {_rolling_run("2026-03-02 09:00", "2026-03-02 12:20")}
+UNION ALL {_rolling_run("2026-03-02 12:20", "2026-03-03 06:00")}"""
+
 _WIDE_START = "epoch_ms(TIMESTAMPTZ '2026-03-01 21:45:00+00')"
 _WIDE = f"{_EVENT_MS} >= {_WIDE_START} AND event_ts < TIMESTAMPTZ '2026-03-03 02:30:00+00'"
 

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _VERSION_NAME = re.compile(r"v(\d+)")
 
+# What this process has created and may later replace. Nothing else is ever deleted.
+_own_paths: set[str] = set()
+
 
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -62,6 +66,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def note_own(paths: Iterable[str]) -> None:
+    """Remember files or folders that this process has just created where there were none."""
+    _own_paths.update(paths)
+
+
+def remove_own(spark: SparkSession, unwanted: set[str]) -> None:
+    """Delete those of this process's own files and folders that are unwanted; others stay."""
+    for path in _own_paths & unwanted:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        _own_paths.discard(path)
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read one small JSON document, such as a manifest; None if there is no such file."""
     file_system, location = _locate(spark, path)

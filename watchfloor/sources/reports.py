@@ -69,6 +69,7 @@ def read_csv(
     paths: Sequence[str],
     types: Mapping[str, str],
     header: Mapping[str, str] | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read what `write_csv` wrote, given each column's type. Blanks come back as null.
 
@@ -76,7 +77,7 @@ def read_csv(
     """
     quoted = {name: f"`{(header or {}).get(name, name)}`" for name in types}
     schema = ", ".join(f"{quoted[name]} {kind}" for name, kind in types.items())
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, recursiveFileLookup=recursive)
     rows = reader.csv(list(paths), multiLine=True, enforceSchema=False, mode="FAILFAST")
     return rows.selectExpr(*(f"{quoted[name]} AS {name}" for name in types))
 
