@@ -1,14 +1,44 @@
 """Batching and pushing changes. The console here is made up: it writes each call to a file."""
 
 import json
+import os
 import uuid
 
+import pytest
+
 from tests.support import read_json, table, tuples
+from watchfloor.plans.alerts.saved_requests import audit_requests
 from watchfloor.plans.outbox.batches import alert_changes, build_outbox
 from watchfloor.plans.outbox.push import push_outbox
 
 
-def test_a_second_push_sends_only_the_batches_that_failed(spark, tmp_path):
+def test_the_outbox_and_the_audit_agree_on_large_batches(spark):
+    requests = table(spark, "resolve_requests", [{"match_all": True, "batch_size": 5000}])
+    alerts = table(spark, "alerts", [{}] * 2500)
+    assert tuples(audit_requests(requests, alerts), "batch_count") == [(1,)]
+    outbox = build_outbox(alert_changes(requests, alerts))
+    assert tuples(outbox.selectExpr("batch_no", "size(items)")) == [(1, 2500)]
+
+
+def test_a_push_that_dies_keeps_its_committed_batches(spark, tmp_path):
+    requests = table(spark, "resolve_requests", [{"match_all": True, "batch_size": 1}])
+    outbox = build_outbox(alert_changes(requests, table(spark, "alerts", [{}] * 3)))
+
+    def die_at_the_third(batch: dict) -> None:
+        if batch["batch_no"] == 3:
+            os._exit(1)
+
+    def refuse(batch: dict) -> None:
+        raise OSError("asked again")
+
+    with pytest.raises(Exception, match="worker exited"):
+        push_outbox(outbox, die_at_the_third, str(tmp_path), connections=1, batches_per_commit=2)
+    outcomes = tuples(push_outbox(outbox, refuse, str(tmp_path), 1), "batch_no", "outcome")
+    assert outcomes == [(1, "sent"), (2, "sent"), (3, "failed")]
+
+
+@pytest.mark.parametrize("failure", [TimeoutError, ValueError])
+def test_a_second_push_sends_only_the_batches_that_failed(spark, tmp_path, failure):
     request = {"match_all": True, "batch_size": 2, "note": '"é"'}
     requests = table(spark, "resolve_requests", [request])
     outbox = build_outbox(alert_changes(requests, table(spark, "alerts", [{}] * 5)))
@@ -20,7 +50,7 @@ def test_a_second_push_sends_only_the_batches_that_failed(spark, tmp_path):
 
     def refuse_second(batch: dict) -> None:
         if batch["batch_no"] == 2:
-            raise TimeoutError("no answer")
+            raise failure("no answer")
         accept(batch)
 
     shown = ("batch_no", "item_count", "outcome", "detail")

@@ -1,4 +1,4 @@
-"""Plan the changes of all saved requests, and cut them into batches of bounded size."""
+"""Plan the changes of all saved requests, and cut them into batches."""
 
 from functools import reduce
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.errors import InvalidRequest
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.operators.joins import spread_join
 from watchfloor.operators.ranking import number_rows
@@ -17,8 +18,8 @@ from watchfloor.session import run_together
 from watchfloor.sources.scratch import materialize
 from watchfloor.sources.tables import load_table, load_tables
 
-# A request that asks for larger batches gets more batches of this size instead.
-MAX_BATCH_SIZE = 1000
+# Adds and removes name no batch size of their own.
+DEFAULT_ENTRY_BATCH_SIZE = 1000
 
 REQUEST_KEY = ["change_kind", "request_id"]
 BATCH_KEY = [*REQUEST_KEY, "batch_no"]
@@ -31,11 +32,16 @@ class Changes(NamedTuple):
     settings: DataFrame
 
 
-def plan_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_outbox(
+    spark: SparkSession, data_dir: str, entry_batch_size: int = DEFAULT_ENTRY_BATCH_SIZE
+) -> DataFrame:
     """The batches of every valid bulk resolve, and of the adds and removes that ask to be applied.
 
-    Each request is planned alone against the tables as they are.
+    Each request is planned alone against the tables as they are. A bulk resolve is cut by its own
+    `batch_size`, an add or remove by `entry_batch_size`.
     """
+    if entry_batch_size < 1:
+        raise InvalidRequest("a batch must hold at least one entry")
     requests, lines = load_tables(spark, data_dir, "hash_requests", "hash_lines")
     blocklist = load_table(spark, data_dir, "blocklist")
     tree = ScopeTree(load_table(spark, data_dir, "scopes"))
@@ -46,8 +52,8 @@ def plan_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = run_together(
         spark,
         lambda: alert_changes(*load_tables(spark, data_dir, "resolve_requests", "alerts")),
-        lambda: entry_additions(applied("add"), tree, blocklist),
-        lambda: entry_removals(applied("remove"), tree, blocklist),
+        lambda: entry_additions(applied("add"), tree, blocklist, entry_batch_size),
+        lambda: entry_removals(applied("remove"), tree, blocklist, entry_batch_size),
     )
     return build_outbox(*changes)
 
@@ -59,18 +65,19 @@ def alert_changes(requests: DataFrame, alerts: DataFrame) -> Changes:
     return _of_kind("resolve", items, requests, options, F.col("batch_size"))
 
 
-def entry_additions(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> Changes:
+def entry_additions(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame, size: int) -> Changes:
     """The entries that each add request needs, like 'linux:<hash>'."""
     needed = plan_additions(batch, tree, blocklist).where(~F.col("already_blocked"))
     items = needed.withColumn("item", F.concat_ws(":", "os_type", "hash_value"))
-    return _of_kind("add", items, batch.requests, ["scope_ids", "description", "entry_source"])
+    options = ["scope_ids", "description", "entry_source"]
+    return _of_kind("add", items, batch.requests, options, F.lit(size))
 
 
-def entry_removals(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> Changes:
+def entry_removals(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame, size: int) -> Changes:
     """The ids of the entries that each remove request hits; one hit by both hashes goes once."""
     hits = plan_removals(batch, tree, blocklist).select("request_id", "entry_id")
     items = hits.dropna().distinct().withColumnRenamed("entry_id", "item")
-    return _of_kind("remove", items, batch.requests, ["scope_ids"])
+    return _of_kind("remove", items, batch.requests, ["scope_ids"], F.lit(size))
 
 
 def build_outbox(*changes: Changes) -> DataFrame:
@@ -93,17 +100,13 @@ def build_outbox(*changes: Changes) -> DataFrame:
 
 
 def _of_kind(
-    kind: str,
-    items: DataFrame,
-    requests: DataFrame,
-    options: list[str],
-    batch_size: Column | int = MAX_BATCH_SIZE,
+    kind: str, items: DataFrame, requests: DataFrame, options: list[str], batch_size: Column
 ) -> Changes:
     label = F.lit(kind).alias("change_kind")
     settings = requests.select(
         label,
         "request_id",
-        F.least(F.lit(batch_size), F.lit(MAX_BATCH_SIZE)).alias("batch_size"),
+        batch_size.alias("batch_size"),
         F.to_json(F.struct(*options)).alias("options"),
     )
     return Changes(items.select(label, "request_id", "item"), settings)

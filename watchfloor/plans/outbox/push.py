@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.errors import InvalidRequest
 from watchfloor.functions.text import or_blank
+from watchfloor.operators.ranking import number_rows
 from watchfloor.plans.outbox.batches import BATCH_KEY
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.scratch import materialize
@@ -20,21 +22,28 @@ OUTCOMES = {
 
 
 def push_outbox(
-    outbox: DataFrame, send: Callable[[dict], None], ledger_path: str, connections: int = 8
+    outbox: DataFrame,
+    send: Callable[[dict], None],
+    ledger_path: str,
+    connections: int = 8,
+    batches_per_commit: int = 2000,
 ) -> DataFrame:
     """Send the batches that the ledger doesn't show as accepted; return every batch's outcome.
 
     `send` is the caller's console client. It gets one batch as a dict, with a `batch_id` that is a
-    digest of its content, and raises `OSError` if the console refuses it or can't be reached.
-    That fails only this batch, and the next push tries it again. A task that is lost sends its
-    batches again, so pass `batch_id` on as an idempotency key. At most `connections` calls are
-    made at a time.
+    digest of its content. Whatever it raises fails only this batch, and the next push tries it
+    again. At most `connections` calls are made at a time; set that to what the console allows.
+
+    The ledger is committed after every `batches_per_commit` batches. A lost task or a stopped push
+    can send only those since the last commit again, so pass `batch_id` on as an idempotency key.
     """
+    if min(connections, batches_per_commit) < 1:
+        raise InvalidRequest("a push needs at least one connection and one batch per commit")
 
     def attempt(batch: dict) -> str | None:
         try:
             send(batch)
-        except OSError as error:
+        except Exception as error:
             return str(error) or type(error).__name__
         return None
 
@@ -48,8 +57,11 @@ def push_outbox(
     accepted, due = F.col("error").isNull(), batches
     if ledger.exists():
         due = batches.join(ledger.read().where(accepted), "batch_id", "left_anti")
-    calls = due.repartition(connections, "batch_id")
-    ledger.upsert(calls.mapInArrow(send_all, "batch_id string, error string"))
+    queue = materialize(number_rows(due, BATCH_KEY, "turn"))
+    for done in range(0, max(queue.count(), 1), batches_per_commit):
+        step = queue.where(F.col("turn").between(done + 1, done + batches_per_commit))
+        calls = step.drop("turn").repartition(connections, "batch_id")
+        ledger.upsert(calls.mapInArrow(send_all, "batch_id string, error string"))
 
     outcomes = (
         F.when(F.col("change_kind") == kind, F.when(accepted, good).otherwise(bad))

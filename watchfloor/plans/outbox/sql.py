@@ -5,7 +5,7 @@ from watchfloor.plans.blocklist.sql import BLOCKLIST_ADD_PLAN, BLOCKLIST_REMOVE_
 
 CHANGE_OUTBOX = f"""
 WITH items AS (
-    SELECT 'resolve' AS change_kind, request_id, alert_id AS item, least(batch_size, 1000) AS size
+    SELECT 'resolve' AS change_kind, request_id, alert_id AS item, batch_size AS size
     FROM ({ALERTS_MATCH_REQUESTS}) JOIN resolve_requests USING (request_id)
     UNION
     SELECT 'add', request_id, os_type || ':' || hash_value, 1000
