@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import at, read_csv_folder, read_json, table, tuples, write_tables
 from watchfloor.errors import InvalidRequest
-from watchfloor.plans.alerts import saved_requests
+from watchfloor.plans.alerts import batches, saved_requests
 from watchfloor.plans.alerts.batches import CHECKPOINT_FILE, BatchRun
 from watchfloor.plans.alerts.clauses import (
     equality_clause,
@@ -203,7 +203,15 @@ def test_a_stopped_resolve_resumes_and_keeps_earlier_outcomes(alerts, responses,
     outcomes = ["resolved", "failed", "unknown", "unknown", "unknown"]
     assert tuples(delivery.rows) == list(zip(IDS, [1, 1, 2, 2, 3], [1, 1, 2, 2, 2], outcomes))
     assert [record[-1] for record in read_csv_folder(delivery.folder)[1]] == outcomes
-    assert read_json(tmp_path / CHECKPOINT_FILE) == {}
+    assert not (tmp_path / CHECKPOINT_FILE).exists()
+
+
+def test_a_resolve_that_fails_midway_keeps_its_batches(alerts, responses, tmp_path, monkeypatch):
+    request, steps = replace(REQUEST, batch_size=2), iter([batches.with_outcomes] * 2)
+    monkeypatch.setattr(batches, "with_outcomes", lambda *tables: next(steps)(*tables))
+    with pytest.raises(StopIteration):
+        BatchRun(request.match(alerts), request, str(tmp_path)).advance(responses)
+    assert BatchRun(request.match(alerts), request, str(tmp_path)).finished_batches == 2
 
 
 def test_a_checkpoint_for_other_work_is_ignored(alerts, responses, tmp_path):

@@ -41,6 +41,9 @@ def register(commands) -> None:
     parser.add_argument("--fields", type=parse_field_list, default=DEFAULT_FIELDS, help="a,b,c")
     parser.add_argument("--batch-size", type=int, default=250)
     parser.add_argument("--resumable", action="store_true", help="checkpoint finished batches")
+    parser.add_argument(
+        "--batches-per-step", type=int, help="batches between two checkpoints (default: a tenth)"
+    )
 
     add_command(commands, "fields", fields, writes=False)
 
@@ -59,7 +62,7 @@ def resolve(spark: SparkSession, args: Namespace) -> None:
     responses = load_table(spark, args.data_dir, "action_responses")
     if args.resumable:
         run = BatchRun(request.match(alerts, scopes), request, args.out_dir)
-        run.advance(responses)
+        run.advance(responses, batches_per_step=args.batches_per_step)
         delivery = run.finish()
     else:
         delivery = bulk_resolve(

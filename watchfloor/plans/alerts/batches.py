@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_FILE = "bulk_resolve_checkpoint.json"
 
+_DEFAULT_STEPS = 10
 _PLAN_SCHEMA = "alert_id string, batch_no bigint"
 _OUTCOME_SCHEMA = f"{_PLAN_SCHEMA}, finished_in_run int, outcome string"
 
@@ -42,9 +43,10 @@ class BatchRun:
         self._matched = matched
         self._request = request
         self._folder = folder
+        self._checkpoint = f"{folder}/{CHECKPOINT_FILE}"
 
         work = self._describe_work()
-        saved = files.read_json(self._spark, f"{folder}/{CHECKPOINT_FILE}")
+        saved = files.read_json(self._spark, self._checkpoint)
         if saved and saved["work"] != work:
             log.warning("ignoring the checkpoint in %s, which was made for other work", folder)
             saved = None
@@ -62,12 +64,17 @@ class BatchRun:
         return self._state["finishedBatches"]
 
     def advance(
-        self, responses: DataFrame, up_to: int | None = None, batches_per_step: int = 400_000
+        self, responses: DataFrame, up_to: int | None = None, batches_per_step: int | None = None
     ) -> None:
         """Do the unfinished batches through number `up_to`, by default all.
 
         The batches of a step are handled in parallel, and recorded once their outcomes are stored.
+        By default a step is a tenth of all batches.
         """
+        if batches_per_step is None:
+            batches_per_step = max(-(-self.batch_count // _DEFAULT_STEPS), 1)
+        if batches_per_step < 1:
+            raise InvalidRequest("a step must hold at least one batch")
         last = self.batch_count if up_to is None else min(up_to, self.batch_count)
         plan = self._read(_PLAN_SCHEMA, [self._state["batches"]])
         self._save()
@@ -80,7 +87,10 @@ class BatchRun:
             self._save()
 
     def finish(self) -> Delivery:
-        """Write the report of a completed resolve, drop its checkpoint, and return the outcomes."""
+        """Write the report of a completed resolve, drop its checkpoint, and return the outcomes.
+
+        A checkpoint file that another process created is emptied rather than deleted.
+        """
         if self.finished_batches < self.batch_count:
             raise InvalidRequest(f"only {self.finished_batches} of {self.batch_count} batches done")
         outcomes = self._read(_OUTCOME_SCHEMA, self._state["outcomes"])
@@ -88,7 +98,8 @@ class BatchRun:
         rows = self._matched.join(outcomes, "alert_id").select(*cells, "outcome")
         report_folder = run_folder(self._spark, "bulk_resolve", self._folder)
         write_resolve_report(rows, self._request, report_folder, dry_run=False)
-        files.write_json(self._spark, f"{self._folder}/{CHECKPOINT_FILE}", {})
+        files.write_json(self._spark, self._checkpoint, {})
+        files.remove_own(self._spark, {self._checkpoint})
         return Delivery(outcomes, report_folder)
 
     def _describe_work(self) -> dict:
@@ -114,4 +125,7 @@ class BatchRun:
         return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{n}" for n in names))
 
     def _save(self) -> None:
-        files.write_json(self._spark, f"{self._folder}/{CHECKPOINT_FILE}", self._state)
+        is_new = not files.exists(self._spark, self._checkpoint)
+        files.write_json(self._spark, self._checkpoint, self._state)
+        if is_new:
+            files.note_own([self._checkpoint])
