@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import at, read_csv_folder, read_json, table, tuples, write_tables
 from watchfloor.errors import InvalidRequest
-from watchfloor.plans.alerts import batches, saved_requests
+from watchfloor.plans.alerts import batches, clause_files
 from watchfloor.plans.alerts.batches import CHECKPOINT_FILE, BatchRun
 from watchfloor.plans.alerts.clauses import (
     equality_clause,
@@ -17,7 +17,11 @@ from watchfloor.plans.alerts.clauses import (
     parse_shorthand,
 )
 from watchfloor.plans.alerts.fields import parse_field_list
-from watchfloor.plans.alerts.queries import alerts_raw_operator_filter
+from watchfloor.plans.alerts.queries import (
+    alerts_raw_operator_filter,
+    alerts_resolve_replay,
+    alerts_saved_filters,
+)
 from watchfloor.plans.alerts.request import ResolveRequest
 from watchfloor.plans.alerts.resolve import bulk_resolve, merge_resolve
 from watchfloor.sources.keyed_table import KeyedTable
@@ -31,8 +35,8 @@ IS_LOW = equality_clause("severity", "Low")
 VARIED_ALERTS = [
     {"alert_name": "Burst of Logons", "severity": "High", "detected_at": at()},
     {"alert_name": "Odd ticket", "severity": "Low", "detected_at": at(hours=1)},
-    {"severity": "Critical", "analyst_verdict": "FALSE_POSITIVE"},
-    {"alert_name": "", "analyst_verdict": "TRUE_POSITIVE_CONTAINED"},
+    {"severity": "Critical", "analyst_verdict": "FALSE_POSITIVE", "asset": {"endpoint_name": "desk"}},
+    {"alert_name": "", "analyst_verdict": "TRUE_POSITIVE_CONTAINED", "notes": ["seen", "5% done"]},
 ]
 
 
@@ -89,11 +93,14 @@ def test_field_lists_always_have_the_id():
     [
         ({"fieldId": "severity", "stringIn": {"values": ["Low", "High"]}}, [1, 2]),
         ({"fieldId": "severity", "stringIn": {"values": []}}, []),
-        ({"fieldId": "name", "match": {"values": ["LOGON", "nothing"]}}, [1]),
+        ({"fieldId": "name", "match": {"value": "LOGON"}}, [1]),
         ({"fieldId": "name", "stringEndsWith": {"value": "ticket"}, "isNegated": True}, [1, 3, 4]),
-        ({"fieldId": "detectedAt", "dateTimeRange": {"start": 0, "end": "2026-03-02T01:00"}}, [1]),
+        ({"fieldId": "detectedAt", "dateTimeRange": {"start": 0, "end": 1772413200000}}, [1]),
+        ({"fieldId": "detectedAt", "dateTimeRange": {"end": 10**30}}, [1, 2]),
         ({"or": [equality_clause("name", ""), {"and": [IS_LOW]}]}, [2, 4]),
-        ({"or": [IS_LOW], "isNegated": True}, [1, 3, 4]),
+        ({**IS_LOW, "isNegated": False}, [2]),
+        (equality_clause("asset.endpoint_name", "desk"), [3]),
+        ({"fieldId": "notes", "stringStartsWith": {"value": "5%"}}, [4]),
     ],
 )
 def test_clause_operators(spark, clause, matched):
@@ -113,6 +120,10 @@ def test_clause_operators(spark, clause, matched):
         '[{"fieldId": "detectedAt", "dateTimeRange": {"from": 1}}]',
         '[{"or": {}}]',
         '[{"and": []}]',
+        '[{"fieldId": "name", "stringIn": {"value": "x"}}]',
+        '[{"fieldId": "detectedAt", "dateTimeRange": {"start": true}}]',
+        *(json.dumps([{**IS_LOW, "isNegated": flag}]) for flag in ("true", 1, None)),
+        json.dumps([{"or": [IS_LOW], "isNegated": True}]),
     ],
 )
 def test_unusable_clause_files_are_refused(spark, text):
@@ -121,7 +132,7 @@ def test_unusable_clause_files_are_refused(spark, text):
 
 
 def test_saved_clause_files_run_together_and_a_bad_one_stops_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved_requests, "_CLAUSE_FILES_PER_PASS", 1)
+    monkeypatch.setattr(clause_files, "FILES_PER_PASS", 1)
     not_low = [{**IS_LOW, "isNegated": True}]
     nested = [{"or": [{"fieldId": "name", "match": {"value": "odd"}}, equality_clause("id", GOOD)]}]
     requests = [
@@ -134,13 +145,57 @@ def test_saved_clause_files_run_together_and_a_bad_one_stops_nothing(spark, tmp_
     ]
     data_dir = write_tables(tmp_path, alerts=VARIED_ALERTS, resolve_requests=requests)
     rows = alerts_raw_operator_filter(spark, data_dir)
-    assert tuples(rows, "request_id", "alert_id", "needs_review") == [
-        (1, IDS[0], True),
-        (1, IDS[2], False),
-        (1, IDS[3], True),
-        (2, IDS[0], True),
-        (2, IDS[1], False),
+    assert tuples(rows, "request_id", "alert_id", "needs_review", "problem") == [
+        (1, IDS[0], True, None),
+        (1, IDS[2], False, None),
+        (1, IDS[3], True, None),
+        (2, IDS[0], True, None),
+        (2, IDS[1], False, None),
+        (4, None, False, "no-action"),
+        (5, None, False, "bad-filter"),
+        (6, None, False, "no-filter"),
+    ]
+
+
+def test_saved_filters_select_alerts_or_say_why_they_are_refused(spark, tmp_path):
+    usual = {"scope_type": "ACCOUNT", "scope_ids": ["account"], "match_all": False}
+    requests = [
+        {"filter_json": json.dumps([IS_LOW])},
+        {"filter_json": json.dumps([{"or": [{**IS_LOW, "isNegated": "true"}]}])},
+        {"filter_json": "[]"},
+        {"filter_json": "[]", "match_all": True},
+        {"filter_json": json.dumps([IS_LOW]), "scope_ids": []},
+    ]
+    requests = [{**usual, "request_id": n, **row} for n, row in enumerate(requests, start=1)]
+    data_dir = write_tables(tmp_path, alerts=VARIED_ALERTS[:2], filter_requests=requests)
+    assert tuples(alerts_saved_filters(spark, data_dir)) == [
+        (1, IDS[1], None, None),
+        (2, None, "bad-filter", "isNegated must be true or false, not 'true'"),
+        (3, None, "no-filter", None),
+        (4, IDS[0], None, None),
+        (4, IDS[1], None, None),
+        (5, None, "bad-scope", None),
+    ]
+
+
+def test_replayed_requests_see_the_changes_of_earlier_ones(shuffling_spark, tmp_path):
+    at_site = {"scope_type": "SITE", "scope_ids": ["site", "site"], "do_resolve": False}
+    requests = [
+        {"request_id": 4, "status_filter": "NEW", "do_resolve": False, "note": "still new"},
+        {"request_id": 1, **at_site, "status_filter": "NEW", "set_status": "IN_PROGRESS"},
+        {"request_id": 2, "status_filter": "IN_PROGRESS", "verdict": "BENIGN", "note": "done"},
+        {"request_id": 3, "match_all": True, "batch_size": 0},
+        {"request_id": 5, **at_site, "filters": ["analystVerdict=BENIGN"], "note": "done"},
+    ]
+    alerts = [{"site_id": "site", "notes": ["old"]}, {}, {"alert_status": None}, {"account_id": None}]
+    data_dir = write_tables(tmp_path / "data", alerts=alerts, resolve_requests=requests)
+    assert tuples(alerts_resolve_replay(shuffling_spark, data_dir, str(tmp_path / "out"))) == [
+        (IDS[0], "RESOLVED", "BENIGN", 3, "done", 3),
+        (IDS[1], "NEW", None, 1, "still new", 1),
+        (IDS[2], None, None, 0, None, 0),
+        (IDS[3], "NEW", None, 0, None, 0),
     ]
+    assert read_csv_folder(tmp_path / "out")[1] == [("3", "bad-batch")]
 
 
 def test_a_dry_run_overrides_apply(alerts, responses, tmp_path):

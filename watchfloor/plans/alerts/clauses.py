@@ -2,9 +2,11 @@
 
     [{"fieldId": "status", "stringEqual": {"value": "NEW"}},
      {"or": [{"fieldId": "severity", "stringIn": {"values": ["Low", "Info"]}},
-             {"fieldId": "name", "match": {"values": ["logon"]}, "isNegated": true}]}]
+             {"fieldId": "name", "match": {"value": "logon"}, "isNegated": true}]}]
 
-A null field satisfies no operator, and therefore every negated one.
+A null field satisfies no operator, and therefore every negated one. `notes` satisfies an operator
+if any note does. `match` ignores case, and a `dateTimeRange` includes its start but not its end.
+Since a bulk action has no undo, anything unexpected in a clause is refused rather than ignored.
 """
 
 import json
@@ -17,17 +19,30 @@ from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
 from watchfloor.plans.alerts.fields import FIELD_COLUMNS, TEXT_FIELD_COLUMNS
-from watchfloor.windows import parse_bound
+from watchfloor.windows import ALL_TIME
 
 Clause = Mapping[str, object]
 
-# Each takes one `value` or a list of `values`, and holds if the test does for any of them.
-TEXT_OPERATORS: dict[str, Callable[[Column, list[str]], Column]] = {
-    "stringEqual": lambda text, values: text.isin(values),
+# The column of each field that the text operators apply to.
+FILTER_COLUMNS = TEXT_FIELD_COLUMNS | {
+    name: name
+    for name in (
+        "account_id",
+        "site_id",
+        "group_id",
+        "asset.agent_uuid",
+        "asset.endpoint_name",
+        "notes",
+    )
+}
+
+# `stringIn` takes a list of `values`, the others one `value`.
+TEXT_OPERATORS: dict[str, Callable[..., Column]] = {
+    "stringEqual": lambda text, value: text == value,
     "stringIn": lambda text, values: text.isin(values),
-    "stringStartsWith": lambda text, values: _any([text.startswith(value) for value in values]),
-    "stringEndsWith": lambda text, values: _any([text.endswith(value) for value in values]),
-    "match": lambda text, values: _any([F.lower(text).contains(value.lower()) for value in values]),
+    "stringStartsWith": lambda text, value: text.startswith(value),
+    "stringEndsWith": lambda text, value: text.endswith(value),
+    "match": lambda text, value: F.lower(text).contains(F.lower(F.lit(value))),
 }
 
 
@@ -48,7 +63,7 @@ def parse_clause_file(text: str) -> list[Clause]:
     """The clauses in the JSON text of a clause file."""
     try:
         clauses = json.loads(text)
-    except ValueError as error:
+    except (ValueError, RecursionError) as error:
         raise InvalidRequest(f"the clause file is not JSON: {error}") from error
     if not isinstance(clauses, list):
         raise InvalidRequest("a clause file must hold a JSON array of clauses")
@@ -60,45 +75,54 @@ def filter_condition(clauses: Sequence[Clause]) -> Column:
     return reduce(operator.and_, map(_clause_condition, clauses), F.lit(True))
 
 
-def _any(conditions: Sequence[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def _clause_condition(clause: Clause) -> Column:
-    names = set(clause) - {"fieldId", "isNegated"} if isinstance(clause, Mapping) else set()
-    if len(names) != 1:
-        raise InvalidRequest(f"a clause needs exactly one operator or group: {clause!r}")
-    name = names.pop()
-    match name, clause.get("fieldId"), clause[name]:
-        case "and", None, [_, *_] as members:
-            condition = filter_condition(members)
-        case "or", None, [_, *_] as members:
-            condition = _any([_clause_condition(member) for member in members])
-        case "dateTimeRange", "detectedAt", dict(bounds):
-            condition = _in_time_range(F.col(FIELD_COLUMNS["detectedAt"]), bounds)
-        case _, str(field), dict(operand) if name in TEXT_OPERATORS and field in TEXT_FIELD_COLUMNS:
-            condition = TEXT_OPERATORS[name](F.col(TEXT_FIELD_COLUMNS[field]), _texts(operand))
-        case _:
-            raise InvalidRequest(
-                f"cannot apply {clause!r}: the fields {', '.join(TEXT_FIELD_COLUMNS)} take "
-                f"{', '.join(TEXT_OPERATORS)}; detectedAt takes dateTimeRange; and a group "
-                "needs at least one clause"
-            )
-    return ~condition.eqNullSafe(True) if clause.get("isNegated") is True else condition
-
-
-def _texts(operand: dict) -> list[str]:
-    values = operand.get("values", [operand.get("value")])
-    if not (isinstance(values, list) and all(isinstance(value, str) for value in values)):
-        raise InvalidRequest(f"expected a text `value` or a list of `values`, not {operand!r}")
-    return values
-
-
-def _in_time_range(timestamp: Column, bounds: dict) -> Column:
-    """`start` is included and `end` isn't; each is epoch milliseconds or ISO 8601 text."""
+    match clause:
+        case {"and": [_, *_] as members, **others} if not others:
+            return filter_condition(members)
+        case {"or": [_, *_] as members, **others} if not others:
+            return reduce(operator.or_, map(_clause_condition, members))
+        case {"fieldId": str(field), **others}:
+            negated = others.pop("isNegated", False)
+            if not isinstance(negated, bool):
+                raise InvalidRequest(f"isNegated must be true or false, not {negated!r}")
+            if len(others) != 1:
+                raise InvalidRequest(f"the clause on {field} needs exactly one operator")
+            condition = _field_condition(field, *others.popitem())
+            return ~condition.eqNullSafe(True) if negated else condition
+    raise InvalidRequest(f"neither a clause nor a group of one or more clauses: {clause!r:.200}")
+
+
+def _field_condition(field: str, name: str, operand: object) -> Column:
+    if (field, name) == ("detectedAt", "dateTimeRange"):
+        return _in_time_range(F.col(FIELD_COLUMNS[field]), operand)
+    if field not in FILTER_COLUMNS or name not in TEXT_OPERATORS:
+        raise InvalidRequest(
+            f"cannot apply {name} to {field}: the fields {', '.join(FILTER_COLUMNS)} take "
+            f"{', '.join(TEXT_OPERATORS)}, and detectedAt takes dateTimeRange"
+        )
+    test, wanted = TEXT_OPERATORS[name], _wanted_text(name, operand)
+    if field == "notes":
+        return F.exists(field, lambda note: test(note, wanted))
+    return test(F.col(FILTER_COLUMNS[field]), wanted)
+
+
+def _wanted_text(name: str, operand: object) -> str | list[str]:
+    match name == "stringIn", operand:
+        case True, {"values": list(values), **others} if not others:
+            if all(isinstance(value, str) for value in values):
+                return values
+        case False, {"value": str(value), **others} if not others:
+            return value
+    raise InvalidRequest(f"{name} can't take {operand!r:.200}")
+
+
+def _in_time_range(timestamp: Column, bounds: object) -> Column:
     tests = {"start": operator.ge, "end": operator.lt}
-    if not bounds or not all(key in tests and type(at) in (int, str) for key, at in bounds.items()):
-        raise InvalidRequest(f"a dateTimeRange takes a start, an end or both, not {bounds!r}")
-    limits = {key: parse_bound(at) if isinstance(at, str) else at for key, at in bounds.items()}
-    checks = (tests[key](timestamp, F.timestamp_millis(F.lit(ms))) for key, ms in limits.items())
-    return reduce(operator.and_, checks)
+    given = bounds.items() if isinstance(bounds, dict) else ()
+    if not given or not all(key in tests and type(ms) is int for key, ms in given):
+        raise InvalidRequest(f"dateTimeRange takes a start or end in epoch ms, not {bounds!r:.200}")
+
+    def instant(epoch_ms: int) -> Column:
+        return F.timestamp_millis(F.lit(min(max(epoch_ms, ALL_TIME.start_ms), ALL_TIME.end_ms + 1)))
+
+    return reduce(operator.and_, (tests[key](timestamp, instant(ms)) for key, ms in given))

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.arrays import item_count
+from watchfloor.functions.text import present
 from watchfloor.plans.alerts import answers, saved_requests
 from watchfloor.plans.alerts.batches import BatchRun
+from watchfloor.plans.alerts.clause_files import match_clause_files
 from watchfloor.plans.alerts.clauses import equality_clause, filter_condition
 from watchfloor.plans.alerts.context import container_context
 from watchfloor.plans.alerts.fields import parse_field_list
 from watchfloor.plans.alerts.floods import find_floods
-from watchfloor.plans.alerts.request import RESOLVED, ResolveRequest
+from watchfloor.plans.alerts.replay import replay_resolves
+from watchfloor.plans.alerts.request import RESOLVED, ResolveRequest, dry_run_outcome
 from watchfloor.plans.alerts.resolve import bulk_resolve, merge_resolve, write_refused_batches
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.scratch import run_folder
@@ -84,14 +87,15 @@ def alerts_resolve_merge(
     changed = merge_resolve(table, CLOSE_IDENTITY_FLOOD, responses, scopes)
     flags = changed.select("alert_id", F.lit(True).alias("changed"))
     marked = table.read().join(flags, "alert_id", "left").fillna(False, ["changed"])
-    return marked.select(
-        "alert_id",
-        "alert_status",
-        "analyst_verdict",
-        item_count("notes").alias("note_count"),
-        F.try_element_at("notes", F.lit(-1)).alias("last_note"),
-        "changed",
-    )
+    return _alert_states(marked, "changed")
+
+
+def alerts_resolve_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the saved bulk resolves in order, each seeing the earlier ones, and store the alerts."""
+    requests, alerts = load_tables(spark, data_dir, "resolve_requests", "alerts")
+    return _alert_states(replay_resolves(requests, alerts, out_dir).rows, "request_count")
 
 
 def alerts_resolve_resume(
@@ -141,11 +145,29 @@ def resolve_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_raw_operator_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry-run the saved clause files, with any operators, and flag the matches to be reviewed."""
+    """Dry-run the bulk resolves with a clause file: matches to be reviewed, and refusals."""
     requests, alerts = load_tables(spark, data_dir, "resolve_requests", "alerts")
-    needs_review = filter_condition(NEEDS_REVIEW).eqNullSafe(True).alias("needs_review")
-    matches = saved_requests.match_clause_files(requests, alerts)
-    return matches.select("request_id", "alert_id", "outcome", needs_review)
+    with_file = requests.where(present("filter_json"))
+    checked = saved_requests.check_requests(with_file, any_operator=True)
+    selections = checked.select(
+        *("request_id", "scope_type", "scope_ids", "filter_json", "match_all", "problem"),
+        dry_run_outcome(saved_requests.new_status()),
+    )
+    return match_clause_files(selections, alerts).select(
+        "request_id",
+        "alert_id",
+        F.when(F.col("problem").isNull(), F.col("outcome")).otherwise("refused").alias("outcome"),
+        filter_condition(NEEDS_REVIEW).eqNullSafe(True).alias("needs_review"),
+        "problem",
+        "detail",
+    )
+
+
+def alerts_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that each saved filter selects, or the reason why the filter is refused."""
+    requests, alerts = load_tables(spark, data_dir, "filter_requests", "alerts")
+    rows = match_clause_files(requests.withColumn("problem", F.lit(None).cast("string")), alerts)
+    return rows.select("request_id", "alert_id", "problem", "detail")
 
 
 def alert_action_results(
@@ -184,3 +206,14 @@ def alert_container_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resolve_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return load_tables(spark, data_dir, "alerts", "scopes", "action_responses")
+
+
+def _alert_states(alerts: DataFrame, extra: str) -> DataFrame:
+    return alerts.select(
+        "alert_id",
+        "alert_status",
+        "analyst_verdict",
+        item_count("notes").alias("note_count"),
+        F.try_element_at("notes", F.lit(-1)).alias("last_note"),
+        extra,
+    )

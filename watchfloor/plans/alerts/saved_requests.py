@@ -1,9 +1,5 @@
 """Validate and dry-run all saved bulk-resolve requests together, in one pass over the alerts."""
 
-import logging
-from collections.abc import Iterator, Sequence
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +18,6 @@ from watchfloor.functions.text import (
 )
 from watchfloor.operators.columns import stacked, with_costly_column
 from watchfloor.operators.joins import lookup_side, spread_join
-from watchfloor.plans.alerts.clauses import filter_condition, parse_clause_file
 from watchfloor.plans.alerts.fields import (
     DEFAULT_FIELDS,
     FIELD_NAMES,
@@ -38,10 +33,7 @@ from watchfloor.plans.alerts.request import (
 from watchfloor.sources.reports import Delivery, write_csv
 from watchfloor.sources.scratch import materialize, run_folder
 
-log = logging.getLogger(__name__)
-
 _EQUALITY_CLAUSE_SHAPE = "OBJECT<fieldId: STRING, stringEqual: OBJECT<value: STRING>>"
-_CLAUSE_FILES_PER_PASS = 200
 _INTENT = ["request_id", "outcome", "new_status", "new_verdict"]
 
 
@@ -64,17 +56,16 @@ def check_requests(requests: DataFrame, any_operator: bool = False) -> DataFrame
 
     shorthand = present("product_filter") | present("status_filter") | has_items("filters")
     other_status = F.col("do_resolve") & (or_null("set_status") != RESOLVED)
-    known_scope = F.col("scope_type").isin(*SCOPE_ID_COLUMNS) & has_items("scope_ids")
     usable_filter = F.forall("clauses", well_formed) | (from_file & F.lit(any_operator))
     problem = first_label(
         {
-            "bad-scope": ~known_scope.eqNullSafe(True),
+            "bad-scope": ~has_known_scope(),
             "bad-batch": F.col("batch_size") < 1,
             "conflict": (from_file & shorthand) | other_status,
             "bad-filter": ~usable_filter.eqNullSafe(True),
             "bad-enum": not_an_enum("set_status") | not_an_enum("verdict"),
             "no-filter": ~has_items("clauses") & ~F.col("match_all"),
-            "no-action": _new_status().isNull() & ~present("verdict") & ~present("note"),
+            "no-action": new_status().isNull() & ~present("verdict") & ~present("note"),
         }
     )
     return parsed.withColumn("problem", problem)
@@ -86,31 +77,59 @@ def match_requests(checked: DataFrame, alerts: DataFrame) -> DataFrame:
     The clauses stay data: a request becomes one wanted value per field, is joined to the alerts
     by scope, and is compared there.
     """
-    valid, wanted, agrees = checked.where(F.col("problem").isNull()), [], F.lit(True)
+    paired = join_by_scope(alerts, intents(checked))
+    return paired.where(satisfies(F.col("wanted"))).select(*_INTENT, *alerts.columns)
+
+
+def intents(checked: DataFrame) -> DataFrame:
+    """The valid requests that can match, each with its scope, actions and `wanted` field values."""
+    valid, wanted = checked.where(F.col("problem").isNull()), []
     for field, name in TEXT_FIELD_COLUMNS.items():
         values = _wanted_values(field)
         valid = valid.where(F.size(values) <= 1)
-        wanted.append(F.get(values, 0).alias(f"wanted_{name}"))
-        agrees &= F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name))
-    matches = _join_by_scope(alerts, valid, wanted).where(agrees)
-    return matches.select(*_INTENT, *alerts.columns)
+        wanted.append(F.get(values, 0).alias(name))
+    return valid.select(
+        "request_id",
+        "scope_type",
+        "scope_ids",
+        dry_run_outcome(new_status()),
+        new_status().alias("new_status"),
+        or_null("verdict").alias("new_verdict"),
+        or_null("note").alias("new_note"),
+        F.struct(*wanted).alias("wanted"),
+    )
 
 
-def match_clause_files(requests: DataFrame, alerts: DataFrame) -> DataFrame:
-    """`match_requests` for the requests with a clause file, whatever its operators and groups.
+def satisfies(wanted: Column, **changed: Column) -> Column:
+    """Whether an alert, with some columns `changed`, has every wanted value that isn't null."""
+    agrees = F.lit(True)
+    for name in TEXT_FIELD_COLUMNS.values():
+        agrees &= wanted[name].isNull() | (wanted[name] == changed.get(name, F.col(name)))
+    return agrees
 
-    Each distinct file becomes a Spark condition. One that can't be applied is logged, and matches
-    nothing. The alerts are read once for every `_CLAUSE_FILES_PER_PASS` distinct files.
-    """
-    checked = check_requests(requests.where(present("filter_json")), any_operator=True)
-    valid = materialize(checked.where(F.col("problem").isNull()))
-    file_key = F.sha2("filter_json", 256).alias("file_key")
-    in_scope = _join_by_scope(alerts, valid, [file_key])
-    conditions = _file_conditions(valid.select(file_key, "filter_json").distinct())
-    matches = in_scope.limit(0)
-    for one_pass in batched(conditions, _CLAUSE_FILES_PER_PASS):
-        matches = matches.union(in_scope.where(F.coalesce(*one_pass)))
-    return matches.select(*_INTENT, *alerts.columns)
+
+def has_known_scope() -> Column:
+    """Whether a saved request names a known scope type and at least one id."""
+    return (F.col("scope_type").isin(*SCOPE_ID_COLUMNS) & has_items("scope_ids")).eqNullSafe(True)
+
+
+def new_status() -> Column:
+    """The status that a saved request sets; null if none."""
+    return F.when(F.col("do_resolve"), RESOLVED).otherwise(or_null("set_status"))
+
+
+def per_scope(requests: DataFrame) -> DataFrame:
+    """Each request once for every distinct `scope_id` that it names."""
+    return requests.withColumn("scope_id", F.explode(F.array_distinct("scope_ids"))).drop("scope_ids")
+
+
+def join_by_scope(alerts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pair each alert, once, with the requests that name its account, site or group."""
+    levels = [
+        {"scope_type": kind, "scope_id": F.col(name)} for kind, name in SCOPE_ID_COLUMNS.items()
+    ]
+    placed = alerts.select("*", stacked(levels))
+    return spread_join(placed, lookup_side(per_scope(requests)), ["scope_type", "scope_id"])
 
 
 def audit_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -187,34 +206,3 @@ def _file_clauses() -> Column:
 
 def _wanted_values(field: str) -> Column:
     return F.array_distinct(F.filter("clauses", lambda clause: clause["field"] == field)["value"])
-
-
-def _new_status() -> Column:
-    return F.when(F.col("do_resolve"), RESOLVED).otherwise(or_null("set_status"))
-
-
-def _join_by_scope(alerts: DataFrame, requests: DataFrame, extra: Sequence[Column]) -> DataFrame:
-    """Pair each alert, once, with the requests that name its account, site or group."""
-    targets = requests.select(
-        "request_id",
-        dry_run_outcome(_new_status()),
-        _new_status().alias("new_status"),
-        or_null("verdict").alias("new_verdict"),
-        *extra,
-        "scope_type",
-        F.explode(F.array_distinct("scope_ids")).alias("scope_id"),
-    )
-    levels = [
-        {"scope_type": kind, "scope_id": F.col(name)} for kind, name in SCOPE_ID_COLUMNS.items()
-    ]
-    placed = alerts.select("*", stacked(levels))
-    return spread_join(placed, lookup_side(targets), ["scope_type", "scope_id"])
-
-
-def _file_conditions(clause_files: DataFrame) -> Iterator[Column]:
-    """For each usable file, its condition on the rows with its `file_key`; null on other rows."""
-    for key, text in clause_files.toLocalIterator():
-        try:
-            yield F.when(F.col("file_key") == key, filter_condition(parse_clause_file(text)))
-        except InvalidRequest as error:
-            log.warning("skipping the requests with an unusable clause file: %s", error)

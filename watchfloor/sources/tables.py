@@ -27,6 +27,9 @@ SCHEMAS = {
         request_id bigint, scope_type string, scope_ids array<string>, product_filter string,
         status_filter string, filters array<string>, filter_json string, match_all boolean,
         do_resolve boolean, set_status string, verdict string, note string, batch_size int""",
+    "filter_requests": """
+        request_id bigint, scope_type string, scope_ids array<string>, filter_json string,
+        match_all boolean""",
     "action_responses": """
         response_id bigint, run_id bigint, batch_no int, received_at timestamp,
         alert_ids array<string>, result_type string,
