@@ -1,8 +1,20 @@
 """Landed responses: what is written, quarantined and upserted. All bodies are made up."""
 
 import json
-
-from tests.support import SHA1_A, at, bag, read_csv_folder, read_json_lines, table, tuples
+import re
+
+import pytest
+
+from tests.support import (
+    SHA1_A,
+    at,
+    bag,
+    plan_of,
+    read_csv_folder,
+    read_json_lines,
+    table,
+    tuples,
+)
 from watchfloor.plans.blocklist.entries import stored_blocklist
 from watchfloor.plans.responses.alert_pages import report_alert_pages, upsert_alert_pages
 from watchfloor.plans.responses.chains import chain_states
@@ -124,3 +136,11 @@ def test_blocklist_upserts_replace_whole_entries_and_can_be_repeated(spark, tmp_
     assert bag(stored.read()) == once
     assert tuples(stored.read(), "sha1_value", "created_at", "user_name") == [(SHA1_A, at(), None)]
     assert spark.read.parquet(f"{folder}/quarantine/incomplete_items").count() == 1
+
+
+@pytest.mark.parametrize("report", [report_from_pages, report_from_tables, report_alert_pages])
+def test_reports_come_straight_from_the_staged_pages_without_a_shuffle(spark, report):
+    landed = [COUNTS, alert_page([{"id": "a"}]), tabular("detail", ["agent.uuid"], [["a"]])]
+    plan = plan_of(report(table(spark, "api_responses", landed)).rows)
+    assert re.search(r"FileScan parquet \[[^]]*doc#", plan)
+    assert "Exchange hashpartitioning" not in plan

@@ -8,14 +8,14 @@ from watchfloor.functions.json_text import json_type
 from watchfloor.functions.text import or_blank, present
 from watchfloor.functions.times import parse_instant
 from watchfloor.operators.columns import with_costly_column
-from watchfloor.operators.joins import probe_join
+from watchfloor.operators.joins import lookup_side, probe_join
 from watchfloor.operators.ranking import latest_per_key, total_before
 from watchfloor.plans.alerts.fields import FIELD_COLUMNS
 from watchfloor.plans.responses import gate
 from watchfloor.session import run_together
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import Delivery, write_csv
-from watchfloor.sources.scratch import materialize, run_folder
+from watchfloor.sources.scratch import run_folder
 
 _REPORT_COLUMNS = {**FIELD_COLUMNS, "detectedAt": "detected_at_text"}
 _UPDATED_COLUMNS = {field: name for field, name in FIELD_COLUMNS.items() if field != "id"}
@@ -27,19 +27,23 @@ def report_alert_pages(responses: DataFrame, out_dir: str | None = None) -> Deli
     folder = run_folder(spark, "alert_pages", out_dir)
     judged = gate.stage_responses(responses, "alerts")
     filled = F.filter(_nodes(), lambda node: F.size(node) > 0)
-    pages = gate.current_pages(judged).select("fetch_id", "page_no", filled.alias("nodes"))
+    pages = judged.where(gate.is_good()).withColumn("nodes", filled)
+    # Only ids and counts are shuffled to choose the attempts and to number the alerts.
+    sizes = pages.select("fetch_id", "page_no", "response_id", item_count("nodes").alias("size"))
+    current = latest_per_key(sizes, ["fetch_id", "page_no"], ["response_id"])
+    offsets = total_before(current, ["fetch_id"], "page_no", F.col("size"), "before")
     cells = (or_blank(F.col("node")[field]).alias(name) for field, name in _REPORT_COLUMNS.items())
-    alerts = (
-        total_before(pages, ["fetch_id"], "page_no", item_count("nodes"), "before", block_size=500)
+    rows = (
+        pages.join(lookup_side(offsets.select("response_id", "before")), "response_id")
         .select("fetch_id", "before", F.posexplode("nodes").alias("place", "node"))
         .select("fetch_id", (F.col("before") + F.col("place") + 1).alias("alert_no"), *cells)
     )
-    rows, _ = run_together(
+    header = {name: field for field, name in _REPORT_COLUMNS.items()}
+    run_together(
         spark,
-        lambda: materialize(alerts),
+        lambda: write_csv(rows, f"{folder}/report", header),
         lambda: gate.quarantine(gate.rejected(judged), folder, "responses"),
     )
-    write_csv(rows, f"{folder}/report", {name: field for field, name in _REPORT_COLUMNS.items()})
     return Delivery(rows, folder)
 
 
@@ -66,12 +70,7 @@ def upsert_alert_pages(
     spark = responses.sparkSession
     folder = run_folder(spark, "alert_upsert", out_dir)
     judged = gate.stage_responses(responses, "alerts")
-    nodes = (
-        judged.where(gate.is_good())
-        .select("received_at", "response_id", F.posexplode(_nodes()).alias("place", "node"))
-        .where(F.col("node").isNotNull())
-        .withColumn("alert_id", F.col("node")["id"])
-    )
+    nodes = good_nodes(judged)
     identified = nodes.where(present("alert_id"))
     latest = latest_per_key(identified, ["alert_id"], ["received_at", "response_id", "place"])
     changed, *_ = run_together(
@@ -83,6 +82,16 @@ def upsert_alert_pages(
     return Delivery(changed, folder)
 
 
+def good_nodes(judged: DataFrame) -> DataFrame:
+    """Each `node` of the good pages with its `alert_id`, its `place` and its page's id and time."""
+    return (
+        judged.where(gate.is_good())
+        .select("received_at", "response_id", F.posexplode(_nodes()).alias("place", "node"))
+        .where(F.col("node").isNotNull())
+        .withColumn("alert_id", F.col("node")["id"])
+    )
+
+
 def _nodes() -> Column:
     return F.col("doc.data.alerts.edges.node")
 

@@ -3,48 +3,67 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.text import first_label, or_blank, or_zero
+from watchfloor.functions.text import first_label, or_blank, or_zero, present
 from watchfloor.operators.columns import stacked
+from watchfloor.operators.joins import spread_join
 from watchfloor.plans.responses.apis import PAGED_KINDS
 from watchfloor.plans.responses.gate import is_good, outline_responses
+from watchfloor.sources.scratch import materialize
 
 _FETCH = ["fetch_id", "api_kind"]
 
 
 def chain_states(responses: DataFrame) -> DataFrame:
     """Per fetch: 'missing-page', 'cursor-mismatch', 'unfinished' or 'complete'."""
-    good_pages = F.count("page")
-    number = F.when(F.col("page").isNotNull(), F.col("page_no"))
-    state = {
-        "missing-page": (good_pages == 0) | (F.min(number) != 1) | (F.max(number) != good_pages),
-        "cursor-mismatch": F.bool_or(_has_wrong_cursor()),
-        "unfinished": F.max_by("page.has_more", number),
-    }
     per_fetch = _linked_pages(responses).groupBy(*_FETCH)
-    return per_fetch.agg(
-        good_pages.alias("good_pages"), first_label(state, "complete").alias("chain_state")
-    )
+    return per_fetch.agg(F.count("page").alias("good_pages"), _chain_state().alias("chain_state"))
 
 
 def resume_points(responses: DataFrame) -> DataFrame:
-    """For each read that isn't whole, the first page to ask for again and the cursor to send.
+    """For every read that isn't complete, the page to ask for again, its cursor, and the `reason`.
 
-    That is the first page which is due, being page 1 or announced by its predecessor, but didn't
-    land with the right cursor. `attempts` is how often it has been tried.
+    A chain breaks at the first page that didn't land with the right cursor: it is a
+    'missing-page', a 'cursor-mismatch', or follows an 'unfinished' read. If the page before gave
+    'no-cursor' for it, or ended the read although there are 'stray-pages', the read resumes at the
+    last earlier page that can be asked for. `attempts` is how often that page has been tried.
     """
-    due = (F.col("page_no") == 1) | F.col("previous.has_more")
-    request = F.struct(
-        "page_no", or_blank("previous.next_cursor").alias("request_cursor"), "attempts"
+    pages = materialize(_linked_pages(responses))
+    page, page_no = F.col("page"), F.col("page_no")
+    has_cursor = (page_no == 1) | present("previous.next_cursor")
+    is_due = (page_no == 1) | F.col("previous.has_more")
+    reasons = {"stray-pages": ~is_due, "no-cursor": ~has_cursor, "cursor-mismatch": page.isNotNull()}
+    fault = F.struct(page_no, first_label(reasons, "missing-page").alias("reason"))
+    is_broken = (page_no >= 1) & (page.isNull() | _has_wrong_cursor())
+    breaks = pages.groupBy(*_FETCH).agg(
+        _chain_state().alias("state"), F.min(F.when(is_broken, fault)).alias("fault")
     )
+
+    is_cut_short = (F.col("fault.reason") == "missing-page") & (F.col("state") == "unfinished")
+    reason = F.when(is_cut_short, "unfinished").otherwise(F.col("fault.reason"))
+    in_reach = (page_no < F.col("fault.page_no")) | ((page_no == F.col("fault.page_no")) & is_due)
+    cursor = F.when(page_no > 1, F.col("previous.next_cursor")).otherwise("")
+    request = F.struct(page_no, cursor.alias("request_cursor"), "attempts", reason.alias("reason"))
     return (
-        _linked_pages(responses)
-        .where(due & (F.col("page").isNull() | _has_wrong_cursor()))
+        spread_join(pages, breaks.where(F.col("state") != "complete"), _FETCH)
+        .where(has_cursor & in_reach)
         .groupBy(*_FETCH)
-        .agg(F.min(request).alias("request"))
+        .agg(F.max(request).alias("request"))
         .select(*_FETCH, "request.*")
     )
 
 
+def _chain_state() -> Column:
+    """An aggregate over the linked pages of a fetch."""
+    good_pages = F.count("page")
+    number = F.when(F.col("page").isNotNull(), F.col("page_no"))
+    state = {
+        "missing-page": (good_pages == 0) | (F.min(number) != 1) | (F.max(number) != good_pages),
+        "cursor-mismatch": F.bool_or(_has_wrong_cursor()),
+        "unfinished": F.max_by("page.has_more", number),
+    }
+    return first_label(state, "complete")
+
+
 def _linked_pages(responses: DataFrame) -> DataFrame:
     """Per fetch and page number: its `attempts`, the good `page` if any, and the `previous` one.
 

@@ -1,6 +1,7 @@
 """Rebuild the container reports of earlier runs from their raw responses."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from watchfloor.plans.responses.count_tables import run_counts, table_rows, usab
 from watchfloor.plans.responses.gate import current_pages, quarantine, rejected, stage_responses
 from watchfloor.session import run_together
 from watchfloor.sources.reports import Delivery, write_csv, write_json_lines, write_tallied_csv
-from watchfloor.sources.scratch import materialize, run_folder
+from watchfloor.sources.scratch import run_folder
 from watchfloor.windows import MINUTE_MS
 
 log = logging.getLogger(__name__)
@@ -24,16 +25,14 @@ def report_from_pages(responses: DataFrame, out_dir: str | None = None) -> Deliv
     """The report from paged event responses, which are complete at any density of events."""
     spark = responses.sparkSession
     folder = run_folder(spark, "report_from_pages", out_dir)
-    runs = _Runs(responses, "events")
-    rows, _ = run_together(
-        spark,
-        lambda: materialize(runs.with_counts(_event_rows(current_pages(runs.details)))),
-        lambda: runs.quarantine_unusable(folder),
-    )
+    runs = _Runs(responses, "events", current_pages)
+    events = _event_rows(runs.current)
+    rows = runs.with_counts(events)
     run_together(
         spark,
         lambda: write_csv(rows, f"{folder}/report", SOURCE_NAMES),
-        lambda: _flag_blank_runs(rows, f"{folder}/blank_runs"),
+        lambda: _flag_blank_runs(events, f"{folder}/blank_runs"),
+        lambda: runs.quarantine_unusable(folder),
     )
     return Delivery(rows, folder)
 
@@ -49,14 +48,11 @@ def report_from_tables(
     """
     spark = responses.sparkSession
     folder = run_folder(spark, "report_from_tables", out_dir)
-    runs = _Runs(responses, "detail")
+    runs = _Runs(responses, "detail", lambda staged: usable_tables(staged, "fetch_id"))
     omitted = TableApi.omitted_rows(F.col("doc"))
     divisible = F.col("slice_end_ms") - F.col("slice_start_ms") > min_slice_minutes * MINUTE_MS
-    slices = (
-        usable_tables(runs.details, "fetch_id")
-        .withColumn("truncated", omitted > 0)
-        .where(~(F.col("truncated") & divisible.eqNullSafe(True)))
-    )
+    marked = runs.current.withColumn("truncated", omitted > 0)
+    slices = marked.where(~(F.col("truncated") & divisible.eqNullSafe(True)))
     items = table_rows(slices, DETAIL_FIELDS, ["run_id", "response_id", "truncated"])
     items = items.select("run_id", "response_id", "item_no", "truncated", *DETAIL_COLUMNS)
     totals = slices.groupBy("run_id").agg(
@@ -64,47 +60,56 @@ def report_from_tables(
         F.count_if("truncated").alias("truncated_slices"),
         F.sum(omitted).try_cast("bigint").alias("omitted_rows"),
     )
-    rows, *_ = run_together(
+    rows = runs.with_counts(items)
+    run_together(
         spark,
-        lambda: materialize(runs.with_counts(items)),
+        lambda: write_csv(rows, f"{folder}/report", SOURCE_NAMES),
         lambda: runs.quarantine_unusable(folder),
-        lambda: write_json_lines(runs.of_counted_runs(totals), f"{folder}/run_manifests"),
+        lambda: write_json_lines(totals, f"{folder}/run_manifests"),
     )
-    write_csv(rows, f"{folder}/report", SOURCE_NAMES)
     return Delivery(rows, folder)
 
 
 class _Runs:
-    """The parsed responses of report runs: their details, and the count table of each."""
+    """The responses of report runs, each parsed and stored once, and the count table of each run.
+
+    `current` are the details that `choose` keeps, of the runs with usable counts; without those a
+    run has no report.
+    """
+
+    def __init__(
+        self, responses: DataFrame, detail_kind: str, choose: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        spark = responses.sparkSession
 
-    def __init__(self, responses: DataFrame, detail_kind: str) -> None:
-        def stage_counts() -> tuple[DataFrame, DataFrame, DataFrame]:
-            judged = stage_responses(responses, "counts", cells_as_text=True)
-            usable = usable_tables(judged, "run_id")
-            return judged, lookup_side(usable.select("run_id")), lookup_side(run_counts(usable))
+        def stage_details() -> DataFrame:
+            self._details = stage_responses(responses, detail_kind, cells_as_text=True)
+            return choose(self._details)
 
-        self.details, (self._count_responses, self._counted_runs, self._counts) = run_together(
-            responses.sparkSession,
-            lambda: stage_responses(responses, detail_kind, cells_as_text=True),
-            stage_counts,
-        )
+        def stage_counts() -> None:
+            self._count_responses = stage_responses(responses, "counts", cells_as_text=True)
+            usable = usable_tables(self._count_responses, "run_id")
+            self._counted_runs, self._counts = run_together(
+                spark,
+                lambda: lookup_side(usable.select("run_id")),
+                lambda: lookup_side(run_counts(usable)),
+            )
 
-    def of_counted_runs(self, rows: DataFrame) -> DataFrame:
-        """The rows of runs with usable counts; without them a run has no report."""
-        return spread_join(rows, self._counted_runs, ["run_id"], "left_semi")
+        chosen, _ = run_together(spark, stage_details, stage_counts)
+        self.current = spread_join(chosen, self._counted_runs, ["run_id"], "left_semi")
 
     def with_counts(self, rows: DataFrame) -> DataFrame:
         """Put each row's `event_count`, or '', in front of its detail columns."""
         key = ["run_id", "agent_uuid"]
-        joined = spread_join(self.of_counted_runs(rows), self._counts, key, "left")
+        joined = spread_join(rows, self._counts, key, "left")
         leading = [name for name in rows.columns if name not in DETAIL_COLUMNS]
         return joined.select(*leading, *blanked("event_count"), *DETAIL_COLUMNS)
 
     def quarantine_unusable(self, folder: str) -> None:
         """Set aside the failed responses, and list the runs that have no usable counts."""
-        failed = rejected(self.details).union(rejected(self._count_responses))
+        failed = rejected(self._details).union(rejected(self._count_responses))
         quarantine(failed, folder, "responses")
-        runs = self.details.groupBy("run_id").agg(F.count("*").alias("responses"))
+        runs = self._details.groupBy("run_id").agg(F.count("*").alias("responses"))
         uncounted = runs.join(self._counted_runs, "run_id", "left_anti")
         quarantine(uncounted, folder, "runs_without_counts")
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from watchfloor.functions.arrays import item_count, or_empty
 from watchfloor.functions.json_text import json_type
 from watchfloor.functions.text import or_blank
-from watchfloor.operators.ranking import latest_per_key
 from watchfloor.plans.responses.apis import COUNT_COLUMN, JOIN_KEY, TableApi
-from watchfloor.plans.responses.gate import is_good, parse_responses
+from watchfloor.plans.responses.gate import is_good, last_attempts, parse_responses
 
 
 def total_count_tables(responses: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def succeeded() -> Column:
 
 def usable_tables(judged: DataFrame, key: str) -> DataFrame:
     """The last table of each `key`, unless it lacks a needed column; older ones don't step in."""
-    return latest_per_key(judged.where(succeeded()), [key], ["response_id"]).where(is_good())
+    return last_attempts(judged.where(succeeded()), [key]).where(is_good())
 
 
 def table_rows(tables: DataFrame, cells: dict[str, str], keep: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from watchfloor.functions.arrays import item_count
 from watchfloor.functions.json_text import cells_as_strings, parse_whole
 from watchfloor.functions.text import first_label, or_blank
 from watchfloor.operators.columns import with_costly_column
-from watchfloor.operators.ranking import latest_per_key
+from watchfloor.operators.joins import lookup_side, spread_join
 from watchfloor.plans.responses.apis import APIS, Api
 from watchfloor.sources.reports import Delivery
 from watchfloor.sources.scratch import materialize, run_folder
@@ -67,9 +67,22 @@ def outline_responses(responses: DataFrame, kinds: Sequence[str] = tuple(APIS))
     )
 
 
-def current_pages(judged: DataFrame) -> DataFrame:
+def last_attempts(staged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last of the stored responses with each key.
+
+    The few that were superseded are found from the ids alone and looked up, so the bodies stay
+    where they are.
+    """
+    ids = staged.select(F.struct(*key).alias("subject"), "response_id")
+    attempts = ids.groupBy("subject").agg(F.max("response_id").alias("last"), F.count("*").alias("n"))
+    retried = spread_join(ids, attempts.where(F.col("n") > 1), ["subject"])
+    superseded = retried.where(F.col("response_id") < F.col("last")).select("response_id")
+    return staged.join(lookup_side(superseded), "response_id", "left_anti")
+
+
+def current_pages(staged: DataFrame) -> DataFrame:
     """Of the good attempts at each page of each fetch, the last."""
-    return latest_per_key(judged.where(is_good()), ["fetch_id", "page_no"], ["response_id"])
+    return last_attempts(staged.where(is_good()), ["fetch_id", "page_no"])
 
 
 def rejected(judged: DataFrame) -> DataFrame:

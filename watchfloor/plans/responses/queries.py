@@ -12,6 +12,7 @@ from watchfloor.plans.responses import alert_pages, container_report, health, li
 from watchfloor.plans.responses.chains import chain_states, resume_points
 from watchfloor.plans.responses.count_tables import total_count_tables
 from watchfloor.plans.responses.gate import gate_responses
+from watchfloor.plans.responses.verify import verify_resolves
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.scratch import run_folder
 from watchfloor.sources.tables import load_table
@@ -45,6 +46,12 @@ def report_missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.missing_slices(_responses(spark, data_dir))
 
 
+def alerts_resolve_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each alert with a confirmed status update was resolved on pages read afterwards."""
+    confirmations = load_table(spark, data_dir, "action_responses")
+    return verify_resolves(confirmations, _responses(spark, data_dir))
+
+
 def tabular_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each landed count table."""
     return total_count_tables(_responses(spark, data_dir))

@@ -95,13 +95,48 @@ SELECT fetch_id, api_kind, count(page_no) AS good_pages,
 FROM fetches LEFT JOIN links USING (fetch_id, api_kind) GROUP BY fetch_id, api_kind"""
 
 RESPONSE_RESUME_POINTS = f"""{_CHAINS},
-due AS (
-    SELECT *, 1::BIGINT AS page_no, '' AS request_cursor FROM fetches
-    UNION SELECT fetch_id, api_kind, page_no + 1, next_cursor FROM links WHERE has_more
-    EXCEPT SELECT fetch_id, api_kind, page_no, coalesce(request_cursor, '') FROM pages)
-SELECT due.*, count(response_id) AS attempts
-FROM due LEFT JOIN api_responses USING (fetch_id, api_kind, page_no) GROUP BY 1, 2, 3, 4
-QUALIFY due.page_no = min(due.page_no) OVER (PARTITION BY due.fetch_id, due.api_kind)"""
+offers AS (
+    SELECT *, 1::BIGINT AS page_no, '' AS request_cursor, true AS due FROM fetches
+    UNION ALL
+    SELECT fetch_id, api_kind, page_no + 1, next_cursor, has_more FROM links WHERE page_no >= 1),
+breaks AS (
+    SELECT fetch_id, api_kind, page_no AS break_no,
+        CASE WHEN NOT due THEN 'stray-pages'
+            WHEN page_no > 1 AND offers.request_cursor = '' THEN 'no-cursor'
+            WHEN mismatch THEN 'cursor-mismatch'
+            WHEN chain_state = 'unfinished' THEN 'unfinished' ELSE 'missing-page' END AS reason
+    FROM offers LEFT JOIN links USING (fetch_id, api_kind, page_no)
+        JOIN ({PAGE_CHAIN_COMPLETENESS}) USING (fetch_id, api_kind)
+    WHERE chain_state <> 'complete' AND mismatch IS NOT false
+    QUALIFY page_no = min(page_no) OVER (PARTITION BY fetch_id, api_kind)),
+points AS (
+    SELECT fetch_id, api_kind, page_no, request_cursor, reason
+    FROM offers JOIN breaks USING (fetch_id, api_kind)
+    WHERE (page_no = 1 OR request_cursor <> '') AND (page_no < break_no OR page_no = break_no AND due)
+    QUALIFY page_no = max(page_no) OVER (PARTITION BY fetch_id, api_kind))
+SELECT fetch_id, api_kind, points.page_no, points.request_cursor, count(response_id) AS attempts,
+    reason
+FROM points LEFT JOIN api_responses USING (fetch_id, api_kind, page_no) GROUP BY ALL"""
+
+ALERTS_RESOLVE_VERIFY = f"""{_COMMON},
+confirmed AS (
+    SELECT alert_id, max(received_at) AS confirmed_at
+    FROM (SELECT *, unnest(alert_ids) AS alert_id FROM action_responses)
+    WHERE result_type IS DISTINCT FROM 'TriggerActionsError' AND len([
+        a FOR a IN actions
+        IF a.action_id = 'statusUpdate' AND list_contains(a.success_ids, alert_id)]) > 0
+    GROUP BY alert_id),
+sightings AS (
+    SELECT received_at, response_id, item_no, {_text("item", "node.id")} AS id,
+        {_text("item", "node.status")} AS shown
+    FROM {_items("good", "alerts")})
+SELECT alert_id, confirmed_at,
+    last(shown ORDER BY received_at, response_id, item_no) AS seen_status,
+    max(received_at) AS seen_at,
+    CASE WHEN seen_status IS NULL THEN 'unseen' WHEN seen_status = 'RESOLVED' THEN 'resolved'
+        WHEN bool_or(shown = 'RESOLVED') THEN 'reopened' ELSE 'still-open' END AS verify_state
+FROM confirmed LEFT JOIN sightings ON id = alert_id AND shown <> '' AND received_at > confirmed_at
+GROUP BY alert_id, confirmed_at"""
 
 RESPONSE_RETRY_SUMMARY = f"""{_COMMON}
 SELECT api_kind, results[1] AS first_result, count(*) AS page_count,
