@@ -14,13 +14,16 @@ from tests.support import (
     read_json_lines,
     table,
     tuples,
+    write_tables,
 )
 from watchfloor.errors import InvalidRequest
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.plans.blocklist.add import run_add
-from watchfloor.plans.blocklist.check import Layers, run_check
+from watchfloor.plans.blocklist.check import run_check
 from watchfloor.plans.blocklist.entries import build_hash_index, stored_blocklist
 from watchfloor.plans.blocklist.inputs import HashBatch, load_hash_lists, read_hash_file
+from watchfloor.plans.blocklist.layers import READ_ERRORS, Layers, OptionalLayer
+from watchfloor.plans.blocklist.queries import blocklist_check
 from watchfloor.plans.blocklist.remove import run_remove
 
 
@@ -55,10 +58,11 @@ def test_a_check_reports_every_layer(spark, tree, tmp_path):
         {"ioc_value": SHA256_C, "ioc_type": "SHA256"},
         {"ioc_value": MD5_D, "ioc_type": "SHA1"},
     ]
+    verdicts = [{"sha1_value": SHA1_B, "verdict": "malicious"}]
     layers = Layers(
         table(spark, "blocklist", [{"sha1_value": SHA1_A.upper(), "scope_id": "tenant"}]),
-        table(spark, "indicators", feeds),
-        table(spark, "reputation", [{"sha1_value": SHA1_B, "verdict": "malicious"}]),
+        OptionalLayer("indicators", lambda: table(spark, "indicators", feeds)),
+        OptionalLayer("reputation", lambda: table(spark, "reputation", verdicts)),
     )
     rows, folder = run_check(batch, tree, layers, str(tmp_path))
 
@@ -131,3 +135,27 @@ def test_the_index_leads_from_both_hashes_to_the_entry(spark, tmp_path):
     folder = build_hash_index(table(spark, "blocklist", entries), str(tmp_path)).folder
     index = tuples(spark.read.parquet(f"{folder}/index"), "hash_value", "entry_id")
     assert index == [(SHA1_A, "entry-1"), (SHA1_A, "entry-2"), (SHA256_C, "entry-1")]
+
+
+def test_a_check_outlives_an_unreadable_feed_but_not_an_unreadable_blocklist(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        scopes=SCOPES,
+        hash_requests=[{"inline_hashes": ["junk", SHA1_B], "with_verdict": True}],
+        hash_lines=[{"line_text": SHA1_A}, {"line_text": SHA1_B}],
+        blocklist=[{"sha1_value": SHA1_A}],
+        reputation=[{"sha1_value": SHA1_B, "verdict": "malicious"}],
+    )
+    # These files are corrupted for the test.
+    (tmp_path / "indicators.parquet").write_text("not Parquet")
+    rows = blocklist_check(spark, data_dir, str(tmp_path / "out"))
+    assert tuples(rows, "hash_value", "coverage", "in_threat_intel", "reputation_verdict") == [
+        (SHA1_A, "blocked", "skipped", "unknown"),
+        (SHA1_B, "reputation-flagged", "error", "malicious"),
+    ]
+    [manifest] = map(read_json, tmp_path.glob("out/*/manifest.json"))
+    assert list(manifest["unavailableLayers"]) == ["indicators"]
+
+    (tmp_path / "blocklist.parquet").write_text("not Parquet")
+    with pytest.raises(READ_ERRORS):
+        blocklist_check(spark, data_dir)

@@ -4,7 +4,16 @@ import json
 
 import pytest
 
-from tests.support import SCOPES, SHA1_A, at, read_csv_folder, read_json, tuples, write_tables
+from tests.support import (
+    SCOPES,
+    SHA1_A,
+    at,
+    read_csv_folder,
+    read_json,
+    read_json_lines,
+    tuples,
+    write_tables,
+)
 from watchfloor.catalog import ready_made_queries
 from watchfloor.cli import main
 from watchfloor.sources.keyed_table import KeyedTable
@@ -21,7 +30,7 @@ def run(spark, tmp_path, capsys):
         tmp_path / "data",
         scopes=SCOPES,
         telemetry=events,
-        alerts=[{}, {"detection_product": "Cloud"}],
+        alerts=[{}, {"detection_product": "Cloud", "asset": {"endpoint_name": "desk"}}],
         action_responses=[{"alert_ids": ["alert-001"], "actions": [success]}],
     )
 
@@ -95,6 +104,12 @@ def test_a_clause_file_replaces_the_shorthand_filters(run, tmp_path):
     assert "replaces" in run(f"{resolve} --status NEW", status=1)
 
 
+def test_alerts_can_be_filtered_by_their_endpoint(run):
+    resolve = "resolve --scope-type ACCOUNT --scope-id account --note x --out-dir {tmp}"
+    printed = run(f"{resolve} --filter asset.endpoint_name=desk")
+    assert "alert-002" in printed and "alert-001" not in printed
+
+
 def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["fields", "--data-dir", str(tmp_path)], spark) == 1
     assert "alerts.parquet" in capsys.readouterr().err
@@ -107,7 +122,7 @@ def test_resolve_changes_the_table_only_when_told_to(spark, run, tmp_path):
     assert "would-resolve" in run(f"{resolve} --product Identity --apply --dry-run")
     assert not (tmp_path / "t").exists()
 
-    run(f"{resolve} --filter detectionProduct=Identity --apply --resumable")
+    run(f"{resolve} --filter detectionProduct=Identity --apply --resumable --batches-per-step 1")
     stored = KeyedTable(spark, f"{tmp_path}/t", ["alert_id"]).read()
     statuses = tuples(stored, "alert_id", "alert_status")
     assert statuses == [("alert-001", "RESOLVED"), ("alert-002", "NEW")]
@@ -127,6 +142,20 @@ def test_an_added_hash_is_blocked_below_its_scope_until_it_is_removed(run, tmp_p
     assert "no-hashes" in run("check --hash junk --scope-id site --out-dir {tmp}/out", status=1)
 
 
+def test_a_check_takes_the_tenant_and_survives_missing_optional_tables(run, tmp_path, caplog):
+    for name in ("indicators", "reputation"):
+        (tmp_path / "data" / f"{name}.parquet").unlink()
+    check = f"check --tenant --hash {SHA1_A} --out-dir {{tmp}}/out"
+    assert "not-blocked" in run(f"{check} --no-threat-intel")
+    assert "checking without" not in caplog.text
+    [record] = read_json_lines(next(tmp_path.glob("out/*/request_manifests")))
+    assert record["scope"]["scope_ids"] == ["tenant"]
+
+    assert "verdict-error" in run(f"{check} --with-verdict")
+    assert "checking without the indicators layer: [PATH_NOT_FOUND]" in caplog.text
+    assert "no-scope" in run(check.replace("--tenant", ""), status=1)
+
+
 def test_every_ready_made_query_is_listed_with_a_description(spark, capsys):
     assert main(["queries"], spark) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

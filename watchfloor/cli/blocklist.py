@@ -11,13 +11,14 @@ from watchfloor.errors import InvalidRequest
 from watchfloor.operators.columns import literal_rows
 from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.plans.blocklist.add import run_add
-from watchfloor.plans.blocklist.check import Layers, run_check
+from watchfloor.plans.blocklist.check import run_check
 from watchfloor.plans.blocklist.entries import OS_TYPES, current_entries, stored_blocklist
 from watchfloor.plans.blocklist.inputs import HashBatch, load_hash_lists, read_hash_file
+from watchfloor.plans.blocklist.layers import Layers
 from watchfloor.plans.blocklist.remove import run_remove
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import Delivery
-from watchfloor.sources.tables import SCHEMAS, load_table, load_tables
+from watchfloor.sources.tables import SCHEMAS, load_table
 
 
 def register(commands) -> None:
@@ -52,7 +53,7 @@ def hashes(spark: SparkSession, args: Namespace) -> None:
 def check(spark: SparkSession, args: Namespace) -> None:
     """Report whether each hash is blocked by the blocklist, a threat feed or its reputation."""
     blocklist = current_entries(_blocklist(spark, args, applying=False), applying=False)
-    layers = Layers(blocklist, *load_tables(spark, args.data_dir, "indicators", "reputation"))
+    layers = Layers.in_folder(blocklist, args.data_dir)
     show_delivery(run_check(_batch(spark, args, "check"), _tree(spark, args), layers, args.out_dir))
 
 
@@ -77,10 +78,11 @@ def _add_request_options(parser: ArgumentParser) -> ArgumentParser:
         "--scope-id",
         dest="scope_ids",
         action="append",
-        required=True,
+        default=[],
         metavar="ID",
         help="the tenant, an account, a site or a group; repeatable",
     )
+    parser.add_argument("--tenant", action="store_true", help="the tenant, whatever its id")
     return _add_hash_options(parser)
 
 
@@ -98,12 +100,21 @@ def _request(spark: SparkSession, args: Namespace, command: str) -> tuple[DataFr
     request_id = int(now.timestamp() * 1000)
     record = {name: value for name, value in vars(args).items() if name != "run"}
     record.update(request_id=request_id, requested_at=now.isoformat(), command=command)
+    if record.get("tenant"):
+        record["scope_ids"] = [_tenant_id(spark, args), *args.scope_ids]
     requests = literal_rows(spark, [record], SCHEMAS["hash_requests"])
     if args.hash_file:
         return requests, read_hash_file(spark, args.hash_file, request_id)
     return requests, literal_rows(spark, [], SCHEMAS["hash_lines"])
 
 
+def _tenant_id(spark: SparkSession, args: Namespace) -> str:
+    tenants = load_table(spark, args.data_dir, "scopes").where("scope_type = 'TENANT'").take(2)
+    if len(tenants) != 1:
+        raise InvalidRequest("--tenant needs exactly one TENANT in the scopes table")
+    return tenants[0].scope_id
+
+
 def _batch(spark: SparkSession, args: Namespace, command: str) -> HashBatch:
     batch = HashBatch(*_request(spark, args, command))
     invalid = batch.invalid_requests().first()

@@ -1,7 +1,5 @@
 """Is a hash already blocked? The answer across all three layers, for many requests at once."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from watchfloor.plans.blocklist.entries import (
     hash_indicators,
 )
 from watchfloor.plans.blocklist.inputs import HashBatch
+from watchfloor.plans.blocklist.layers import READ_ERRORS, Layers
 from watchfloor.plans.blocklist.outputs import REPORT_HEADER, write_rejects
 from watchfloor.plans.blocklist.reach import AT, BELOW, INTEL, PLACE, in_places, with_reach
 from watchfloor.session import run_together
@@ -24,124 +23,40 @@ from watchfloor.sources.reports import (
     write_manifest,
     write_tallied_csv,
 )
-from watchfloor.sources.scratch import materialize, run_folder
+from watchfloor.sources.scratch import materialize, materialize_measured, run_folder
 
 COVERAGE_LABELS = ("blocked", "reputation-flagged", "unknown-md5", "not-blocked")
 
 # The reputation service knows no scopes; it is one more place, which every request can ask.
 _REPUTATION = "reputation"
 _KEY = ["request_id", "hash_value"]
+_DETAILS = ("os_type", "scope", "source", "feed", "name")
 _CHECK_OPTIONS = ["scope_ids", "include_parents", "include_children", "with_intel", "with_verdict"]
 
 
-class Layers(NamedTuple):
-    """The tables that can block a hash."""
-
-    blocklist: DataFrame
-    indicators: DataFrame
-    reputation: DataFrame
-
-
-def scope_checks(requests: DataFrame, tree: ScopeTree) -> DataFrame:
-    """The requests that have scopes, with the `reach` that their options ask for."""
-    return with_reach(
-        requests.select("request_id", *_CHECK_OPTIONS),
-        tree,
-        parents=F.col("include_parents"),
-        children=F.col("include_children"),
-        intel=F.col("with_intel"),
-    )
-
-
-def check_hashes(checks: DataFrame, batch: HashBatch, tree: ScopeTree, layers: Layers) -> DataFrame:
-    """One row per request of `scope_checks` and hash: what each layer says, and the `coverage`.
-
-    An MD5 that no feed lists is `unknown-md5` rather than `not-blocked`, since neither the
-    blocklist nor the reputation service can be asked about one.
-    """
-    asked = spread_join(batch.hashes, checks, ["request_id"])
-    not_asked = {"": ~F.col("with_verdict"), "n/a(not-sha1)": F.col("hash_type") != "sha1"}
-    verdict = F.coalesce(first_label(not_asked), or_null("verdict"), F.lit("unknown"))
-    matches = _matches(asked, _listings(batch, tree, layers))
-    rows = asked.join(matches, _KEY, "left").withColumn("reputation_verdict", verdict)
-
-    def listed(detail: str) -> Column:
-        return joined_set(F.col("found")[detail])
-
-    has_entry, has_indicator = F.col("has_entry"), F.col("has_indicator")
-    is_md5 = F.col("hash_type") == "md5"
-    on_blocklist = {"n/a": is_md5, "yes": has_entry}
-    in_threat_intel = {"skipped": ~_asks_intel(), "yes": has_indicator}
-    coverage = {
-        "blocked": has_entry | has_indicator,
-        "reputation-flagged": F.col("reputation_verdict") == "malicious",
-        "unknown-md5": is_md5,
-    }
-    return rows.select(
-        *_KEY,
-        "hash_type",
-        first_label(coverage, "not-blocked").alias("coverage"),
-        first_label(on_blocklist, "no").alias("on_blocklist"),
-        listed("os_type").alias("blocklist_os_types"),
-        listed("scope").alias("blocklist_scopes"),
-        listed("source").alias("blocklist_sources"),
-        first_label(in_threat_intel, "no").alias("in_threat_intel"),
-        listed("feed").alias("threat_intel_sources"),
-        listed("name").alias("threat_intel_names"),
-        "reputation_verdict",
-    )
-
-
-def summarize_checks(
-    checks: DataFrame, results: DataFrame, tree: ScopeTree, blocklist: DataFrame
-) -> DataFrame:
-    """One audit record per request in `results`: its scope, layers used and coverage tally."""
-    tally = {label: F.count_if(F.col("coverage") == label) for label in COVERAGE_LABELS}
-    totals = results.groupBy("request_id").agg(
-        F.count("*").alias("hashes_checked"), tally_text(tally).alias("coverage_tally")
-    )
-    per_scope = blocking_entries(blocklist).groupBy("scope_id").count()
-    per_place = in_places(per_scope, tree).groupBy(*PLACE).agg(F.sum("count").alias("entries"))
-    visible = spread_join(checks.select("request_id", F.inline("reach")), per_place, PLACE)
-    in_scope = visible.groupBy("request_id").agg(F.sum("entries").alias("entries"))
-    joined = checks.join(totals, "request_id").join(in_scope, "request_id", "left")
-    return joined.select(
-        "request_id",
-        F.lit("check").alias("command"),
-        F.struct("scope_ids", "include_parents", "include_children").alias("scope"),
-        "with_verdict",
-        F.struct(
-            "hashes_checked",
-            or_zero("entries").alias("entries_in_scope"),
-            F.when(_asks_intel(), "checked").otherwise("disabled").alias("intel_layer"),
-            "coverage_tally",
-        ).alias("totals"),
-    )
-
-
 def run_check(
     batch: HashBatch, tree: ScopeTree, layers: Layers, out_dir: str | None = None
 ) -> Delivery:
     """The check command: write the CSV report, the audit records and the rejects.
 
-    It changes no table.
+    It changes no table. An optional layer that can't be read never passes for an empty one: the
+    indicators read `error` on a request's first hash and `skipped` after it, and the reputation
+    reads `verdict-error`.
     """
     spark = batch.requests.sparkSession
     folder = run_folder(spark, "blocklist_check", out_dir)
-    checks = materialize(scope_checks(batch.requests, tree))
-    results, rejects = run_together(
-        spark,
-        lambda: materialize(check_hashes(checks, batch, tree, layers)),
-        lambda: write_rejects(batch, folder),
+    check, rejects = run_together(
+        spark, lambda: _Check(batch, tree, layers), lambda: write_rejects(batch, folder)
     )
-    report, records = f"{folder}/report", summarize_checks(checks, results, tree, layers.blocklist)
+    results, report = check.results, f"{folder}/report"
     (count, tally), _ = run_together(
         spark,
         lambda: write_tallied_csv(results, report, REPORT_HEADER, "coverage", COVERAGE_LABELS),
-        lambda: write_json_lines(records, f"{folder}/request_manifests"),
+        lambda: write_json_lines(check.records(), f"{folder}/request_manifests"),
     )
     totals = {"hashesChecked": count, "coverage": tally, **rejects}
-    write_manifest(spark, folder, {"command": "check", "totals": totals})
+    manifest = {"command": "check", "unavailableLayers": layers.failures(), "totals": totals}
+    write_manifest(spark, folder, manifest)
     return Delivery(results, folder)
 
 
@@ -150,60 +65,175 @@ def record_checks(
 ) -> Delivery:
     """Write only the audit records of a check, one JSON line per request, and return them."""
     folder = run_folder(batch.requests.sparkSession, "blocklist_check", out_dir)
-    checks = materialize(scope_checks(batch.requests, tree))
-    results = check_hashes(checks, batch, tree, layers)
-    records = materialize(summarize_checks(checks, results, tree, layers.blocklist))
+    records = materialize(_Check(batch, tree, layers).records())
     write_json_lines(records, f"{folder}/request_manifests")
     return Delivery(records, folder)
 
 
-def _asks_intel() -> Column:
-    return F.array_contains("reach.via", INTEL)
+class _Check:
+    """The stored `results` of the requests that have scopes: one row per request and hash."""
 
+    def __init__(self, batch: HashBatch, tree: ScopeTree, layers: Layers) -> None:
+        self._batch, self._tree, self._layers = batch, tree, layers
+        scoped = with_reach(
+            batch.requests.select("request_id", *_CHECK_OPTIONS),
+            tree,
+            parents=F.col("include_parents"),
+            children=F.col("include_children"),
+            intel=F.col("with_intel"),
+        )
+        self._requests, wanted = materialize_measured(
+            scoped,
+            children=F.bool_or("include_children"),
+            intel=F.bool_or(_asks_intel()),
+            verdict=F.bool_or("with_verdict"),
+        )
+        self._any_children = wanted["children"]
+        if wanted["intel"]:
+            layers.indicators.open()
+        if wanted["verdict"]:
+            layers.reputation.open()
+        try:
+            self.results = materialize(self._results())
+        except READ_ERRORS:
+            if not any([layers.indicators.fails_to_read(), layers.reputation.fails_to_read()]):
+                raise
+            self.results = materialize(self._results())
+
+    def records(self) -> DataFrame:
+        """One audit record per request with results: its scope, layers used and coverage tally."""
+
+        def state(asked: Column, failure: str | None) -> Column:
+            return F.when(asked, "error" if failure else "checked").otherwise("disabled")
+
+        tally = {label: F.count_if(F.col("coverage") == label) for label in COVERAGE_LABELS}
+        totals = self.results.groupBy("request_id").agg(
+            F.count("*").alias("hashes_checked"), tally_text(tally).alias("coverage_tally")
+        )
+        entries = blocking_entries(self._layers.blocklist).select("scope_id")
+        per_place = self._in_places(entries).groupBy(*PLACE).count()
+        described = self._requests.select(
+            "request_id",
+            F.struct("scope_ids", "include_parents", "include_children").alias("scope"),
+            state(_asks_intel(), self._layers.indicators.failure).alias("intel_layer"),
+            state(F.col("with_verdict"), self._layers.reputation.failure).alias("verdict_layer"),
+            F.inline("reach"),
+        )
+        in_scope = (
+            spread_join(described, per_place, PLACE, "left")
+            .groupBy("request_id", "scope", "intel_layer", "verdict_layer")
+            .agg(or_zero(F.sum("count")).alias("entries_in_scope"))
+        )
+        figures = F.struct("hashes_checked", "entries_in_scope", "intel_layer", "coverage_tally")
+        command = F.lit("check").alias("command")
+        return in_scope.join(totals, "request_id").select(
+            "request_id", command, "scope", "verdict_layer", figures.alias("totals")
+        )
 
-def _matches(asked: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per request and hash, what is listed for it in the places that the request reaches."""
-    service = F.struct(F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"))
-    wants_verdict = F.col("with_verdict") & (F.col("hash_type") == "sha1")
-    places = F.when(wants_verdict, F.array_append("reach", service)).otherwise(F.col("reach"))
-    return (
-        spread_join(asked.select(*_KEY, F.inline(places)), listings, ["hash_value", *PLACE])
-        .groupBy(*_KEY)
-        .agg(
-            F.bool_or(F.col("via").isin(AT, BELOW)).alias("has_entry"),
-            F.bool_or(F.col("via") == INTEL).alias("has_indicator"),
-            F.max("verdict").alias("verdict"),
-            F.collect_set(F.struct("os_type", "scope", "source", "feed", "name")).alias("found"),
+    def _results(self) -> DataFrame:
+        """What each layer says, and the `coverage`.
+
+        An MD5 that no feed lists is `unknown-md5` rather than `not-blocked`, since neither the
+        blocklist nor the reputation service can be asked about one.
+        """
+        has_entry, has_indicator = F.col("has_entry"), F.col("has_indicator")
+        is_md5 = F.col("hash_type") == "md5"
+        intel_is_down = F.lit(bool(self._layers.indicators.failure))
+        in_threat_intel = {
+            "error": F.col("asks_intel") & F.col("meets_outage"),
+            "skipped": ~F.col("asks_intel") | intel_is_down,
+            "yes": has_indicator,
+        }
+        no_verdict = {
+            "": ~F.col("with_verdict"),
+            "n/a(not-sha1)": F.col("hash_type") != "sha1",
+            "verdict-error": F.lit(bool(self._layers.reputation.failure)),
+        }
+        verdict = F.coalesce(first_label(no_verdict), or_null("verdict"), F.lit("unknown"))
+        coverage = {
+            "blocked": has_entry | has_indicator,
+            "reputation-flagged": verdict == "malicious",
+            "unknown-md5": is_md5,
+        }
+        return self._findings().select(
+            *_KEY,
+            "hash_type",
+            first_label(coverage, "not-blocked").alias("coverage"),
+            first_label({"n/a": is_md5, "yes": has_entry}, "no").alias("on_blocklist"),
+            joined_set("os_type").alias("blocklist_os_types"),
+            joined_set("scope").alias("blocklist_scopes"),
+            joined_set("source").alias("blocklist_sources"),
+            first_label(in_threat_intel, "no").alias("in_threat_intel"),
+            joined_set("feed").alias("threat_intel_sources"),
+            joined_set("name").alias("threat_intel_names"),
+            verdict.alias("reputation_verdict"),
+        )
+
+    def _findings(self) -> DataFrame:
+        """Per request and hash, what is listed in the places that the request reaches.
+
+        Each detail is gathered as a set of its own, which is no larger than its cell in the report.
+        """
+        asked = spread_join(self._batch.hashes, self._requests, ["request_id"])
+        meets_outage = F.lit(False)
+        if self._layers.indicators.failure:
+            asked = spread_join(asked, self._batch.first_hashes(), ["request_id"])
+            meets_outage = F.col("hash_value") == F.col("first_hash")
+
+        service = F.struct(F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"))
+        wants_verdict = F.col("with_verdict") & (F.col("hash_type") == "sha1")
+        places = F.when(wants_verdict, F.array_append("reach", service)).otherwise(F.col("reach"))
+        subject = [*_KEY, "hash_type", "with_verdict", "asks_intel", "meets_outage"]
+        marked = asked.withColumns({"asks_intel": _asks_intel(), "meets_outage": meets_outage})
+        probes = marked.select(*subject, F.inline(places))
+        return (
+            spread_join(probes, self._listings(), ["hash_value", *PLACE], "left")
+            .groupBy(*subject)
+            .agg(
+                F.bool_or(F.col("listed") & F.col("via").isin(AT, BELOW)).alias("has_entry"),
+                F.bool_or(F.col("listed") & (F.col("via") == INTEL)).alias("has_indicator"),
+                F.max("verdict").alias("verdict"),
+                *(F.collect_set(name).alias(name) for name in _DETAILS),
+            )
         )
-    )
 
+    def _listings(self) -> DataFrame:
+        """What the open layers say about each hash in each place, so that one join asks them all.
+
+        Rows that would read the same in a report are merged before the join, so a hash that is
+        listed a million times over costs each request no more than the text it gets.
+        """
+        narrow, layers = self._batch.narrow, self._layers
+        listings = self._in_places(
+            narrow(carried_hashes(layers.blocklist)).select(
+                "hash_value",
+                "scope_id",
+                "os_type",
+                entry_scope().alias("scope"),
+                F.col("entry_source").alias("source"),
+                *(F.lit(None).cast("string").alias(name) for name in ("feed", "name", "verdict")),
+            )
+        )
+        if layers.indicators.rows is not None:
+            indicators = narrow(hash_indicators(layers.indicators.rows)).select(
+                "hash_value",
+                "scope_id",
+                F.lit(INTEL).alias("via"),
+                F.col("feed_source").alias("feed"),
+                F.col("ioc_name").alias("name"),
+            )
+            listings = listings.unionByName(indicators, allowMissingColumns=True)
+        if layers.reputation.rows is not None:
+            verdicts = narrow(layers.reputation.rows.withColumnRenamed("sha1_value", "hash_value"))
+            verdicts = verdicts.withColumns({"scope_id": F.lit(""), "via": F.lit(_REPUTATION)})
+            listings = listings.unionByName(verdicts, allowMissingColumns=True)
+        return listings.distinct().withColumn("listed", F.lit(True))
+
+    def _in_places(self, entries: DataFrame) -> DataFrame:
+        if self._any_children:
+            return in_places(entries, self._tree)
+        return entries.withColumn("via", F.lit(AT))
 
-def _listings(batch: HashBatch, tree: ScopeTree, layers: Layers) -> DataFrame:
-    """What the three layers say about each hash in each place, so that one join asks them all.
 
-    Rows that would read the same in a report are merged before the join, so a hash that is listed
-    a million times over costs each request no more than the text it gets.
-    """
-    entries = batch.narrow(carried_hashes(layers.blocklist)).select(
-        "hash_value",
-        "scope_id",
-        "os_type",
-        entry_scope().alias("scope"),
-        F.col("entry_source").alias("source"),
-    )
-    indicators = batch.narrow(hash_indicators(layers.indicators)).select(
-        "hash_value",
-        "scope_id",
-        F.lit(INTEL).alias("via"),
-        F.col("feed_source").alias("feed"),
-        F.col("ioc_name").alias("name"),
-    )
-    verdicts = batch.narrow(layers.reputation.withColumnRenamed("sha1_value", "hash_value")).select(
-        "hash_value", F.lit("").alias("scope_id"), F.lit(_REPUTATION).alias("via"), "verdict"
-    )
-    return (
-        in_places(entries, tree)
-        .unionByName(indicators, allowMissingColumns=True)
-        .unionByName(verdicts, allowMissingColumns=True)
-        .distinct()
-    )
+def _asks_intel() -> Column:
+    return F.array_contains("reach.via", INTEL)

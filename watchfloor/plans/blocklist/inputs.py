@@ -38,6 +38,11 @@ class HashBatch:
         """Thin out a large table by `hash_value`; requests name a tiny share of all hashes."""
         return prefilter(listings, self.hashes, ["hash_value"], self._hash_count)
 
+    def first_hashes(self) -> DataFrame:
+        """Each request's `first_hash`, in the order in which they were given."""
+        valid = self._inputs.where(F.col("hash_value").isNotNull())
+        return valid.groupBy("request_id").agg(F.min_by("hash_value", "place").alias("first_hash"))
+
     def invalid_requests(self) -> DataFrame:
         """The requests that can't run, with their `problem`."""
         return audit_requests(self.requests, self._inputs).select("request_id", "problem").dropna()
@@ -65,11 +70,16 @@ def requested_systems() -> Column:
 
 
 def count_inputs(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each request's distinct hashes and skipped texts, with the `times` that they were given."""
-    inline = requests.select("request_id", F.explode("inline_hashes").alias("text"))
+    """Each request's distinct hashes and skipped texts, with the `times` that they were given.
+
+    `place` orders them by first occurrence: the inline hashes, then the lines.
+    """
+    inline = requests.select("request_id", F.posexplode("inline_hashes").alias("place", "text"))
     own_lines = spread_join(lines, requests.select("request_id"), ["request_id"], "left_semi")
-    inputs = _classified(inline.union(_without_comments(own_lines).select("request_id", "text")))
-    return inputs.groupBy(*inputs.columns).agg(F.count("*").alias("times"))
+    from_file = _without_comments(own_lines).select("request_id", F.col("line_no") + 2**32, "text")
+    inputs = _classified(inline.union(from_file))
+    by_input = inputs.groupBy("request_id", "hash_value", "hash_type", "skipped_text")
+    return by_input.agg(F.count("*").alias("times"), F.min("place").alias("place"))
 
 
 def audit_requests(requests: DataFrame, counted_inputs: DataFrame) -> DataFrame:

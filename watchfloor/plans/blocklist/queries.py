@@ -11,10 +11,11 @@ from watchfloor.operators.hierarchy import ScopeTree
 from watchfloor.plans.blocklist import feeds, hygiene, inputs
 from watchfloor.plans.blocklist.add import run_add
 from watchfloor.plans.blocklist.advisory import check_then_add
-from watchfloor.plans.blocklist.check import Layers, record_checks, run_check
+from watchfloor.plans.blocklist.check import record_checks, run_check
 from watchfloor.plans.blocklist.entries import build_hash_index, stored_blocklist
 from watchfloor.plans.blocklist.images import check_images
 from watchfloor.plans.blocklist.inputs import HashBatch
+from watchfloor.plans.blocklist.layers import Layers
 from watchfloor.plans.blocklist.remove import run_remove, still_blocked
 from watchfloor.plans.blocklist.replay import replay_changes
 from watchfloor.session import run_together
@@ -44,6 +45,19 @@ def blocklist_check(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return run_check(batch, tree, _layers(spark, data_dir), out_dir).rows
 
 
+def blocklist_check_outage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rehearse an outage: run the check with indicators and reputation in a missing folder."""
+    batch, tree = _prepare(spark, data_dir, _CHECKS)
+    nowhere = run_folder(spark, "unavailable", out_dir)
+    layers = Layers.in_folder(load_table(spark, data_dir, "blocklist"), nowhere)
+    return run_check(batch, tree, layers, out_dir).rows.select(
+        *("request_id", "hash_value", "hash_type", "coverage"),
+        *("on_blocklist", "in_threat_intel", "reputation_verdict"),
+    )
+
+
 def blocklist_check_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -166,7 +180,7 @@ def _tree(spark: SparkSession, data_dir: str) -> ScopeTree:
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
-    return Layers(*load_tables(spark, data_dir, "blocklist", "indicators", "reputation"))
+    return Layers.in_folder(load_table(spark, data_dir, "blocklist"), data_dir)
 
 
 def _prepare(spark: SparkSession, data_dir: str, wanted: str) -> tuple[HashBatch, ScopeTree]:

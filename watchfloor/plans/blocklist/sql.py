@@ -100,6 +100,19 @@ results AS (
 
 BLOCKLIST_CHECK = f"{_CHECKS} SELECT * FROM results"
 
+BLOCKLIST_CHECK_OUTAGE = f"""
+WITH no_rows AS (FROM indicators WHERE false), {REQUEST_HASHES},
+firsts AS (
+    SELECT request_id, first(hash_value ORDER BY origin, place) AS first_hash
+    FROM inputs WHERE hash_type IS NOT NULL GROUP BY request_id)
+SELECT request_id, hash_value, hash_type,
+    if(coverage = 'reputation-flagged', 'not-blocked', coverage) AS coverage, on_blocklist,
+    if(in_threat_intel <> 'skipped' AND hash_value = first_hash, 'error', 'skipped')
+        AS in_threat_intel,
+    if(reputation_verdict <> '' AND hash_type = 'sha1', 'verdict-error', reputation_verdict)
+        AS reputation_verdict
+FROM (WITH indicators AS (FROM no_rows) FROM ({BLOCKLIST_CHECK})) JOIN firsts USING (request_id)"""
+
 BLOCKLIST_CHECK_MANIFEST = f"""{_CHECKS}
 SELECT request_id, sum(n)::BIGINT AS hashes_checked,
     (SELECT count(*) FROM visible v JOIN blocklist USING (scope_id)
