@@ -166,6 +166,14 @@ def test_claims_are_granted_as_in_a_run_by_turn(spark, max_folded):
     assert tuples(granted_claims(rows, ["g"], max_folded)) == sorted(expected)
 
 
+def test_a_long_chain_of_blocking_claims_takes_few_passes(spark, caplog):
+    chain = [("hot", 2 * n + copy, [str(n - 1), str(n)], [str(n)]) for n in range(2500) for copy in (0, 1)]
+    rows = frame(spark, "g string, turn bigint, needs array<string>, takes array<string>", chain)
+    with caplog.at_level("INFO", "watchfloor"):
+        assert tuples(granted_claims(rows, ["g"]), "turn") == [(n,) for n in range(0, 5000, 4)]
+    assert caplog.text.count("too large to fold") == 2
+
+
 def test_scope_trees_may_be_of_any_depth(spark):
     chain = [{"scope_id": str(n), "parent_id": str(n - 1)} for n in range(1, 10)]
     tree = ScopeTree(table(spark, "scopes", chain))

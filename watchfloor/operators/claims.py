@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators.joins import spread_join
+from watchfloor.operators.ranking import first_per_key
 from watchfloor.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -24,23 +25,31 @@ def granted_claims(
     `takes`. It is granted unless an earlier granted claim of its group took a slot that it needs.
 
     Groups counted at up to `max_folded` claims are decided by a fold over their sorted list.
-    Larger groups are never gathered: aggregates and joins decide all their claims that depend on
-    no undecided one, pass after pass, until what is left is small enough to fold.
+    Larger groups are never gathered. Each pass folds their first `max_folded` claims, and decides
+    by aggregates and joins all later ones that depend on no undecided claim. So even a chain in
+    which every claim hangs on the one before takes only one pass per `max_folded` claims.
     """
     group = list(group)
-    granted = []
+    claims, granted = _without_repeats(claims, group), []
     while True:
-        sizes = claims.groupBy(*group).count()
+        claims = materialize(claims)
         large, measured = materialize_measured(
-            sizes.where(F.col("count") > max_folded), groups=F.count("*")
+            claims.groupBy(*group).count().where(F.col("count") > max_folded), groups=F.count("*")
         )
         if not measured["groups"]:
             return reduce(DataFrame.unionByName, granted, _fold(claims, group))
         log.info("%d groups of claims are too large to fold yet", measured["groups"])
+        granted.append(_fold(spread_join(claims, large, group, "left_anti"), group))
         crowded = materialize(spread_join(claims, large, group, "left_semi"))
-        certain, undecided = _decide_front(crowded, group)
-        granted += [certain, _fold(spread_join(claims, large, group, "left_anti"), group)]
-        claims = materialize(undecided)
+        certain, claims = _decide_front(crowded, group, max_folded)
+        granted.append(certain)
+
+
+def _without_repeats(claims: DataFrame, group: list[str]) -> DataFrame:
+    """Of equal claims that need what they take, only the first can ever be granted."""
+    apart = F.when(~F.arrays_overlap("needs", "takes"), F.col("turn")).alias("_apart")
+    slots = (F.sort_array(name).alias(name) for name in ("needs", "takes"))
+    return claims.groupBy(*group, *slots, apart).agg(F.min("turn").alias("turn")).drop("_apart")
 
 
 def _fold(claims: DataFrame, group: list[str]) -> DataFrame:
@@ -60,7 +69,9 @@ def _fold(claims: DataFrame, group: list[str]) -> DataFrame:
     return served.select(*group, F.explode("turns").alias("turn"))
 
 
-def _decide_front(claims: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
+def _decide_front(
+    claims: DataFrame, group: list[str], max_folded: int
+) -> tuple[DataFrame, DataFrame]:
     """Grant the claims that nothing earlier can shut out; return them and the undecided rest."""
     identity = [*group, "turn"]
 
@@ -74,6 +85,8 @@ def _decide_front(claims: DataFrame, group: list[str]) -> tuple[DataFrame, DataF
         contested = spread_join(needed, first_takers, [*group, "_slot"])
         return contested.where(F.col("_taken_at") < F.col("turn")).select(*identity)
 
-    certain = materialize(claims.join(shut_out_by(claims), identity, "left_anti"))
+    opening = _fold(first_per_key(claims, group, ["turn"], max_folded, "_rank"), group)
+    uncontested = claims.select(*identity).join(shut_out_by(claims), identity, "left_anti")
+    certain = materialize(claims.join(opening.union(uncontested), identity, "left_semi"))
     decided = certain.select(*identity).union(shut_out_by(certain))
     return certain.select(*identity), claims.join(decided, identity, "left_anti")
