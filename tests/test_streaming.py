@@ -1,19 +1,29 @@
 """The streaming jobs count nothing twice after a failure, and drop nothing as late."""
 
 import os
+import re
 import time
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, completed, run_sql, write_table, write_tables
+from tests.support import (
+    bag,
+    completed,
+    run_sql,
+    table,
+    write_table,
+    write_tables,
+    written_plans,
+)
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.plans.report.counts import count_node_processes, save_counts
 from watchfloor.plans.report.rows import ReportSettings
 from watchfloor.sources.tables import load_table, load_tables
 from watchfloor.streaming import sql, telemetry
 from watchfloor.streaming.alerts import AlertOutcomes, FloodWatch
+from watchfloor.streaming.backfill import backfill
 from watchfloor.streaming.indicators import IndicatorWatch
 from watchfloor.streaming.job import StreamJob
 from watchfloor.streaming.slices import SliceLedger
@@ -74,3 +84,28 @@ def test_a_file_that_was_written_long_ago_is_not_ignored(spark, tmp_path):
         os.utime(inbox / f"{name}.parquet", (written, written))
         job.start(str(inbox), state_partitions=1).awaitTermination()
     assert set(bag(job.result().select("k8s_events"))) == {(2,)}
+
+
+@pytest.mark.parametrize("kind", [FloodWatch, SliceLedger, telemetry.HourlyNodeCounts])
+def test_a_batch_reads_and_shuffles_only_the_stored_rows_that_it_touches(spark, tmp_path, kind):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = table(session, kind.source_table, TABLES[kind.source_table])
+    job = kind(session, str(tmp_path))
+    backfill(job, history, deliveries=1)
+    with written_plans() as plans:
+        backfill(job, history, deliveries=1)
+
+    lookups = [plan for plan in plans if "/snapshots/" in plan]
+    assert lookups and not (tmp_path / "checkpoint" / "state").exists()
+    for plan in lookups:
+        above, _, scan = plan.partition("/snapshots/")
+        assert "LeftSemi" in above.rpartition("Exchange hashpartitioning")[2]
+        assert re.match(rf".*PushedFilters: .*GreaterThanOrEqual\({kind.cluster_by},", scan)
+
+
+def test_state_partitions_do_not_depend_on_the_size_of_the_history(spark, tmp_path):
+    job = telemetry.OutsideContainerRegister(spark, str(tmp_path))
+    backfill(job, table(spark, "telemetry", [{}]), deliveries=1)
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.errors import UnusableInput
+from watchfloor.operators.joins import prefilter, spread_join
 from watchfloor.operators.ranking import latest_per_key
 from watchfloor.sources import files
-from watchfloor.sources.scratch import store
+from watchfloor.sources.scratch import materialize_measured, store
 
 MAX_PENDING_CHANGES = 16
 
+_LOOKUP_RANGES = 32
+
 
 class KeyedTable:
     """A snapshot, plus the changes made since, in numbered folders under one path.
@@ -23,12 +27,18 @@ class KeyedTable:
     ignore until it is committed, so it takes effect wholly or not at all. After
     `MAX_PENDING_CHANGES` changes they are folded into a new snapshot. Older snapshots are no
     longer read and may be expired by the storage's retention rule. One writer at a time.
+
+    Folding sorts the rows by `cluster_by`, an integer column of the key, if that is given.
+    `look_up` then skips the files and pages outside the ranges that it is asked about.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], cluster_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.cluster_by = cluster_by
 
     @classmethod
     def working_copy(cls, rows: DataFrame, path: str, key: Sequence[str]) -> KeyedTable:
@@ -65,8 +75,29 @@ class KeyedTable:
         upserted = changes.where(F.col("_deleted").isNull())
         return untouched.select(*rows.columns).union(upserted.select(*rows.columns))
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add as the struct `stored` the table's row with each row's key, or null.
+
+        The rows must have the table's columns. Only the stored rows that they name are shuffled,
+        unless they are too many to broadcast their keys.
+        """
+        if not self.exists():
+            return rows.withColumn("stored", F.when(F.lit(False), F.struct("*")))
+        position = F.col(self.cluster_by) if self.cluster_by else F.lit(0)
+        probes, measured = materialize_measured(
+            rows, count=F.count("*"), first=F.min(position), last=F.max(position)
+        )
+        current = self.read()
+        if self.cluster_by and measured["count"]:
+            current = current.where(self._in_ranges(probes, measured["last"] - measured["first"]))
+        wanted = prefilter(current, probes, self.key, measured["count"])
+        stored = wanted.select(*self.key, F.struct("*").alias("stored"))
+        return spread_join(probes, stored, self.key, "left")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
+        if self.cluster_by and self.exists():
+            rows = rows.orderBy(self.cluster_by, *self.key)
         return store(rows, files.next_version(self.spark, f"{self.path}/snapshots"))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -82,6 +113,13 @@ class KeyedTable:
         if self.exists():
             self._record(keys.select(*self.key, F.lit(True).alias("_deleted")))
 
+    def _in_ranges(self, probes: DataFrame, span: int) -> Column:
+        """A bounded number of ranges that cover the probes tightly, for the scan to apply."""
+        position = F.col(self.cluster_by)
+        cells = probes.groupBy(F.floor(position / (span // _LOOKUP_RANGES + 1)))
+        extents = cells.agg(F.min(position), F.max(position)).collect()
+        return reduce(operator.or_, (position.between(first, last) for _, first, last in extents))
+
     def _snapshot(self) -> str | None:
         return files.latest_version(self.spark, f"{self.path}/snapshots")
 

@@ -43,6 +43,7 @@ class FloodWatch(UpsertJob):
     source_table = "alerts"
     source_columns = ("alert_id", "detected_at", "alert_status", *FLOOD_KEY)
     key = (*FLOOD_KEY, "hour_start_ms")
+    cluster_by = "hour_start_ms"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         new = stream.where(equals("alert_status", "NEW")).dropna()
@@ -56,20 +57,13 @@ class FloodWatch(UpsertJob):
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("earliest"))
         )
         hours = batch.groupBy(*key).agg(F.count("*").alias("alert_count")).join(earliest, key)
-        if self.table.exists():
-            stored = self.table.read().select(*key, F.struct("*").alias("stored"))
-            merged = F.sort_array(F.concat("earliest", F.coalesce("stored.earliest", F.array())))
-            # A row that already has this batch's id was written by an earlier try at the batch.
-            hours = (
-                hours.join(stored, key, "left")
-                .where(~F.col("stored.batch_id").eqNullSafe(batch_id))
-                .select(
-                    *key,
-                    (F.col("alert_count") + or_zero("stored.alert_count")).alias("alert_count"),
-                    F.slice(merged, 1, MIN_FLOOD_ALERTS).alias("earliest"),
-                )
-            )
-        self.table.upsert(hours.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        merged = F.sort_array(F.concat("earliest", F.coalesce("stored.earliest", F.array())))
+        self.add_to_table(
+            hours,
+            batch_id,
+            alert_count=F.col("alert_count") + or_zero("stored.alert_count"),
+            earliest=F.slice(merged, 1, MIN_FLOOD_ALERTS),
+        )
 
     def result(self) -> DataFrame:
         trigger = F.col("earliest")[MIN_FLOOD_ALERTS - 1]

@@ -7,14 +7,15 @@ from watchfloor.sources import files
 from watchfloor.sources.scratch import run_folder
 from watchfloor.streaming.job import StreamJob
 
-_INPUT_BYTES_PER_STATE_PARTITION = 1024 * 1024
 
-
-def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFrame:
+def backfill(
+    job: StreamJob, history: DataFrame, deliveries: int = 3, state_partitions: int | None = None
+) -> DataFrame:
     """Pass all of `history` through the job's inbox, `<folder>/inbox`, and return the result.
 
     The rows are dealt, unchanged, into deliveries of equal size. The job is started for each and
     stops after it, so every delivery is a batch of its own, resumed from the checkpoint.
+    `state_partitions` is as for `StreamJob.start`: size it for what is to come, not the history.
 
     Only the columns that the job reads are copied. A history that is a folder of many files needs
     no copy at all: start the job with that folder as its inbox.
@@ -25,8 +26,6 @@ def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFra
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(staging)
 
-    needed = files.total_bytes(spark, staging) // _INPUT_BYTES_PER_STATE_PARTITION + 1
-    state_partitions = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
     files.make_folder(spark, inbox)
     for number in range(deliveries):
         staged, arrived = f"{staging}/delivery={number}", run_folder(spark, "delivery", inbox)

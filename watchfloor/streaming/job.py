@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -79,11 +79,12 @@ class UpsertJob(StreamJob):
     """
 
     key: Sequence[str]
+    cluster_by: str | None = None
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/table", self.key)
+        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.cluster_by)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -93,12 +94,21 @@ class UpsertJob(StreamJob):
         """Store one batch. Must be safe to repeat."""
         self.table.upsert(batch)
 
+    def add_to_table(self, increments: DataFrame, batch_id: int, **totals: Column) -> None:
+        """Upsert `totals`, each made from a batch's column and that of the struct `stored`.
+
+        A row that already has this batch's id was written by an earlier try, and is left alone.
+        """
+        rows = self.table.look_up(increments.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        due = rows.where(~F.col("stored.batch_id").eqNullSafe(batch_id))
+        self.table.upsert(due.withColumns(totals).drop("stored"))
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = self.transform(stream).writeStream.outputMode(self.output_mode)
         return changes.foreachBatch(self.write_batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch_id")
 
 
 def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:

@@ -23,6 +23,7 @@ class SliceLedger(UpsertJob):
 
     source_table = "api_responses"
     key = (*_SLICE, "page_no")
+    cluster_by = "run_id"
     source_columns = (*key, "response_id", "fetch_id", "api_kind", "http_status", "body")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -74,7 +75,4 @@ class SliceLedger(UpsertJob):
         key = list(self.key)
         attempt = F.when(is_good(), F.struct("response_id", "item_count"))
         pages = batch.groupBy(*key).agg(F.max(attempt).alias("page"))
-        if not self.table.exists():
-            return pages
-        joined = pages.join(self.table.read().withColumnRenamed("page", "stored"), key, "left")
-        return joined.select(*key, F.greatest("page", "stored").alias("page"))
+        return self.table.look_up(pages).select(*key, F.greatest("page", "stored.page").alias("page"))

@@ -12,12 +12,13 @@ from watchfloor.functions.events import (
     is_node_process_start,
     node_key,
 )
-from watchfloor.functions.text import blanked, or_blank, present
+from watchfloor.functions.text import blanked, or_blank, or_zero, present
 from watchfloor.functions.times import floor_to, hour_start_ms
 from watchfloor.plans.report.delivery import read_intervals
 from watchfloor.plans.report.rows import REPORT_TYPES, ReportSettings, report_rows
+from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import CSV_DIALECT, with_header
-from watchfloor.streaming.job import StreamJob, UpsertJob, first_deliveries
+from watchfloor.streaming.job import StreamJob, UpsertJob
 from watchfloor.windows import MINUTE_MS
 
 
@@ -52,18 +53,35 @@ class IncrementalReport(StreamJob):
 
 
 class HourlyNodeCounts(UpsertJob):
-    """Process starts per Kubernetes node and hour; a redelivered event counts once."""
+    """Process starts per Kubernetes node and hour; a redelivered event counts once.
+
+    The stream holds no state. Each batch is checked against the stored ids of the hours that it
+    touches, and its new events are added to the stored counts.
+    """
 
     source_table = "telemetry"
     source_columns = ("event_id", "event_ts", "event_type", "endpoint_type", "agent_uuid")
     key = ("hour_start_ms", "agent_uuid")
+    cluster_by = "hour_start_ms"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        event_key = [self.cluster_by, "event_id"]
+        self._counted = KeyedTable(spark, f"{folder}/counted_events", event_key, self.cluster_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        starts = stream.where(is_node_process_start()).select(
-            "event_id", hour_start_ms("event_ts").alias("hour_start_ms"), node_key()
+        return stream.where(is_node_process_start()).select(
+            hour_start_ms("event_ts").alias("hour_start_ms"), "event_id", node_key()
         )
-        per_hour = first_deliveries(starts, "event_id").groupBy(*self.key)
-        return per_hour.agg(F.count("*").alias("event_count"))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        events = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # An event that an earlier try at this batch stored is still new to the counts.
+        is_new = F.coalesce("stored.batch_id", "batch_id") == batch_id
+        new = self._counted.upsert(self._counted.look_up(events).where(is_new).drop("stored"))
+        counts = new.groupBy(*self.key).agg(F.count("*").alias("event_count"))
+        total = F.col("event_count") + or_zero("stored.event_count")
+        self.add_to_table(counts, batch_id, event_count=total)
 
 
 class CoverageWindows(UpsertJob):
@@ -92,7 +110,7 @@ class CoverageWindows(UpsertJob):
         earliest = F.col("step") - self.window_ms + self.step_ms
         starts = F.explode(F.sequence(earliest, "step", F.lit(self.step_ms)))
         windows = batch.withColumn("window_start_ms", starts).groupBy(*self.key)
-        self.table.replace(windows.agg(*(F.sum(name).alias(name) for name in batch.columns[1:])))
+        self.table.upsert(windows.agg(*(F.sum(name).alias(name) for name in batch.columns[1:])))
 
 
 class OutsideContainerRegister(UpsertJob):
