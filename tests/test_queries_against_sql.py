@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, plan_of, run_sql, write_tables
+from tests.support import bag, plan_of, run_sql, write_tables, written_plans
 from watchfloor.catalog import ready_made_queries
 
 _UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
@@ -37,7 +37,8 @@ def runs(
 ) -> Iterator[dict[str, Future]]:
     """The selected queries on one set of tables, run several at a time to save waiting.
 
-    The awkward tables are joined without broadcasts, as tables of any size would be.
+    The awkward tables are joined without broadcasts, as tables of any size would be. The plans of
+    all intermediate tables and outputs are checked at the end.
     """
     session, data_dir = spark, sample_dir
     if request.param == "awkward":
@@ -56,8 +57,10 @@ def runs(
     calls = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     names = [call["name"] for call in calls if call["runs"] == request.param]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with written_plans() as plans:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+    assert not [plan for plan in plans if _UNSCALABLE.search(plan)]
 
 
 @pytest.mark.parametrize("name", QUERIES)

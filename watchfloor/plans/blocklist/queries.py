@@ -155,7 +155,8 @@ def hash_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_layer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three layers agree and disagree over all known SHA1 hashes."""
-    return feeds.layer_agreement(*_layers(spark, data_dir))
+    tables = load_tables(spark, data_dir, "blocklist", "indicators", "reputation")
+    return feeds.layer_agreement(*tables)
 
 
 def indicator_feed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
