@@ -67,7 +67,7 @@ def test_patterns_discover_new_values_which_then_vouch_for_other_patterns(shuffl
     seeds = [f"Please reach me: name{n}@example.org anytime." for n in range(14)]
     first = [f"Please reach me: {value} anytime." for value in [*handles, "kim [at] host [dot] org"]]
     second = [f"Chat handle {value}" for value in [*handles, "owl.77"]]
-    ordinary = [f"See the 10.0.0.{n} and the box, the lid, the pan, the jar, the cup." for n in range(9)]
+    ordinary = [f"See the 10.0.0.{n} and the box{' and the lid' * 5}." for n in range(9)]
     ordinary += ["Install the v2.31.7 and go.", "Order 2024-000117 has left."]
     rows = documents(shuffling_spark, [*first, *second, *seeds, *ordinary])
 

@@ -14,17 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.llm.arrays import bounds_of, gram_hashes, in_chunks, starts_run
-from watchfloor.llm.toxicity.character_model import (
-    SILENCE,
-    code_points,
-    grams_of,
-    symbols_of,
-    word_starts,
-)
+from watchfloor.llm.arrays import bounds_of, gram_hashes, in_chunks, ranges, starts_run
+from watchfloor.llm.toxicity.character_model import code_points, grams_of, symbols_of, word_starts
 
-_LASSO, _RIDGE = 0.1, 0.01
-_SWEEPS = 60
+_LASSO, _RIDGE = 0.1, 1.0
+# The log ratio of a gram's rates under the two labels at which it bears just those penalties.
+_TELLING_RATIO = 4.0
+_SWEEPS = 40
+# More occurrences add no evidence, so that sheer length can't make a weak gram strong.
+_SATURATION = 15
 
 
 @dataclass(frozen=True)
@@ -81,14 +79,15 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _grams(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Two per character: its last five, and a hash of its word up to there, or the whole word."""
+    """From a word's third symbol on, two for each: the last five, and a hash of the word so far."""
     characters, bounds = code_points(texts)
-    grams = grams_of(characters)
-    terms = gram_hashes(gram_hashes(grams.view(np.uint64), 1), 1).view(np.int64)
-    sums, starts = np.cumsum(terms), word_starts(symbols_of(characters))
-    beginnings = sums - np.repeat(sums[starts] - terms[starts], np.diff(starts, append=len(sums)))
-    beginnings[grams == SILENCE] = SILENCE
-    return pa.array(np.column_stack([grams, beginnings]).ravel()), 2 * bounds
+    grams, starts = grams_of(characters), word_starts(symbols_of(characters))
+    lengths = np.maximum(np.diff(starts, append=len(grams)) - 2, 0)
+    places = ranges(starts + 2, lengths)
+    sums = bounds_of(gram_hashes(gram_hashes(grams.view(np.uint64), 1), 1).view(np.int64))
+    beginnings = sums[places + 1] - np.repeat(sums[starts], lengths)
+    pairs = np.column_stack([grams[places], beginnings])
+    return pa.array(pairs.ravel()), 2 * np.searchsorted(places, bounds)
 
 
 def _tally(grams: pa.Array, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -98,13 +97,14 @@ def _tally(grams: pa.Array, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.
     rows = np.searchsorted(bounds, places, side="right") - 1
     pairs = np.sort(rows << 32 | found[places])
     firsts = np.flatnonzero(starts_run(pairs))
-    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
+    counts = np.minimum(np.diff(firsts, append=len(pairs)), _SATURATION)
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, counts
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         grams, bounds = _grams(chunk["text"])
-        distinct = np.setdiff1d(grams.unique().to_numpy(), SILENCE, assume_unique=True)
+        distinct = grams.unique().to_numpy()
         row, gram, _ = _tally(grams, bounds, distinct)
         toxic = np.bincount(gram, chunk["label"].to_numpy()[row]).astype(np.float64)
         yield pa.record_batch({"gram": distinct, "toxic": toxic, "holders": np.bincount(gram)})
@@ -114,33 +114,46 @@ def _count_grams(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterat
     for chunk in in_chunks(batches):
         row, gram, count = _tally(*_grams(chunk["text"]), grams)
         counts = np.zeros((len(chunk), len(grams)), dtype=np.uint8)
-        counts[row, gram] = np.minimum(count, 255)
+        counts[row, gram] = count
         packed = pa.array([line.tobytes() for line in counts], pa.binary())
         yield pa.record_batch({"label": chunk["label"], "counts": packed})
 
 
 def _descend(counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimize the log loss with an elastic net, by damped Newton steps on one weight at a time."""
+    """Minimize the log loss with an elastic net, by damped Newton steps on one weight at a time.
+
+    Both labels weigh the same in total. Grams are scaled by how lopsided they are, so a rare insult
+    is penalized far less than a common syllable (Wang and Manning, "Baselines and bigrams", 2012).
+    """
     gram, row = np.nonzero(counts.T)
-    value = np.log1p(counts[row, gram], dtype=np.float64)
+    # One imagined text of each label, both empty, keeps everything finite without examples.
+    toxic, harmless = labels.sum() + 0.1, len(labels) - labels.sum() + 1
+    importance = np.append(np.where(labels == 1, harmless / toxic, 1), [0.1, 1])
+    labels = np.append(labels, [1, 0])
+
+    def rate(holds: np.ndarray, total: float) -> np.ndarray:
+        return np.bincount(gram, holds, counts.shape[1]) / total + 1 / (toxic + harmless)
+
+    ratio = np.log(rate(labels[row], toxic) / rate(1 - labels[row], harmless))
+    scale = (np.maximum(ratio, 0) / _TELLING_RATIO) ** 2
+    value = np.log1p(counts[row, gram], dtype=np.float64) * scale[gram]
     edges = bounds_of(np.bincount(gram, minlength=counts.shape[1]))
     columns = [(row[start:end], value[start:end]) for start, end in pairwise(edges)]
+    weights, bias, log_odds = np.zeros(len(columns)), 0.0, np.zeros(len(labels))
+
+    def derivatives(rows: np.ndarray | slice, values: np.ndarray) -> tuple[float, float]:
+        chance, pull = _sigmoid(log_odds[rows]), importance[rows] * values
+        return (chance - labels[rows]) @ pull, (chance * (1 - chance) * values) @ pull + _RIDGE
 
-    # One imagined harmless text keeps the bias finite, and negative without any examples.
-    labels = np.append(labels, 0.1)
-    weights, bias = np.zeros(len(columns)), float(np.log(labels.mean() / (1 - labels.mean())))
-    log_odds = np.full(len(labels), bias)
     for _ in range(_SWEEPS):
-        for gram, (rows, values) in enumerate(columns):
-            chance = _sigmoid(log_odds[rows])
-            slope = (chance - labels[rows]) @ values + _LASSO + _RIDGE * weights[gram]
-            if weights[gram] > 0 or slope < 0:
-                bend = (chance * (1 - chance)) @ values**2 + _RIDGE
-                step = max(-weights[gram], min(max(-slope / bend, -1.0), 1.0))
-                weights[gram] += step
-                log_odds[rows] += step * values
-        chance = _sigmoid(log_odds)
-        step = float(np.clip((labels - chance).sum() / (chance @ (1 - chance) + 1), -1, 1))
+        for place, (rows, values) in enumerate(columns):
+            slope, bend = derivatives(rows, values)
+            slope += _LASSO + _RIDGE * weights[place]
+            step = max(min(-slope / bend, 1.0), -1.0, -weights[place])
+            weights[place] += step
+            log_odds[rows] += step * values
+        slope, bend = derivatives(slice(None), np.ones(len(labels)))
+        step = max(min(-slope / bend, 1.0), -1.0)
         bias += step
         log_odds += step
-    return weights, bias
+    return weights * scale, float(bias)
