@@ -35,7 +35,11 @@ IS_LOW = equality_clause("severity", "Low")
 VARIED_ALERTS = [
     {"alert_name": "Burst of Logons", "severity": "High", "detected_at": at()},
     {"alert_name": "Odd ticket", "severity": "Low", "detected_at": at(hours=1)},
-    {"severity": "Critical", "analyst_verdict": "FALSE_POSITIVE", "asset": {"endpoint_name": "desk"}},
+    {
+        "severity": "Critical",
+        "analyst_verdict": "FALSE_POSITIVE",
+        "asset": {"endpoint_name": "desk"},
+    },
     {"alert_name": "", "analyst_verdict": "TRUE_POSITIVE_CONTAINED", "notes": ["seen", "5% done"]},
 ]
 
@@ -187,7 +191,8 @@ def test_replayed_requests_see_the_changes_of_earlier_ones(shuffling_spark, tmp_
         {"request_id": 3, "match_all": True, "batch_size": 0},
         {"request_id": 5, **at_site, "filters": ["analystVerdict=BENIGN"], "note": "done"},
     ]
-    alerts = [{"site_id": "site", "notes": ["old"]}, {}, {"alert_status": None}, {"account_id": None}]
+    alerts = [{"site_id": "site", "notes": ["old"]}, {}]
+    alerts += [{"alert_status": None}, {"account_id": None}]
     data_dir = write_tables(tmp_path / "data", alerts=alerts, resolve_requests=requests)
     assert tuples(alerts_resolve_replay(shuffling_spark, data_dir, str(tmp_path / "out"))) == [
         (IDS[0], "RESOLVED", "BENIGN", 3, "done", 3),

@@ -167,7 +167,7 @@ def test_claims_are_granted_as_in_a_run_by_turn(spark, max_folded):
 
 
 def test_a_long_chain_of_blocking_claims_takes_few_passes(spark, caplog):
-    chain = [("hot", 2 * n + copy, [str(n - 1), str(n)], [str(n)]) for n in range(2500) for copy in (0, 1)]
+    chain = [("hot", n, [str(n // 2 - 1), str(n // 2)], [str(n // 2)]) for n in range(5000)]
     rows = frame(spark, "g string, turn bigint, needs array<string>, takes array<string>", chain)
     with caplog.at_level("INFO", "watchfloor"):
         assert tuples(granted_claims(rows, ["g"]), "turn") == [(n,) for n in range(0, 5000, 4)]

@@ -148,7 +148,8 @@ def test_an_interval_has_one_output_however_the_input_is_stored(spark, tmp_path)
     events = table(spark, "telemetry", [{"event_ts": at(hours=hour)} for hour in range(24)])
     land_delivery(events, f"{tmp_path}/telemetry.parquet", "all")
     settings = ReportSettings(TimeWindow.between("2026-03-02", "2026-03-03"), split_minutes=360)
-    for name, rows in (("plain", events), ("landed", load_table(spark, str(tmp_path), "telemetry"))):
+    landed = load_table(spark, str(tmp_path), "telemetry")
+    for name, rows in (("plain", events), ("landed", landed)):
         deliver_report(rows, settings, str(tmp_path / name), slices_per_write=16)
         listed = read_json(tmp_path / name / MANIFEST_FILE)["files"]
         assert [item["rows"] for item in listed] == [6] * 4

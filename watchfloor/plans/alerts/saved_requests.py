@@ -120,7 +120,8 @@ def new_status() -> Column:
 
 def per_scope(requests: DataFrame) -> DataFrame:
     """Each request once for every distinct `scope_id` that it names."""
-    return requests.withColumn("scope_id", F.explode(F.array_distinct("scope_ids"))).drop("scope_ids")
+    scope_id = F.explode(F.array_distinct("scope_ids"))
+    return requests.withColumn("scope_id", scope_id).drop("scope_ids")
 
 
 def join_by_scope(alerts: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables that can block a hash. A check needs the blocklist, but survives without the others."""
+"""The tables that can block a hash. A check survives without any of them but the blocklist."""
 
 import logging
 from collections.abc import Callable

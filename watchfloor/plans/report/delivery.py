@@ -194,10 +194,8 @@ def _stored_slices(checkpoint: Checkpoint) -> list[WrittenSlice]:
             return []
     unmatched = F.when(F.col("event_count").isNull(), F.col("rows"))
     per_slice = checkpoint.tallies(checkpoint.started).groupBy("slice_start_ms")
-    totals = {
-        start_ms: {"rows": rows, "unmatched_rows": blank}
-        for start_ms, rows, blank in per_slice.agg(F.sum("rows"), or_zero(F.sum(unmatched))).collect()
-    }
+    sums = per_slice.agg(F.sum("rows"), or_zero(F.sum(unmatched))).collect()
+    totals = {start_ms: {"rows": rows, "unmatched_rows": blank} for start_ms, rows, blank in sums}
     return [
         replace(item, run_no=checkpoint.run_no, **totals.get(item.start_ms, {}))
         for item in checkpoint.started

@@ -39,7 +39,8 @@ PROCESS_REPORT_K8S = f"SELECT event_count, {DETAIL_TEXT} FROM {_KUBERNETES_DAY}"
 def _rolling_run(reported_from: str, clock: str) -> str:
     end = f"TIMESTAMPTZ '{clock}:00+00'"
     window = f"event_ts >= {end} - INTERVAL 24 HOURS AND event_ts < {end}"
-    reported = f"{window} AND event_ts >= TIMESTAMPTZ '{reported_from}:00+00' AND cluster_name <> ''"
+    start = f"TIMESTAMPTZ '{reported_from}:00+00'"
+    reported = f"{window} AND event_ts >= {start} AND cluster_name <> ''"
     return f"SELECT event_count, {DETAIL_TEXT} FROM {counted_events(window, reported)}"
 
 

@@ -31,7 +31,11 @@ def resume_points(responses: DataFrame) -> DataFrame:
     page, page_no = F.col("page"), F.col("page_no")
     has_cursor = (page_no == 1) | present("previous.next_cursor")
     is_due = (page_no == 1) | F.col("previous.has_more")
-    reasons = {"stray-pages": ~is_due, "no-cursor": ~has_cursor, "cursor-mismatch": page.isNotNull()}
+    reasons = {
+        "stray-pages": ~is_due,
+        "no-cursor": ~has_cursor,
+        "cursor-mismatch": page.isNotNull(),
+    }
     fault = F.struct(page_no, first_label(reasons, "missing-page").alias("reason"))
     is_broken = (page_no >= 1) & (page.isNull() | _has_wrong_cursor())
     breaks = pages.groupBy(*_FETCH).agg(

@@ -74,8 +74,10 @@ def last_attempts(staged: DataFrame, key: Sequence[str]) -> DataFrame:
     where they are.
     """
     ids = staged.select(F.struct(*key).alias("subject"), "response_id")
-    attempts = ids.groupBy("subject").agg(F.max("response_id").alias("last"), F.count("*").alias("n"))
-    retried = spread_join(ids, attempts.where(F.col("n") > 1), ["subject"])
+    attempts = ids.groupBy("subject").agg(
+        F.max("response_id").alias("last"), F.count("*").alias("attempts")
+    )
+    retried = spread_join(ids, attempts.where(F.col("attempts") > 1), ["subject"])
     superseded = retried.where(F.col("response_id") < F.col("last")).select("response_id")
     return staged.join(lookup_side(superseded), "response_id", "left_anti")
 

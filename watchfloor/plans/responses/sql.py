@@ -112,7 +112,8 @@ breaks AS (
 points AS (
     SELECT fetch_id, api_kind, page_no, request_cursor, reason
     FROM offers JOIN breaks USING (fetch_id, api_kind)
-    WHERE (page_no = 1 OR request_cursor <> '') AND (page_no < break_no OR page_no = break_no AND due)
+    WHERE (page_no = 1 OR request_cursor <> '')
+        AND (page_no < break_no OR page_no = break_no AND due)
     QUALIFY page_no = max(page_no) OVER (PARTITION BY fetch_id, api_kind))
 SELECT fetch_id, api_kind, points.page_no, points.request_cursor, count(response_id) AS attempts,
     reason

@@ -75,4 +75,5 @@ class SliceLedger(UpsertJob):
         key = list(self.key)
         attempt = F.when(is_good(), F.struct("response_id", "item_count"))
         pages = batch.groupBy(*key).agg(F.max(attempt).alias("page"))
-        return self.table.look_up(pages).select(*key, F.greatest("page", "stored.page").alias("page"))
+        newer = F.greatest("page", "stored.page").alias("page")
+        return self.table.look_up(pages).select(*key, newer)
