@@ -17,7 +17,7 @@ from watchfloor.llm.toxicity.scoring import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled corpus finds toxic; null and empty texts stay."""
+    """Drop what a model of the folder's labels finds toxic; null and empty texts stay."""
     return drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))
 
 
@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, copies included: its token ids and its place in a sequence."""
+    """One row per piece of every row, copies included, with its token ids and its place."""
     return pack_pieces(token_pieces(docs))
 
 

@@ -44,7 +44,7 @@ def groups(rows: list[tuple]) -> Counter:
             label = [label[a] if value == label[b] else value for value in label]
 
     def result(n: int) -> tuple:
-        ids = (row[0] for row, value in zip(rows, label) if value == label[n] and row[0] is not None)
+        ids = {row[0] for row, value in zip(rows, label) if value == label[n]} - {None}
         smallest = min(ids, default=None)
         return rows[n][0], len(sets[n]), smallest, smallest == rows[n][0]
 
@@ -64,7 +64,8 @@ def test_the_estimate_is_unbiased_and_rejects_only_dissimilar_sets(own, shared,
     for seed in range(100):
         hashes = random_hashes(seed, own + shared + other)
         pair = sketches(hashes[: own + shared], hashes[own:])
-        estimate = SKETCH.estimate(pair[0], own + shared, pair[1:], np.array([shared + other]), 0.75)
+        sizes = np.array([own + shared, shared + other])
+        estimate = SKETCH.estimate(pair[0], sizes[0], pair[1:], sizes[1:], 0.75)
         results.append(np.concatenate([*estimate, SKETCH.share_band(pair[0], pair[1:])]))
     estimates, evidence, collides = np.array(results).T
     assert estimates.mean() == pytest.approx(truth, abs=0.015) and estimates.std() < 0.04

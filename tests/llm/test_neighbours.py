@@ -45,11 +45,12 @@ def test_a_stored_index_of_several_shards_merges_their_results(shuffling_spark,
     truth = np.argsort(-scores, kind="stable")[:, :20]
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 1500, 20) for r in range(1, 21)]
     assert all(score == scores[query // 20, other] for query, _, other, score in found)
-    assert np.mean([other == truth[query // 20, rank - 1] for query, rank, other, _ in found]) > 0.97
+    exact = [other == truth[query // 20, rank - 1] for query, rank, other, _ in found]
+    assert np.mean(exact) > 0.97
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark, tmp_path):
-    usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0, -5.0]), (3, [2.0, -5.0]), (4, [-1e100, 0.0])]
+    usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), *[(3, [2.0, -5.0])] * 2, (4, [-1e100, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     others = [(None, [9.0, 9.0]), (2, [1.0, 1.0]), (20, [1.0]), (21, [3.0]), (22, [1.0, 1.0, 1.0])]
     rows = with_clashes(frame(spark, SCHEMA, [*usable, *enumerate(unusable, start=10), *others]))

@@ -52,7 +52,8 @@ def discovered(found) -> list[tuple]:
 
 def test_the_certain_kinds_equal_plain_regular_expressions(spark):
     chooser = random.Random(0)
-    parts = ["a@b.c", "_d", "@", ".", "10.0.0.1", "256", "000", CARD, "+1 (555) 010-0199", "😀 ", "-"]
+    parts = ["a@b.c", "_d", "@", ".", "10.0.0.1", "256", "000"]
+    parts += [CARD, "+1 (555) 010-0199", "😀 ", "-"]
     texts = ["".join(chooser.choices(parts, k=n % 12)) for n in range(600)]
     texts += ["a@b.c_d@e.f", "1.2.3.99999999999", " é ".join(["x@y.zz 1.1.1.1"] * 700)]
     found = find_personal_data(documents(spark, texts, odd=True)).collect()
@@ -65,13 +66,14 @@ def test_the_certain_kinds_equal_plain_regular_expressions(spark):
 def test_patterns_discover_new_values_which_then_vouch_for_other_patterns(shuffling_spark):
     handles = [f"user_{n}x" for n in range(5)]
     seeds = [f"Please reach me: name{n}@example.org anytime." for n in range(14)]
-    first = [f"Please reach me: {value} anytime." for value in [*handles, "kim [at] host [dot] org"]]
+    spelled = "kim [at] host [dot] org"
+    first = [f"Please reach me: {value} anytime." for value in [*handles, spelled]]
     second = [f"Chat handle {value}" for value in [*handles, "owl.77"]]
     ordinary = [f"See the 10.0.0.{n} and the box{' and the lid' * 5}." for n in range(9)]
     ordinary += ["Install the v2.31.7 and go.", "Order 2024-000117 has left."]
     rows = documents(shuffling_spark, [*first, *second, *seeds, *ordinary])
 
-    values = [*handles, "kim [at] host [dot] org", *handles, "owl.77"]
+    values = [*handles, spelled, *handles, "owl.77"]
     assert discovered(find_personal_data(rows)) == list(enumerate(values))
     once = find_personal_data(rows, BootstrapSettings(iterations=1))
     assert discovered(once) == list(enumerate(values[:-1]))
@@ -83,7 +85,8 @@ def test_copies_of_one_seed_make_no_pattern(spark):
 
 
 def test_redaction_removes_overlapping_spans_and_nothing_else(spark):
-    texts = [f"😀 a@b.org,\n{CARD} é", "u@10.0.0.1.", "10.0.0.1", "+1 10.0.0.123 x", "plain", "", None]
+    texts = [f"😀 a@b.org,\n{CARD} é", "u@10.0.0.1.", "10.0.0.1", "+1 10.0.0.123 x"]
+    texts += ["plain", "", None]
     text = F.col("text")
     cleaned = documents(spark, texts).select("doc_id", redacted(text, certain_mentions(text)))
     assert [text for _, text in tuples(cleaned)] == [

@@ -74,7 +74,7 @@ def test_neighbours_reach_their_recall(spark, sample_dir):
 def test_shards_are_even_and_gapless(spark, sample_dir, texts):
     rows = native_rows(queries.slot_shards(spark, sample_dir))
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
-        doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        n: (len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in texts.items()
     }
     shards = [[row for row in rows if row.shard == shard] for shard in range(24)]
     assert all(sorted(row.slot for row in shard) == list(range(len(shard))) for shard in shards)
@@ -92,10 +92,10 @@ def test_personal_data_is_listed(spark, sample_dir, texts):
 
 
 def test_pieces_have_the_tokenizers_ids_and_fill_their_sequences(spark, sample_dir, texts):
-    tokenizer = Tokenizer.from_file(tokenizer_file())
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    ids = {n: [*encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
     filled = Counter()
-    for row in sorted(queries.packed_sequences(spark, sample_dir).collect(), key=lambda r: r.offset):
+    for row in queries.packed_sequences(spark, sample_dir).orderBy("offset").collect():
         piece = np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4")
         assert (row.ids_crc32, row.offset) == (zlib.crc32(piece), filled[row.sequence_id])
         filled[row.sequence_id] += row.length
@@ -111,7 +111,8 @@ def test_the_mixture_is_about_one_epoch(spark, sample_dir, texts):
 
 def test_line_rules_agree_with_the_quality_labels(spark, sample_dir, texts, labels):
     rows = native_rows(queries.line_quality(spark, sample_dir))
-    assert all(tuple(row[name] for name in BASE) == base_measures(texts[row.doc_id]) for row in rows)
+    for row in rows:
+        assert tuple(row[name] for name in BASE) == base_measures(texts[row.doc_id])
     judged = [row for row in rows if row.doc_id in labels and not row.base_failed]
     assert np.mean([row.kept == labels[row.doc_id]["quality"] for row in judged]) >= 0.98
 

@@ -38,7 +38,8 @@ def test_rebalancing_edits_the_map_and_keeps_every_version(spark, tmp_path):
     rows, folder = documents(spark, TEXTS), str(tmp_path)
     versions = [balance_slots(rows, folder, shards, slots=2048) for shards in (8, 9, 7)]
     eight, nine, seven = versions
-    moved = sum(size for size, a, b in zip(nine.slot_bytes, eight.shard_of, nine.shard_of) if a != b)
+    slots = zip(nine.slot_bytes, eight.shard_of, nine.shard_of)
+    moved = sum(size for size, before, after in slots if before != after)
     assert moved < 1.05 * sum(nine.slot_bytes) / 9
     for layout in versions:
         assert max(layout.shard_bytes()) < 1.02 * min(layout.shard_bytes())

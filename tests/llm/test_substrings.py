@@ -48,7 +48,9 @@ def test_the_wavelet_tree_counts_every_prefix():
 @given(SEQUENCES, SEQUENCES, st.integers(1, 3))
 def test_matching_statistics_equal_a_plain_search(indexed, streamed, min_count):
     indexed, streamed = [[3], *indexed], [*streamed, *indexed]
-    counts = Counter(tuple(row[a:b]) for row in indexed for b in range(len(row) + 1) for a in range(b))
+    counts = Counter(
+        tuple(row[a:b]) for row in indexed for b in range(len(row) + 1) for a in range(b)
+    )
     expected = [
         sum(counts[tuple(row[a:b])] >= min_count for b in range(a + 1, len(row) + 1))
         for row in streamed

@@ -86,7 +86,8 @@ def test_odd_rows_are_scored_and_stay_unchanged(spark, model):
     assert kept.columns == rows.columns
     assert tuples(kept) == tuples(rows.where("doc_id IS DISTINCT FROM 0"))
     blank = rows.where("doc_id BETWEEN 9000 AND 9002")
-    ((text, score),) = set(tuples(blank.select(restored_text(model.spelling), toxicity_score(model))))
+    scored = blank.select(restored_text(model.spelling), toxicity_score(model))
+    [(text, score)] = set(tuples(scored))
     assert text == "" and 0 < score < 0.1
 
 

@@ -87,7 +87,7 @@ def test_pages_survive_the_round_trip(shuffling_spark, tmp_path):
 
 
 def test_small_payloads_can_stay_responses(spark, tmp_path):
-    pages = frame(spark, SCHEMA, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "éé"), (4, "u", "éé")])
+    pages = frame(spark, SCHEMA, [(1, "", "abc"), (2, "", "abc"), (3, "", "éé"), (4, "", "éé")])
     write_archives(pages, str(tmp_path / "crawl"), min_revisit_bytes=4)
     found = list_pages(read_archives(spark, str(tmp_path / "crawl")))
     assert tuples(found, "page_id", "refers_to") == [(1, None), (2, None), (3, 4), (4, None)]

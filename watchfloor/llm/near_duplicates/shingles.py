@@ -54,9 +54,10 @@ def count_shingles(
     """Partial counts of the texts that hold each hashed shingle, with the `node` of one of them."""
     for chunk in in_chunks(batches):
         hashes, bounds = _hashed_sets(chunk["text"], similarity.shingle_words)
-        shingles, first, holders = np.unique(hashes, return_index=True, return_counts=True)
+        signed = hashes.view(np.int64)
+        shingles, first, holders = np.unique(signed, return_index=True, return_counts=True)
         node = chunk["node"].take(owners(bounds)[first])
-        yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, "node": node})
+        yield pa.record_batch({"shingle": shingles, "holders": holders, "node": node})
 
 
 def link_cell(cell: pa.Table, similarity: Similarity) -> pa.Table:

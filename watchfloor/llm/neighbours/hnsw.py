@@ -40,7 +40,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
-        """Insert distinct vectors, given in random order; each layer has 1 in `degree` of the last."""
+        """Insert distinct vectors, given in random order; one in `degree` rises a layer."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)

@@ -68,12 +68,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_pieces: int = 50_0
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids`, and its pieces' `doc_ids` and `offsets` for masking."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

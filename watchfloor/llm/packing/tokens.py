@@ -1,5 +1,7 @@
 """Token ids of whole texts, for the work inside one task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,14 +42,15 @@ class Encoder:
         )
 
         self._starts_word = np.arange(256) > _SPACE
-        self._starts_word[[*_WIDE_SPACE_LEADS, *(t.content.encode()[0] for t in added.values())]] = 0
+        added_leads = (token.content.encode()[0] for token in added.values())
+        self._starts_word[[*_WIDE_SPACE_LEADS, *added_leads]] = False
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = [len(t.content.encode()) for t in added.values()]
         self._forget()
 
-    def encode(self, texts: pa.Array):
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield slices that cover the texts, none null, each with the ragged array of its ids."""
         slices = chunk_slices(texts)
         if not self._cuts_at_spaces:

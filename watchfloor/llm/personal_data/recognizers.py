@@ -112,7 +112,7 @@ def all_mentions(text: Column) -> Column:
 
 
 def in_text_order(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """`body(ordered, reach)`: the spans by start, and the furthest end among the first i of them."""
+    """`body(ordered, reach)`: the spans by start, and the furthest end of the first i."""
 
     def with_reach(ordered: Column) -> Column:
         return let(running(ordered["end"], F.greatest), lambda reach: body(ordered, reach))

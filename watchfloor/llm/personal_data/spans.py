@@ -57,7 +57,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def rebuilt(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def joined(ordered: Column, reach: Column) -> Column:
             def up_to_end(span: Column, place: Column) -> Column:

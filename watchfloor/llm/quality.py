@@ -160,7 +160,8 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def repeats_previous(rank: Column) -> Column:
-            first, second, third = (ordered[rank][part] == ordered[rank - 1][part] for part in parts)
+            window, previous = ordered[rank], ordered[rank - 1]
+            first, second, third = (window[part] == previous[part] for part in parts)
             return third & second & first
 
         def places(rank: Column) -> Column:

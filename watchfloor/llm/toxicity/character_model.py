@@ -43,7 +43,7 @@ SILENCE = _boundaries(_ORDER)
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The counts of all grams and of their histories, hashed into 2**22 slots whatever the corpus."""
+    """The counts of all grams and of their histories, hashed into a fixed 2**22 slots."""
 
     slots: np.ndarray
     counts: np.ndarray

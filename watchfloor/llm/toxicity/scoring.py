@@ -82,6 +82,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _by_chunks(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     def decode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_slices(texts) or [slice(0)]])
+        chunks = [texts[rows] for rows in chunk_slices(texts)] or [texts]
+        return pa.concat_arrays(list(map(compute, chunks)))
 
     return F.arrow_udf(decode, result_type)(F.make_valid_utf8(whole_text()))

@@ -46,7 +46,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 64 << 20) -
     )
     schema = StructType.fromDDL(RECORD_SCHEMA)
     read = partial(_read_ranges, range_bytes=range_bytes, schema=to_arrow_schema(schema))
-    return ranges.repartitionByRange(max(measured["n"], 1), "path", "start").mapInArrow(read, schema)
+    one_per_task = ranges.repartitionByRange(max(measured["n"], 1), "path", "start")
+    return one_per_task.mapInArrow(read, schema)
 
 
 def list_pages(records: DataFrame) -> DataFrame:
