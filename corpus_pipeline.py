@@ -5,13 +5,12 @@ last return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchfloor.llm.corpus import load_corpus_table, stage
 from watchfloor.llm.mixing import mix_sources
 from watchfloor.llm.near_duplicates.grouping import drop_near_duplicates
 from watchfloor.llm.packing.sequences import pack_pieces
-from watchfloor.llm.personal_data.spans import find_personal_data, redacted
+from watchfloor.llm.personal_data.spans import redact_personal_data
 from watchfloor.llm.queries import corpus_toxicity_model, token_pieces
 from watchfloor.llm.toxicity.scoring import drop_toxic
 
@@ -26,21 +25,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and correct `n_chars`; other rows stay as they are."""
-    found = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("original")))
-    cleaned = found.withColumn("text", redacted(F.col("text"), F.col("spans")))
-    row = F.col("original").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("original.n_chars"))
-        row = row.withField("n_chars", length)
-    return cleaned.select(row.alias("row")).select("row.*")
+    return redact_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that evens out the sources. A document's copies keep its id."""
-    drawn = mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("original")))
-    return drawn.select("original.*")
+    return mix_sources(docs, show_draw=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +43,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", remove_toxic),
     ("near_duplicates", remove_near_duplicates),
-    ("personal_data", redact_personal_data),
+    ("personal_data", remove_personal_data),
     ("mixing", mix),
     ("packing", pack),
 ]

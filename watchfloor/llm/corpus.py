@@ -32,9 +32,9 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def whole_text() -> Column:
-    """The column `text`, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A text column, with null read as the empty text."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def document_key() -> Column:

@@ -12,6 +12,8 @@ from watchfloor.operators.columns import with_costly_column
 from watchfloor.operators.joins import lookup_join
 from watchfloor.sources.scratch import materialize_measured
 
+_DRAW_COLUMNS = ("target_weight", "rate", "copies", "copy", "shuffle_key")
+
 
 def mix_sources(
     documents: DataFrame,
@@ -19,6 +21,7 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    show_draw: bool = True,
 ) -> DataFrame:
     """Repeat and thin out documents until each `source` has its target share of the bytes.
 
@@ -29,7 +32,8 @@ def mix_sources(
     A source's `rate` is its target bytes over its actual bytes. Each document occurs `copies`
     times, drawn from a Poisson distribution with that mean by a hash of `seed`, `doc_id` and
     `text`, so a rerun or a retried task draws the same. The rows come in one global pseudo-random
-    order, that of `shuffle_key`, and also carry `target_weight` and `copy` (from 0).
+    order, that of `shuffle_key`. With `show_draw` they carry those three columns, `target_weight`
+    and `copy` (from 0); without it, only the input's.
 
     A document's size is its UTF-8 bytes plus one, so null and empty texts take part, unchanged.
     Null is a source and an id like any other. Repeated rows each get the same number of copies.
@@ -58,7 +62,7 @@ def mix_sources(
     shuffled = replicas.withColumns(
         {"shuffle_key": F.xxhash64("draw", "copy"), "input_partition": F.spark_partition_id()}
     ).orderBy("shuffle_key", "input_partition")
-    return unboxed(shuffled, "target_weight", "rate", "copies", "copy", "shuffle_key")
+    return unboxed(shuffled, *_DRAW_COLUMNS) if show_draw else unboxed(shuffled)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

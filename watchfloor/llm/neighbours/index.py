@@ -12,7 +12,7 @@ from watchfloor.llm.arrays import bounds_of, ranges
 from watchfloor.llm.neighbours.hnsw import MAX_NODES, NO_NODE, Graph
 from watchfloor.operators.joins import lookup_join
 from watchfloor.operators.ranking import first_per_key
-from watchfloor.sources.scratch import materialize, store
+from watchfloor.sources.scratch import materialize
 
 # One row per shard. Node n has the ids[id_bounds[n]:id_bounds[n + 1]]; `vectors` and `neighbours`
 # are matrices laid out flat, the latter one layer after another from the bottom.
@@ -47,7 +47,10 @@ def build_index(
     if settings.degree < 2 or not 0 < settings.shard_rows <= MAX_NODES:
         raise InvalidRequest(f"need a degree of 2 or more, and 1 to {MAX_NODES} rows in a shard")
     dealt = _dealt(embeddings, "shard", settings.shard_rows).groupBy("dimension", "shard")
-    return store(dealt.applyInArrow(lambda rows: _build(rows, settings), INDEX_SCHEMA), path)
+    graphs = dealt.applyInArrow(lambda rows: _build(rows, settings), INDEX_SCHEMA)
+    # A row is megabytes wide, and Parquet would buffer a hundred of them.
+    graphs.write.option("maxRecordsPerFile", 1).parquet(path)
+    return embeddings.sparkSession.read.schema(INDEX_SCHEMA).parquet(path)
 
 
 def search_index(

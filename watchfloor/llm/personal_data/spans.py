@@ -32,21 +32,24 @@ def find_personal_data(
     the spans of their own text. Other columns pass through, except one named `spans`. An empty
     table gives an empty result. Texts are shuffled only if the new spans are too many to broadcast.
     """
-    rows = boxed(documents, key=document_key(), text=whole_text())
-    mentions = materialize(rows.select("key", F.inline(all_mentions(F.col("text")))))
-    values = bootstrap(mentions, rows.select("text"), settings).values
-    discovered = (
-        spread_join(mentions.where(F.col("kind") == CONTEXTUAL), values, ["value"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("discovered"))
-    )
-    certain = F.transform(
-        certain_mentions(F.col("text")),
-        lambda mention: F.struct(*(mention[name].alias(name) for name in _SPAN)),
-    )
-    joined = spread_join(rows, lookup_side(discovered), ["key"], "left")
-    spans = F.concat(certain, F.coalesce("discovered", F.array()))
-    return unboxed(joined.withColumn("spans", spans), "spans")
+    return unboxed(_with_spans(documents, settings), "spans")
+
+
+def redact_personal_data(
+    documents: DataFrame, settings: BootstrapSettings = BootstrapSettings()
+) -> DataFrame:
+    """Every row and column, with the spans of `find_personal_data` in `text` replaced by markers.
+
+    Where a text changes, `n_chars` is corrected if there is such a column.
+    """
+    found = _with_spans(documents, settings)
+    cleaned = found.withColumn("text", redacted(F.col("row.text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in documents.columns:
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        corrected = F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", corrected)
+    return unboxed(cleaned.withColumn("row", row))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -73,3 +76,20 @@ def redacted(text: Column, spans: Column) -> Column:
 
     # `substring` walks a text from its start on every call; slices of its characters don't.
     return F.when(F.size(spans) > 0, let(F.split(text, ""), rebuilt)).otherwise(text)
+
+
+def _with_spans(documents: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    rows, text = boxed(documents, key=document_key()), whole_text("row.text")
+    mentions = materialize(rows.select("key", F.inline(all_mentions(text))))
+    values = bootstrap(mentions, rows.select(text.alias("text")), settings).values
+    discovered = (
+        spread_join(mentions.where(F.col("kind") == CONTEXTUAL), values, ["value"])
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("discovered"))
+    )
+    certain = F.transform(
+        certain_mentions(text),
+        lambda mention: F.struct(*(mention[name].alias(name) for name in _SPAN)),
+    )
+    joined = spread_join(rows, lookup_side(discovered), ["key"], "left")
+    return joined.withColumn("spans", F.concat(certain, F.coalesce("discovered", F.array())))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
+from watchfloor.llm.corpus import whole_text
 from watchfloor.llm.warc.records import BLANK_LINE, GZIP, locate, payload_digest
 from watchfloor.operators.joins import lookup_side, spread_join
 from watchfloor.sources import files
@@ -43,7 +44,7 @@ def write_archives(
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise InvalidRequest(f"{folder} exists already")
-    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+    payload = whole_text("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
