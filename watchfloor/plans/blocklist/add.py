@@ -84,20 +84,20 @@ def plan_additions(batch: HashBatch, tree: ScopeTree, blocklist: DataFrame) -> D
 
     Each request is planned alone. Inherited entries count; entries of descendants don't.
     """
-    key = ["request_id", "hash_value"]
+    subject = ["request_id", "hash_value", "hash_type", "scope_ids", "systems"]
     systems = requested_systems().alias("systems")
     requests = batch.requests.select("request_id", "scope_ids", systems).dropna()
     scoped = with_reach(requests, tree, parents=True)
     asked = spread_join(batch.hashes.where(is_blockable("hash_type")), scoped, ["request_id"])
-    probes = asked.select(*key, F.inline("reach"))
+    probes = asked.select(*subject, F.inline("reach"))
     existing = blocked_systems(batch.narrow(carried_hashes(blocklist)))
-    found = spread_join(probes, existing, ["hash_value", "scope_id"])
-    blocked = found.groupBy(*key).agg(F.bit_or("os_bits").alias("os_bits"))
-    already_blocked = or_zero("os_bits").bitwiseAND(os_bit("os_type")) != 0
     return (
-        asked.join(blocked, key, "left")
+        spread_join(probes, existing, ["hash_value", "scope_id"], "left")
+        .groupBy(*subject)
+        .agg(or_zero(F.bit_or("os_bits")).alias("os_bits"))
         .withColumn("os_type", F.explode("systems"))
-        .select(*key, "hash_type", "os_type", "scope_ids", already_blocked.alias("already_blocked"))
+        .withColumn("already_blocked", F.col("os_bits").bitwiseAND(os_bit("os_type")) != 0)
+        .drop("systems", "os_bits")
     )
 
 

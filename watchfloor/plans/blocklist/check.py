@@ -106,29 +106,31 @@ class _Check:
         def state(asked: Column, failure: str | None) -> Column:
             return F.when(asked, "error" if failure else "checked").otherwise("disabled")
 
-        tally = {label: F.count_if(F.col("coverage") == label) for label in COVERAGE_LABELS}
-        totals = self.results.groupBy("request_id").agg(
-            F.count("*").alias("hashes_checked"), tally_text(tally).alias("coverage_tally")
-        )
         entries = blocking_entries(self._layers.blocklist).select("scope_id")
         per_place = self._in_places(entries).groupBy(*PLACE).count()
-        described = self._requests.select(
-            "request_id",
+        about = F.struct(
             F.struct("scope_ids", "include_parents", "include_children").alias("scope"),
             state(_asks_intel(), self._layers.indicators.failure).alias("intel_layer"),
             state(F.col("with_verdict"), self._layers.reputation.failure).alias("verdict_layer"),
-            F.inline("reach"),
         )
-        in_scope = (
-            spread_join(described, per_place, PLACE, "left")
-            .groupBy("request_id", "scope", "intel_layer", "verdict_layer")
-            .agg(or_zero(F.sum("count")).alias("entries_in_scope"))
+        places = self._requests.select("request_id", about.alias("about"), F.inline("reach"))
+        facts = spread_join(places, per_place, PLACE, "left").unionByName(
+            self.results.select("request_id", "coverage"), allowMissingColumns=True
+        )
+        tally = {label: F.count_if(F.col("coverage") == label) for label in COVERAGE_LABELS}
+        about = F.any_value("about", True)
+        totals = F.struct(
+            F.count("coverage").alias("hashes_checked"),
+            or_zero(F.sum("count")).alias("entries_in_scope"),
+            about["intel_layer"].alias("intel_layer"),
+            tally_text(tally).alias("coverage_tally"),
         )
-        figures = F.struct("hashes_checked", "entries_in_scope", "intel_layer", "coverage_tally")
-        command = F.lit("check").alias("command")
-        return in_scope.join(totals, "request_id").select(
-            "request_id", command, "scope", "verdict_layer", figures.alias("totals")
+        records = facts.groupBy("request_id").agg(
+            F.lit("check").alias("command"),
+            *(about[name].alias(name) for name in ("scope", "verdict_layer")),
+            totals.alias("totals"),
         )
+        return records.where(F.col("totals.hashes_checked") > 0)
 
     def _results(self) -> DataFrame:
         """What each layer says, and the `coverage`.

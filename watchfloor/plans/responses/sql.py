@@ -101,7 +101,7 @@ offers AS (
     SELECT fetch_id, api_kind, page_no + 1, next_cursor, has_more FROM links WHERE page_no >= 1),
 breaks AS (
     SELECT fetch_id, api_kind, page_no AS break_no,
-        CASE WHEN NOT due THEN 'stray-pages'
+        CASE WHEN due IS NOT true THEN 'stray-pages'
             WHEN page_no > 1 AND offers.request_cursor = '' THEN 'no-cursor'
             WHEN mismatch THEN 'cursor-mismatch'
             WHEN chain_state = 'unfinished' THEN 'unfinished' ELSE 'missing-page' END AS reason
