@@ -11,14 +11,16 @@ from tests.awkward_tables import awkward_tables
 from tests.support import (
     bag,
     completed,
+    frame,
     run_sql,
     table,
     write_table,
     write_tables,
     written_plans,
 )
+from watchfloor.operators.joins import BROADCAST_LIMIT_SETTING
 from watchfloor.plans.defaults import REPORT_DAY
-from watchfloor.plans.report.counts import count_node_processes, save_counts
+from watchfloor.plans.report.counts import count_node_processes, save_counts, with_node_counts
 from watchfloor.plans.report.rows import ReportSettings
 from watchfloor.sources.tables import load_table, load_tables
 from watchfloor.streaming import sql, telemetry
@@ -109,3 +111,21 @@ def test_state_partitions_do_not_depend_on_the_size_of_the_history(spark, tmp_pa
     backfill(job, table(spark, "telemetry", [{}]), deliveries=1)
     partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
     assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_busy_node_is_salted_when_the_counts_are_too_many_to_broadcast(spark, tmp_path):
+    spark, inbox = spark.newSession(), str(tmp_path / "inbox")
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.files.minPartitionNum", "8")
+    counts = frame(spark, "agent_uuid string, event_count bigint", [("busy", 5000)])
+    spark.range(0, 800, 1, 8).selectExpr("'busy' AS agent_uuid").write.parquet(inbox)
+    stream = spark.readStream.schema("agent_uuid string").parquet(inbox)
+    joined = with_node_counts(stream, save_counts(counts, str(tmp_path)))
+    sink = joined.selectExpr("event_count", "spark_partition_id() AS task").writeStream
+    sink = sink.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    sink.start(f"{tmp_path}/joined").awaitTermination()
+
+    tasks = bag(spark.read.parquet(f"{tmp_path}/joined"))
+    assert tasks.total() == 800 and {count for count, _ in tasks} == {5000} and len(tasks) > 1

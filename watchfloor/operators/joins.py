@@ -39,16 +39,22 @@ def spread_join(
     return routed(left).join(routed(right), ["_route", *on], how).drop("_route")
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join for raw events, whose hottest keys are counted and salted first.
 
     Adaptive execution judges skew by compressed bytes, and can overlook a mass of near-identical
     rows. Here each input task sends its rows of a hot key to a different partition, and only the
     right rows of those keys are repeated.
+
+    A stream can't be counted ahead; give it `sizes`, an estimated `count` for each key.
     """
     key = F.xxhash64(*on)
-    sizes = left.groupBy(key.alias("_hot_key")).count().where(F.col("count") > _SALTS)
-    hottest = sizes.orderBy(F.desc("count"), "_hot_key").limit(_HOT_KEYS).drop("count")
+    sizes = left.select(*on, F.lit(1).alias("count")) if sizes is None else sizes
+    totals = sizes.groupBy(key.alias("_hot_key")).agg(F.sum("count").alias("count"))
+    hot = totals.where(F.col("count") > _SALTS)
+    hottest = hot.orderBy(F.desc("count"), "_hot_key").limit(_HOT_KEYS).drop("count")
 
     def salted(side: DataFrame, hot_salts: Column) -> DataFrame:
         salt = F.when(F.col("_hot_key").isNull(), F.array(F.lit(0))).otherwise(hot_salts)

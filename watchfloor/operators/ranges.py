@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import floor_to
 from watchfloor.operators.joins import lookup_join, spread_join
+from watchfloor.sources.scratch import materialize_measured
 from watchfloor.windows import HOUR_MS
 
 
@@ -24,8 +25,9 @@ def count_in_ranges(
     columns and one column per entry of `counts`; a range without events has no row.
 
     The bounds cut the time line into pieces that don't overlap. Each event finds its one piece
-    by an equi-join on a time bucket and is counted there before any shuffle. Only the pieces'
-    counts are then repeated for every range that covers them, never the events.
+    by an equi-join on a time bucket and a binary search of that bucket's cuts, and is counted
+    there before any shuffle. Only the pieces' counts are then repeated for every range that covers
+    them, never the events.
     """
     bucket = F.col("_bucket")
     buckets = F.sequence(floor_to("start_ms", bucket_ms), F.col("end_ms") - 1, F.lit(bucket_ms))
@@ -36,17 +38,16 @@ def count_in_ranges(
         .withColumn("_bucket", F.explode(buckets))
     )
     bounds = F.array(F.greatest("start_ms", bucket), F.least("end_ms", bucket + bucket_ms))
-    pieces = (
-        spans.select(bucket, F.explode(bounds).alias("_from"))
-        .distinct()
-        .withColumn("_to", F.lead("_from").over(Window.partitionBy(bucket).orderBy("_from")))
-        .dropna()
+    cuts, measured = materialize_measured(
+        spans.select(bucket, F.explode(bounds).alias("_cut"))
+        .groupBy(bucket)
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")),
+        most=F.max(F.size("_cuts")),
     )
 
     timed = events.withColumns({"_time": time_ms, "_bucket": floor_to(time_ms, bucket_ms)})
     piece_counts = (
-        lookup_join(timed, pieces, ["_bucket"])
-        .where((F.col("_time") >= F.col("_from")) & (F.col("_time") < F.col("_to")))
+        _with_last_cut(lookup_join(timed, cuts, ["_bucket"]), measured["most"] or 0)
         .groupBy(bucket, "_from", *by)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )
@@ -59,3 +60,13 @@ def count_in_ranges(
         .groupBy("start_ms", "end_ms", *by)
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
+
+
+def _with_last_cut(events: DataFrame, most_cuts: int) -> DataFrame:
+    """Add as `_from` the last of the sorted `_cuts` that isn't after `_time`; null if none is."""
+    events, passed = events.withColumn("_passed", F.lit(0)), F.col("_passed")
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = passed + (1 << bit)
+        is_passed = F.try_element_at("_cuts", further) <= F.col("_time")
+        events = events.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    return events.withColumn("_from", F.get("_cuts", passed - 1))

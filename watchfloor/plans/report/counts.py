@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.errors import UnusableInput
 from watchfloor.functions.events import SOURCE_NAMES, is_node_process_start, node_key
-from watchfloor.operators.joins import fits_broadcast, salted_join, spread_join
+from watchfloor.operators.joins import fits_broadcast, salted_join
 from watchfloor.sources import files
 from watchfloor.sources.reports import read_csv, write_csv
 from watchfloor.sources.tables import within
@@ -59,12 +59,12 @@ def with_node_counts(rows: DataFrame, counts_path: str) -> DataFrame:
     """Add the saved `event_count` of each row's `agent_uuid`, which must have null as ''.
 
     Counts that fit the broadcast limit, by their file size, are joined without any shuffle of
-    the rows. For a larger fleet the rows are shuffled, and busy nodes split over many tasks: by
-    salting, or in a stream, whose keys can't be counted ahead, by adaptive execution.
+    the rows. For a larger fleet the rows are shuffled, and busy nodes salted over many tasks. A
+    stream takes those with the most process starts to be the busy ones.
     """
     spark, key = rows.sparkSession, ["agent_uuid"]
     counts = read_counts(spark, counts_path)
     if fits_broadcast(spark, files.total_bytes(spark, counts_path) * _MEMORY_PER_FILE_BYTE):
         return rows.join(F.broadcast(counts), key, "left")
-    join = spread_join if rows.isStreaming else salted_join
-    return join(rows, counts, key, "left")
+    sizes = counts.withColumnRenamed("event_count", "count") if rows.isStreaming else None
+    return salted_join(rows, counts, key, "left", sizes)

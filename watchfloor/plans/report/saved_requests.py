@@ -21,6 +21,8 @@ from watchfloor.windows import HOUR_MS, MINUTE_MS, TimeWindow
 
 # Time buckets widen beyond an hour only if the requests together span more hours than this.
 _MAX_BUCKETS = 100_000
+# A long request's slices are listed in blocks of this many, which spread over the cluster.
+_BLOCK_SLICES = 10_000
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -63,9 +65,13 @@ def plan_slices(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
         F.col(name).cast("bigint") * MINUTE_MS for name in ("slice_minutes", "split_minutes")
     )
     stamp = F.when(split > 0, utc_stamp(floor_to(start, split, window_start)))
+    block_ms = width * _BLOCK_SLICES
+    block_end = F.least(F.col("block_start") + block_ms, window_end)
     slices, span = _store_ranges(
         check_requests(requests)
-        .withColumn("slice_start", F.explode(F.sequence(window_start, window_end - 1, width)))
+        .withColumn("block_start", F.explode(F.sequence(window_start, window_end - 1, block_ms)))
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("slice_start", F.explode(F.sequence("block_start", block_end - 1, width)))
         .select(
             "request_id",
             "container_scope",

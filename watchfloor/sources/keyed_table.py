@@ -87,7 +87,7 @@ class KeyedTable:
         probes, measured = materialize_measured(
             rows, count=F.count("*"), first=F.min(position), last=F.max(position)
         )
-        current = self.read()
+        current = self.read() if measured["count"] else self.read().limit(0)
         if self.cluster_by and measured["count"]:
             current = current.where(self._in_ranges(probes, measured["last"] - measured["first"]))
         wanted = prefilter(current, probes, self.key, measured["count"])
