@@ -10,6 +10,7 @@ import numpy as np
 REGISTER = np.dtype("<u2")
 
 _RATE = 20.0
+_BLOCK_ELEMENTS = 1 << 16
 _GRID = np.linspace(0.0, 1.0, 41)
 
 
@@ -28,23 +29,17 @@ class SetSketch:
     seed: int = 0
 
     def of(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One row of registers for each row of a ragged array of 64-bit hashes; zeros if empty."""
-        size = self.bands * self.band_width
-        factors = np.random.SeedSequence(self.seed).generate_state(size) | np.uint32(1)
-        low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
-        filled = np.flatnonzero(np.diff(bounds))
-        starts, drawn = bounds[filled], np.empty_like(low)
-        least = np.empty((size, len(filled)), dtype=np.uint32)
-        for register, factor in enumerate(factors):
-            np.multiply(low, factor, out=drawn)
-            drawn += high
-            least[register] = np.minimum.reduceat(drawn, starts)
+        """One row of registers for each row of a ragged array of 64-bit hashes; zeros if empty.
 
-        # The map from uniform to exponential is monotonic, so only the minima need it.
-        exponential = -np.log1p(-(least.T + 0.5) / 2**32) / _RATE
-        levels = np.floor(1 - np.log(exponential) / np.log(self.base))
-        registers = np.zeros((len(bounds) - 1, size), dtype=REGISTER)
-        registers[filled] = levels.clip(0, np.iinfo(REGISTER).max)
+        The hashes are taken in blocks that stay in the processor's cache, and a set that spans
+        several blocks is merged from its parts.
+        """
+        registers = np.zeros((len(bounds) - 1, self.bands * self.band_width), dtype=REGISTER)
+        for start in range(0, len(hashes), _BLOCK_ELEMENTS):
+            block = hashes[start : start + _BLOCK_ELEMENTS]
+            edges = (bounds - start).clip(0, len(block))
+            rows = np.flatnonzero(np.diff(edges))
+            registers[rows] = self.merge(registers[rows], self._of_parts(block, edges[rows]))
         return registers
 
     @staticmethod
@@ -80,3 +75,18 @@ class SetSketch:
         likeliest = similarity[np.arange(len(others)), likelihood.argmax(axis=1)]
         evidence = np.where(likeliest < threshold, likelihood.max(axis=1) - likelihood[:, 0], 0)
         return likeliest, np.where(most < threshold, np.inf, evidence)
+
+    def _of_parts(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        size = self.bands * self.band_width
+        factors = np.random.SeedSequence(self.seed).generate_state(size) | np.uint32(1)
+        low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+        drawn, least = np.empty_like(low), np.empty((size, len(starts)), dtype=np.uint32)
+        for register, factor in enumerate(factors):
+            np.multiply(low, factor, out=drawn)
+            drawn += high
+            least[register] = np.minimum.reduceat(drawn, starts)
+
+        # The map from uniform to exponential is monotonic, so only the minima need it.
+        exponential = -np.log1p(-(least.T + 0.5) / 2**32) / _RATE
+        levels = np.floor(1 - np.log(exponential) / np.log(self.base))
+        return levels.clip(0, np.iinfo(REGISTER).max).astype(REGISTER)

@@ -9,8 +9,8 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ _TELLING_RATIO = 4.0
 _SWEEPS = 40
 # More occurrences add no evidence, so that sheer length can't make a weak gram strong.
 _SATURATION = 15
+_BLOCK_CHARACTERS = 1 << 17
+_NO_GRAMS = np.empty(0, dtype=np.int64)
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class GramClassifier:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text."""
-        row, gram, count = _tally(*_grams(texts), self.grams)
+        row, gram, count = _tally(texts, self.grams)
         evidence = np.bincount(row, self.weights[gram] * np.log1p(count), minlength=len(texts))
         return _sigmoid(self.bias + evidence)
 
@@ -78,24 +80,34 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _grams(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """From a word's third symbol on, two for each: the last five, and a hash of the word so far."""
-    characters, bounds = code_points(texts)
-    grams, starts = grams_of(characters), word_starts(symbols_of(characters))
-    lengths = np.maximum(np.diff(starts, append=len(grams)) - 2, 0)
-    places = ranges(starts + 2, lengths)
-    sums = bounds_of(gram_hashes(gram_hashes(grams.view(np.uint64), 1), 1).view(np.int64))
-    beginnings = sums[places + 1] - np.repeat(sums[starts], lengths)
-    pairs = np.column_stack([grams[places], beginnings])
-    return pa.array(pairs.ravel()), 2 * np.searchsorted(places, bounds)
-
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From a word's third symbol on, two for each: the last five, and a hash of the word so far.
 
-def _tally(grams: pa.Array, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    They come in blocks of whole words, each a ragged array over all the texts.
+    """
+    characters, bounds = code_points(texts)
+    ends = np.flatnonzero(characters <= ord(" ")) + 1
+    cuts = np.union1d([0, len(characters)], ends[starts_run(ends // _BLOCK_CHARACTERS)])
+    for start, end in pairwise(cuts):
+        block = characters[start:end]
+        grams, starts = grams_of(block), word_starts(symbols_of(block))
+        lengths = np.maximum(np.diff(starts, append=len(grams)) - 2, 0)
+        places = ranges(starts + 2, lengths)
+        sums = bounds_of(gram_hashes(gram_hashes(grams.view(np.uint64), 1), 1).view(np.int64))
+        beginnings = sums[places + 1] - np.repeat(sums[starts], lengths)
+        pairs = np.column_stack([grams[places], beginnings])
+        yield pairs.ravel(), 2 * np.searchsorted(places, bounds - start)
+
+
+def _tally(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each text and wanted gram that it holds: the text, the gram's place and its count."""
-    found = pc.index_in(grams, pa.array(wanted)).fill_null(-1).to_numpy()
-    places = np.flatnonzero(found >= 0)
-    rows = np.searchsorted(bounds, places, side="right") - 1
-    pairs = np.sort(rows << 32 | found[places])
+    index, matches = pd.Index(wanted), [_NO_GRAMS]
+    for grams, bounds in _grams(texts):
+        found = index.get_indexer(grams)
+        places = np.flatnonzero(found >= 0)
+        rows = np.searchsorted(bounds, places, side="right") - 1
+        matches.append(rows << 32 | found[places])
+    pairs = np.sort(np.concatenate(matches))
     firsts = np.flatnonzero(starts_run(pairs))
     counts = np.minimum(np.diff(firsts, append=len(pairs)), _SATURATION)
     return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, counts
@@ -103,16 +115,16 @@ def _tally(grams: pa.Array, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        grams, bounds = _grams(chunk["text"])
-        distinct = grams.unique().to_numpy()
-        row, gram, _ = _tally(grams, bounds, distinct)
+        blocks = (pd.unique(grams) for grams, _ in _grams(chunk["text"]))
+        distinct = pd.unique(np.concatenate([_NO_GRAMS, *blocks]))
+        row, gram, _ = _tally(chunk["text"], distinct)
         toxic = np.bincount(gram, chunk["label"].to_numpy()[row]).astype(np.float64)
         yield pa.record_batch({"gram": distinct, "toxic": toxic, "holders": np.bincount(gram)})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        row, gram, count = _tally(*_grams(chunk["text"]), grams)
+        row, gram, count = _tally(chunk["text"], grams)
         counts = np.zeros((len(chunk), len(grams)), dtype=np.uint8)
         counts[row, gram] = count
         packed = pa.array([line.tobytes() for line in counts], pa.binary())

@@ -5,6 +5,8 @@ The writer is a noisy channel. Each written character has a few readings, at a c
 together with the character model's cost of the resulting words, are lowest. Costs are in nats.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -63,20 +65,23 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The texts, none null, in lower case with their likeliest spelling and single spaces."""
     words = _join_spaced_letters(split_words(pc.utf8_lower(texts)))
     characters, bounds = code_points(words.vocabulary)
+    pieces = -(-np.diff(bounds) // _MAX_LATTICE)
+    cuts = np.append(np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * _MAX_LATTICE, bounds[-1])
+    passes = np.flatnonzero(starts_run(cuts[:-1] // _CHARACTERS_PER_PASS))
+    lines = "".join(
+        _decode(characters[cuts[first] : cuts[end]], cuts[first : end + 1] - cuts[first], model)
+        for first, end in pairwise([*passes, len(cuts) - 1])
+    )
+    return words._replace(vocabulary=pa.array(lines.split("\n"), pa.string())).texts()
+
+
+def _decode(characters: np.ndarray, bounds: np.ndarray, model: CharacterModel) -> str:
+    """The best reading of some words; those whose lattice has a single path need no search."""
     readings, costs = build_lattice(characters, bounds)
-
     choices = bounds_of(np.isfinite(costs[:, 1:]).any(axis=1))
     doubtful = np.flatnonzero(np.diff(choices[bounds]))
-    pieces = -(-np.diff(bounds)[doubtful] // _MAX_LATTICE)
-    starts = np.repeat(bounds[doubtful], pieces) + ranges(0, pieces) * _MAX_LATTICE
-    lengths = np.minimum(np.repeat(bounds[doubtful + 1], pieces) - starts, _MAX_LATTICE)
-
-    read = characters.copy()
-    passes = np.flatnonzero(starts_run(np.cumsum(lengths) // _CHARACTERS_PER_PASS))[1:]
-    for first, length in zip(np.split(starts, passes), np.split(lengths, passes)):
-        _viterbi(readings, costs, first, first + length, model, read)
-    spellings = read[read != _NOTHING].tobytes().decode("utf-32-le").split("\n")
-    return words._replace(vocabulary=pa.array(spellings, pa.string())).texts()
+    read = _viterbi(readings, costs, bounds[doubtful], bounds[doubtful + 1], model)
+    return read[read != _NOTHING].tobytes().decode("utf-32-le")
 
 
 def _join_spaced_letters(words: Words) -> Words:
@@ -131,9 +136,8 @@ def _viterbi(
     starts: np.ndarray,
     ends: np.ndarray,
     model: CharacterModel,
-    read: np.ndarray,
-) -> None:
-    """Write the best readings of each range into `read`; all ranges advance in lockstep.
+) -> np.ndarray:
+    """Each character's reading: the best in the ranges, which advance in lockstep, else itself.
 
     A state is a range with the model's history there, and keeps only its cheapest path.
     """
@@ -158,8 +162,9 @@ def _viterbi(
         origin = np.flatnonzero(~is_last[best])
         lattice, history, total = (values[best[origin]] for values in (lattice, history, total))
 
-    on_path = np.empty(0, dtype=np.int64)
+    read, on_path = readings[:, 0].copy(), np.empty(0, dtype=np.int64)
     for place, reading, previous, is_last in reversed(trail):
         on_path = np.concatenate([on_path, np.flatnonzero(is_last)])
         read[place[on_path]] = reading[on_path]
         on_path = previous[on_path]
+    return read
