@@ -79,6 +79,16 @@ def test_patterns_discover_new_values_which_then_vouch_for_other_patterns(shuffl
     assert discovered(once) == list(enumerate(values[:-1]))
 
 
+def test_a_seed_cue_reveals_a_rare_value_everywhere_and_a_common_one_only_there(spark):
+    texts = ["password=hunter22", "I typed hunter22.", 'API_KEY = "2024-01-01"']
+    texts += [f"{word} on 2024-01-01 {word}" for word in "one two three four five six".split()]
+    assert discovered(find_personal_data(documents(spark, texts))) == [
+        (0, "hunter22"),
+        (1, "hunter22"),
+        (2, "2024-01-01"),
+    ]
+
+
 def test_copies_of_one_seed_make_no_pattern(spark):
     texts = [*["Ticket a@example.org"] * 20, "Ticket b@example.org", "Ticket AB-123456"]
     assert discovered(find_personal_data(documents(spark, texts))) == []

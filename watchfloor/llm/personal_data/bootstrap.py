@@ -7,7 +7,6 @@ and flows through it: a pattern is as good as its values, and a value as its pat
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,97 +18,116 @@ from watchfloor.operators.columns import stacked
 from watchfloor.operators.joins import prefilter, spread_join
 from watchfloor.sources.scratch import materialize, materialize_measured
 
+# Words that announce identifiers which have no telltale form of their own.
+SEED_CUES = ("password", "passwd", "token", "api key", "ssn", "iban", "passport number")
+
 _PATTERN = ["side", "cue"]
 
 
 @dataclass(frozen=True)
 class BootstrapSettings:
-    """When a pattern is believed.
+    """When a pattern or a value is believed.
+
+    A pattern needs `min_support` different known values and a confidence of `min_confidence`: the
+    summed confidence of its values over one more than their number. Also, `min_specificity` of all
+    uses of its cue in the corpus must be beside something shaped like an identifier, which rules
+    out words such as "the". The lower-case `seed_cues` are believed from the start.
 
-    It needs `min_support` different known values and a confidence of `min_confidence`: the summed
-    confidence of its values over one more than their number. Also, `min_specificity` of all uses
-    of its cue in the corpus must be beside something shaped like an identifier, which rules out
-    words such as "the". Values found in one iteration vouch for patterns in the next.
+    A value becomes known if `min_specificity` of its mentions are beside believed patterns, which
+    rules out a common date. It then vouches for other patterns in the next iteration.
     """
 
     iterations: int = 4
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.2
+    seed_cues: tuple[str, ...] = SEED_CUES
 
     def __post_init__(self) -> None:
         if self.iterations < 1:
             raise InvalidRequest("bootstrapping needs at least one iteration")
 
-
-class Bootstrapped(NamedTuple):
-    """The believed `patterns` (side, cue, confidence) and new `values` (value, confidence)."""
-
-    patterns: DataFrame
-    values: DataFrame
+    def is_seed_pattern(self) -> Column:
+        """Whether a row's pattern is one of the `seed_cues`."""
+        return (F.col("side") == "before") & F.col("cue").isin(list(self.seed_cues))
 
 
-def bootstrap(mentions: DataFrame, texts: DataFrame, settings: BootstrapSettings) -> Bootstrapped:
-    """Score the graph of stored `mentions` (kind, value, before, after) from the corpus `texts`.
+def discover(mentions: DataFrame, texts: DataFrame, settings: BootstrapSettings) -> DataFrame:
+    """The candidates among stored `mentions` that are beside a believed pattern or a known value.
 
-    Mentions of the certain kinds are the seeds. An edge counts once however often it occurs, so
-    copies of a document add no support. Scoring ends early once an iteration finds no new value.
+    `mentions` have `kind`, `value`, `before` and `after`, and come from the corpus `texts`. Those
+    of the certain kinds are the seeds. An edge counts once however often it occurs, so copies of a
+    document add no support. Scoring ends early once an iteration finds no new value. A mention may
+    be returned more than once.
     """
     edges = materialize(_specific_edges(mentions, texts, settings))
     seeds = edges.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
     known, found = seeds, 0
     for _ in range(settings.iterations):
-        patterns = _score_patterns(edges, known, settings)
-        values, measured = materialize_measured(_score_values(edges, patterns), n=F.count("*"))
+        patterns = materialize(_score_patterns(edges, known, settings))
+        values, measured = materialize_measured(
+            _score_values(edges, patterns, settings), n=F.count("*")
+        )
         if measured["n"] == found:
             break
-        found = measured["n"]
-        known = seeds.union(values).groupBy("value").agg(F.max("confidence").alias("confidence"))
-    return Bootstrapped(patterns, values)
+        known, found = seeds.union(values), measured["n"]
+
+    candidates = mentions.where(F.col("kind") == CONTEXTUAL)
+    by_value = spread_join(candidates, values, ["value"], "left_semi")
+    by_cue = spread_join(_with_cues(candidates), patterns, _PATTERN, "left_semi")
+    return by_value.unionByName(by_cue.drop(*_PATTERN))
 
 
 def _score_patterns(edges: DataFrame, known: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    scored = (
+    is_supported = F.count("confidence") >= settings.min_support
+    learned = F.when(is_supported, F.sum("confidence") / (F.count("*") + 1))
+    return (
         spread_join(edges, known, ["value"], "left")
         .groupBy(*_PATTERN)
-        .agg(
-            F.count("confidence").alias("support"),
-            (F.sum("confidence") / (F.count("*") + 1)).alias("confidence"),
-        )
+        .agg(F.when(settings.is_seed_pattern(), 1.0).otherwise(learned).alias("confidence"))
+        .where(F.col("confidence") >= settings.min_confidence)
     )
-    is_supported = F.col("support") >= settings.min_support
-    is_confident = F.col("confidence") >= settings.min_confidence
-    return scored.where(is_supported & is_confident).drop("support")
 
 
-def _score_values(edges: DataFrame, patterns: DataFrame) -> DataFrame:
+def _score_values(edges: DataFrame, patterns: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """Cues on one side overlap, so the best of each side counts; the sides combine by noisy-or."""
 
     def doubt(side: str) -> Column:
         return 1 - F.max(F.when(F.col("side") == side, F.col("confidence")).otherwise(0.0))
 
-    matched = spread_join(edges.where(~F.col("is_seed")), patterns, _PATTERN)
-    return matched.groupBy("value").agg((1 - doubt("before") * doubt("after")).alias("confidence"))
+    return (
+        spread_join(edges.where(~F.col("is_seed")), patterns, _PATTERN)
+        .groupBy("value")
+        .agg(
+            (1 - doubt("before") * doubt("after")).alias("confidence"),
+            F.max("share_of_value").alias("specificity"),
+        )
+        .where(F.col("specificity") >= settings.min_specificity)
+        .drop("specificity")
+    )
 
 
 def _specific_edges(
     mentions: DataFrame, texts: DataFrame, settings: BootstrapSettings
 ) -> DataFrame:
-    """One row (side, cue, value, is_seed) per edge of a pattern that could come to be believed."""
-    edges = materialize(
-        _with_cues(mentions)
-        .groupBy(*_PATTERN, "value")
-        .agg(F.count("*").alias("uses"), F.bool_or(F.col("kind") != CONTEXTUAL).alias("is_seed"))
-    )
+    """The edges (side, cue, value, is_seed, share_of_value) of patterns that could be believed."""
+    uses = F.count("*").alias("uses")
+    edges = materialize(_with_cues(mentions).groupBy(*_PATTERN, "value").agg(uses))
     sizes = edges.groupBy(*_PATTERN).agg(F.sum("uses").alias("uses"), F.count("*").alias("values"))
     patterns, measured = materialize_measured(
-        sizes.where(F.col("values") >= settings.min_support), n=F.count("*")
+        sizes.where((F.col("values") >= settings.min_support) | settings.is_seed_pattern()),
+        n=F.count("*"),
     )
     in_corpus = prefilter(_phrases(texts), patterns, ["cue"], measured["n"]).groupBy("cue").count()
-    specific = patterns.join(in_corpus, "cue").where(
-        F.col("uses") >= settings.min_specificity * F.col("count")
+    is_specific = F.col("uses") >= settings.min_specificity * F.col("count")
+    specific = patterns.join(in_corpus, "cue").where(is_specific | settings.is_seed_pattern())
+
+    values = mentions.groupBy("value").agg(
+        F.bool_or(F.col("kind") != CONTEXTUAL).alias("is_seed"), F.count("*").alias("mentions")
     )
-    return spread_join(edges.drop("uses"), specific.select(*_PATTERN), _PATTERN)
+    kept = spread_join(spread_join(edges, specific, _PATTERN, "left_semi"), values, ["value"])
+    share = F.col("uses") / F.col("mentions")
+    return kept.select(*_PATTERN, "value", "is_seed", share.alias("share_of_value"))
 
 
 def _cue_words(text: str) -> Column:
@@ -117,13 +135,17 @@ def _cue_words(text: str) -> Column:
 
 
 def _with_cues(mentions: DataFrame) -> DataFrame:
+    """Each mention once for every pattern (side, cue) that it stands beside."""
+
     def cue(side: str, *places: int) -> dict:
-        words = [F.try_element_at(side, F.lit(place)) for place in places]
-        return {"side": side, "cue": F.when(F.size(side) >= len(words), F.concat_ws(" ", *words))}
+        words = [F.try_element_at(f"words_{side}", F.lit(place)) for place in places]
+        is_whole = F.size(f"words_{side}") >= len(words)
+        return {"side": side, "cue": F.when(is_whole, F.concat_ws(" ", *words))}
 
-    worded = mentions.withColumns({side: _cue_words(side) for side in ("before", "after")})
+    sides = {f"words_{side}": _cue_words(side) for side in ("before", "after")}
     cues = [cue("before", -1), cue("before", -2, -1), cue("after", 1), cue("after", 1, 2)]
-    return worded.select("kind", "value", stacked(cues)).where(F.col("cue").isNotNull())
+    cued = mentions.withColumns(sides).select(*mentions.columns, stacked(cues))
+    return cued.where(F.col("cue").isNotNull())
 
 
 def _phrases(texts: DataFrame) -> DataFrame:

@@ -19,14 +19,14 @@ CONTEXTUAL = "identifier"
 _CONTEXT_CHARS = 64
 _MIN_CANDIDATE_CHARS = 6
 
-# Forms that identifiers take: a spelled-out address, grouped digits, a word with a digit, @ or _.
+# Forms that identifiers take: a spelled-out address, grouped digits, a word with a digit or @.
 _CANDIDATE_FORMS = (
     r"[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
     r"\(?\d++(?:[ ().-]{1,2}\d++)++(?![\w@])",
-    r"(?=[\p{L}.+/-]*+[\d@_])@?\w(?:[.@+/-]?\w)++",
+    r"(?=[\p{L}_.+/-]*+[\d@])@?\w(?:[.@+/-]?\w)++",
 )
 _CANDIDATE = rf"(?U)(?<![\w@.+/-])(?:{'|'.join(_CANDIDATE_FORMS)})"
-_CANDIDATE_HINT = r"[0-9@_\[(]"
+_CANDIDATE_HINT = r"[0-9@\[(]"
 
 
 class _Recognizer(NamedTuple):

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from watchfloor.llm.corpus import boxed, document_key, unboxed, whole_text
 from watchfloor.llm.expressions import let
-from watchfloor.llm.personal_data.bootstrap import BootstrapSettings, bootstrap
-from watchfloor.llm.personal_data.recognizers import (
-    CONTEXTUAL,
-    all_mentions,
-    certain_mentions,
-    in_text_order,
-)
+from watchfloor.llm.personal_data.bootstrap import BootstrapSettings, discover
+from watchfloor.llm.personal_data.recognizers import all_mentions, certain_mentions, in_text_order
 from watchfloor.operators.joins import lookup_side, spread_join
 from watchfloor.sources.scratch import materialize
 
@@ -25,8 +20,8 @@ def find_personal_data(
 
     Positions are code points, the end exclusive. The kinds `email`, `ip`, `card` and `phone` are
     found by their form, and seed a search for the phrases that announce personal data in this
-    corpus. Other values found beside those phrases get the kind `identifier`, wherever they
-    occur. Spans are ordered by kind as named here, then by start.
+    corpus. Other values found beside those phrases get the kind `identifier`, and are then found
+    elsewhere too unless they are common. Spans are ordered by kind as named here, then by start.
 
     Null and empty texts have no spans. Rows that repeat, share a `doc_id` or have none each get
     the spans of their own text. Other columns pass through, except one named `spans`. An empty
@@ -81,9 +76,8 @@ def redacted(text: Column, spans: Column) -> Column:
 def _with_spans(documents: DataFrame, settings: BootstrapSettings) -> DataFrame:
     rows, text = boxed(documents, key=document_key()), whole_text("row.text")
     mentions = materialize(rows.select("key", F.inline(all_mentions(text))))
-    values = bootstrap(mentions, rows.select(text.alias("text")), settings).values
     discovered = (
-        spread_join(mentions.where(F.col("kind") == CONTEXTUAL), values, ["value"])
+        discover(mentions, rows.select(text.alias("text")), settings)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct(*_SPAN))).alias("discovered"))
     )
