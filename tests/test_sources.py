@@ -14,7 +14,13 @@ from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.sources import files, keyed_table
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import read_csv, write_csv
-from watchfloor.sources.scratch import materialize, run_folder, scratch_folder, shared_folder
+from watchfloor.sources.scratch import (
+    materialize,
+    run_folder,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from watchfloor.sources.tables import leaves_cores_idle, load_table, within
 
 PAIRS = "k string, v int"
@@ -103,6 +109,15 @@ def test_outputs_are_kept_apart_from_intermediate_tables(spark):
     assert run_folder(spark, "report").startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
+def test_a_scope_deletes_its_own_intermediate_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(before)
+    after = materialize(before)
+    kept = [files.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)]
+    assert kept == [True, False, True]
+
+
 def test_a_window_reaches_the_parquet_scan(spark, sample_dir):
     telemetry = load_table(spark, sample_dir, "telemetry")
     plan = plan_of(within(telemetry, REPORT_DAY).select("pod_name"))

@@ -1,16 +1,21 @@
 """Where a run puts its outputs, and its intermediate tables in the shared checkpoint folder."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from watchfloor.errors import InvalidRequest
-from watchfloor.sources.files import COMMIT_MARKER
+from watchfloor.sources import files
 
 OUTPUT_SETTING = "spark.watchfloor.outputDir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -38,12 +43,30 @@ def run_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path for intermediate data, among the rest of this application's."""
-    return run_folder(spark, label, f"{shared_folder(spark)}/{spark.sparkContext.applicationId}")
+    parent = _scope.get() or f"{shared_folder(spark)}/{spark.sparkContext.applicationId}"
+    return run_folder(spark, label, parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put this thread's intermediate tables in a new folder, and delete that at the end.
+
+    Whatever must outlive the scope has to be stored at a path that was chosen before it.
+    """
+    folder = scratch_folder(spark, "scope")
+    files.make_folder(spark, folder)
+    files.note_own([folder])
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        files.remove_own(spark, {folder})
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.options(**COMMIT_MARKER).parquet(path)
+    rows.write.options(**files.COMMIT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
