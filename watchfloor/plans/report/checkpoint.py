@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 CHECKPOINT_FILE = "container_report_checkpoint.json"
 MANIFEST_FILE = "container_report_manifest.json"
 
+_FORMAT = 2
 _TALLY_SCHEMA = """
     tally string, slice_start_ms bigint, interval_stamp string, agent_uuid string,
     event_count bigint, rows bigint"""
@@ -68,6 +69,8 @@ class Checkpoint:
         saved = files.read_json(spark, f"{out_dir}/{CHECKPOINT_FILE}")
         if saved is None:
             return None
+        if saved.get("format") != _FORMAT:
+            raise UnusableInput(f"the checkpoint in {out_dir} has another format; start fresh")
         window = TimeWindow(**saved["settings"].pop("window"))
         finished = {item["start_ms"]: WrittenSlice(**item) for item in saved["slices"]}
         return cls(
@@ -98,7 +101,7 @@ class Checkpoint:
 
     def folders(self) -> set[str]:
         """The folders that hold the rows of the finished slices."""
-        return {item.folder for item in self.finished.values() if item.rows}
+        return {item.folder for item in self.finished.values()}
 
     def tallies(self, slices: Iterable[WrittenSlice]) -> DataFrame:
         """The rows per slice and node, and the node's count, as these slices were written."""
@@ -131,6 +134,13 @@ class Checkpoint:
                 self.out_dir,
             )
 
+    def discard_earlier(self) -> None:
+        """Take the place of whatever checkpoint is stored, and let go of the rows that it names."""
+        saved = files.read_json(self.spark, f"{self.out_dir}/{CHECKPOINT_FILE}") or {}
+        written = [*saved.get("slices", []), *saved.get("started", [])]
+        self.spent = {item["folder"] for item in written}.union(saved.get("spent", []))
+        self.record()
+
     def inside(self, path: str) -> str:
         """A path relative to the report's folder, so that the folder can be handed on."""
         return path.removeprefix(f"{self.out_dir}/")
@@ -140,6 +150,7 @@ class Checkpoint:
 
     def _save(self) -> None:
         state = {
+            "format": _FORMAT,
             "settings": asdict(self.settings),
             "counts": self.inside(self.counts_path),
             "slices": [asdict(item) for item in self.slices()],

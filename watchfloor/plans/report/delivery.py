@@ -103,14 +103,13 @@ def open_report(
             return find_saved_counts(spark, out_dir)
         return save_counts(count_node_processes(telemetry, window), out_dir)
 
+    if fresh:
+        checkpoint = Checkpoint(spark, out_dir, settings, counts_path())
+        checkpoint.discard_earlier()
+        return checkpoint
     earlier = Checkpoint.load(spark, out_dir)
     if earlier is None:
         return Checkpoint(spark, out_dir, settings, counts_path())
-    if fresh:
-        discarded = {"started": earlier.started, "spent": earlier.spent | earlier.folders()}
-        checkpoint = Checkpoint(spark, out_dir, settings, counts_path(), **discarded)
-        checkpoint.record()
-        return checkpoint
     if (replace(earlier.settings, window=window) if rolling else earlier.settings) != settings:
         raise InvalidRequest(
             f"{out_dir} holds a report with other settings ({earlier.settings}); "
