@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.errors import InvalidRequest
 from watchfloor.functions.arrays import has_items
 from watchfloor.functions.json_text import parse_whole
 from watchfloor.functions.text import (
