@@ -67,8 +67,8 @@ def test_matches_may_be_long():
     assert found.tolist() == [299, *range(299, 0, -1), 0, 1]
 
 
-@pytest.mark.parametrize("layout", [{}, {"shard_words": 2000, "crowd": 2}])
-def test_repeats_are_removed_as_by_brute_force(shuffling_spark, layout):
+@pytest.mark.parametrize("shard_words", [500_000, 200])
+def test_repeats_are_removed_as_by_brute_force(shuffling_spark, shard_words):
     passage, short, line = prose(1, 35), prose(2, 34), prose(3, 50)
     texts = [
         f"{prose(4, 20)} {passage}",
@@ -82,13 +82,13 @@ def test_repeats_are_removed_as_by_brute_force(shuffling_spark, layout):
         "one two three " * 30,
         *(f"{prose(n, n % 40)} {line} {prose(-n, 30)}" for n in range(100, 130)),
     ]
-    found = remove_repeats(documents(shuffling_spark, texts, odd=True), **layout)
+    found = remove_repeats(documents(shuffling_spark, texts, odd=True), shard_words=shard_words)
     assert bag(found.drop("removed")) == without_repeats(document_rows(texts, odd=True), 35)
 
 
 def test_chance_repeats_in_a_tiny_vocabulary(spark):
     texts = [prose(n, random.Random(n).randrange(90), vocabulary=3) for n in range(150)]
-    found = remove_repeats(documents(spark, texts), window=9, shard_words=3000, crowd=150)
+    found = remove_repeats(documents(spark, texts), window=9, shard_words=1800)
     assert bag(found.drop("removed")) == without_repeats(document_rows(texts), 9)
 
 

@@ -26,9 +26,7 @@ from watchfloor.operators.joins import lookup_side, spread_join
 _SPANS = "array<struct<start bigint, end bigint>>"
 
 
-def remove_repeats(
-    documents: DataFrame, window: int = 35, shard_words: int = 500_000, crowd: int = 1000
-) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 35, shard_words: int = 500_000) -> DataFrame:
     """Remove each word inside a run of `window` words that also starts anywhere else.
 
     Words are split at ASCII white space and compared unchanged. All occurrences go, those within
@@ -36,20 +34,20 @@ def remove_repeats(
     `n_removed`, the `removed` spans (start, end; in words, the end exclusive) and `kept_text`, the
     other words joined by one space.
 
-    An index holds about `shard_words` words. An anchor with over `crowd` different passages would
-    swamp its shard, so those are cut into single windows, each routed by its own hash. Neither
-    setting changes the result.
+    An index holds about `shard_words` words, which doesn't change the result. If the different
+    passages of one anchor alone would fill it, they are cut into single windows, each routed by
+    its own hash.
 
     Null and empty texts have no words, and a text shorter than `window` loses none. A repeated row
     is a repeat like any other, and each row gets a result, also with a null or shared `doc_id`.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    if min(window, shard_words, crowd) < 1:
-        raise InvalidRequest("window, shard_words and crowd must be at least 1")
+    if min(window, shard_words) < 1:
+        raise InvalidRequest("window and shard_words must be at least 1")
     texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
     places = stage(_passages_sharing_an_anchor(texts, window))
     passages = stage(places.groupBy("anchor", "text").agg(F.count("*").alias("copies")))
-    repeats = _repeats_by_passage(passages, window, shard_words, crowd)
+    repeats = _repeats_by_passage(passages, window, shard_words)
 
     in_documents = spread_join(places.select("key", "offset", _passage_id()), repeats, ["passage"])
     spans = stage(_gather(in_documents.select("key", "offset", F.inline("spans")), "key"))
@@ -91,12 +89,12 @@ def _passages_sharing_an_anchor(texts: DataFrame, window: int) -> DataFrame:
     return marked.mapInArrow(partial(_list_passages, window=window), schema)
 
 
-def _repeats_by_passage(
-    passages: DataFrame, window: int, shard_words: int, crowd: int
-) -> DataFrame:
+def _repeats_by_passage(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     """The repeated `spans` of each distinct passage that has any."""
+    # A passage has a third more words than a window on average, and never twice as many.
+    per_shard = 1 + 3 * shard_words // (4 * window)
     sizes = passages.groupBy("anchor").count()
-    crowded = lookup_side(sizes.where(F.col("count") > crowd).select("anchor"))
+    crowded = lookup_side(sizes.where(F.col("count") > per_shard).select("anchor"))
     windows = stage(
         spread_join(passages, crowded, ["anchor"], "left_semi").select(
             _passage_id().alias("whole"),
@@ -109,8 +107,7 @@ def _repeats_by_passage(
         distinct_windows.withColumn("anchor", F.xxhash64("text"))
     )
 
-    # A passage has a third more words than a window on average, and never twice as many.
-    shards = 1 + (passages.count() + windows.count()) * window * 4 // (3 * shard_words)
+    shards = 1 + (passages.count() + windows.count()) // per_shard
     repeats = stage(
         pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .select("shard", "text", "copies")
