@@ -4,9 +4,11 @@ A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus
 last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.llm.corpus import load_corpus_table, stage
+from watchfloor.llm.corpus import load_corpus_table, stage_result
 from watchfloor.llm.mixing import mix_sources
 from watchfloor.llm.near_duplicates.grouping import drop_near_duplicates
 from watchfloor.llm.packing.sequences import pack_pieces
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir))
     return docs

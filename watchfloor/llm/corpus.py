@@ -1,9 +1,11 @@
 """The corpus tables, intermediate tables, and how the operators tell their rows apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.sources.scratch import scratch_folder
+from watchfloor.sources.scratch import scratch_folder, scratch_scope
 from watchfloor.sources.tables import leaves_cores_idle
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -17,12 +19,12 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """`materialize` for a step that handles much of the corpus, where disk is what runs out.
 
     The table is compressed hard, and Spark drops the step's shuffle files once it is written.
     """
-    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "stage")
+    spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession, "stage")
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -32,6 +34,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `compute` returns, and delete the intermediate tables that it made for that."""
+    path = scratch_folder(spark, "stage")
+    with scratch_scope(spark):
+        return stage(compute(), path)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column, with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

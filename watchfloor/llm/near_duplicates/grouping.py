@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
-from watchfloor.llm.corpus import document_key, stage, whole_text
+from watchfloor.llm.corpus import document_key, stage, stage_result, whole_text
 from watchfloor.llm.near_duplicates.set_sketch import REGISTER, SetSketch
 from watchfloor.llm.near_duplicates.shingles import (
     Similarity,
@@ -46,6 +46,18 @@ def group_near_duplicates(
     """
     if min(similarity.shingle_words, block_texts) < 1 or not 0 < similarity.percent <= 100:
         raise InvalidRequest("shingles and blocks can't be empty; percent is from 1 to 100")
+    return stage_result(documents.sparkSession, lambda: _groups(documents, similarity, block_texts))
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group, with all its columns: that of the smallest id, and only once."""
+    winners = group_near_duplicates(documents, similarity).where("kept").select("key").distinct()
+    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
+    once = first_per_key(rows, ["key"], [F.xxhash64(F.to_json("row"))], 1, "rank")
+    return once.join(winners, "key", "left_semi").select("row.*")
+
+
+def _groups(documents: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     texts = documents.select(
         document_key().alias("key"),
         F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
@@ -79,14 +91,6 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns: that of the smallest id, and only once."""
-    winners = group_near_duplicates(documents, similarity).where("kept").select("key").distinct()
-    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    once = first_per_key(rows, ["key"], [F.xxhash64(F.to_json("row"))], 1, "rank")
-    return once.join(stage(winners), "key", "left_semi").select("row.*")
-
-
 def _circles(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
     width = sketch.band_width * REGISTER.itemsize
     buckets = F.transform(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
 from watchfloor.llm.arrays import bounds_of, in_chunks, ranges, split_words
-from watchfloor.llm.corpus import document_key, stage, whole_text
+from watchfloor.llm.corpus import document_key, stage, stage_result, whole_text
 from watchfloor.llm.expressions import let
 from watchfloor.llm.substrings.fm_index import FMIndex
 from watchfloor.llm.substrings.passages import cut_passages
@@ -45,18 +45,22 @@ def remove_repeats(documents: DataFrame, window: int = 35, shard_words: int = 50
     if min(window, shard_words) < 1:
         raise InvalidRequest("window and shard_words must be at least 1")
     texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
-    places = stage(_passages_sharing_an_anchor(texts, window))
-    passages = stage(places.groupBy("anchor", "text").agg(F.count("*").alias("copies")))
-    repeats = _repeats_by_passage(passages, window, shard_words)
-
-    in_documents = spread_join(places.select("key", "offset", _passage_id()), repeats, ["passage"])
-    spans = stage(_gather(in_documents.select("key", "offset", F.inline("spans")), "key"))
+    spans = stage_result(texts.sparkSession, lambda: _repeated_spans(texts, window, shard_words))
     marked = spread_join(texts, spans, ["key"], "left").select("key.doc_id", "text", "spans")
     id_type = dict(marked.dtypes)["doc_id"]
     schema = f"doc_id {id_type}, n_words long, n_removed long, removed {_SPANS}, kept_text string"
     return marked.mapInArrow(_cut_out, schema)
 
 
+def _repeated_spans(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """The `spans`, which may overlap, of each `key` that has any."""
+    places = stage(_passages_sharing_an_anchor(texts, window))
+    passages = stage(places.groupBy("anchor", "text").agg(F.count("*").alias("copies")))
+    repeats = _repeats_by_passage(passages, window, shard_words)
+    in_documents = spread_join(places.select("key", "offset", _passage_id()), repeats, ["passage"])
+    return _gather(in_documents.select("key", "offset", F.inline("spans")), "key")
+
+
 def _passage_id() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("passage")
 
