@@ -16,6 +16,7 @@ from tests.llm.test_quality import BASE, base_measures
 from tests.llm.test_warc import described
 from tests.support import bag, frame, plan_of, read_table, tuples
 from watchfloor.llm import queries, sql
+from watchfloor.llm.__main__ import main
 from watchfloor.llm.corpus import stage
 
 
@@ -117,6 +118,11 @@ def test_line_rules_agree_with_the_quality_labels(spark, sample_dir, texts, labe
     assert np.mean([row.kept == labels[row.doc_id]["quality"] for row in judged]) >= 0.98
 
 
+def test_the_command_line_stores_a_result(spark, sample_dir, texts, tmp_path):
+    main(["line_quality", "--data-dir", sample_dir, "--out-dir", str(tmp_path)], spark)
+    assert spark.read.parquet(f"{tmp_path}/line_quality_*").count() == len(texts)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     # The insults and the address are made up for the test.
     planted = [prose(1, 100), prose(1, 101), "You 1d10t, stupid l o s e r.", "Ask kim@example.org."]

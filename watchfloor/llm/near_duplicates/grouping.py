@@ -75,7 +75,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_texts: int) -> D
     circles = stage(_circles(nodes, similarity.sketch))
     members = stage(_with_texts(nodes, circles, texts))
     labelled = nodes.select("digest", "doc_id", F.col("node").alias("component"))
-    for merges in _merge_rounds(circles, members, similarity, block_texts):
+    for merges in _merge_passes(circles, members, similarity, block_texts):
         labelled = _relabelled(labelled, merges)
     labelled = materialize(labelled)
 
@@ -116,10 +116,10 @@ def _with_texts(nodes: DataFrame, circles: DataFrame, texts: DataFrame) -> DataF
     return found.dropDuplicates(["key"]).join(wanted, "key").drop("key")
 
 
-def _merge_rounds(
+def _merge_passes(
     circles: DataFrame, members: DataFrame, similarity: Similarity, block_texts: int
 ) -> list[DataFrame]:
-    """The merges (node, component) of each round; those of the second are between components."""
+    """The merges (node, component) of each pass; those of the second are between components."""
     places = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     weighed = circles.join(members.select("node", places.alias("places")), "node")
     sizes = weighed.groupBy("leader").agg(F.ceil(F.sum("places") / block_texts).alias("blocks"))
@@ -131,12 +131,12 @@ def _merge_rounds(
     deals = F.sequence(F.lit(1), F.least("blocks", F.lit(2)))
     cell = F.xxhash64("leader", "deal", _block(F.col("blocks"), "deal"))
     dealt = sized.withColumn("deal", F.explode(deals)).withColumn("cell", cell)
-    rounds = [_compare(dealt, members, similarity)]
+    passes = [_compare(dealt, members, similarity)]
     if measured["crowded"]:
-        crowded = materialize(_relabelled(sized.where(F.col("blocks") > 1), rounds[0]))
+        crowded = materialize(_relabelled(sized.where(F.col("blocks") > 1), passes[0]))
         unsettled = _unsettled(crowded, members, similarity)
-        rounds.append(_compare(_cells_for_strays(unsettled, block_texts), members, similarity))
-    return rounds
+        passes.append(_compare(_cells_for_strays(unsettled, block_texts), members, similarity))
+    return passes
 
 
 def _block(blocks: Column, *salts: str) -> Column:
