@@ -17,11 +17,12 @@ def vectors_of(shape: str, count: int) -> np.ndarray:
     return {
         "even": noise,
         "varied lengths": noise * chooser.lognormal(sigma=1, size=(count, 1)),
+        "a few giants": noise * np.where(np.arange(count) < 3, 1e30, 1)[:, None],
         "clusters": chooser.normal(size=(40, 32))[np.arange(count) % 40] + noise / 20,
     }[shape]
 
 
-@pytest.mark.parametrize("shape", ["even", "varied lengths", "clusters"])
+@pytest.mark.parametrize("shape", ["even", "varied lengths", "a few giants", "clusters"])
 def test_one_graph_finds_nearly_all_true_neighbours(shape):
     vectors = np.random.default_rng(1).permutation(vectors_of(shape, 3000))
     graph = Graph.build(vectors, degree=16, beam=80)

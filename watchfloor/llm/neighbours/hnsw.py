@@ -15,18 +15,19 @@ MAX_NODES = 1 << 22
 
 # A beam entry is one integer that sorts nearest first: distance, node, and a bit for "unexpanded".
 _DISTANCE_SHIFT = 24
-_DISTANCE_SCALE = 2.0**36
 _VACANT = np.iinfo(np.int64).max - 1
 
 _VALUES_PER_BATCH = 1 << 15
+# Products of vectors this much longer or shorter than usual still fit single precision.
+_MAX_STRETCH = 1e15
 
 
 @dataclass(frozen=True)
 class Graph:
     """`layers[l]` has a row of neighbours, padded with `NO_NODE`, for each of the first nodes.
 
-    Layer 0 holds all nodes, and node 0 is in every layer. `points` are the vectors scaled into the
-    unit ball, which keeps the order of inner products and makes single precision safe.
+    Layer 0 holds all nodes, and node 0 is in every layer. `points` are the vectors in single
+    precision, scaled to a median length of 1, which keeps the order of inner products.
     """
 
     points: np.ndarray
@@ -35,8 +36,9 @@ class Graph:
     @classmethod
     def of(cls, vectors: np.ndarray, layers: list[np.ndarray]) -> "Graph":
         """The graph with these layers over finite vectors that aren't zero."""
-        shrunk = vectors / np.abs(vectors).max()
-        return cls((shrunk / np.linalg.norm(shrunk, axis=1).max()).astype(np.float32), layers)
+        directions, lengths = _directions(vectors)
+        stretch = (lengths / np.median(lengths)).clip(1 / _MAX_STRETCH, _MAX_STRETCH)
+        return cls(directions * stretch.astype(np.float32), layers)
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
@@ -59,9 +61,7 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the `beam` nearest nodes found, nearest first, padded with `NO_NODE`."""
-        shrunk = queries / np.abs(queries).max(axis=1, keepdims=True)
-        targets = (shrunk / np.linalg.norm(shrunk, axis=1, keepdims=True)).astype(np.float32)
-        found = []
+        targets, found = _directions(queries)[0], []
         for start in range(0, len(targets), self._batch):
             batch = targets[start : start + self._batch]
             found.append(self._search_layer(batch, self._descend(batch, 0), self.layers[0], beam))
@@ -90,9 +90,8 @@ class Graph:
             query, node = live[row], offered[row, column].astype(np.int64)
             seen[query, node] = True
             products = np.einsum("ij,ij->i", targets.take(query, 0), self.points.take(node, 0))
-            distance = ((2 - products.astype(np.float64)) * _DISTANCE_SCALE).astype(np.int64)
             offers = np.full(offered.shape, _VACANT)
-            offers[row, column] = distance << _DISTANCE_SHIFT | node << 1 | 1
+            offers[row, column] = _distance_of(products) << _DISTANCE_SHIFT | node << 1 | 1
 
             merged = np.sort(np.hstack([beams[live], offers]), axis=1)[:, :width]
             best = (np.arange(len(live)), (merged & 1).argmax(axis=1))
@@ -155,6 +154,19 @@ class Graph:
         return np.where(np.arange(most) < counts, ranked, NO_NODE)
 
 
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors at unit length in single precision, and a column of their lengths."""
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    lengths = np.linalg.norm(vectors / peaks, axis=1, keepdims=True)
+    return (vectors / peaks / lengths).astype(np.float32), lengths * peaks
+
+
+def _distance_of(products: np.ndarray) -> np.ndarray:
+    """Integers that sort in the reverse order of the single-precision products."""
+    bits = products.view(np.int32).astype(np.int64)
+    return np.where(bits < 0, bits & 0x7FFFFFFF, -bits)
+
+
 def _node_of(entries: np.ndarray) -> np.ndarray:
     return (entries & ((1 << _DISTANCE_SHIFT) - 1)) >> 1
 
