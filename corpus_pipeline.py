@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that are each stored.
 
 A stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every stage takes texts whole,
+however long, reads a null text as empty, and makes an empty result of an empty table.
 """
 
 from functools import partial
@@ -18,27 +19,42 @@ from watchfloor.llm.toxicity.scoring import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic; null and empty texts stay."""
+    """Drop what a model of the folder's labels finds toxic.
+
+    Only the text counts, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once; texts without words all stay."""
+    """Keep the smallest id of each group of near copies, and a repeated row only once.
+
+    Texts without words form no groups. A null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and correct `n_chars`; other rows stay as they are."""
+    """Replace personal data by markers and correct `n_chars`.
+
+    Every row stays, repeated or without an id; null and empty texts are unchanged.
+    """
     return redact_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch that evens out the sources. A document's copies keep its id."""
+    """Draw one shuffled epoch that evens out the sources, of which null is one.
+
+    A document's copies keep its id, and repeated rows are each copied alike.
+    """
     return mix_sources(docs, show_draw=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, copies included, with its token ids and its place."""
+    """One row per piece of every row, copies included, with its token ids and its place.
+
+    A null or empty text is one piece of just the end id. Of the input only `doc_id` is kept.
+    """
     return pack_pieces(token_pieces(docs))
 
 
@@ -52,10 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each to the stored result of the one before.
-
-    An empty table gives an empty result.
-    """
+    """Apply the stages to `documents`, each to the stored result of the one before."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
         docs = stage_result(spark, partial(apply, spark, docs, sf_dir))

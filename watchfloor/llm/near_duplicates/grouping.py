@@ -42,7 +42,8 @@ def group_near_duplicates(
 
     Null, empty and blank texts have no shingles and link with nothing. Each row gets a result by
     its own text, so repeated rows get the same one. A null id never names a group that has
-    another. Other columns are ignored, and an empty table gives an empty result.
+    another. Texts of any length are taken whole, and a pair exactly at the threshold is linked.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if min(similarity.shingle_words, block_texts) < 1 or not 0 < similarity.percent <= 100:
         raise InvalidRequest("shingles and blocks can't be empty; percent is from 1 to 100")

@@ -63,7 +63,8 @@ def balance_slots(
 
     Null counts as the empty text. Repeated rows each count, and share a slot. Ties go to the
     lower slot and shard, other columns are ignored, and an empty table gives an even map. Only
-    the slot totals and at most `shards / tolerance` hashes are collected.
+    the slot totals and at most `shards / tolerance` hashes are collected. A record is never cut, so
+    one that is larger than a share overfills its shard.
     """
     spark = documents.sparkSession
     layout = read_slot_map(spark, map_dir) or SlotMap(shards, [_UNPLACED] * slots, [], [])

@@ -40,7 +40,8 @@ def remove_repeats(documents: DataFrame, window: int = 35, shard_words: int = 50
 
     Null and empty texts have no words, and a text shorter than `window` loses none. A repeated row
     is a repeat like any other, and each row gets a result, also with a null or shared `doc_id`.
-    Other columns are ignored, and an empty table gives an empty result.
+    Texts of any length are taken whole. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     if min(window, shard_words) < 1:
         raise InvalidRequest("window and shard_words must be at least 1")

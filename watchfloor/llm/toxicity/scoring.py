@@ -36,7 +36,8 @@ def train_toxicity(
 
     Labels other than 0 and 1, and those with a null id or without a document, are ignored. If an
     id has both labels it is toxic, and of its several texts the greatest counts. Null is the empty
-    text, and other columns are ignored. Without any toxic example no text reaches the threshold.
+    text, and other columns are ignored. Without any toxic example, as with empty tables, no text
+    reaches the threshold.
     """
     spelling = learn_spelling(documents)
     texts = documents.select("doc_id", whole_text().alias("text"))
@@ -63,8 +64,8 @@ def train_toxicity(
 def toxicity_score(model: ToxicityModel) -> Column:
     """The probability that the restored column `text` is toxic, without a shuffle.
 
-    It depends on nothing but the whole text, so equal texts tie. Null counts as the empty text,
-    which has the lowest score of all.
+    It depends on nothing but the whole text, however long, so equal texts and repeated rows tie.
+    Null counts as the empty text, which has the lowest score of all.
     """
     spelling, classifier = model.spelling, model.classifier
     return _by_chunks(lambda texts: pa.array(classifier.score(restore(texts, spelling))), "double")

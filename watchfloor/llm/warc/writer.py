@@ -38,8 +38,8 @@ def write_archives(
     task leaves no record twice. The folder must be on a file system that Arrow can reach.
 
     Null html is the empty payload, a null url `about:blank`, and a null id the smallest. Repeated
-    rows are each written, as the same record. Other columns are ignored, and an empty table gives
-    a folder without archives.
+    rows are each written, as the same record, and a page of any length is one record. Other columns
+    are ignored, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):
