@@ -2,13 +2,13 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from watchfloor.session import session_settings
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.tables import SCHEMAS
 
@@ -59,7 +59,7 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _STARTING, _session_settings(self.spark, settings):
+        with _STARTING, session_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
@@ -119,19 +119,3 @@ def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
     """
     salted = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([identity, "_salt"])
     return salted.drop("_salt").dropDuplicates([identity])
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set options while a query starts and copies them, then restore the caller's session."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
