@@ -50,6 +50,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_slices(batch["text"]):
             yield batch[rows]
+        # Workers live on between tasks, and Arrow's allocator would keep its peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

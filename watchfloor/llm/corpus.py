@@ -5,10 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.session import session_settings
 from watchfloor.sources.scratch import scratch_folder, scratch_scope
 from watchfloor.sources.tables import leaves_cores_idle
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,17 +24,14 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """`materialize` for a step that handles much of the corpus, where disk is what runs out.
+    """`materialize` for a step that handles much of the corpus, where disk and memory run out.
 
-    The table is compressed hard, and Spark drops the step's shuffle files once it is written.
+    The table is compressed hard, Python tasks get their texts in small batches, and Spark drops
+    the step's shuffle files once it is written.
     """
     spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession, "stage")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_settings(spark, _STAGE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.llm.arrays import chunk_slices
+from watchfloor.llm.arrays import in_chunks
 from watchfloor.llm.corpus import whole_text
 from watchfloor.llm.toxicity.character_model import CharacterModel, learn_spelling
 from watchfloor.llm.toxicity.classifier import GramClassifier, fit_classifier
@@ -83,7 +83,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _by_chunks(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     def decode(texts: pa.Array) -> pa.Array:
-        chunks = [texts[rows] for rows in chunk_slices(texts)] or [texts]
-        return pa.concat_arrays(list(map(compute, chunks)))
+        chunks = in_chunks([pa.record_batch({"text": texts})])
+        results = [compute(chunk["text"]) for chunk in chunks]
+        return pa.concat_arrays(results) if results else compute(texts)
 
     return F.arrow_udf(decode, result_type)(F.make_valid_utf8(whole_text()))
