@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import document_rows, documents
@@ -56,6 +57,21 @@ def test_every_odd_row_gets_a_gapless_place(spark, tmp_path):
     assert sum(map(len, places.values())) == len(document_rows(TEXTS[:100], odd=True))
 
 
+@pytest.mark.parametrize("copy_id", ["id", "NULL"])
+def test_a_slot_with_a_third_of_the_rows_is_numbered_by_several_tasks(spark, tmp_path, copy_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 3000, 1, 8).selectExpr(
+        f"if(id % 3 = 0, {copy_id}, id) AS doc_id", "if(id % 3 = 0, '', repeat(id, 99)) AS text"
+    )
+    numbered = number_within_shards(assign_shards(rows, balance_slots(rows, str(tmp_path), 4)))
+    [(shard, _)] = set(tuples(numbered.where("text = ''"), "shard", "virtual_slot"))
+    places = tuples(numbered.where(f"shard = {shard}"), "position")
+    assert places == [(n,) for n in range(len(places))]
+    assert max(pq.read_metadata(path).num_rows for path in numbered.inputFiles()) < 500
+
+
 def test_an_empty_table_gives_an_even_map(spark, tmp_path):
     empty = documents(spark, [])
     layout = balance_slots(empty, str(tmp_path), 4, slots=64)

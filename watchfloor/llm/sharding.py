@@ -7,12 +7,14 @@ Rebalancing edits that map, so only the records of the slots that changed hands
 import heapq
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.errors import InvalidRequest
-from watchfloor.llm.corpus import whole_text
+from watchfloor.llm.corpus import boxed, unboxed, whole_text
 from watchfloor.operators.columns import literal_rows
+from watchfloor.operators.joins import lookup_join
+from watchfloor.operators.ranking import number_rows
 from watchfloor.sources import files
 from watchfloor.sources.scratch import materialize, materialize_measured, store
 
@@ -110,19 +112,17 @@ def assign_shards(documents: DataFrame, layout: SlotMap) -> DataFrame:
 def number_within_shards(assigned: DataFrame, name: str = "position") -> DataFrame:
     """Add as `name` each row's place in its shard, gapless from 0, by slot and then `doc_id`.
 
-    Rows are numbered within their slot and shifted by the slots before it, so no task sorts a
-    whole shard. The rows are stored first; select only the columns that you need.
+    The rows are sorted in ranges of equal counts, so no task gets a whole shard or slot: copies of
+    a short text can be a third of the rows and still be light enough to share one. The rows are
+    stored first; select only the columns that you need. The result replaces its namesake.
     """
-    rows = materialize(assigned)
-    counts = sorted(rows.groupBy("virtual_slot", "shard").count().collect())
-    shifts = [0] * (1 + max((slot for slot, _, _ in counts), default=0))
-    filled: dict[int, int] = {}
-    for slot, shard, count in counts:
-        shifts[slot] = filled.get(shard, 0)
-        filled[shard] = shifts[slot] + count
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("virtual_slot")]
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id"))
-    return rows.withColumn(name, shift + place - 1)
+    order = {key: F.col(key) for key in ("shard", "virtual_slot", "doc_id")}
+    # Repeated rows tie; their input partition lets the sort split a mass of them.
+    order["input_partition"] = F.spark_partition_id()
+    numbered = number_rows(materialize(boxed(assigned, **order)), list(order), "number")
+    firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
+    place = (F.col("number") - F.col("first")).alias(name)
+    return unboxed(lookup_join(numbered, firsts, ["shard"]).select("row", place), name)
 
 
 def _text_hash() -> Column:
