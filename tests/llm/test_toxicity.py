@@ -46,6 +46,10 @@ def model(spark):
         ("y o u a r e a m o r o n", "you are a moron"),
         ("i.d.i.o.t m-o-r-0-n stu_pid", "idiot moron stupid"),
         ("stuuuupid idiooottt goooood", "stupid idiot good"),
+        ("id*ot st*p1d m*r*n i*d*i*o*t", "idiot stupid moron idiot"),
+        ("\u0456di\u043et M\u039fR\u041eN stu\u0440\u03b9d", "idiot moron stupid"),
+        ("ＩＤＩＯＴ 𝐌𝐨𝐫𝟎𝐧 ⓢⓣⓤⓟⓘⓓ id\u200biot", "idiot moron stupid idiot"),
+        ("хорошо και 日本語 *good* **book** 2*3", "хорошо και 日本語 *good* **book** 2*3"),
         ("A good  little\nbook in room 101 (2024)!!", "a good little book in room 101 (2024)!!"),
     ],
 )
@@ -61,6 +65,7 @@ def test_spaced_letters_do_not_join_across_texts(model):
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     chooser = random.Random(1)
     words = ["".join(chooser.choices("idoot10$.", k=5)) for _ in range(40)]
+    words += ["".join(chooser.choices("idot1*\u043e\u03bd", k=5)) for _ in range(40)]
     for word, found in zip(words, lattice.restore(pa.array(words), model.spelling).to_pylist()):
         readings, costs = lattice.build_lattice(*code_points(pa.array([word])))
         places, totals = np.arange(len(costs)), {}

@@ -26,6 +26,8 @@ _SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # The weight of the next lower order, in observations, and the chance of a symbol never seen.
 _SMOOTHING = 1.0
 _UNSEEN = 1e-2
+# Only Latin letters or only others, perhaps with punctuation around them.
+_PLAIN_WORD = r"^\pP?(?:\p{Latin}+|[^\PL\p{Latin}]+)\pP*$"
 
 
 def _mask(symbols: int) -> int:
@@ -125,8 +127,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(pc.utf8_lower(chunk["text"]))
         characters, bounds = code_points(words.vocabulary)
 
-        # The model must not learn the disguises: inner symbols, or a letter three times running.
-        is_plain = np.array(pc.match_substring_regex(words.vocabulary, r"^\pP?\pL+\pP*$"))
+        # The model must not learn disguises: inner symbols, mixed scripts or tripled letters.
+        is_plain = np.array(pc.match_substring_regex(words.vocabulary, _PLAIN_WORD))
         repeats = characters[1:] == characters[:-1]
         stretched = np.flatnonzero(repeats[1:] & repeats[:-1])
         is_plain[np.searchsorted(bounds, stretched, side="right") - 1] = False

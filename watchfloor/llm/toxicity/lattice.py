@@ -1,10 +1,11 @@
-"""Restore disguised spellings such as "1d10t", "i d i o t" and "idiooot" by Viterbi decoding.
+"""Restore disguises such as "1d10t", "i d i o t", "idiooot" and "id*ot" by Viterbi decoding.
 
 The writer is a noisy channel. Each written character has a few readings, at a cost: itself, nothing
 (a repeat or a spacer), or a letter that it resembles. The decoder finds the readings whose costs,
 together with the character model's cost of the resulting words, are lowest. Costs are in nats.
 """
 
+import unicodedata
 from itertools import pairwise
 
 import numpy as np
@@ -41,6 +42,41 @@ LOOKALIKES = {
     "|": "il",
 }
 
+# The Latin letters that Greek and then Cyrillic letters resemble, in lower or upper case.
+HOMOGLYPHS = {
+    "α": "a",
+    "β": "b",
+    "ε": "e",
+    "η": "hn",
+    "ι": "i",
+    "κ": "k",
+    "μ": "mu",
+    "ν": "nv",
+    "ο": "o",
+    "ρ": "p",
+    "τ": "t",
+    "υ": "uy",
+    "χ": "x",
+    "а": "a",
+    "в": "b",
+    "е": "e",
+    "к": "k",
+    "м": "m",
+    "н": "h",
+    "о": "o",
+    "р": "p",
+    "с": "c",
+    "т": "t",
+    "у": "y",
+    "х": "x",
+    "ѕ": "s",
+    "і": "i",
+    "ј": "j",
+}
+
+# Between two letters, this sign may hide a vowel.
+MASK, VOWELS = "*", "aeiou"
+
 _LOOKALIKE_COST = 1.5
 # A sign at the end of a word is far more often just punctuation.
 _TRAILING_LOOKALIKE_COST = 3.0
@@ -56,8 +92,13 @@ _LINE_FEED = ord("\n")
 _MAX_LATTICE = 512
 _CHARACTERS_PER_PASS = 200_000
 
-_READINGS = np.zeros((128, 2), dtype=np.int32)
-for _sign, _letters in LOOKALIKES.items():
+# Full-width, circled and mathematical letters all lie above this code point.
+_FIRST_STYLED = 0x2100
+
+_STANDS_FOR = LOOKALIKES | HOMOGLYPHS | {MASK: VOWELS}
+# One row per code point; the last stays empty, for all higher ones.
+_READINGS = np.zeros((ord(max(_STANDS_FOR)) + 2, len(VOWELS)), dtype=np.int32)
+for _sign, _letters in _STANDS_FOR.items():
     _READINGS[ord(_sign), : len(_letters)] = [ord(letter) for letter in _letters]
 
 
@@ -65,6 +106,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The texts, none null, in lower case with their likeliest spelling and single spaces."""
     words = _join_spaced_letters(split_words(pc.utf8_lower(texts)))
     characters, bounds = code_points(words.vocabulary)
+    characters = _unstyled(characters)
     pieces = -(-np.diff(bounds) // _MAX_LATTICE)
     cuts = np.append(np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * _MAX_LATTICE, bounds[-1])
     passes = np.flatnonzero(starts_run(cuts[:-1] // _CHARACTERS_PER_PASS))
@@ -75,6 +117,20 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     return words._replace(vocabulary=pa.array(lines.split("\n"), pa.string())).texts()
 
 
+def _unstyled(characters: np.ndarray) -> np.ndarray:
+    """The characters with every mere style of an ASCII letter or digit made plain."""
+
+    def plain(point: int) -> int:
+        form = unicodedata.normalize("NFKC", chr(point)).lower()
+        return ord(form) if len(form) == 1 and form.isascii() and form.isalnum() else point
+
+    places = np.flatnonzero(characters > _FIRST_STYLED)
+    points, point_of = np.unique(characters[places], return_inverse=True)
+    characters = characters.copy()
+    characters[places] = np.fromiter(map(plain, points), characters.dtype)[point_of]
+    return characters
+
+
 def _decode(characters: np.ndarray, bounds: np.ndarray, model: CharacterModel) -> str:
     """The best reading of some words; those whose lattice has a single path need no search."""
     readings, costs = build_lattice(characters, bounds)
@@ -103,9 +159,10 @@ def _join_spaced_letters(words: Words) -> Words:
 
 
 def build_lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per character four readings and their costs, infinite where one isn't allowed.
+    """Per character seven readings and their costs, infinite where one isn't allowed.
 
-    They are: itself, nothing, and two lookalikes. A word without any letter is left as it is.
+    They are: itself, nothing, and five lookalikes. A word without any letter is left as it is, and
+    one without a letter from a to z keeps its script.
     """
     is_letter = symbols_of(characters) != BOUNDARY
     is_digit = (characters >= ord("0")) & (characters <= ord("9"))
@@ -118,8 +175,11 @@ def build_lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     is_stretched = np.roll(repeats, 1) | np.roll(repeats, -1)
 
     lookalikes = _READINGS[np.minimum(characters, len(_READINGS) - 1)]
-    is_lookalike = lookalikes[:, 0] > 0
-    costs = np.full((len(characters), 4), np.inf, dtype=np.float32)
+    latin = bounds_of(is_letter & (characters <= ord("z")))
+    is_foreign = is_letter & (np.diff(latin[bounds]) == 0)[word]
+    is_star = (characters == ord(MASK)) & ~(np.roll(is_letter, 1) & np.roll(is_letter, -1))
+    is_lookalike = (lookalikes[:, 0] > 0) & ~is_foreign & ~is_star
+    costs = np.full((len(characters), 2 + lookalikes.shape[1]), np.inf, dtype=np.float32)
     costs[:, 0] = _LITERAL_COST * (is_lookalike & ~is_trailing)
     is_repeat = repeats & (is_letter | is_lookalike) & ~is_trailing
     costs[is_spacer, 1] = _SPACER_COST + costs[is_spacer, 0]
