@@ -138,6 +138,13 @@ def finished_versions(spark: SparkSession, folder: str) -> list[str]:
     return [path for path in paths if exists(spark, f"{path}/_SUCCESS")]
 
 
+def is_latest_version(spark: SparkSession, path: str) -> bool:
+    """Whether a numbered folder is committed and no write has followed it; lists no folder."""
+    folder, _, number = path.rpartition("/v")
+    following = _version_path(folder, int(number) + 1)
+    return not exists(spark, following) and exists(spark, f"{path}/_SUCCESS")
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The newest numbered folder whose write Spark has committed, if any."""
     paths = (_version_path(folder, number) for number in _version_numbers(spark, folder)[::-1])

@@ -39,6 +39,7 @@ class KeyedTable:
         self.path = path
         self.key = list(key)
         self.cluster_by = cluster_by
+        self._last_seen: str | None = None
 
     @classmethod
     def working_copy(cls, rows: DataFrame, path: str, key: Sequence[str]) -> KeyedTable:
@@ -121,7 +122,10 @@ class KeyedTable:
         return reduce(operator.or_, (position.between(first, last) for _, first, last in extents))
 
     def _snapshot(self) -> str | None:
-        return files.latest_version(self.spark, f"{self.path}/snapshots")
+        """The newest snapshot. They pile up, so they are listed only when there is a new one."""
+        if not (self._last_seen and files.is_latest_version(self.spark, self._last_seen)):
+            self._last_seen = files.latest_version(self.spark, f"{self.path}/snapshots")
+        return self._last_seen
 
     def _changes_folder(self, snapshot: str) -> str:
         return f"{self.path}/changes/after_{snapshot.rsplit('/', 1)[1]}"
