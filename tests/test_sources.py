@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import file_states, frame, plan_of, read_csv_folder, tuples
 from watchfloor.errors import InvalidRequest, UnusableInput
 from watchfloor.plans.defaults import REPORT_DAY
+from watchfloor.session import run_together
 from watchfloor.sources import files, keyed_table
 from watchfloor.sources.keyed_table import KeyedTable
 from watchfloor.sources.reports import read_csv, write_csv
@@ -72,6 +74,16 @@ def test_a_keyed_table_applies_changes_in_order_and_compacts(spark, tmp_path, mo
     assert first_files.items() <= file_states(tmp_path).items()
 
 
+def test_snapshots_are_listed_again_only_after_a_new_one(spark, tmp_path, monkeypatch):
+    reader = KeyedTable.working_copy(frame(spark, PAIRS, [("a", 1)]), str(tmp_path), ["k"])
+    listing = Mock(wraps=files.latest_version)
+    monkeypatch.setattr(files, "latest_version", listing)
+    assert [tuples(reader.read()) for _ in range(3)] == [[("a", 1)]] * 3
+    assert listing.call_count == 1
+    KeyedTable(spark, str(tmp_path), ["k"]).replace(frame(spark, PAIRS, [("b", 2)]))
+    assert tuples(reader.read()) == [("b", 2)]
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
     stored = KeyedTable.working_copy(frame(spark, PAIRS, [("a", 1)]), str(tmp_path), ["k"])
     with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
@@ -118,6 +130,12 @@ def test_a_scope_deletes_its_own_intermediate_tables_and_no_others(spark):
     assert kept == [True, False, True]
 
 
+def test_a_scope_covers_steps_that_run_side_by_side(spark):
+    with scratch_scope(spark):
+        tables = run_together(spark, *[lambda: materialize(spark.range(1))] * 2)
+    assert not any(files.exists(spark, rows.inputFiles()[0]) for rows in tables)
+
+
 def test_a_window_reaches_the_parquet_scan(spark, sample_dir):
     telemetry = load_table(spark, sample_dir, "telemetry")
     plan = plan_of(within(telemetry, REPORT_DAY).select("pod_name"))

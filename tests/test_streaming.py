@@ -22,6 +22,7 @@ from watchfloor.operators.joins import BROADCAST_LIMIT_SETTING
 from watchfloor.plans.defaults import REPORT_DAY
 from watchfloor.plans.report.counts import count_node_processes, save_counts, with_node_counts
 from watchfloor.plans.report.rows import ReportSettings
+from watchfloor.sources.scratch import shared_folder
 from watchfloor.sources.tables import load_table, load_tables
 from watchfloor.streaming import sql, telemetry
 from watchfloor.streaming.alerts import AlertOutcomes, FloodWatch
@@ -58,7 +59,8 @@ def test_a_batch_written_but_not_committed_counts_once(spark, tmp_path, kind):
     data_dir, inbox = write_tables(tmp_path / "data", **TABLES), tmp_path / "inbox"
     job = make_job(kind, spark, str(tmp_path / "job"), data_dir)
     rows = completed(kind.source_table, TABLES[kind.source_table])
-    settings = spark.conf.getAll
+    scratch = Path(shared_folder(spark).removeprefix("file:"), spark.sparkContext.applicationId)
+    settings, earlier_tables = spark.conf.getAll, set(scratch.glob("*"))
 
     def catch_up() -> list[int]:
         query = job.start(str(inbox), state_partitions=2)
@@ -76,6 +78,7 @@ def test_a_batch_written_but_not_committed_counts_once(spark, tmp_path, kind):
 
     assert bag(job.result()) == bag(run_sql(data_dir, STATEMENTS[kind]))
     assert spark.conf.getAll == settings
+    assert set(scratch.glob("*")) == earlier_tables
 
 
 def test_a_file_that_was_written_long_ago_is_not_ignored(spark, tmp_path):

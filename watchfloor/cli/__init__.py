@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from watchfloor.cli import alerts, blocklist, by_name, telemetry
 from watchfloor.errors import WatchfloorError
 from watchfloor.session import build_session
+from watchfloor.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -25,8 +26,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("watchfloor").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.run(spark or build_session(), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (WatchfloorError, AnalysisException, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchfloor.session import session_settings
 from watchfloor.sources.keyed_table import KeyedTable
+from watchfloor.sources.scratch import scratch_scope
 from watchfloor.sources.tables import SCHEMAS
 
 # Without a watermark the state only grows, so it is kept on disk rather than on the heap, and
@@ -75,7 +76,7 @@ class UpsertJob(StreamJob):
     """A job that upserts each batch's changed rows into a stored table.
 
     The rows hold totals, not increments, so a batch that is run again after a failure writes the
-    same values again and nothing counts twice.
+    same values again and nothing counts twice. A batch's intermediate tables end with it.
     """
 
     key: Sequence[str]
@@ -104,8 +105,11 @@ class UpsertJob(StreamJob):
         self.table.upsert(due.withColumns(totals).drop("stored"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        changes = self.transform(stream).writeStream.outputMode(self.output_mode)
-        return changes.foreachBatch(self.write_batch)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.write_batch(batch, batch_id)
+
+        return self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(write)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_id")
