@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -101,3 +102,33 @@ def test_without_examples_nothing_is_toxic(spark, texts):
     rows = documents(spark, texts)
     model = train_toxicity(rows, frame(spark, LABEL_SCHEMA, []))
     assert tuples(drop_toxic(rows, model)) == document_rows(texts)
+
+
+def invented_words(chooser, count):
+    return ["".join(chooser.sample(ascii_lowercase, 8)) for _ in range(count)]
+
+
+def trained(spark, toxic, clean, **settings):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    rows = documents(spark, toxic + clean)
+    return train_toxicity(rows, frame(spark, LABEL_SCHEMA, labels), **settings).classifier
+
+
+def test_a_toxic_text_that_is_a_third_of_the_rows_counts_once(spark):
+    chooser = random.Random(2)
+    clean = [" ".join(chooser.choices(HARMLESS, k=30)) for _ in range(400)]
+    toxic = [f"{clean.pop()} {insult}" for insult in INSULTS * 15]
+    rant = " ".join([*invented_words(chooser, 300), "idiot"])
+    copies = [rant] * 100 + [f"{rant} {word}" for word in invented_words(chooser, 100)]
+    classifier = trained(spark, toxic + copies, clean, rows_per_label=100)
+    assert min(classifier.score(pa.array(INSULTS))) > 0.5
+    assert classifier.score(pa.array([rant.removesuffix("idiot")]))[0] < 0.5
+
+
+def test_every_insult_is_learned_however_many_there_are(spark):
+    chooser = random.Random(3)
+    insults = invented_words(chooser, 1200)
+    clean = [" ".join(chooser.choices(HARMLESS, k=8)) for _ in range(18_000)]
+    toxic = [f"{clean.pop()} {insult}" for insult in insults * 5]
+    classifier = trained(spark, toxic, clean)
+    assert min(classifier.score(pa.array(insults))) > max(classifier.score(pa.array(HARMLESS)))

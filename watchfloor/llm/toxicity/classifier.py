@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from watchfloor.llm.toxicity.character_model import code_points, grams_of, symbo
 _LASSO, _RIDGE = 0.1, 1.0
 # The log ratio of a gram's rates under the two labels at which it bears just those penalties.
 _TELLING_RATIO = 4.0
+# The association that chance alone gives one gram in a hundred: half of chi-squared at 1%.
+_SIGNIFICANT = 6.635 / 2
 _SWEEPS = 40
 # More occurrences add no evidence, so that sheer length can't make a weak gram strong.
 _SATURATION = 15
@@ -42,11 +45,11 @@ class GramClassifier:
         return _sigmoid(self.bias + evidence)
 
 
-def fit_classifier(examples: DataFrame, max_grams: int) -> GramClassifier:
+def fit_classifier(examples: DataFrame) -> GramClassifier:
     """Fit to a stored sample (text, label) of bounded size.
 
-    Spark picks the `max_grams` grams that most clearly go with label 1. Only their counts in each
-    example are collected, one byte each.
+    Spark finds the grams that go with label 1 more than chance explains, and all of them are
+    fitted, however many. Only their counts above zero are collected, five bytes each.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     toxic_share = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 2)
@@ -56,13 +59,15 @@ def fit_classifier(examples: DataFrame, max_grams: int) -> GramClassifier:
         .agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
     )
     telling = holders.where(F.col("toxic") > F.col("holders") * toxic_share)
-    chosen = telling.orderBy(_association(toxic_share).desc(), "gram").limit(max_grams)
-    grams = np.array([row.gram for row in chosen.collect()], dtype=np.int64)
-
-    table = examples.mapInArrow(partial(_count_grams, grams=grams), "label int, counts binary")
-    table = table.toArrow().sort_by([("label", "ascending"), ("counts", "ascending")])
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8)
-    weights, bias = _descend(counts.reshape(len(table), len(grams)), table["label"].to_numpy())
+    association = _association(toxic_share).alias("association")
+    chosen = telling.select("gram", association).where(F.col("association") >= _SIGNIFICANT)
+    ranked = chosen.toArrow().sort_by([("association", "descending"), ("gram", "ascending")])
+    grams = ranked["gram"].to_numpy()
+
+    schema = "label int, places binary, counts binary"
+    table = examples.mapInArrow(partial(_count_grams, grams=grams), schema).toArrow()
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    weights, bias = _descend(_by_gram(table), table["label"].to_numpy())
     return GramClassifier(grams[weights > 0], weights[weights > 0], bias)
 
 
@@ -125,32 +130,44 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _count_grams(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         row, gram, count = _tally(chunk["text"], grams)
-        counts = np.zeros((len(chunk), len(grams)), dtype=np.uint8)
-        counts[row, gram] = count
-        packed = pa.array([line.tobytes() for line in counts], pa.binary())
-        yield pa.record_batch({"label": chunk["label"], "counts": packed})
+        cuts = np.searchsorted(row, np.arange(1, len(chunk)))
+        places, counts = (
+            pa.array([line.tobytes() for line in np.split(values, cuts)], pa.binary())
+            for values in (gram.astype(np.int32), count.astype(np.uint8))
+        )
+        yield pa.record_batch({"label": chunk["label"], "places": places, "counts": counts})
+
+
+def _by_gram(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each gram, the examples that hold it and its count in each of them."""
+    places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int32)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8)
+    lengths = pc.binary_length(table["counts"]).to_numpy()
+    order = np.argsort(places, kind="stable")
+    rows, counts = np.repeat(np.arange(len(table), dtype=np.int32), lengths)[order], counts[order]
+    edges = bounds_of(np.bincount(places))
+    return [(rows[start:end], counts[start:end]) for start, end in pairwise(edges)]
 
 
-def _descend(counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def _descend(
+    columns: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Minimize the log loss with an elastic net, by damped Newton steps on one weight at a time.
 
     Both labels weigh the same in total. Grams are scaled by how lopsided they are, so a rare insult
     is penalized far less than a common syllable (Wang and Manning, "Baselines and bigrams", 2012).
     """
-    gram, row = np.nonzero(counts.T)
     # One imagined text of each label, both empty, keeps everything finite without examples.
     toxic, harmless = labels.sum() + 0.1, len(labels) - labels.sum() + 1
     importance = np.append(np.where(labels == 1, harmless / toxic, 1), [0.1, 1])
     labels = np.append(labels, [1, 0])
 
-    def rate(holds: np.ndarray, total: float) -> np.ndarray:
-        return np.bincount(gram, holds, counts.shape[1]) / total + 1 / (toxic + harmless)
+    def rate(counted: np.ndarray, total: float) -> np.ndarray:
+        holders = np.array([counted[rows].sum() for rows, _ in columns])
+        return holders / total + 1 / (toxic + harmless)
 
-    ratio = np.log(rate(labels[row], toxic) / rate(1 - labels[row], harmless))
+    ratio = np.log(rate(labels, toxic) / rate(1 - labels, harmless))
     scale = (np.maximum(ratio, 0) / _TELLING_RATIO) ** 2
-    value = np.log1p(counts[row, gram], dtype=np.float64) * scale[gram]
-    edges = bounds_of(np.bincount(gram, minlength=counts.shape[1]))
-    columns = [(row[start:end], value[start:end]) for start, end in pairwise(edges)]
     weights, bias, log_odds = np.zeros(len(columns)), 0.0, np.zeros(len(labels))
 
     def derivatives(rows: np.ndarray | slice, values: np.ndarray) -> tuple[float, float]:
@@ -158,7 +175,8 @@ def _descend(counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]
         return (chance - labels[rows]) @ pull, (chance * (1 - chance) * values) @ pull + _RIDGE
 
     for _ in range(_SWEEPS):
-        for place, (rows, values) in enumerate(columns):
+        for place, (rows, counts) in enumerate(columns):
+            values = np.log1p(counts, dtype=np.float64) * scale[place]
             slope, bend = derivatives(rows, values)
             slope += _LASSO + _RIDGE * weights[place]
             step = max(min(-slope / bend, 1.0), -1.0, -weights[place])

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.llm.arrays import in_chunks
-from watchfloor.llm.corpus import whole_text
+from watchfloor.llm.corpus import stage, stage_result, whole_text
+from watchfloor.llm.near_duplicates.grouping import group_near_duplicates
 from watchfloor.llm.toxicity.character_model import CharacterModel, learn_spelling
 from watchfloor.llm.toxicity.classifier import GramClassifier, fit_classifier
 from watchfloor.llm.toxicity.lattice import restore
-from watchfloor.sources.scratch import materialize
+from watchfloor.operators.joins import prefilter
+from watchfloor.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.5
 
@@ -27,12 +29,13 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, rows_per_label: int = 10_000, max_grams: int = 1000
+    documents: DataFrame, labels: DataFrame, rows_per_label: int = 10_000
 ) -> ToxicityModel:
     """Learn spelling from all `documents`, and toxicity from those with `labels` (doc_id, toxic).
 
-    The classifier sees at most `rows_per_label` documents of each label, picked by a hash of
-    their id, and at most `max_grams` features. Its only input is the text.
+    Equal and near-equal texts of one label count once, as the one with the smallest id. Of these
+    the classifier sees at most `rows_per_label` of each label, picked by a hash of their id. Its
+    only input is the text.
 
     Labels other than 0 and 1, and those with a null id or without a document, are ignored. If an
     id has both labels it is toxic, and of its several texts the greatest counts. Null is the empty
@@ -40,25 +43,10 @@ def train_toxicity(
     reaches the threshold.
     """
     spelling = learn_spelling(documents)
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    verdicts = materialize(
-        labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    )
-    clean, toxic = (
-        verdicts.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
-        for label in (0, 1)
-    )
-    examples = (
-        texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
-        .select("label", restored_text(spelling).alias("text"))
+    examples = stage_result(
+        documents.sparkSession, partial(_examples, documents, labels, rows_per_label, spelling)
     )
-    return ToxicityModel(spelling, fit_classifier(materialize(examples), max_grams))
+    return ToxicityModel(spelling, fit_classifier(examples))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -81,6 +69,42 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.where(toxicity_score(model) < THRESHOLD)
 
 
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row (doc_id, text, label) for each id that has both a document and a label."""
+    verdicts, measured = materialize_measured(
+        labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+        .where(F.col("label").isin(0, 1))
+        .groupBy(F.col("doc_id").alias("labelled_id"))
+        .agg(F.max("label").alias("label"))
+        .join(documents.select("doc_id").distinct(), F.col("labelled_id") == F.col("doc_id"))
+        .drop("labelled_id"),
+        n=F.count("*"),
+    )
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    found = prefilter(texts, verdicts, ["doc_id"], measured["n"])
+    return found.groupBy("doc_id").agg(F.max("text").alias("text")).join(verdicts, "doc_id")
+
+
+def _examples(
+    documents: DataFrame, labels: DataFrame, rows_per_label: int, spelling: CharacterModel
+) -> DataFrame:
+    """The sample (label, restored text), drawn after copies have collapsed; blank texts are one."""
+    labelled = stage(_labelled_texts(documents, labels))
+    originals = materialize(
+        group_near_duplicates(labelled)
+        .join(labelled.select("doc_id", "label"), "doc_id")
+        .groupBy("label", F.when(F.col("n_shingles") > 0, F.col("component_id")))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "label")
+    )
+    clean, toxic = (
+        originals.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_label)
+        for label in (0, 1)
+    )
+    sample = labelled.join(F.broadcast(clean.union(toxic)), "doc_id", "left_semi")
+    return sample.select("label", restored_text(spelling).alias("text"))
+
+
 def _by_chunks(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     def decode(texts: pa.Array) -> pa.Array:
         chunks = in_chunks([pa.record_batch({"text": texts})])
