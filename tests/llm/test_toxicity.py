@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import document_rows, documents, with_clashes
 from tests.support import frame, tuples
 from watchfloor.llm.toxicity import lattice
-from watchfloor.llm.toxicity.character_model import code_points, grams_of
+from watchfloor.llm.toxicity.character_model import code_points, grams_of, learn_spelling
 from watchfloor.llm.toxicity.scoring import (
     drop_toxic,
     restored_text,
@@ -132,3 +132,12 @@ def test_every_insult_is_learned_however_many_there_are(spark):
     toxic = [f"{clean.pop()} {insult}" for insult in insults * 5]
     classifier = trained(spark, toxic, clean)
     assert min(classifier.score(pa.array(insults))) > max(classifier.score(pa.array(HARMLESS)))
+
+
+def test_millions_of_grams_of_another_script_lend_no_counts_to_unseen_spellings(spark):
+    ideographs = np.random.default_rng(0).integers(0x4E00, 0x5600, (200_000, 6), dtype=np.int32)
+    texts = [" ".join(words) for words in ideographs.view("<U6").reshape(20, -1)]
+    spelling = learn_spelling(documents(spark, texts))
+    characters, bounds = code_points(pa.array(invented_words(random.Random(4), 200)))
+    last_letters = grams_of(characters)[bounds[1:] - 2]
+    assert len(set(spelling.cost(last_letters))) == 1

@@ -7,8 +7,10 @@ letter is a word boundary, at which the history starts anew.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,8 +23,8 @@ BOUNDARY = 1
 
 _ORDER = 5
 _SYMBOL_BITS = 12
-_SLOT_BITS = 22
-_SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# A task hands on its counts, and starts anew, once it holds this many distinct grams.
+_GRAMS_PER_BATCH = 1 << 19
 # The weight of the next lower order, in observations, and the chance of a symbol never seen.
 _SMOOTHING = 1.0
 _UNSEEN = 1e-2
@@ -45,33 +47,37 @@ SILENCE = _boundaries(_ORDER)
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The counts of all grams and of their histories, hashed into a fixed 2**22 slots."""
+    """The count of every gram and of every history, each under a key of its own."""
 
-    slots: np.ndarray
+    keys: np.ndarray
     counts: np.ndarray
 
     @cached_property
-    def _table(self) -> np.ndarray:
-        table = np.zeros(1 << _SLOT_BITS, dtype=np.float32)
-        table[self.slots] = self.counts
-        return table
+    def _table(self) -> tuple[pd.Index, np.ndarray]:
+        # An unknown key is found at -1, where the zero stands.
+        return pd.Index(self.keys), np.append(self.counts, np.float32(0))
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """How often each gram or history occurs in the corpus."""
+        index, counts = self._table
+        return counts[index.get_indexer(keys)]
 
     def cost(self, grams: np.ndarray) -> np.ndarray:
         """Minus the log probability of each gram's last symbol after the others."""
-        chance = np.full(len(grams), _UNSEEN)
-        for gram_slots, history_slots in _slots_by_order(grams):
-            history = self._table[history_slots]
-            seen = np.minimum(self._table[gram_slots], history)
+        gram_of, distinct = pd.factorize(grams)
+        chance = np.full(len(distinct), _UNSEEN)
+        keys = np.array(list(_keys_by_order(distinct)))
+        for seen, history in self.count(keys.ravel()).reshape(keys.shape):
             chance = (seen + _SMOOTHING * chance) / (history + _SMOOTHING)
-        return np.where(grams == SILENCE, 0, -np.log(chance))
+        return np.where(distinct == SILENCE, 0, -np.log(chance))[gram_of]
 
 
 def learn_spelling(documents: DataFrame) -> CharacterModel:
-    """Count the plainly spelled words of every `text`; only the slots' totals are collected."""
+    """Count the plainly spelled words of every `text`; only the keys' totals are collected."""
     texts = documents.select(F.make_valid_utf8(whole_text()).alias("text"))
-    counts = texts.mapInArrow(_count_grams, "slot int, count double")
-    totals = counts.groupBy("slot").agg(F.sum("count").cast("float").alias("count")).toArrow()
-    return CharacterModel(totals["slot"].to_numpy(), totals["count"].to_numpy())
+    counts = texts.mapInArrow(_count_grams, "key long, count double")
+    totals = counts.groupBy("key").agg(F.sum("count").cast("float").alias("count")).toArrow()
+    return CharacterModel(totals["key"].to_numpy(), totals["count"].to_numpy())
 
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,19 +116,30 @@ def grams_of(characters: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _slots_by_order(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the shortest suffix of the grams up: its slots, and those of its history."""
-
-    def slots(keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _SLOT_FACTOR >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+def _keys_by_order(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the shortest suffix of the grams up: that suffix, and its history.
 
+    A history has zero for its last symbol. No symbol is zero, so no two keys coincide.
+    """
     for order in range(1, _ORDER + 1):
         suffix = grams & _mask(order)
-        yield slots(suffix), slots(suffix & ~_mask(1))
+        yield suffix, suffix & ~_mask(1)
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    key_of, distinct = pd.factorize(keys)
+    return distinct, np.bincount(key_of, counts).astype(np.float64)
+
+
+def _keyed_counts(grams: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    is_spelled = (counts > 0) & (grams != SILENCE)
+    for keys in chain.from_iterable(_keys_by_order(grams[is_spelled])):
+        distinct, totals = _totals(keys, counts[is_spelled])
+        yield pa.record_batch({"key": distinct, "count": totals})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(1 << _SLOT_BITS)
+    grams, counts = np.empty(0, dtype=np.int64), np.empty(0)
     for chunk in in_chunks(batches):
         words = split_words(pc.utf8_lower(chunk["text"]))
         characters, bounds = code_points(words.vocabulary)
@@ -134,11 +151,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_plain[np.searchsorted(bounds, stretched, side="right") - 1] = False
         uses = np.bincount(words.ids, minlength=len(is_plain)) * is_plain
 
-        grams = pa.array(grams_of(characters)).dictionary_encode()
-        distinct = grams.dictionary.to_numpy()
-        counts = np.bincount(grams.indices.to_numpy(), np.repeat(uses, np.diff(bounds)))
-        counts = counts * (distinct != SILENCE)
-        for slots in _slots_by_order(distinct):
-            np.add.at(table, np.concatenate(slots), np.tile(counts, 2))
-    filled = np.flatnonzero(table)
-    yield pa.record_batch({"slot": filled.astype(np.int32), "count": table[filled]})
+        grams, counts = _totals(
+            np.append(grams, grams_of(characters)),
+            np.append(counts, np.repeat(uses, np.diff(bounds))),
+        )
+        if len(grams) >= _GRAMS_PER_BATCH:
+            yield from _keyed_counts(grams, counts)
+            grams, counts = grams[:0], counts[:0]
+    yield from _keyed_counts(grams, counts)
