@@ -45,6 +45,9 @@ def model(spark):
         ("$tup!d m0r0n, worthle$$", "stupid moron, worthless"),
         ("so s t u p i d.", "so stupid."),
         ("y o u a r e a m o r o n", "you are a moron"),
+        ("you id iot, so stu pid a mo r on", "you idiot, so stupid a moron"),
+        ("an i diot is wor th less, 5tu p1d idio t", "an idiot is worthless, stupid idiot"),
+        ("more on it in a room", "more on it in a room"),
         ("i.d.i.o.t m-o-r-0-n stu_pid", "idiot moron stupid"),
         ("stuuuupid idiooottt goooood", "stupid idiot good"),
         ("id*ot st*p1d m*r*n i*d*i*o*t", "idiot stupid moron idiot"),
@@ -63,6 +66,11 @@ def test_spaced_letters_do_not_join_across_texts(model):
     assert lattice.restore(pa.array(texts), model.spelling).to_pylist() == texts
 
 
+def test_fragments_do_not_join_across_texts_or_punctuation(model):
+    texts = ["iot the id", "iot stu", "", "pid stu, pid id"]
+    assert lattice.restore(pa.array(texts), model.spelling).to_pylist() == texts
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     chooser = random.Random(1)
     words = ["".join(chooser.choices("idoot10$.", k=5)) for _ in range(40)]

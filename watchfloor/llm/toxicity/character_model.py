@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.llm.arrays import bounds_of, in_chunks, split_words
+from watchfloor.llm.arrays import Words, bounds_of, in_chunks, split_words
 from watchfloor.llm.corpus import whole_text
 
 BOUNDARY = 1
@@ -28,11 +28,13 @@ _GRAMS_PER_BATCH = 1 << 19
 # The weight of the next lower order, in observations, and the chance of a symbol never seen.
 _SMOOTHING = 1.0
 _UNSEEN = 1e-2
+# Letters rarely begin or end a word if less than this share of their occurrences do.
+_RARELY = 0.01
 # Only Latin letters or only others, perhaps with punctuation around them.
 _PLAIN_WORD = r"^\pP?(?:\p{Latin}+|[^\PL\p{Latin}]+)\pP*$"
 
 
-def _mask(symbols: int) -> int:
+def _mask(symbols: int | np.ndarray) -> int | np.ndarray:
     return (1 << symbols * _SYMBOL_BITS) - 1
 
 
@@ -71,6 +73,32 @@ class CharacterModel:
             chance = (seen + _SMOOTHING * chance) / (history + _SMOOTHING)
         return np.where(distinct == SILENCE, 0, -np.log(chance))[gram_of]
 
+    def may_continue(self, words: Words) -> np.ndarray:
+        """Whether each word may be the rest of the one before it, in whatever text that is.
+
+        It may if it begins, or that one ends, with letters that rarely do so, and if the letters
+        that meet, up to two on each side, occur together in some word of the corpus.
+        """
+        characters, bounds = code_points(words.vocabulary)
+        grams, breaks = grams_of(characters), np.flatnonzero(symbols_of(characters) == BOUNDARY)
+        starts, ends = bounds[:-1], bounds[1:] - 1
+        leading = np.minimum(breaks[np.searchsorted(breaks, starts)] - starts, _ORDER - 1)
+        runs = np.diff(breaks, prepend=-1) - 1
+        trailing = np.minimum(runs[np.searchsorted(breaks, ends)], _ORDER - 1)
+
+        head, tail = grams[starts + leading - 1] & _mask(leading), grams[ends - 1] & _mask(trailing)
+        opening = grams[starts + np.minimum(leading, _ORDER - 2)]
+        begins_oddly = self.count(opening) < _RARELY * self.count(head)
+        ends_oddly = self.count(grams[ends]) < _RARELY * self.count(tail)
+
+        left, right = np.roll(words.ids, 1), words.ids
+        may = (ends_oddly[left] | begins_oddly[right]) & (trailing > 0)[left] & (leading > 0)[right]
+        left, right = left[may], right[may]
+        width = np.minimum(leading[right], 2)
+        before, after = tail[left] & _mask(2), grams[starts[right] + width - 1] & _mask(width)
+        may[np.flatnonzero(may)] = self.count(before << width * _SYMBOL_BITS | after) > 0
+        return may
+
 
 def learn_spelling(documents: DataFrame) -> CharacterModel:
     """Count the plainly spelled words of every `text`; only the keys' totals are collected."""

@@ -1,4 +1,4 @@
-"""Restore disguises such as "1d10t", "i d i o t", "idiooot" and "id*ot" by Viterbi decoding.
+"""Restore disguises like "1d10t", "i d i o t", "id iot", "idiooot" and "id*ot" by Viterbi decoding.
 
 The writer is a noisy channel. Each written character has a few readings, at a cost: itself, nothing
 (a repeat or a spacer), or a letter that it resembles. The decoder finds the readings whose costs,
@@ -81,6 +81,8 @@ _LOOKALIKE_COST = 1.5
 # A sign at the end of a word is far more often just punctuation.
 _TRAILING_LOOKALIKE_COST = 3.0
 _SPACER_COST = 0.5
+# Of joining longer fragments, since the space between them is nearly always meant.
+_SPLIT_COST = 7.0
 _DOUBLING_COST = 4.0
 _STRETCH_COST = 0.3
 # Of taking a digit or inner sign in a word for what it is; the model knows only letters.
@@ -88,6 +90,8 @@ _LITERAL_COST = 3.0
 
 _NOTHING = -1
 _LINE_FEED = ord("\n")
+# In a lattice, the space between two fragments. No word holds this character.
+_SPLIT = "\t"
 # Longer runs, which are no words, are decoded in consecutive pieces of this many characters.
 _MAX_LATTICE = 512
 _CHARACTERS_PER_PASS = 200_000
@@ -103,9 +107,20 @@ for _sign, _letters in _STANDS_FOR.items():
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
-    """The texts, none null, in lower case with their likeliest spelling and single spaces."""
+    """The texts, none null, in lower case with their likeliest spelling and single spaces.
+
+    Each word is decoded alone. Neighbours that then look like fragments are decoded again as one
+    lattice, in which the spaces between them may be read as nothing.
+    """
     words = _join_spaced_letters(split_words(pc.utf8_lower(texts)))
-    characters, bounds = code_points(words.vocabulary)
+    alone = _restore_words(words.vocabulary, model)
+    words = _join_runs(words, model.may_continue(words._replace(vocabulary=alone)), _SPLIT)
+    runs = pc.replace_substring(_restore_words(words.vocabulary[len(alone) :], model), _SPLIT, " ")
+    return words._replace(vocabulary=pa.concat_arrays([alone, runs])).texts()
+
+
+def _restore_words(vocabulary: pa.Array, model: CharacterModel) -> pa.Array:
+    characters, bounds = code_points(vocabulary)
     characters = _unstyled(characters)
     pieces = -(-np.diff(bounds) // _MAX_LATTICE)
     cuts = np.append(np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * _MAX_LATTICE, bounds[-1])
@@ -114,7 +129,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
         _decode(characters[cuts[first] : cuts[end]], cuts[first : end + 1] - cuts[first], model)
         for first, end in pairwise([*passes, len(cuts) - 1])
     )
-    return words._replace(vocabulary=pa.array(lines.split("\n"), pa.string())).texts()
+    return pa.array(lines.split("\n")[:-1], pa.string())
 
 
 def _unstyled(characters: np.ndarray) -> np.ndarray:
@@ -140,16 +155,28 @@ def _decode(characters: np.ndarray, bounds: np.ndarray, model: CharacterModel) -
     return read[read != _NOTHING].tobytes().decode("utf-32-le")
 
 
+def _is_single(spellings: pa.Array) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(spellings, r"^\pP?.\pP*$"))
+
+
 def _join_spaced_letters(words: Words) -> Words:
     """Make one word, spaces included, of three or more single characters in a row."""
-    is_single = np.asarray(pc.match_substring_regex(words.vocabulary, r"^\pP?.\pP*$"))[words.ids]
-    continues = is_single & np.roll(is_single, 1) & ~starts_run(owners(words.bounds))
-    firsts = np.flatnonzero(~continues)
+    is_single = _is_single(words.vocabulary)[words.ids]
+    return _join_runs(words, is_single & np.roll(is_single, 1), " ")
+
+
+def _join_runs(words: Words, continues: np.ndarray, space: str) -> Words:
+    """Make one word of a text's words that continue each other, but not of just two characters."""
+    firsts = np.flatnonzero(~continues | starts_run(owners(words.bounds)))
     lengths = np.diff(firsts, append=len(continues))
-    firsts, lengths = firsts[lengths >= 3], lengths[lengths >= 3]
+    firsts, lengths = firsts[lengths > 1], lengths[lengths > 1]
+    first, second = (_is_single(words.vocabulary.take(words.ids[firsts + n])) for n in (0, 1))
+    is_run = (lengths > 2) | ~(first & second)
+    firsts, lengths = firsts[is_run], lengths[is_run]
 
     members = ranges(firsts, lengths)
-    runs = words._replace(ids=words.ids[members], bounds=bounds_of(lengths)).texts()
+    parts = words.vocabulary.take(words.ids[members])
+    runs = pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(lengths), parts), space)
     ids, stays = words.ids.copy(), np.ones(len(words.ids), dtype=bool)
     stays[members] = False
     stays[firsts] = True
@@ -183,6 +210,7 @@ def build_lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarra
     costs[:, 0] = _LITERAL_COST * (is_lookalike & ~is_trailing)
     is_repeat = repeats & (is_letter | is_lookalike) & ~is_trailing
     costs[is_spacer, 1] = _SPACER_COST + costs[is_spacer, 0]
+    costs[characters == ord(_SPLIT), 1] = _SPLIT_COST
     costs[is_repeat, 1] = np.where(is_stretched[is_repeat], _STRETCH_COST, _DOUBLING_COST)
     prices = np.where(is_trailing[is_lookalike], _TRAILING_LOOKALIKE_COST, _LOOKALIKE_COST)
     costs[is_lookalike, 2:] = np.where(lookalikes[is_lookalike] > 0, prices[:, None], np.inf)
