@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, read_csv_folder, read_json, table, tuples, write_tables
+from tests.support import at, plan_of, read_csv_folder, read_json, table, tuples, write_tables
 from watchfloor.errors import InvalidRequest
-from watchfloor.plans.alerts import batches, clause_files
+from watchfloor.plans.alerts import batches
 from watchfloor.plans.alerts.batches import CHECKPOINT_FILE, BatchRun
 from watchfloor.plans.alerts.clauses import (
     equality_clause,
@@ -135,8 +135,7 @@ def test_unusable_clause_files_are_refused(spark, text):
         filter_condition(parse_clause_file(text))
 
 
-def test_saved_clause_files_run_together_and_a_bad_one_stops_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(clause_files, "FILES_PER_PASS", 1)
+def test_saved_clause_files_run_together_and_a_bad_one_stops_nothing(spark, tmp_path):
     not_low = [{**IS_LOW, "isNegated": True}]
     nested = [{"or": [{"fieldId": "name", "match": {"value": "odd"}}, equality_clause("id", GOOD)]}]
     requests = [
@@ -182,6 +181,22 @@ def test_saved_filters_select_alerts_or_say_why_they_are_refused(spark, tmp_path
     ]
 
 
+def test_many_and_deep_clause_files_take_one_pass_over_the_alerts(spark, tmp_path):
+    deep = IS_LOW
+    for _ in range(30):
+        deep = {"or": [equality_clause("name", "none"), {"and": [deep, IS_LOW]}]}
+    nodes = [deep, *({"or": [equality_clause("name", f"name {n}"), IS_LOW]} for n in range(210))]
+    usual = {"scope_type": "ACCOUNT", "scope_ids": ["account"], "match_all": False}
+    requests = [
+        {**usual, "request_id": n, "filter_json": json.dumps([node])}
+        for n, node in enumerate(nodes)
+    ]
+    data_dir = write_tables(tmp_path, alerts=VARIED_ALERTS, filter_requests=requests)
+    rows = alerts_saved_filters(spark, data_dir)
+    assert plan_of(rows).count("alerts.parquet") == 1
+    assert tuples(rows, "request_id", "alert_id") == [(n, IDS[1]) for n in range(len(nodes))]
+
+
 def test_replayed_requests_see_the_changes_of_earlier_ones(shuffling_spark, tmp_path):
     at_site = {"scope_type": "SITE", "scope_ids": ["site", "site"], "do_resolve": False}
     requests = [

@@ -1,19 +1,14 @@
 """Run many saved selections whose filters are clause files with any operators and groups."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.errors import InvalidRequest
 from watchfloor.functions.text import first_label, or_blank
-from watchfloor.operators.columns import literal_rows
-from watchfloor.plans.alerts.clauses import filter_condition, parse_clause_file
+from watchfloor.operators.joins import spread_join
+from watchfloor.plans.alerts.clause_steps import flatten_files, passes_steps
 from watchfloor.plans.alerts.saved_requests import has_known_scope, join_by_scope
 from watchfloor.sources.scratch import materialize
 
-FILES_PER_PASS = 200
-
 
 def match_clause_files(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per request and alert that it selects, and one with a `problem` if it is refused.
@@ -22,35 +17,25 @@ def match_clause_files(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     `problem` found earlier. Their other columns, and the alert's, are passed on. `detail` says what
     is wrong with a `bad-filter`.
 
-    Clause files are written by hand, so they are few: each distinct one is collected and becomes
-    a Spark condition. The alerts are read once for every `FILES_PER_PASS` of them.
+    The clauses stay data: tasks flatten each distinct file into steps, which are joined to the
+    alerts by scope. The alerts are read once, however many files there are.
     """
-    text = or_blank("filter_json")
+    text = F.make_valid_utf8(or_blank("filter_json"))
     keyed = requests.withColumn("file_key", F.sha2(text, 256))
-    conditions, findings = [], []
-    for key, content in keyed.select("file_key", text).distinct().toLocalIterator():
-        try:
-            clauses = parse_clause_file(content)
-            conditions.append(F.when(F.col("file_key") == key, filter_condition(clauses)))
-            findings.append({"file_key": key, "clause_count": len(clauses)})
-        except InvalidRequest as error:
-            findings.append({"file_key": key, "detail": str(error)})
-
-    schema = "file_key string, clause_count int, detail string"
+    files = flatten_files(keyed.select("file_key", text.alias("text")).distinct())
     problem = first_label(
         {
             "bad-scope": ~has_known_scope(),
             "bad-filter": F.col("detail").isNotNull(),
-            "no-filter": (F.col("clause_count") == 0) & ~F.col("match_all"),
+            "no-filter": (F.size("steps") == 0) & ~F.col("match_all"),
         }
     )
     judged = materialize(
-        keyed.join(literal_rows(requests.sparkSession, findings, schema), "file_key")
+        spread_join(keyed, files, ["file_key"])
         .withColumn("problem", F.coalesce("problem", problem))
-        .drop("filter_json", "match_all", "clause_count")
+        .drop("filter_json", "match_all", "file_key")
     )
     in_scope = join_by_scope(alerts, judged.where(F.col("problem").isNull()))
-    rows = in_scope.limit(0).unionByName(judged.dropna(subset="problem"), allowMissingColumns=True)
-    for one_pass in batched(conditions, FILES_PER_PASS):
-        rows = rows.unionByName(in_scope.where(F.coalesce(*one_pass)), allowMissingColumns=True)
-    return rows.drop("file_key", "scope_type", "scope_ids", "scope_id")
+    selected = in_scope.where(passes_steps(F.col("steps")))
+    rows = selected.unionByName(judged.dropna(subset="problem"), allowMissingColumns=True)
+    return rows.drop("steps", "scope_type", "scope_ids", "scope_id")

@@ -13,6 +13,7 @@ import json
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ TEXT_OPERATORS: dict[str, Callable[..., Column]] = {
 }
 
 
+class Group(NamedTuple):
+    """Nodes of which all, or else any, must hold."""
+
+    needs_all: bool
+    members: Sequence[Clause]
+
+
+class Comparison(NamedTuple):
+    """A valid clause. Its `operand` has a `value`, `values`, or a `start` or `end` in epoch ms."""
+
+    field: str
+    operator: str
+    operand: dict
+    negated: bool
+
+
 def equality_clause(field: str, value: str) -> Clause:
     """The clause for "this field is exactly this text"."""
     return {"fieldId": field, "stringEqual": {"value": value}}
@@ -75,54 +92,67 @@ def filter_condition(clauses: Sequence[Clause]) -> Column:
     return reduce(operator.and_, map(_clause_condition, clauses), F.lit(True))
 
 
-def _clause_condition(clause: Clause) -> Column:
+def read_node(clause: Clause) -> Group | Comparison:
+    """Validate one node of a filter, but not yet the members of a group."""
     match clause:
         case {"and": [_, *_] as members, **others} if not others:
-            return filter_condition(members)
+            return Group(True, members)
         case {"or": [_, *_] as members, **others} if not others:
-            return reduce(operator.or_, map(_clause_condition, members))
+            return Group(False, members)
         case {"fieldId": str(field), **others}:
             negated = others.pop("isNegated", False)
             if not isinstance(negated, bool):
                 raise InvalidRequest(f"isNegated must be true or false, not {negated!r}")
             if len(others) != 1:
                 raise InvalidRequest(f"the clause on {field} needs exactly one operator")
-            condition = _field_condition(field, *others.popitem())
-            return ~condition.eqNullSafe(True) if negated else condition
+            name, operand = others.popitem()
+            return Comparison(field, name, _checked_operand(field, name, operand), negated)
     raise InvalidRequest(f"neither a clause nor a group of one or more clauses: {clause!r:.200}")
 
 
-def _field_condition(field: str, name: str, operand: object) -> Column:
+def _clause_condition(clause: Clause) -> Column:
+    node = read_node(clause)
+    if isinstance(node, Group):
+        combine = operator.and_ if node.needs_all else operator.or_
+        return reduce(combine, map(_clause_condition, node.members))
+    condition = _field_condition(node.field, node.operator, node.operand)
+    return ~condition.eqNullSafe(True) if node.negated else condition
+
+
+def _field_condition(field: str, name: str, operand: dict) -> Column:
+    if name == "dateTimeRange":
+        timestamp, tests = F.col(FIELD_COLUMNS[field]), {"start": operator.ge, "end": operator.lt}
+        held = (tests[key](timestamp, F.timestamp_millis(F.lit(ms))) for key, ms in operand.items())
+        return reduce(operator.and_, held)
+    test, [wanted] = TEXT_OPERATORS[name], operand.values()
+    if field == "notes":
+        return F.exists(field, lambda note: test(note, wanted))
+    return test(F.col(FILTER_COLUMNS[field]), wanted)
+
+
+def _checked_operand(field: str, name: str, operand: object) -> dict:
     if (field, name) == ("detectedAt", "dateTimeRange"):
-        return _in_time_range(F.col(FIELD_COLUMNS[field]), operand)
+        return _time_range(operand)
     if field not in FILTER_COLUMNS or name not in TEXT_OPERATORS:
         raise InvalidRequest(
             f"cannot apply {name} to {field}: the fields {', '.join(FILTER_COLUMNS)} take "
             f"{', '.join(TEXT_OPERATORS)}, and detectedAt takes dateTimeRange"
         )
-    test, wanted = TEXT_OPERATORS[name], _wanted_text(name, operand)
-    if field == "notes":
-        return F.exists(field, lambda note: test(note, wanted))
-    return test(F.col(FILTER_COLUMNS[field]), wanted)
+    return _wanted_text(name, operand)
 
 
-def _wanted_text(name: str, operand: object) -> str | list[str]:
+def _wanted_text(name: str, operand: object) -> dict:
     match name == "stringIn", operand:
         case True, {"values": list(values), **others} if not others:
             if all(isinstance(value, str) for value in values):
-                return values
+                return {"values": values}
         case False, {"value": str(value), **others} if not others:
-            return value
+            return {"value": value}
     raise InvalidRequest(f"{name} can't take {operand!r:.200}")
 
 
-def _in_time_range(timestamp: Column, bounds: object) -> Column:
-    tests = {"start": operator.ge, "end": operator.lt}
+def _time_range(bounds: object) -> dict:
     given = bounds.items() if isinstance(bounds, dict) else ()
-    if not given or not all(key in tests and type(ms) is int for key, ms in given):
+    if not given or not all(key in ("start", "end") and type(ms) is int for key, ms in given):
         raise InvalidRequest(f"dateTimeRange takes a start or end in epoch ms, not {bounds!r:.200}")
-
-    def instant(epoch_ms: int) -> Column:
-        return F.timestamp_millis(F.lit(min(max(epoch_ms, ALL_TIME.start_ms), ALL_TIME.end_ms + 1)))
-
-    return reduce(operator.and_, (tests[key](timestamp, instant(ms)) for key, ms in given))
+    return {key: min(max(ms, ALL_TIME.start_ms), ALL_TIME.end_ms + 1) for key, ms in given}
