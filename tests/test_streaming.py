@@ -116,6 +116,20 @@ def test_state_partitions_do_not_depend_on_the_size_of_the_history(spark, tmp_pa
     assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_state_stores_reserve_no_disk_ahead(spark, tmp_path):
+    settings = []
+
+    class Recording(AlertOutcomes):
+        def write_batch(self, batch, batch_id):
+            name = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+            settings.append(batch.sparkSession.conf.get(name, "true"))
+            super().write_batch(batch, batch_id)
+
+    history = table(spark, "action_responses", [{}])
+    backfill(Recording(spark, str(tmp_path)), history, deliveries=1, state_partitions=1)
+    assert settings == ["false"]
+
+
 def test_a_busy_node_is_salted_when_the_counts_are_too_many_to_broadcast(spark, tmp_path):
     spark, inbox = spark.newSession(), str(tmp_path / "inbox")
     spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
