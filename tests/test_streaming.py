@@ -9,11 +9,13 @@ import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    at,
     bag,
     completed,
     frame,
     run_sql,
     table,
+    tuples,
     write_table,
     write_tables,
     written_plans,
@@ -116,6 +118,38 @@ def test_state_partitions_do_not_depend_on_the_size_of_the_history(spark, tmp_pa
     assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_alert_outcomes_keep_no_streaming_state_per_alert(spark, tmp_path):
+    response = {"alert_ids": [f"alert-{number}" for number in range(50)]}
+    write_table(tmp_path / "inbox" / "0.parquet", "action_responses", [response])
+    job = AlertOutcomes(spark, str(tmp_path / "job"))
+    query = job.start(str(tmp_path / "inbox"), state_partitions=1)
+    query.awaitTermination()
+    assert {state.numRowsUpdated for state in query.recentProgress[0].stateOperators} == {1}
+    assert job.result().count() == 50
+
+
+def test_alert_outcomes_take_late_repeated_and_incomplete_answers(spark, tmp_path):
+    def answer(response_id: int, hour: int, alert_ids: list | None, **results: list) -> dict:
+        row = {"response_id": response_id, "received_at": at(hours=hour), "alert_ids": alert_ids}
+        return {**row, "actions": [results] if results else None}
+
+    newest = answer(5, 2, ["a", "a", "b"], success_ids=["a", None], skip_ids=["b"])
+    late = answer(9, 1, ["a", None, ""], failure_ids=["a", "never sent"])
+    tied = {**answer(6, 2, ["b", None]), "result_type": None}
+    refused = {**answer(7, 3, ["a"]), "result_type": "TriggerActionsError"}
+    deliveries = [[newest, newest], [], [late, answer(1, 0, [])], [newest, tied, refused]]
+    job, inbox = AlertOutcomes(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for number, rows in enumerate(deliveries):
+        write_table(inbox / f"{number}.parquet", "action_responses", [*rows, answer(2, 0, None)])
+        job.start(str(inbox), state_partitions=1).awaitTermination()
+    assert tuples(job.result()) == [
+        (None, 6, "unknown", 2, 0),
+        ("", 9, "unknown", 1, 0),
+        ("a", 5, "resolved", 2, 1),
+        ("b", 6, "unknown", 2, 0),
+    ]
+
+
 def test_state_stores_reserve_no_disk_ahead(spark, tmp_path):
     settings = []
 

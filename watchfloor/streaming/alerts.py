@@ -1,6 +1,6 @@
 """Streaming jobs on arriving alerts and on the console's answers to bulk actions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.text import equals, or_zero
@@ -8,29 +8,45 @@ from watchfloor.functions.times import hour_start_ms
 from watchfloor.operators.ranking import first_per_key
 from watchfloor.plans.alerts import answers
 from watchfloor.plans.alerts.floods import FLOOD_KEY, MIN_FLOOD_ALERTS
+from watchfloor.sources.totals_table import TotalsTable
 from watchfloor.streaming.job import UpsertJob, first_deliveries
 
 
 class AlertOutcomes(UpsertJob):
-    """The current outcome of every alert sent; an older answer never replaces a newer one."""
+    """The current outcome of every alert sent; an older answer never replaces a newer one.
+
+    The streaming state holds only response ids; an alert's totals are kept in the table alone.
+    """
 
     source_table = "action_responses"
     source_columns = ("response_id", "received_at", "alert_ids", "result_type", "actions")
     key = ("alert_id",)
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = TotalsTable(
+            spark, self.table.path, self.key, latest=F.max, attempts=F.sum, failed_attempts=F.sum
+        )
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        accepted = first_deliveries(stream.where(~answers.is_refused()), "response_id")
-        latest = answers.latest_answer()
-        return (
-            answers.sent_alerts(accepted)
+        return first_deliveries(stream.where(~answers.is_refused()), "response_id")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        per_alert = (
+            answers.sent_alerts(batch)
             .groupBy(*self.key)
             .agg(
-                latest["response_id"].alias("response_id"),
-                latest["outcome"].alias("outcome"),
+                answers.latest_answer().alias("latest"),
                 F.count("*").alias("attempts"),
                 F.count_if(F.col("outcome") == "failed").alias("failed_attempts"),
             )
         )
+        self.table.upsert(per_alert.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(
+            *self.key, "latest.response_id", "latest.outcome", "attempts", "failed_attempts"
+        )
 
 
 class FloodWatch(UpsertJob):
