@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from tests.llm.support import document_rows, documents, prose, words_of
-from tests.support import bag, tuples
+from tests.support import bag, frame, tuples, written_plans
 from watchfloor.llm.arrays import bounds_of
+from watchfloor.llm.near_duplicates import grouping
 from watchfloor.llm.near_duplicates.grouping import drop_near_duplicates, group_near_duplicates
 from watchfloor.llm.near_duplicates.set_sketch import SetSketch
 
@@ -84,6 +85,42 @@ def test_groups_equal_those_of_all_pairs(shuffling_spark, block_texts):
     assert bag(found.drop("key")) == groups(document_rows(texts, odd=True))
 
 
+def test_a_text_is_not_sent_to_a_cell_for_each_of_its_circles(spark, monkeypatch):
+    sent, compare = [], grouping._compare
+
+    def counting(cells, *settings):
+        sent.append(cells.count())
+        return compare(cells, *settings)
+
+    monkeypatch.setattr(grouping, "_compare", counting)
+    texts = [edited(prose(1, 400), n, 3) for n in range(200)]
+    found = group_near_duplicates(documents(spark, texts))
+    assert bag(found.drop("key")) == groups(document_rows(texts))
+    assert sum(sent) < 2 * len(texts)
+
+
+def test_texts_are_shuffled_once_by_key_and_once_to_their_cells(shuffling_spark):
+    base, other = prose(1, 100), prose(2, 100)
+    texts = [(7, base, "web"), (7, other, "web"), (3, edited(base, 0, 1), None), (1, other, None)]
+    texts += [(None, base, "web"), (None, prose(3, 50), "web"), (8, None, "web")] * 2
+    with written_plans() as plans:
+        found = group_near_duplicates(documents(shuffling_spark, texts))
+    assert bag(found.drop("key")) == groups(texts)
+    [fetching] = [plan for plan in plans if "first(text" in plan]
+    [comparing] = [plan for plan in plans if "FlatMapGroupsInArrow" in plan]
+    assert "Exchange" not in fetching.partition("first(text")[0]
+    assert comparing.count("Exchange") == 1
+
+
+def test_circles_are_pooled_only_if_they_overlap_enough(spark):
+    overlapping = [(0, leader, node) for leader in range(4) for node in range(leader, 8)]
+    scattered = [(10, leader, leader + n) for leader in range(10, 50, 2) for n in range(2)]
+    circles = frame(spark, "family bigint, leader bigint, node bigint", overlapping + scattered)
+    pooled = grouping._pooled(circles.selectExpr("*", "node AS component", "1 AS places"), 4)
+    expected = [(0, 0, node) for node in range(8)] + scattered
+    assert tuples(pooled, "family", "leader", "node") == expected
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = documents(spark, [prose(1, 101), prose(1, 100), prose(1, 100), prose(2, 100)], odd=True)
     kept = drop_near_duplicates(rows)

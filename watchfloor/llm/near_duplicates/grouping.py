near_duplicate_groups: plan the cells before moving any text

Symptom: Shuffle grew as the input to the power 1.19: 133 MB on 0.10 GB and 910 MB on 0.51 GB.
Evidence: A text was sent to a cell for each overlapping set of candidates it was in (75,514 rows for 33,354 texts), and once the id lists outgrew a broadcast, all sketches (120 MB) and the texts (88 MB) were shuffled again just to be joined to them.
Fix: Work out the cells on ids alone, with overlapping candidate sets combined, then fetch each needed text and sketch once and relabel only those texts.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 643 -> 597 s, shuffle 0.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5162 -> 3571 s, shuffle 15.64 -> 11.96 GB, spill 3.56 -> 3.55 GB, read 21.22 -> 21.04 GB, longest task 79 -> 67 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 1956 -> 1331 s, shuffle 1.32 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.01 GB, longest task 102 -> 68 s, peak JVM execution memory of a task 206 -> 138 MB.

@@ -1,10 +1,13 @@
 """Near-duplicate groups by banded SetSketch registers, without ever listing candidate pairs.
 
 Each distinct text is a *node*. The smallest node of a band's bucket leads it, and all buckets of
-one leader form its *circle*, so every candidate pair is within some circle. Tasks compare *cells*
-of bounded size: a small circle is one cell. A crowded one is first dealt into cells twice at
-random, which joins a mass of near copies at linear cost. Whatever may then still lack a link is
-compared, block by block, with the rest of its circle, so no candidate is dropped.
+one leader form its *circle*, so every candidate pair is within some circle. The more near copies a
+text has, the more circles it is in. So circles whose leaders follow the same node form a *family*,
+in which each text counts once.
+
+Tasks compare *cells* of bounded size: a small family is one cell. A crowded one is first dealt into
+cells twice at random, which joins a mass of near copies at linear cost. Whatever may then still
+lack a link is compared, block by block, with the rest of its circles, so no candidate is dropped.
 """
 
 from functools import partial
@@ -28,6 +31,7 @@ from watchfloor.sources.scratch import materialize, materialize_measured
 
 # A longer text takes up the room of several in a block.
 _SHINGLES_PER_PLACE = 2000
+_CIRCLE = ("family", "leader")
 
 
 def group_near_duplicates(
@@ -69,19 +73,27 @@ def _groups(documents: DataFrame, similarity: Similarity, block_texts: int) -> D
     nodes = stage(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "key.text_hash", "n_shingles", "registers")
-        .agg(F.min("key.doc_id").alias("doc_id"))
+        .agg(F.min("key.doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    circles = stage(_circles(nodes, similarity.sketch))
-    members = stage(_with_texts(nodes, circles, texts))
-    labelled = nodes.select("digest", "doc_id", F.col("node").alias("component"))
-    for merges in _merge_passes(circles, members, similarity, block_texts):
+    circles = materialize(_with_families(stage(_circles(nodes, similarity.sketch))))
+    families, measured = materialize_measured(
+        _sized_families(circles, block_texts), crowded=F.count_if(F.col("blocks") > 1)
+    )
+    members = stage(_with_texts(nodes, _first_cells(families), texts))
+    first_merges = _compare(
+        members.withColumn("component", F.col("node")).withColumn("cell", F.explode("cells")),
+        similarity,
+    )
+    labelled = members.select("digest", "doc_id", F.col("node").alias("component"))
+    labelled = _relabelled(labelled, first_merges)
+    if measured["crowded"]:
+        crowded = _relabelled(_crowded_circles(circles, families), first_merges)
+        merges = _merge_strays(crowded, members.where("crowded"), similarity, block_texts)
         labelled = _relabelled(labelled, merges)
-    labelled = materialize(labelled)
 
-    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = spread_join(labelled, names, ["component"]).select("digest", "component_id")
+    named = _named(materialize(labelled), nodes.where(F.col("copies") > 1))
     component_id = F.coalesce("component_id", "key.doc_id")
     return spread_join(sketches, named, ["digest"], "left").select(
         "key.doc_id",
@@ -98,56 +110,86 @@ def _circles(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
         F.sequence(F.lit(0), F.lit(sketch.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("registers", band * width + 1, width)),
     )
-    entries = nodes.select("node", F.explode(buckets).alias("bucket"))
+    places = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
+    entries = nodes.select("node", places.alias("places"), F.explode(buckets).alias("bucket"))
     extents = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = stage(extents.where(F.col("n") > 1).drop("n"))
     led = spread_join(prefilter(entries, shared, ["bucket"], shared.count()), shared, ["bucket"])
-    return led.select("leader", "node").distinct()
+    return led.select("leader", "node", "places").distinct()
 
 
-def _with_texts(nodes: DataFrame, circles: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that are in some circle, each with its sketch and one copy of its text."""
-    wanted, measured = materialize_measured(
-        nodes.join(circles.select("node"), "node", "left_semi").select(
-            F.struct("doc_id", "text_hash").alias("key"), "node", "n_shingles", "registers"
-        ),
-        n=F.count("*"),
+def _with_families(circles: DataFrame) -> DataFrame:
+    """Add each circle's `family`: the smallest leader of the circles that its own leader is in."""
+    followed = circles.groupBy("node").agg(F.min("leader")).toDF("leader", "family")
+    return spread_join(circles, followed, ["leader"])
+
+
+def _sized_families(circles: DataFrame, block_texts: int) -> DataFrame:
+    """Each family's nodes once, with the number of `blocks` that they fill together."""
+    families = circles.select("family", "node", "places").distinct()
+    sizes = families.groupBy("family").agg(F.ceil(F.sum("places") / block_texts).alias("blocks"))
+    return spread_join(families, sizes, ["family"])
+
+
+def _first_cells(families: DataFrame) -> DataFrame:
+    """Each node's `cells`, at most two for each band, and whether it is in a `crowded` family."""
+    deals = F.sequence(F.lit(1), F.least("blocks", F.lit(2)))
+    cell = F.xxhash64("family", "deal", _block(F.col("blocks"), "deal"))
+    return (
+        families.withColumn("deal", F.explode(deals))
+        .groupBy("node")
+        .agg(F.collect_list(cell).alias("cells"), (F.max("blocks") > 1).alias("crowded"))
     )
-    found = prefilter(texts.select("key", "text"), wanted, ["key"], measured["n"])
-    return found.dropDuplicates(["key"]).join(wanted, "key").drop("key")
 
 
-def _merge_passes(
-    circles: DataFrame, members: DataFrame, similarity: Similarity, block_texts: int
-) -> list[DataFrame]:
-    """The merges (node, component) of each pass; those of the second are between components."""
-    places = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    weighed = circles.join(members.select("node", places.alias("places")), "node")
-    sizes = weighed.groupBy("leader").agg(F.ceil(F.sum("places") / block_texts).alias("blocks"))
-    sized, measured = materialize_measured(
-        spread_join(weighed, sizes, ["leader"]).withColumn("component", F.col("node")),
-        crowded=F.count_if(F.col("blocks") > 1),
+def _with_texts(nodes: DataFrame, chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of `chosen`, one per node, each with its sketch and one copy of its text."""
+    keyed = nodes.withColumn("key", F.struct("doc_id", "text_hash"))
+    wanted, measured = materialize_measured(
+        keyed.select("key", "node").join(chosen, "node"), n=F.count("*")
+    )
+    # Keys that differ even in nullability are cast for the join, which shuffles the texts again.
+    key = F.col("key").cast(wanted.schema["key"].dataType).alias("key")
+    found, sketched = (
+        prefilter(rows, wanted, ["key"], measured["n"])
+        for rows in (
+            texts.select(key, "text"),
+            keyed.select(key, "digest", "doc_id", "n_shingles", "registers"),
+        )
     )
+    return found.dropDuplicates(["key"]).join(wanted, "key").join(sketched, "key").drop("key")
 
-    deals = F.sequence(F.lit(1), F.least("blocks", F.lit(2)))
-    cell = F.xxhash64("leader", "deal", _block(F.col("blocks"), "deal"))
-    dealt = sized.withColumn("deal", F.explode(deals)).withColumn("cell", cell)
-    passes = [_compare(dealt, members, similarity)]
-    if measured["crowded"]:
-        crowded = materialize(_relabelled(sized.where(F.col("blocks") > 1), passes[0]))
-        unsettled = _unsettled(crowded, members, similarity)
-        passes.append(_compare(_cells_for_strays(unsettled, block_texts), members, similarity))
-    return passes
+
+def _crowded_circles(circles: DataFrame, families: DataFrame) -> DataFrame:
+    """The circles of the families of several blocks, each node still a `component` of its own."""
+    crowded = circles.join(families.where(F.col("blocks") > 1), ["family", "node"], "left_semi")
+    return crowded.withColumn("component", F.col("node"))
+
+
+def _merge_strays(
+    crowded: DataFrame, members: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
+    """The merges (node, component) between the components that the random cells left apart."""
+    unsettled = _unsettled(materialize(crowded), members, similarity)
+    cells = _cells_for_strays(materialize(_pooled(unsettled, block_texts)), block_texts)
+    return _compare(cells.select("cell", "node", "component").join(members, "node"), similarity)
+
+
+def _named(labelled: DataFrame, copied: DataFrame) -> DataFrame:
+    """The `component_id` by `digest` of the texts that are in a circle or have exact copies."""
+    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    linked = spread_join(labelled, names, ["component"]).select("digest", "component_id")
+    offers = linked.union(copied.select("digest", "doc_id"))
+    return offers.groupBy("digest").agg(F.min("component_id").alias("component_id"))
 
 
 def _block(blocks: Column, *salts: str) -> Column:
     return F.pmod(F.xxhash64("node", *salts), blocks)
 
 
-def _compare(cells: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(cells: DataFrame, similarity: Similarity) -> DataFrame:
     links = (
-        cells.select("cell", "node", "component")
-        .join(members, "node")
+        cells.select("cell", "component", "text", "n_shingles", "registers")
         .groupBy("cell")
         .applyInArrow(lambda cell: link_cell(cell, similarity), "a long, b long")
     )
@@ -186,18 +228,41 @@ def _unsettled(crowded: DataFrame, members: DataFrame, similarity: Similarity) -
     return materialize(unsettled.join(loners, "node", "left_anti"))
 
 
-def _cells_for_strays(unsettled: DataFrame, block_texts: int) -> DataFrame:
-    """Cells in which each text outside its circle's main component meets the whole circle."""
-    parts = unsettled.groupBy("leader", "component").agg(F.sum("places").alias("places"))
-    plans = parts.groupBy("leader").agg(
+def _plans(circles: DataFrame, block_texts: int) -> DataFrame:
+    """Each circle's `main` component, its blocks, and the places that are `sent` to its cells."""
+    parts = circles.groupBy(*_CIRCLE, "component").agg(F.sum("places").alias("places"))
+    main, stray = F.max("places"), F.sum("places") - F.max("places")
+    main_blocks, stray_blocks = F.ceil(main / block_texts), F.ceil(stray / block_texts)
+    return parts.groupBy(*_CIRCLE).agg(
         F.max(F.struct("places", "component"))["component"].alias("main"),
-        F.ceil(F.max("places") / block_texts).alias("main_blocks"),
-        F.ceil((F.sum("places") - F.max("places")) / block_texts).alias("stray_blocks"),
+        main_blocks.alias("main_blocks"),
+        stray_blocks.alias("stray_blocks"),
+        (main * stray_blocks + stray * (main_blocks + stray_blocks - 1)).alias("sent"),
     )
+
+
+def _pooled(circles: DataFrame, block_texts: int) -> DataFrame:
+    """The circles, with those of a family made into one if that sends fewer texts to cells."""
+    as_one = circles.withColumn("leader", F.col("family")).distinct()
+    apart, together = (
+        _plans(layout, block_texts).groupBy("family").agg(F.sum("sent").alias(name))
+        for name, layout in (("apart", circles), ("together", as_one))
+    )
+    costed = spread_join(circles, apart.join(together, "family"), ["family"])
+    leader = F.when(F.col("together") < F.col("apart"), F.col("family")).otherwise(F.col("leader"))
+    return costed.withColumn("leader", leader).select(*circles.columns).distinct()
+
+
+def _cells_for_strays(unsettled: DataFrame, block_texts: int) -> DataFrame:
+    """Cells in which each text outside its circle's main component meets the whole circle.
+
+    A block needs no cell with itself: its texts meet each other in its cell with any other block.
+    """
     main, stray = F.col("main_blocks"), F.col("stray_blocks")
     is_stray = F.col("component") != F.col("main")
     block = F.when(is_stray, _block(stray)).otherwise(stray + _block(main))
     partners = F.sequence(F.lit(0), F.when(is_stray, stray + main).otherwise(stray) - 1)
-    cell = F.xxhash64("leader", F.least(block, "partner"), F.greatest(block, "partner"))
-    planned = spread_join(unsettled, plans.where(stray > 0), ["leader"])
-    return planned.withColumn("partner", F.explode(partners)).withColumn("cell", cell)
+    cell = F.xxhash64(*_CIRCLE, F.least(block, "partner"), F.greatest(block, "partner"))
+    planned = spread_join(unsettled, _plans(unsettled, block_texts).where(stray > 0), _CIRCLE)
+    paired = planned.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)
+    return paired.withColumn("cell", cell)
