@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import document_rows, documents, with_clashes
-from tests.support import frame, tuples
-from watchfloor.llm.toxicity import lattice
+from tests.support import frame, plan_of, tuples
+from watchfloor.llm.toxicity import character_model, lattice, scoring
 from watchfloor.llm.toxicity.character_model import code_points, grams_of, learn_spelling
 from watchfloor.llm.toxicity.scoring import (
     drop_toxic,
@@ -149,3 +149,27 @@ def test_millions_of_grams_of_another_script_lend_no_counts_to_unseen_spellings(
     characters, bounds = code_points(pa.array(invented_words(random.Random(4), 200)))
     last_letters = grams_of(characters)[bounds[1:] - 2]
     assert len(set(spelling.cost(last_letters))) == 1
+
+
+def test_tasks_hand_on_only_whole_grams_and_the_shorter_ones_still_add_up(spark):
+    [handed_on] = character_model._count_grams([pa.record_batch({"text": ["book book"]})])
+    assert handed_on["count"].to_pylist() == [2] * len("book ")
+    spelling = learn_spelling(documents(spark, ["book", None, "", "good book", (0, "book", None)]))
+    letters = np.array([ord(letter) for letter in "bogz"])
+    assert spelling.count(letters).tolist() == [3, 8, 1, 0]
+
+
+def test_labelled_texts_with_ids_of_their_own_are_not_shuffled(spark):
+    labels = frame(spark, LABEL_SCHEMA, [(0, 0), (1, 1)])
+    labelled = scoring._labelled_texts(documents(spark, ["book", "idiot", "room"]), labels)
+    assert "Exchange hashpartitioning" not in plan_of(labelled)
+    assert tuples(labelled) == [(0, "book", 0), (1, "idiot", 1)]
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_each_labelled_id_has_its_greatest_text_and_label(request, session):
+    spark = request.getfixturevalue(session)
+    texts = ["book", None, "room", "idea", (0, "idiot", None), (2, "room", None), (None, "a", None)]
+    labels = [(0, 0), (0, 1), (1, 0), (2, 0), (2, 0), (3, None), (3, 7), (None, 1), (50, 1)]
+    labelled = scoring._labelled_texts(documents(spark, texts), frame(spark, LABEL_SCHEMA, labels))
+    assert tuples(labelled) == [(0, "idiot", 1), (1, "", 0), (2, "room", 0)]
